@@ -16,13 +16,13 @@ from cabstand.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the least node of their component, given edges as two columns of any orderable type.
 
-    The result has the columns ``node`` and ``root``. Roots themselves are not listed as nodes.
+    The result has the columns ``node`` and ``root``, for every node that has an edge to another.
     """
     first, second = (edges[column] for column in edges.columns)
     links = materialize(_links(edges.where(first != second), F.greatest(first, second), F.least(first, second)))
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    return links.union(_links(links, F.col("root"), F.col("root")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Key = TypeVar("Key")
+
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
+MIN_TASK_ROWS = 25_000
+MAX_TASK_ROWS = 5_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,12 +26,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
 
 
-def gather_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring rows with equal ``column`` together, so that a partitioned write makes few, full files.
+def rows_per_task(spark: SparkSession, total_rows: int) -> int:
+    """How many rows a writing task should get: enough for a worthwhile file, yet keeping every core busy."""
+    return min(max(total_rows // (2 * spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
+
 
-    Rebalancing cuts a hot value into as many tasks as its size needs. It would also merge a small input
-    into one task that creates every file in turn, so small inputs are spread over all cores instead.
-    """
-    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+def slices_needed(spark: SparkSession, sizes: Mapping[Key, int]) -> dict[Key, int]:
+    """Over how many writing tasks each group should be spread, given the groups' row counts."""
+    limit = rows_per_task(spark, sum(sizes.values()))
+    return {key: math.ceil(size / limit) for key, size in sizes.items()}

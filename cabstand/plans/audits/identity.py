@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import month_start
 from cabstand.functions.keys import row_hash_hex
 from cabstand.functions.money import AMOUNT, from_thousandths, thousandths
+from cabstand.operators.joins import keep_listed
 from cabstand.operators.projection import union_all
+from cabstand.scratch import materialize
 from cabstand.sources.trips import (
     COMPOSITE_KEY,
     FIVE_COLUMN_KEY,
@@ -61,15 +63,23 @@ def compare_keys(trips: DataFrame) -> DataFrame:
 def hash_collisions(trips: DataFrame) -> DataFrame:
     """The five-column hashes that cover different trips, because their values run together alike.
 
-    An insert-only merge drops the later of two such trips if they come in different files.
+    An insert-only merge drops the later of two such trips if they come in different files. Equal texts
+    stem from different trips exactly if they were joined from pieces of different lengths. So a first pass
+    shuffles only a 64-bit hash of each text and its lengths, and just the few suspects are counted in full.
     """
-    per_trip = trips.groupBy("service_type", *FIVE_COLUMN_KEY, "file_month").count()
-    hashed = per_trip.withColumn("unique_row_id", row_hash_hex(FIVE_COLUMN_KEY))
-    # A text can be cut into five values in only so many ways, and files are monthly, so both sets are small.
-    per_hash = hashed.groupBy("service_type", "unique_row_id").agg(
-        F.size(F.collect_set(F.struct(*FIVE_COLUMN_KEY))).cast("bigint").alias("distinct_trips"),
-        F.sum("count").alias("n_records"),
-        F.size(F.collect_set("file_month")).cast("bigint").alias("n_files"),
+    pieces = [f"coalesce(string({column}), '')" for column in FIVE_COLUMN_KEY]
+    lengths = " + ".join(f"length({piece}) * {32**position}" for position, piece in enumerate(pieces))
+    keyed = trips.withColumn("text_id", F.expr(f"xxhash64(service_type, concat({', '.join(pieces)}))"))
+    cuts = keyed.selectExpr("text_id", f"{lengths} AS lengths").groupBy("text_id")
+    suspects = materialize(cuts.agg(F.expr("min(lengths) < max(lengths) AS mixed")).where("mixed"))
+    per_hash = (
+        keep_listed(keyed, ["text_id"], suspects, "text_id")
+        .groupBy("service_type", row_hash_hex(FIVE_COLUMN_KEY).alias("unique_row_id"))
+        .agg(
+            F.count_distinct(F.struct(*FIVE_COLUMN_KEY)).alias("distinct_trips"),
+            F.count("*").alias("n_records"),
+            F.count_distinct("file_month").alias("n_files"),
+        )
     )
     return with_delivered_names(per_hash.where("distinct_trips > 1"))
 

@@ -37,6 +37,7 @@ def cluster_near_copies(trips: DataFrame) -> DataFrame:
     first_record = F.expr(f"struct(x * {_SIDE} + first div {_SIDE} AS pickup, y * {_SIDE} + first % {_SIDE} AS dropoff)")
     clusters = (
         lookup_join(cells, roots, list(_CELL))
+        .where("root IS NOT NULL OR n_records > 1")
         .groupBy(*ROUTE, F.coalesce("root.x", "x").alias("root_x"), F.coalesce("root.y", "y").alias("root_y"))
         .agg(
             F.min(first_record).alias("first"),
@@ -44,7 +45,6 @@ def cluster_near_copies(trips: DataFrame) -> DataFrame:
             F.sum("n_records").alias("n_records"),
             F.bit_count(F.bit_or("services")).cast("bigint").alias("n_services"),
         )
-        .where("n_records > 1")
     )
     return with_delivered_names(
         clusters.select(

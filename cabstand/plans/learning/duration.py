@@ -1,8 +1,8 @@
 """Predicting how long a trip takes from what is known without its dropoff time.
 
 The logarithm of the duration is a linear regression on distance, hour, weekend and service, plus an offset
-for each end's zone. Training takes two passes over the trips, whatever their number: one for the normal
-equations and one for the residuals per route.
+for each end's zone. Training takes two aggregations of the trips, whatever their number: one into weighted
+groups of like trips for the regression, and one into residuals per route.
 """
 
 from __future__ import annotations
@@ -18,15 +18,19 @@ from cabstand.operators.joins import lookup_join
 from cabstand.scratch import materialize
 from cabstand.sources.trips import ROUTE
 
-_LOG_MILES = "ln(trip_distance + 0.1)"
-_WEEKEND = "int(weekday(pickup_datetime) >= 5)"
+_TRAITS = {
+    "_log_miles": "rint(ln(trip_distance + 0.1) * 50) / 50",
+    "_hour": "hour(pickup_datetime)",
+    "_weekend": "int(weekday(pickup_datetime) >= 5)",
+    "_green": "int(service_type = 'green')",
+}
 _FEATURES = (
-    _LOG_MILES,
-    f"{_LOG_MILES} * {_LOG_MILES}",
-    "int(service_type = 'green')",
-    _WEEKEND,
-    f"{_WEEKEND} * int(hour(pickup_datetime) BETWEEN 7 AND 19)",
-    *(f"int(hour(pickup_datetime) = {hour})" for hour in range(1, 24)),
+    "_log_miles",
+    "_log_miles * _log_miles",
+    "_green",
+    "_weekend",
+    "_weekend * int(_hour BETWEEN 7 AND 19)",
+    *(f"int(_hour = {hour})" for hour in range(1, 24)),
 )
 # A zone's offset is drawn toward zero as if this many ordinary trips had also been seen there.
 _PRIOR_TRIPS = 10
@@ -43,11 +47,12 @@ class DurationModel:
     @classmethod
     def fit(cls, rides: DataFrame) -> DurationModel:
         """Learn from trips that have a pickup, a positive distance and their positive ``seconds``."""
-        if rides.isEmpty():
+        rides = _with_traits(rides)
+        groups = materialize(rides.groupBy(*_TRAITS).agg(F.avg(F.log("seconds")).alias("label"), F.count("*").alias("trips")))
+        if groups.isEmpty():
             raise ValueError("there are no trips to learn durations from")
-        features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-        examples = rides.select(features.alias("features"), F.log("seconds").alias("label"))
-        regression = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        examples = groups.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+        regression = LinearRegression(solver="normal", weightCol="trips", regParam=1e-4).fit(examples)
 
         residual = F.log("seconds") - _log_seconds(regression)
         routes = materialize(rides.groupBy(*ROUTE).agg(F.sum(residual).alias("residual"), F.count("*").alias("trips")))
@@ -73,7 +78,7 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from a minute to three hours; null without a pickup and a distance."""
         log_seconds = _log_seconds(self.regression)
-        joined = trips
+        joined = _with_traits(trips)
         for role, offsets in self.offsets.items():
             joined = lookup_join(joined, offsets, f"{role}_location_id")
             log_seconds += F.coalesce(f"{role}_offset", F.lit(0.0))
@@ -82,6 +87,10 @@ class DurationModel:
         return joined.select(*trips.columns, F.when(known, seconds).alias("predicted_seconds"))
 
 
+def _with_traits(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
+
+
 def _log_seconds(regression: LinearRegressionModel) -> Column:
     """The regression as plain arithmetic, which Spark compiles into the scan instead of building vectors."""
     terms = (f"{float(weight)!r}D * {feature}" for weight, feature in zip(regression.coefficients, _FEATURES))

@@ -39,26 +39,26 @@ def validate_lines(lines: DataFrame, headers: dict[str, Header]) -> DataFrame:
     ``bad_value`` the leftmost unfit ``column_name``. Lines of other files are left out. All layouts are
     handled in one scan, without a shuffle.
     """
-    layouts = list(dict.fromkeys(headers.values()))
-    schema = STANDARD_TYPES.schema([name for layout in layouts for name in layout])
-    files = inline_table(
+    schema = STANDARD_TYPES.schema([name for header in headers.values() for name in header])
+    layouts = inline_table(
         lines.sparkSession,
-        [(name, layouts.index(header) + 1, header) for name, header in headers.items()],
-        {"file_name": "string", "_layout": "int", "_header": "array<string>"},
+        [
+            (file_name, header, [header.index(name) if name in header else None for name in schema])
+            for file_name, header in headers.items()
+        ],
+        {"file_name": "string", "_header": "array<string>", "_positions": "array<int>"},
     )
-    slots = {f"f{position}": "string" for position in range(max(map(len, layouts)))}
-
-    def by_layout(column: str, template: str) -> str:
-        """SQL that applies ``template`` to the column's position in the line's own layout."""
-        choices = (template.format(layout.index(column)) if column in layout else "NULL" for layout in layouts)
-        return f"CASE _layout {' '.join(f'WHEN {n} THEN {choice}' for n, choice in enumerate(choices, 1))} END"
-
-    split = lines.join(broadcast_if_small(files), "file_name").withColumns(
-        {"_fields": F.from_csv("line_text", ddl(slots), CSV_DIALECT), "_count": count_fields("line_text")}
+    slots = {f"f{position}": "string" for position in range(max(map(len, headers.values())))}
+    split = (
+        lines.join(broadcast_if_small(layouts), "file_name")
+        .withColumns({"_fields": F.from_csv("line_text", ddl(slots), CSV_DIALECT), "_count": count_fields("line_text")})
+        .withColumn("_fields", F.array("_fields.*"))
     )
-    typed = parse_fields(split.withColumns({name: F.expr(by_layout(name, "_fields.f{}")) for name in schema}), schema)
+    texts = {name: f"get(_fields, _positions[{number}])" for number, name in enumerate(schema)}
+    typed = parse_fields(split.withColumns({name: F.expr(text) for name, text in texts.items()}), schema)
     unfit = (
-        f"IF({quote_name(name)} IS NULL, {by_layout(name, 'nvl2(_fields.f{0}, {0}, NULL)')}, NULL)" for name in schema
+        f"IF({quote_name(name)} IS NULL AND {text} IS NOT NULL, _positions[{number}], NULL)"
+        for number, (name, text) in enumerate(texts.items())
     )
     reason = F.expr(
         "CASE WHEN _count < size(_header) THEN 'too_few_fields' WHEN _count > size(_header) THEN 'too_many_fields' "
@@ -66,7 +66,7 @@ def validate_lines(lines: DataFrame, headers: dict[str, Header]) -> DataFrame:
     )
     first_unfit = F.expr(f"IF(_count = size(_header), _header[least(NULL, {', '.join(unfit)})], NULL)")
     judged = typed.withColumn("column_name", first_unfit).withColumn("reason", reason)
-    return judged.drop("_layout", "_header", "_fields", "_count")
+    return judged.drop("_header", "_positions", "_fields", "_count")
 
 
 def load_with_quarantine(warehouse: Warehouse, files: DataFrame, lines: DataFrame, folder: str) -> SortedLines:

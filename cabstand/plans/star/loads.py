@@ -74,14 +74,14 @@ def load_with_lookback(table: Table, trips: DataFrame, lookback: timedelta = DEF
     if table.exists():
         merge_upsert(table, materialize(latest_versions(recent)), SURROGATE_KEY)
     else:
-        table.append(latest_versions(recent))
+        table.append(latest_versions(recent), table.sizes_of(recent))
 
 
 def upsert_trips(table: Table, batch: DataFrame) -> None:
     """Store the latest version of each trip in the batch, marked ``updated`` if it replaces another file's."""
     latest = latest_versions(batch)
     if not table.exists():
-        table.append(add_constants(latest, {"updated": False}))
+        table.append(add_constants(latest, {"updated": False}), table.sizes_of(batch))
         return
     stored = rows_at_stake(table, batch, SURROGATE_KEY)
     history = stored.selectExpr(*SURROGATE_KEY, "updated", "file_month AS stored_month")
@@ -100,15 +100,15 @@ class RevenueRefresh:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch of staged trips and rebuild its pickup months. Repeating an id replaces that batch."""
-        months = self.trips.partitioning.periods_of(batch)
+        months = self.trips.partitioning.sizes_of(batch)
         tagged = add_constants(batch, {"batch_id": batch_id})
         self.trips.ensure(dict(tagged.dtypes))
         stored = self.trips.read_periods(months)
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
-            self.trips.append(tagged)
+            self.trips.append(tagged, months)
         else:
             self.trips.overwrite_periods(stored.where(F.col("batch_id") != batch_id).unionByName(tagged))
 
         revenue = monthly_revenue(with_zones(self.trips.read_periods(months), self.locations, ("pickup",)))
-        self.report.overwrite_periods(add_constants(revenue, {"rebuilt_by": batch_id}))
+        self.report.overwrite_periods(add_constants(revenue, {"rebuilt_by": batch_id}), sizes={})
         log.info("batch %d rebuilt %d months of %s", batch_id, len(months), self.report.name)

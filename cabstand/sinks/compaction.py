@@ -8,17 +8,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_on_keys
+from cabstand.operators.sizing import slices_needed
 from cabstand.scratch import unique_name
 from cabstand.sinks.partitioning import Period
 from cabstand.sinks.table import Table
-from cabstand.sources.inline import inline_table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-# Rows move to their new file in runs of this length, which keeps neighbours together for compression.
-_RUN_ROWS = 1024
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -36,22 +33,19 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pe
     The old files are left for queries that are still reading them.
     """
     column = table.partitioning.column
+    stored = partition_files(table).collect()
+    by_rows = slices_needed(table.spark, table.stored_sizes([period for period, _, _ in stored]))
     wanted = {
         period: needed
-        for period, files, size in partition_files(table).collect()
-        if files > (needed := math.ceil(size / target_file_bytes))
+        for period, files, size in stored
+        if files > (needed := max(math.ceil(size / target_file_bytes), by_rows[period]))
     }
     if not wanted:
         return []
 
-    run = F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index div {_RUN_ROWS})")
-    rows = table.scan().where(table.partitioning.among(wanted)).withColumn("_run", run)
-    plan = inline_table(table.spark, wanted.items(), {column: "date", "_files": "bigint"})
     folder = f"{table.location()}/_compacted/{unique_name('run')}"
     (
-        join_on_keys(rows, plan, [column], "inner")
-        .repartition(sum(wanted.values()), column, F.pmod("_run", "_files"))
-        .drop("_run", "_files")
+        table.partitioning.gather(table.read_periods(wanted), wanted)
         .sortWithinPartitions(column, *table.cluster_by)
         .write.partitionBy(column)
         .option("maxRecordsPerFile", 0)

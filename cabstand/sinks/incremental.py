@@ -8,7 +8,8 @@ and the cost follows the batch, not the history. Otherwise the whole table is re
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,18 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import within
 from cabstand.operators import merge
-from cabstand.operators.dedupe import keep_first_delivery
+from cabstand.operators.dedupe import keep_first_delivery, repeated_keys
+from cabstand.operators.joins import with_keys_of, without_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import TimeWindow
 from cabstand.scratch import materialize
+from cabstand.sinks.partitioning import Period
 from cabstand.sinks.table import Table
 
+# A partition is searched before it is rewritten if it has this many rows, and this many per batch row.
+SPARE_MIN_ROWS = 100_000
+SPARE_RATIO = 10
+
 
 def merge_insert_only(
     table: Table, batch: DataFrame, keys: Sequence[str], key_times: Sequence[str] = (), delivery: str | None = None
@@ -41,15 +48,17 @@ def merge_insert_only(
         else:
             stored = rows_at_stake(table, batch, keys)
         rows = merge.new_rows(stored, rows, keys)
-    table.append(rows)
+    table.append(rows, table.sizes_of(batch))
 
 
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Delete every stored row whose key occurs in the batch, then insert the whole batch."""
-    if _may_hold_rows(table):
-        _rewrite(table, merge.replace_keys(rows_at_stake(table, batch, keys), batch, keys), keys)
-    else:
+    if not _may_hold_rows(table):
         table.append(batch)
+    elif table.is_partitioned_on(*keys):
+        _replace_keys_by_period(table, batch, keys)
+    else:
+        table.reload(materialize(merge.replace_keys(table.read(), batch, keys)))
 
 
 def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -57,12 +66,9 @@ def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
     A batch in which several rows match one stored key is refused before anything is written.
     """
-    if _may_hold_rows(table):
-        stored = rows_at_stake(table, batch, keys)
-        merge.require_single_matches(stored, batch, keys)
-        _rewrite(table, merge.replace_keys(stored, batch, keys), keys)
-    else:
-        table.append(batch)
+    if _may_hold_rows(table) and not repeated_keys(batch, keys).isEmpty():
+        merge.require_single_matches(rows_at_stake(table, batch, keys), batch, keys)
+    delete_insert(table, batch, keys)
 
 
 def replace_time_interval(table: Table, batch: DataFrame, column: str, window: TimeWindow) -> None:
@@ -74,23 +80,21 @@ def replace_time_interval(table: Table, batch: DataFrame, column: str, window: T
     if not table.is_partitioned_on(column):
         raise ValueError(f"{table.name} must be partitioned on {column} to replace a range of it")
     layout = table.partitioning
-    inside = F.bool_and(within(column, window).eqNullSafe(True))
-    filled = dict(batch.groupBy(layout.period()).agg(inside).collect())
-    if not all(filled.values()):
+    inside = F.count_if(within(column, window))
+    counted = batch.groupBy(layout.period()).agg(F.count("*"), inside).collect()
+    if any(rows != rows_inside for _, rows, rows_inside in counted):
         raise ValueError(f"the batch has rows whose {column} is not in {window}")
+    arriving = Counter({period: rows for period, rows, _ in counted})
 
     first, last = layout.bounds(window)
     touched = {day for day in table.periods() if day and first <= day <= last} if table.exists() else set()
     if not touched:
-        table.append(batch)
+        table.append(batch, arriving)
         return
-    at_the_ends = table.read_periods({min(touched), max(touched)})
-    kept = merge.outside_window(at_the_ends, column, window)
-    emptied = touched - filled.keys()
-    if emptied:
-        emptied -= layout.periods_of(kept)
-    table.overwrite_periods(kept.unionByName(batch))
-    table.clear_periods(emptied)
+    kept = merge.outside_window(table.read_periods({min(touched), max(touched)}), column, window)
+    filled = arriving + layout.sizes_of(kept)
+    table.overwrite_periods(kept.unionByName(batch), filled)
+    table.clear_periods(touched - filled.keys())
 
 
 def append_new_columns(table: Table, batch: DataFrame) -> None:
@@ -128,8 +132,26 @@ def _may_hold_rows(table: Table) -> bool:
     return table.exists() and (table.partitioning is None or bool(table.periods()))
 
 
-def _rewrite(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    if table.is_partitioned_on(*keys):
-        table.overwrite_periods(rows)
-    else:
-        table.reload(materialize(rows))
+def _replace_keys_by_period(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Rewrite the batch's partitions, except large ones to which it merely adds a few rows.
+
+    Late and misdated rows reach into many old partitions. Their keys are looked up first, and where none
+    is stored they are appended, which spares rewriting a whole month for a handful of rows.
+    """
+    layout = table.partitioning
+    arriving = layout.sizes_of(batch)
+    held = table.stored_sizes(arriving)
+    spared = {period for period, rows in held.items() if rows >= max(SPARE_MIN_ROWS, SPARE_RATIO * arriving[period])}
+
+    def batch_of(periods: Collection[Period]) -> DataFrame:
+        return batch.withColumn(layout.column, layout.period()).where(layout.among(periods)).drop(layout.column)
+
+    if spared:
+        spared -= layout.periods_of(with_keys_of(table.read_periods(spared), batch_of(spared), keys))
+    if rewritten := arriving.keys() - spared:
+        occupied = rewritten & held.keys()
+        kept = without_keys_of(table.read_periods(occupied), batch_of(occupied), keys)
+        sizes = {period: held[period] + arriving[period] for period in rewritten}
+        table.overwrite_periods(kept.unionByName(batch_of(rewritten)), sizes)
+    if spared:
+        table.append(batch_of(spared), {period: arriving[period] for period in spared})

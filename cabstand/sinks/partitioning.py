@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import month_start, to_day
 from cabstand.operators.filters import filter_time_window
+from cabstand.operators.joins import join_on_keys
 from cabstand.periods import TimeWindow
+from cabstand.sources.inline import inline_table
 from cabstand.sqltext import date_literal
 
 # The first day of a partition's period; None for the partition of rows without a time.
@@ -41,6 +44,29 @@ class Partitioning:
         periods = F.array(*(self.period(time) for time in times or (self.source,)))
         return {row[0] for row in rows.select(F.explode(periods)).distinct().collect()}
 
+    def sizes_of(self, rows: DataFrame) -> Counter[Period]:
+        """The number of rows in each period. Only the time column is read, or none from a stored table."""
+        period = F.col(self.column) if self.column in rows.columns else self.period()
+        return Counter(dict(rows.groupBy(period).count().collect()))
+
+    def gather(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
+        """Add the partition column, and send each period to one task, or to as many as ``slices`` says.
+
+        A row's slice follows from its time and from the task that it comes from. That spreads even a mass
+        of identical rows and, unlike a random salt, is the same again when a lost task is rerun.
+        """
+        spark = rows.sparkSession
+        rows = rows.withColumn(self.column, self.period())
+        cores = spark.sparkContext.defaultParallelism
+        large = {period: count for period, count in slices.items() if count > 1}
+        tasks = max(cores, min(len(slices), 2 * cores), 2 * sum(large.values()))
+        if not large:
+            return rows.repartition(tasks, self.column)
+        counts = inline_table(spark, large.items(), {self.column: "date", "_slices": "int"})
+        salt = F.expr(f"pmod(bigint(hash({self.source})) + spark_partition_id(), coalesce(_slices, 1))")
+        salted = join_on_keys(rows, counts, [self.column], "left").withColumn("_slices", salt)
+        return salted.repartition(tasks, self.column, "_slices").drop("_slices")
+
     def among(self, periods: Collection[Period]) -> Column:
         """A filter that selects exactly these partitions."""
         days = ", ".join(date_literal(day) for day in sorted(day for day in periods if day))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.operators.sizing import gather_by
+from cabstand.operators.sizing import slices_needed
 from cabstand.periods import TimeWindow
 from cabstand.sinks.partitioning import Partitioning, Period
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
@@ -20,6 +21,8 @@ _OVERWRITE_MODE = {"partitionOverwriteMode": "dynamic"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_PREFIX = "cabstand."
 
+Sizes = Mapping[Period, int]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +30,9 @@ class Table:
 
     The partition column is derived on every write and left out by :meth:`read`, so jobs deal only in
     their own columns. ``cluster_by`` sorts each file, which lets Parquet statistics skip rows.
+
+    A partitioned write first counts its rows per period, so that a small period gets one file and a huge
+    one many tasks. A caller that knows roughly passes ``sizes`` instead; an empty one means all are small.
     """
 
     spark: SparkSession
@@ -66,6 +72,14 @@ class Table:
         values = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
 
+    def sizes_of(self, rows: DataFrame) -> Counter[Period]:
+        """How many of ``rows`` belong in each partition; nothing is counted for an unpartitioned table."""
+        return self.partitioning.sizes_of(rows) if self.partitioning else Counter()
+
+    def stored_sizes(self, periods: Collection[Period]) -> Counter[Period]:
+        """The row counts of those of the partitions that have rows, from file footers."""
+        return self.partitioning.sizes_of(self.scan().where(self.partitioning.among(periods)))
+
     def ensure(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
         """Create the table, empty, unless it exists."""
         columns, layout = dict(schema), ""
@@ -74,9 +88,9 @@ class Table:
             layout = f"PARTITIONED BY ({self.partitioning.column}) OPTIONS ({properties(_OVERWRITE_MODE)})"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns, comments)}) USING parquet {layout}")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
         """Create or replace the table, columns included, and return it as read back."""
-        writer = self._laid_out(rows).write.format("parquet").mode("overwrite")
+        writer = self._laid_out(rows, sizes).write.format("parquet").mode("overwrite")
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column).options(**_OVERWRITE_MODE)
         writer.saveAsTable(self.name)
@@ -88,12 +102,12 @@ class Table:
         self.append(rows)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows in new files, matching columns by name. Creates the table if it is absent."""
         self.ensure(dict(rows.dtypes))
-        self._in_table_order(self._laid_out(rows)).write.insertInto(self.name)
+        self._in_table_order(self._laid_out(rows, sizes)).write.insertInto(self.name)
 
-    def overwrite_periods(self, rows: DataFrame) -> None:
+    def overwrite_periods(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the partitions for which there are ``rows``, which may be read from this table.
 
         Spark stages the new files and swaps each partition only after every task has succeeded.
@@ -102,7 +116,7 @@ class Table:
         options = {key.lower(): value for key, value in self._details().get("storage_properties", {}).items()}
         if options.get("partitionoverwritemode") != "dynamic":
             raise ValueError(f"{self.name} lacks the options {_OVERWRITE_MODE}; overwriting would clear it")
-        self._in_table_order(self._laid_out(rows)).write.insertInto(self.name, overwrite=True)
+        self._in_table_order(self._laid_out(rows, sizes)).write.insertInto(self.name, overwrite=True)
 
     def clear_periods(self, periods: Collection[Period]) -> None:
         """Take the given partitions out of the table."""
@@ -141,12 +155,11 @@ class Table:
     def _without_period(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partitioning.column) if self.partitioning else rows
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
         order = self.cluster_by
-        if self.partitioning:
-            column = self.partitioning.column
-            rows = gather_by(rows.withColumn(column, self.partitioning.period()), column)
-            order = (column, *order)
+        if layout := self.partitioning:
+            rows = layout.gather(rows, slices_needed(self.spark, layout.sizes_of(rows) if sizes is None else sizes))
+            order = (layout.column, *order)
         return rows.sortWithinPartitions(*order) if self.cluster_by else rows
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.indexing import add_row_index
 from cabstand.operators.joins import lookup_join
-from cabstand.operators.sizing import gather_by
+from cabstand.operators.sizing import rows_per_task
 from cabstand.periods import Month
 from cabstand.scratch import scratch_path
 from cabstand.services import Service
@@ -26,10 +26,6 @@ from cabstand.sqltext import date_literal, quote_text
 
 ZONE_FILE = "taxi_zone_lookup.csv"
 
-# A file is cut into enough parts to keep every core busy, within these limits on a part's lines.
-MIN_PART_LINES = 20_000
-MAX_PART_LINES = 5_000_000
-
 
 def restore_csv_files(dataset: Dataset, services: Sequence[Service], months: Sequence[Month] | None = None) -> str:
     """Write the gzipped CSV files of the services, for some months or all, and return their new folder."""
@@ -63,8 +59,7 @@ def restore_parquet_files(dataset: Dataset, services: Sequence[Service], months:
 
     def restore(service: Service) -> None:
         staging = f"{folder}/_{service.name}"
-        rows = gather_by(_of_months(dataset.table(service.table), months), "file_month")
-        rows.write.partitionBy("file_month").parquet(staging)
+        _of_months(dataset.table(service.table), months).write.partitionBy("file_month").parquet(staging)
         for written in list(system.entries(staging)):
             month = Month.parse(written.name.removeprefix("file_month=")[:7])
             system.move(written.path, f"{folder}/{service.file_name(month, 'parquet')}")
@@ -92,7 +87,7 @@ def write_csv_files(
     cores = spark.sparkContext.defaultParallelism
     sizes = dict(_of_files(lines, headers).groupBy("file_name").count().collect())
     total = sum(sizes.values())
-    part_lines = part_lines or min(max(total // (2 * cores), MIN_PART_LINES), MAX_PART_LINES)
+    part_lines = part_lines or rows_per_task(spark, total)
     large = {name for name, size in sizes.items() if size > part_lines}
 
     staging = f"{folder}/_parts"

@@ -41,4 +41,4 @@ class DailyReportStream:
     def _merge(self, pending: DataFrame, everything: DataFrame) -> None:
         touched = everything.where(_MONTHS.among(_MONTHS.periods_of(pending)))
         trips = touched.select(*RESENT_KEY).distinct()
-        self.report.overwrite_periods(daily_payments(with_payment_name(trips, self.payments)))
+        self.report.overwrite_periods(daily_payments(with_payment_name(trips, self.payments)), sizes={})

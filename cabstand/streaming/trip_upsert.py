@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,10 @@ class TripUpsertStream:
 
     def _merge(self, pending: DataFrame, _everything: DataFrame) -> None:
         months = self.table.partitioning
-        stored = self.table.read_periods(months.periods_of(pending))
-        held = stored.groupBy(months.period()).agg(F.max("run")).collect()
-        held_runs = inline_table(pending.sparkSession, held, {months.column: "date", "held_run": "int"})
+        arriving = months.sizes_of(pending)
+        stored = self.table.read_periods(arriving)
+        held = stored.groupBy(months.period()).agg(F.max("run"), F.count("*")).collect()
+        held_runs = inline_table(pending.sparkSession, held, {months.column: "date", "held_run": "int", "rows": "bigint"})
         unseen = (
             lookup_join(pending.withColumn(months.column, months.period()), held_runs, months.column)
             .where("held_run IS NULL OR run > held_run")
@@ -58,4 +61,5 @@ class TripUpsertStream:
                 F.max("run").alias("run"),
             )
         )
-        self.table.overwrite_periods(merged.select(*SURROGATE_KEY, "winner.*", "versions", "run"))
+        sizes = arriving + Counter({month: rows for month, _, rows in held})
+        self.table.overwrite_periods(merged.select(*SURROGATE_KEY, "winner.*", "versions", "run"), sizes)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cabstand.session import build_session
+from cabstand.session import build_session, session_with
 from cabstand.sinks.warehouse import Warehouse
 from tests.support import open_duckdb
 
@@ -34,3 +34,9 @@ def duck(data_dir):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test")
+
+
+@pytest.fixture
+def unmerged(spark):
+    """A session that keeps small shuffle partitions apart, so that few rows still span many tasks."""
+    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -6,9 +6,11 @@ from collections import Counter
 
 import duckdb
 
+from cabstand.operators.projection import conform_schema
+from cabstand.services import YELLOW
 from cabstand.sources.dataset import TABLE_SCHEMAS
 from cabstand.sources.inline import inline_table
-from cabstand.sources.trips import TRIP_SCHEMA
+from cabstand.sources.trips import TRIP_SCHEMA, with_delivered_names
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -79,3 +81,27 @@ def final_plan(result):
     """The physical plan as it ran, after any adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+YELLOW_HEADER = ",".join(YELLOW.columns)
+
+
+def yellow_line(**changes):
+    """A line of a yellow CSV file, ordinary but for the given fields."""
+    ordinary = "1,2019-01-05 10:00:00,2019-01-05 10:10:00,1,.90,1,N,1,2,1,7,0,0.5,0,0,0.3,7.8,".split(",")
+    return ",".join(str(changes.get(name, field)) for name, field in zip(YELLOW.columns, ordinary, strict=True))
+
+
+def deliver(folder, month, *lines):
+    """Write a month's gzipped yellow CSV file and return its path."""
+    path = folder / YELLOW.file_name(month, "csv.gz")
+    write_gzip(path, YELLOW_HEADER, *lines)
+    return path
+
+
+def deliver_parquet(spark, folder, service, month, *changes):
+    """Write a month's Parquet file of trips that are ordinary but for the given values."""
+    times = {"pickup_datetime": service.pickup, "dropoff_datetime": service.dropoff}
+    raw = with_delivered_names(trips(spark, *changes)).withColumnsRenamed(times)
+    delivered = conform_schema(raw, TABLE_SCHEMAS[service.table]).drop("file_month")
+    delivered.write.parquet(str(folder / service.file_name(month, "parquet")))
