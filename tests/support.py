@@ -77,10 +77,14 @@ def write_gzip(path, *lines):
     path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
 
 
+def planned(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result):
     """The physical plan as it ran, after any adaptive changes."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 YELLOW_HEADER = ",".join(YELLOW.columns)
@@ -105,3 +109,7 @@ def deliver_parquet(spark, folder, service, month, *changes):
     raw = with_delivered_names(trips(spark, *changes)).withColumnsRenamed(times)
     delivered = conform_schema(raw, TABLE_SCHEMAS[service.table]).drop("file_month")
     delivered.write.parquet(str(folder / service.file_name(month, "parquet")))
+
+
+def payments(spark):
+    return table(spark, "payment_type_id bigint; payment_type_name string", (1, "card"), (2, "cash"))
