@@ -16,7 +16,7 @@ from cabstand.plans.loading import relational
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.loading.monthly import EltLoad, EtlLoad
 from cabstand.plans.star.build import StarSchema
-from cabstand.services import ALL_SERVICES, SERVICES_BY_NAME, Service
+from cabstand.services import SERVICES_BY_NAME, Service
 from cabstand.session import build_session
 from cabstand.sinks.database import DEFAULT_BATCH_SIZE, URL_SETTING, Database
 from cabstand.sinks.lake import Lake
@@ -89,10 +89,8 @@ def elt(spark: SparkSession, args: Namespace) -> None:
 
 def star(spark: SparkSession, args: Namespace) -> None:
     """Build or update the star schema, run its checks and show its models."""
-    data = Dataset(spark, args.data)
     schema = StarSchema(_warehouse(spark, args), TimeWindow.parse(args.start, args.end))
-    raw = {service: data.table(service.table) for service in ALL_SERVICES}
-    schema.build(raw, data.table("taxi_zone_lookup"), data.table("payment_type_lookup"), args.full_refresh)
+    schema.build(Dataset(spark, args.data), args.full_refresh)
     schema.summary().show(truncate=False)
 
 

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_on_keys
-
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``place``.
@@ -33,15 +31,3 @@ def greatest_first(*columns: str) -> list[Column]:
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys held by several rows, with their number as ``n_records``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n_records")).where("n_records > 1")
-
-
-def keep_first_delivery(rows: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:
-    """Per key, all rows of the least ``delivery`` that holds it, repeats included.
-
-    This is what insert-only merges of one delivery after another leave, found in one pass. The window
-    sees one row per key and delivery, however many copies there are.
-    """
-    seen = rows.select(*keys, delivery).distinct()
-    first = F.min(delivery).over(Window.partitionBy(*keys))
-    resent = seen.withColumn("_first", first).where(F.col(delivery) > F.col("_first")).drop("_first")
-    return join_on_keys(rows, resent, [*keys, delivery], "left_anti")

@@ -8,7 +8,6 @@ losing an executor costs one pass at most.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from cabstand.sqltext import ddl
 
 # A matrix of this many nodes takes 8 MB.
 MAX_DENSE_NODES = 1_000
-_SOURCES_PER_TASK = 100
+_SOURCES_PER_TASK = 50
+_PATH_COLUMNS = "src bigint, dst bigint, weight bigint"
 
 
 def stationary_distribution(
@@ -49,9 +49,9 @@ def shortest_paths(edges: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES) ->
     Nodes and weights are ``bigint``, weights are not negative, and no edge is listed twice. ``edges`` is
     read several times, so it should be stored.
     """
-    nodes = edges.select(F.explode(F.array("src", "dst"))).distinct()
-    if nodes.count() <= max_dense_nodes:
-        return _relax_in_tasks(edges)
+    nodes = edges.select(F.explode(F.array("src", "dst"))).distinct().count()
+    if nodes <= max_dense_nodes:
+        return _relax_in_tasks(edges, shares=nodes // _SOURCES_PER_TASK + 1)
     return _relax_with_joins(edges)
 
 
@@ -86,28 +86,25 @@ def _iterate_walk(edges: DataFrame, nodes: DataFrame, damping: float, tolerance:
     return lookup_join(visits, totals, "graph").selectExpr("graph", "src AS node", "visits / total AS score")
 
 
-def _relax_in_tasks(edges: DataFrame) -> DataFrame:
-    """Send the matrix of edge weights to every executor, and let each task search from its own sources."""
-    context = edges.sparkSession.sparkContext
-    src, dst, weight = (column.to_numpy() for column in edges.select("src", "dst", "weight").toArrow().columns)
-    ids = np.union1d(src, dst)
-    weights = np.full((len(ids), len(ids)), np.inf)
-    weights[np.searchsorted(ids, src), np.searchsorted(ids, dst)] = weight
-    np.fill_diagonal(weights, 0)
-    shared = context.broadcast(weights)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        direct = shared.value
-        for start in (start for batch in batches for start in np.searchsorted(ids, batch["src"])):
-            best = direct[start]
+def _relax_in_tasks(edges: DataFrame, shares: int) -> DataFrame:
+    """Give each of ``shares`` tasks a copy of the edges, to search from its own share of the nodes."""
+
+    def search(graph: pa.Table) -> pa.Table:
+        ids = np.union1d(graph["src"], graph["dst"])
+        direct = np.full((len(ids), len(ids)), np.inf)
+        direct[np.searchsorted(ids, graph["src"]), np.searchsorted(ids, graph["dst"])] = graph["weight"]
+        np.fill_diagonal(direct, 0)
+        starts = np.arange(graph["share"][0].as_py(), len(ids), shares)
+        paths = direct[starts]
+        for best in paths:
             while ((relaxed := (best[:, None] + direct).min(axis=0)) < best).any():
-                best = relaxed
-            reached = np.isfinite(best) & (ids != ids[start])
-            found = [np.full(reached.sum(), ids[start]), ids[reached], best[reached].astype(np.int64)]
-            yield pa.record_batch(found, names=["src", "dst", "weight"])
+                best[:] = relaxed
+        paths[np.arange(len(starts)), starts] = np.inf
+        start, end = np.nonzero(np.isfinite(paths))
+        return pa.table({"src": ids[starts[start]], "dst": ids[end], "weight": paths[start, end].astype(np.int64)})
 
-    sources = edges.select("src").distinct().repartition(math.ceil(len(ids) / _SOURCES_PER_TASK) or 1)
-    return sources.mapInArrow(search, "src bigint, dst bigint, weight bigint")
+    copies = edges.selectExpr("src", "dst", "weight", f"explode(sequence(0, {shares - 1})) AS share")
+    return copies.repartition(shares, "share").groupBy("share").applyInArrow(search, _PATH_COLUMNS)
 
 
 def _relax_with_joins(edges: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import wall_clock, within
 from cabstand.operators.dedupe import repeated_keys
-from cabstand.operators.joins import with_keys_of, without_keys_of
+from cabstand.operators.joins import join_on_keys, with_keys_of, without_keys_of
 from cabstand.periods import TimeWindow
 
 
@@ -22,9 +22,19 @@ class AmbiguousMergeError(ValueError):
     """Several batch rows match one stored key, so there is no telling which should replace it."""
 
 
-def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that an insert-only merge adds: those with a key not yet stored, repeats included."""
-    return without_keys_of(batch, stored, keys)
+def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], delivery: str | None = None) -> DataFrame:
+    """The rows that an insert-only merge adds: those with a key not yet stored, repeats included.
+
+    If the batch spans several deliveries, name the non-null column that orders them. A key's rows then come
+    from its first delivery only, just as if each had been merged in turn. That is settled on distinct keys,
+    with the stored ones as the earliest delivery of all, so the full rows go through a single join.
+    """
+    if delivery is None:
+        return without_keys_of(batch, stored, keys)
+    seen = batch.select(*keys, delivery).unionByName(stored.select(*keys), allowMissingColumns=True).distinct()
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first(delivery)))
+    too_late = seen.withColumn("_turn", turn).where("_turn > 1").drop("_turn")
+    return join_on_keys(batch, too_late, [*keys, delivery], "left_anti")
 
 
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,22 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import days_of, epoch_seconds, month_number, period_label, seconds_between, to_day, within
 from cabstand.functions.keys import fingerprint
-from cabstand.functions.money import exact_sum_or_zero
+from cabstand.functions.money import exact_sum_or_zero, from_thousandths, thousandths
 from cabstand.operators.joins import lookup_join
 from cabstand.periods import TimeWindow
-from cabstand.scratch import materialize
 from cabstand.services import Service
+from cabstand.sources.inline import inline_table
 from cabstand.sources.trips import COMPOSITE_KEY, picked_up_in
 
 # 2^16 registers: 32 KiB per file and a standard error of about 0.4 percent.
 SKETCH_PRECISION = 16
 BASELINE_WEEKS = 4
+LOOKBACK_DAYS = (0, 1, 3, 7, 31, 92, 366)
 
 
 def row_counts(trips: DataFrame) -> DataFrame:
@@ -57,13 +59,10 @@ def estimate_distinct_trips(sketches: DataFrame) -> DataFrame:
 
 def late_arrivals(trips: DataFrame) -> DataFrame:
     """Per service, file and lateness in months, the trips and revenue that a high-water load would lose."""
-    earlier_files = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
-    latest = trips.groupBy("file_month").agg(F.max("pickup_datetime").alias("latest"))
-    marks = materialize(latest.select("file_month", F.max("latest").over(earlier_files).alias("mark")))
     lost = F.col("pickup_datetime") <= F.col("mark")
     months_late = month_number("file_month") - month_number("pickup_datetime")
     return (
-        lookup_join(trips, marks, "file_month")
+        _with_mark(trips)
         .groupBy("service_type", "file_month", months_late.alias("months_late"))
         .agg(
             F.count("*").alias("trips"),
@@ -73,6 +72,26 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
     )
 
 
+def lookback_losses(trips: DataFrame, candidates: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
+    """Per service and candidate lookback in days, the trips and revenue that a monthly load would still lose."""
+    days_behind = F.floor(seconds_between("pickup_datetime", "mark") / 86_400).alias("days_behind")
+    per_day = (
+        _with_mark(trips)
+        .groupBy("service_type", days_behind)
+        .agg(F.count("*").alias("trips"), F.sum(thousandths("total_amount")).alias("amount"))
+        .withColumn("lookback_days", F.explode(F.lit(list(candidates))))
+    )
+
+    def lost(figure: str) -> Column:
+        return F.expr(f"coalesce(sum({figure}) FILTER (WHERE days_behind >= lookback_days), 0)")
+
+    return per_day.groupBy("service_type", "lookback_days").agg(
+        F.sum("trips").alias("trips"),
+        lost("trips").alias("lost_trips"),
+        from_thousandths(lost("amount")).alias("lost_amount"),
+    )
+
+
 def feed_gaps(trips: DataFrame, longer_than: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per service and vendor, the pairs of neighbouring pickups that lie further apart than the limit.
 
@@ -111,11 +130,26 @@ def volume_alerts(trips: DataFrame, services: Sequence[Service], window: TimeWin
     )
 
 
+def _with_mark(trips: DataFrame) -> DataFrame:
+    """Add the high-water ``mark`` that a trip's file met: the latest pickup of all earlier files, if any."""
+    latest = dict(trips.groupBy("file_month").agg(F.max("pickup_datetime")).dropna().collect())
+    months = sorted(latest)
+    marks = zip(months[1:], accumulate((latest[month] for month in months), max))
+    schema = {"file_month": "date", "mark": "timestamp_ntz"}
+    return lookup_join(trips, inline_table(trips.sparkSession, marks, schema), "file_month")
+
+
 def _by_file(trips: DataFrame) -> GroupedData:
     return trips.groupBy("service_type", "file_month")
 
 
 def _with_subtotals(per_file: DataFrame, *totals: Column) -> DataFrame:
-    """Roll one row per file up to its service and to everything, both of which are labelled ``all``."""
-    named = per_file.withColumns({"service": F.col("service_type"), "period": period_label("file_month")})
-    return named.rollup("service", "period").agg(*totals).fillna("all", ["service", "period"])
+    """Roll one row per file up to its service and to everything, both of which are labelled ``all``.
+
+    Unlike ``rollup``, this reports a grand total of no rows when nothing was delivered.
+    """
+    levels = per_file.withColumn("month", period_label("file_month")).selectExpr(
+        "*", "stack(3, service_type, month, service_type, 'all', 'all', 'all') AS (service, period)"
+    )
+    nothing = per_file.sparkSession.sql("SELECT 'all' AS service, 'all' AS period")
+    return levels.unionByName(nothing, allowMissingColumns=True).groupBy("service", "period").agg(*totals).fillna(0)

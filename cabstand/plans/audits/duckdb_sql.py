@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from cabstand.plans.star.duckdb_sql import FAILING_FACT_ROWS, FAILING_STAGED_ROWS, failure_counts, unlisted
 from cabstand.services import ALL_SERVICES
 from cabstand.sources.duckdb_sql import WITH_TRIPS, fitting, split_fields
 
@@ -17,29 +18,7 @@ def _stacked(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(selects)
 
 
-def _unlisted(column: str) -> str:
-    return f"{column} IS NOT NULL AND {column} NOT IN (SELECT locationid FROM taxi_zone_lookup)"
-
-
-_FAILING = {
-    ("not_null", "trip_id"): "WHERE trip_id IS NULL",
-    ("not_null", "vendor_id"): "WHERE vendorid IS NULL",
-    ("not_null", "service_type"): "WHERE service IS NULL",
-    ("not_null", "pickup_datetime"): "WHERE pickup IS NULL",
-    ("not_null", "total_amount"): "WHERE total_amount IS NULL",
-    ("unique", "trip_id"): "GROUP BY trip_id HAVING count(*) > 1",
-    ("accepted_values", "service_type"): "WHERE service NOT IN ('green', 'yellow') GROUP BY service",
-    ("relationships", "pickup_location_id"): f"WHERE {_unlisted('pulocationid')}",
-    ("relationships", "dropoff_location_id"): f"WHERE {_unlisted('dolocationid')}",
-    ("date_range", "pickup_datetime"): "WHERE year(pickup) NOT IN (2019, 2020)",
-    ("time_order", "dropoff_datetime"): "WHERE dropoff < pickup",
-}
-
-CHECK_FAILURES_SQL = WITH_TRIPS + _stacked(
-    f"""SELECT '{check}' AS check_name, '{column}' AS column_name, count(*) AS failures, count(*) = 0 AS passed
-    FROM (SELECT 1 FROM staged {failing})"""
-    for (check, column), failing in _FAILING.items()
-)
+CHECK_FAILURES_SQL = WITH_TRIPS + failure_counts("staged", FAILING_FACT_ROWS | FAILING_STAGED_ROWS)
 
 MISSING_VALUES_SQL = WITH_TRIPS + _stacked(
     f"SELECT service, '{column}' AS column_name, file_month, {_TIMES}, pulocationid FROM {lacking} IS NULL"
@@ -51,7 +30,8 @@ MISSING_VALUES_SQL = WITH_TRIPS + _stacked(
     }.items()
 )
 
-REPEATED_TRIP_IDS_SQL = f"{WITH_TRIPS} SELECT trip_id, count(*) AS n_records FROM staged GROUP BY ALL HAVING n_records > 1"
+REPEATED_TRIP_IDS_SQL = f"""{WITH_TRIPS}
+SELECT trip_id, count(*) AS n_records FROM staged GROUP BY ALL HAVING n_records > 1"""
 
 REPEATED_COMBINATIONS_SQL = f"""{WITH_TRIPS}
 SELECT {_TIMES}, pulocationid, dolocationid, exact_fare AS fare_amount, count(*) AS n_records,
@@ -74,7 +54,7 @@ UNDOCUMENTED_CODES_SQL = _stacked(
 
 UNLISTED_ZONES_SQL = WITH_TRIPS + _stacked(
     f"""SELECT '{name}' AS column_name, {column} AS location_id, count(*) AS n_records
-    FROM staged WHERE {_unlisted(column)} GROUP BY {column}"""
+    FROM staged WHERE {unlisted(column)} GROUP BY {column}"""
     for name, column in _ZONE_COLUMNS.items()
 )
 
@@ -135,6 +115,16 @@ SELECT service AS service_type, file_month, date_diff('month', pickup_month, fil
     count(*) AS trips, count(*) FILTER (lost) AS lost_trips, coalesce(sum(exact_total) FILTER (lost), 0) AS lost_amount
 FROM judged GROUP BY ALL"""
 
+LOOKBACK_LOSSES_SQL = f"""{WITH_TRIPS},
+tried AS (
+    SELECT *, unnest([0, 1, 3, 7, 31, 92, 366]) AS lookback_days,
+        (SELECT max(pickup) FROM staged e WHERE e.file_month < staged.file_month) AS mark
+    FROM staged
+)
+SELECT service AS service_type, lookback_days, count(*) AS trips, count(*) FILTER (lost) AS lost_trips,
+    coalesce(sum(exact_total) FILTER (lost), 0) AS lost_amount
+FROM (SELECT *, pickup <= mark - to_days(lookback_days) AS lost FROM tried) GROUP BY ALL"""
+
 FEED_GAPS_SQL = f"""{WITH_TRIPS}
 SELECT service AS service_type, vendorid AS vendor_id,
     lag(pickup) OVER (PARTITION BY service, vendorid ORDER BY pickup) AS gap_start, pickup AS gap_end,
@@ -173,6 +163,13 @@ SELECT service, md5(concat({_FIVE_COLUMNS})) AS unique_row_id, count(DISTINCT ({
     count(*) AS n_records, count(DISTINCT file_month) AS n_files
 FROM taxi GROUP BY ALL HAVING distinct_trips > 1"""
 
+AMENDED_TRIPS_SQL = f"""{WITH_TRIPS}
+SELECT service, vendorid, {_TIMES}, pulocationid, dolocationid,
+    min(file_month) AS first_file_month, max(file_month) AS latest_file_month,
+    first(exact_total ORDER BY file_month, exact_total DESC NULLS LAST) AS first_total,
+    first(exact_total ORDER BY file_month DESC, exact_total DESC NULLS LAST) AS latest_total
+FROM taxi GROUP BY service, {_FIVE_COLUMNS} HAVING first_total IS DISTINCT FROM latest_total"""
+
 REFUND_MATCHES_SQL = f"""{WITH_TRIPS}
 SELECT service, vendorid, {_TIMES}, pulocationid, dolocationid, abs(exact_fare) AS fare,
     count(*) FILTER (fare_amount < 0) AS reversals, count(*) FILTER (fare_amount > 0) AS charges,
@@ -181,12 +178,15 @@ FROM taxi GROUP BY service, {_FIVE_COLUMNS}, fare HAVING reversals > 0"""
 
 RECONCILIATION_SQL = f"""{WITH_TRIPS},
 sides AS (
-    SELECT *, vendorid IS NOT NULL AS monthly, row_number() OVER (PARTITION BY {_COMPOSITE} ORDER BY service) = 1 AS daily
+    SELECT *, vendorid IS NOT NULL AS monthly,
+        row_number() OVER (PARTITION BY {_COMPOSITE} ORDER BY service) = 1 AS daily
     FROM dated WHERE service != 'fhv'
 )
-SELECT service, pickup_month, count(*) FILTER (monthly) AS monthly_trips, count(*) FILTER (NOT monthly) AS no_vendor_rows,
+SELECT service, pickup_month,
+    count(*) FILTER (monthly) AS monthly_trips, count(*) FILTER (NOT monthly) AS no_vendor_rows,
     count(*) FILTER (daily) AS daily_trips, count(*) FILTER (NOT daily) AS duplicate_rows,
-    coalesce(sum(exact_fare) FILTER (monthly), 0) AS monthly_fare, coalesce(sum(exact_fare) FILTER (daily), 0) AS daily_fare
+    coalesce(sum(exact_fare) FILTER (monthly), 0) AS monthly_fare,
+    coalesce(sum(exact_fare) FILTER (daily), 0) AS daily_fare
 FROM sides GROUP BY ALL"""
 
 NEAR_COPY_CLUSTERS_SQL = f"""{WITH_TRIPS},

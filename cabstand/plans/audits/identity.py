@@ -84,6 +84,27 @@ def hash_collisions(trips: DataFrame) -> DataFrame:
     return with_delivered_names(per_hash.where("distinct_trips > 1"))
 
 
+def amendments(trips: DataFrame) -> DataFrame:
+    """The trips whose total in their latest file differs from that in their first one.
+
+    A merge on the five-column hash keeps the first total for good. Where one file holds several records
+    of a trip, as with a charge and its reversal, the greatest total stands for that file.
+    """
+    per_trip = trips.groupBy("service_type", *FIVE_COLUMN_KEY).agg(
+        F.expr("max(struct(-unix_date(file_month) AS age, total_amount, file_month)) AS first"),
+        F.expr("max(struct(file_month, total_amount)) AS latest"),
+    )
+    amended = per_trip.where("NOT first.total_amount <=> latest.total_amount").selectExpr(
+        "service_type",
+        *FIVE_COLUMN_KEY,
+        "first.file_month AS first_file_month",
+        "latest.file_month AS latest_file_month",
+        f"CAST(first.total_amount AS {AMOUNT}) AS first_total",
+        f"CAST(latest.total_amount AS {AMOUNT}) AS latest_total",
+    )
+    return with_delivered_names(amended)
+
+
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Per reversed trip and fare, its reversals, its charges, and the reversals that no charge covers."""
     fare = F.col("fare_amount")

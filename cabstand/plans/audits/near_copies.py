@@ -34,7 +34,9 @@ def cluster_near_copies(trips: DataFrame) -> DataFrame:
     """One row per cluster of two or more records: its route, its first record's times, and its extent."""
     cells = materialize(_cells(filter_not_null(trips, *TIMES, *ROUTE)))
     roots = connected_components(_linked_cells(cells)).select("node.*", "root")
-    first_record = F.expr(f"struct(x * {_SIDE} + first div {_SIDE} AS pickup, y * {_SIDE} + first % {_SIDE} AS dropoff)")
+    first_record = F.struct(
+        F.expr(f"x * {_SIDE} + first div {_SIDE} AS pickup"), F.expr(f"y * {_SIDE} + first % {_SIDE} AS dropoff")
+    )
     clusters = (
         lookup_join(cells, roots, list(_CELL))
         .where("root IS NOT NULL OR n_records > 1")

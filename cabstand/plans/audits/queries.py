@@ -11,7 +11,7 @@ from cabstand.plans.audits import deliveries, identity, near_copies, values, zon
 from cabstand.plans.star.declared_checks import fact_checks, time_checks
 from cabstand.plans.star.models import reportable_trips, stage_taxi_trips, with_trip_id
 from cabstand.quality import checks
-from cabstand.services import ALL_SERVICES, TAXIS
+from cabstand.services import ALL_SERVICES, TAXIS, Service
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.trips import picked_up_in
@@ -70,8 +70,12 @@ def check_total_adds_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values per file and column, to spot columns that go empty or change."""
     data = Dataset(spark, data_dir)
-    tagged = {service: add_constants(data.table(service.table), {"service": service.name}) for service in ALL_SERVICES}
-    return union_all(profile_columns(raw, ["service", "file_month"], service.columns) for service, raw in tagged.items())
+
+    def profile(service: Service) -> DataFrame:
+        raw = add_constants(data.table(service.table), {"service": service.name})
+        return profile_columns(raw, ["service", "file_month"], service.columns)
+
+    return union_all(map(profile, ALL_SERVICES))
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrivals(_reportable(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a monthly load would still lose with lookbacks from none to a year, for choosing one."""
+    return deliveries.lookback_losses(_reportable(spark, data_dir))
+
+
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than a day in which a vendor has no staged trips, as candidates for a backfill."""
     return deliveries.feed_gaps(_reportable(spark, data_dir))
@@ -111,6 +120,11 @@ def row_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.hash_collisions(Dataset(spark, data_dir).trips())
 
 
+def amended_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi trips that a later file sent again with another total, which an insert-only merge ignores."""
+    return identity.amendments(Dataset(spark, data_dir).trips())
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative-fare reversals set against the charges that they cancel."""
     return identity.match_refunds(Dataset(spark, data_dir).trips())

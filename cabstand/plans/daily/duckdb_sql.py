@@ -61,6 +61,7 @@ FROM trips WHERE pickup IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY pickup, service ORDER BY year(file_month) DESC) = 1"""
 
 REPROCESSED_TRIPS_SQL = f"""{WITH_TRIPS}
-SELECT service AS taxi_type, vendorid AS vendor_id, {_TIMES}, pulocationid AS pickup_location_id, fare_amount, file_month
+SELECT service AS taxi_type, vendorid AS vendor_id, {_TIMES}, pulocationid AS pickup_location_id,
+    fare_amount, file_month
 FROM taxi
 WHERE pickup IS NULL OR year(pickup) NOT BETWEEN 2000 AND 2019 OR (year(pickup) = 2019 AND vendorid IS NOT NULL)"""

@@ -44,21 +44,17 @@ def forecast_demand(trips: DataFrame, locations: DataFrame, history: TimeWindow,
     busy_day = F.percentile("actual_trips", 0.95).over(Window.partitionBy("location_id"))
     past = demand.where(within("trip_date", history))
     past = past.withColumn("trips", F.least("actual_trips", _BURST_FACTOR * (busy_day + 1)))
-
-    is_recent = within("trip_date", recent)
-    zones = past.groupBy("location_id").agg(
-        F.sum("trips").alias("ever"),
-        F.sum(F.when(is_recent, F.col("trips"))).alias("lately"),
-        F.count_if(is_recent).alias("days"),
-    )
-    expected = F.expr("coalesce(try_divide(ever * sum(lately) OVER (), sum(ever) OVER ()), 0)")
-    level = f"expected * (lately + {_PRIOR_PICKUPS}) / (expected + {_PRIOR_PICKUPS}) / days AS level"
-    levels = zones.withColumn("expected", expected).selectExpr("location_id", level)
-
-    weekdays = past.groupBy(F.weekday("trip_date").alias("weekday")).agg(F.avg("trips").alias("mean"))
-    factors = weekdays.selectExpr("weekday", "try_divide(mean, avg(mean) OVER ()) AS factor")
-
-    future = demand.where(within("trip_date", horizon)).withColumn("weekday", F.weekday("trip_date"))
-    return lookup_join(lookup_join(future, levels, "location_id"), factors, "weekday").selectExpr(
-        "location_id", "trip_date", "actual_trips", "level * coalesce(factor, 1) AS predicted_trips"
-    )
+    past = past.withColumn("recent_trips", F.when(within("trip_date", recent), F.col("trips")))
+    totals = F.sum("trips").alias("ever"), F.sum("recent_trips").alias("lately")
+
+    weekdays = past.groupBy(F.weekday("trip_date").alias("day")).agg(F.avg("trips").alias("mean"), *totals).collect()
+    recent_share = sum(row.lately or 0 for row in weekdays) / (sum(row.ever for row in weekdays) or 1)
+    week = sum(row.mean for row in weekdays)
+    factors = {row.day: row.mean * len(weekdays) / week for row in weekdays if week}
+    factor = F.lit([factors.get(day, 1.0) for day in range(7)])[F.weekday("trip_date")]
+
+    expected = F.col("ever") * recent_share
+    level = expected * (F.col("lately") + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS) / F.col("days")
+    zones = past.groupBy("location_id").agg(*totals, F.count("recent_trips").alias("days"))
+    future = lookup_join(demand.where(within("trip_date", horizon)), zones, "location_id")
+    return future.select("location_id", "trip_date", "actual_trips", (level * factor).alias("predicted_trips"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.joins import lookup_join
 from cabstand.scratch import materialize
-from cabstand.sources.trips import ROUTE
+from cabstand.sources.trips import PLAUSIBLE_DISTANCE, ROUTE, with_seconds
 
 _TRAITS = {
     "_log_miles": "rint(ln(trip_distance + 0.1) * 50) / 50",
@@ -48,7 +48,8 @@ class DurationModel:
     def fit(cls, rides: DataFrame) -> DurationModel:
         """Learn from trips that have a pickup, a positive distance and their positive ``seconds``."""
         rides = _with_traits(rides)
-        groups = materialize(rides.groupBy(*_TRAITS).agg(F.avg(F.log("seconds")).alias("label"), F.count("*").alias("trips")))
+        label = F.avg(F.log("seconds")).alias("label")
+        groups = materialize(rides.groupBy(*_TRAITS).agg(label, F.count("*").alias("trips")))
         if groups.isEmpty():
             raise ValueError("there are no trips to learn durations from")
         examples = groups.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
@@ -56,10 +57,11 @@ class DurationModel:
 
         residual = F.log("seconds") - _log_seconds(regression)
         routes = materialize(rides.groupBy(*ROUTE).agg(F.sum(residual).alias("residual"), F.count("*").alias("trips")))
+        shrunk_mean = F.sum("residual") / (F.sum("trips") + _PRIOR_TRIPS)
         offsets = {}
         for role in _ROLES:
             zone, offset = f"{role}_location_id", f"{role}_offset"
-            offsets[role] = routes.groupBy(zone).agg((F.sum("residual") / (F.sum("trips") + _PRIOR_TRIPS)).alias(offset))
+            offsets[role] = routes.groupBy(zone).agg(shrunk_mean.alias(offset))
             unexplained = F.expr(f"residual - trips * coalesce({offset}, 0)")
             routes = lookup_join(routes, offsets[role], zone).withColumn("residual", unexplained)
         return cls(regression, offsets)
@@ -76,17 +78,31 @@ class DurationModel:
         return cls(LinearRegressionModel.load(f"{folder}/regression"), offsets)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``, from a minute to three hours; null without a pickup and a distance."""
+        """Add ``predicted_seconds``, from a minute to three hours; null without a pickup or a plausible distance."""
         log_seconds = _log_seconds(self.regression)
         joined = _with_traits(trips)
         for role, offsets in self.offsets.items():
             joined = lookup_join(joined, offsets, f"{role}_location_id")
             log_seconds += F.coalesce(f"{role}_offset", F.lit(0.0))
         seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(60.0)), F.lit(10_800.0))
-        known = F.expr("pickup_datetime IS NOT NULL AND trip_distance > 0")
+        known = F.expr(f"pickup_datetime IS NOT NULL AND {PLAUSIBLE_DISTANCE}")
         return joined.select(*trips.columns, F.when(known, seconds).alias("predicted_seconds"))
 
 
+def propose_dropoffs(trips: DataFrame, model: DurationModel) -> DataFrame:
+    """The trips whose dropoff cannot be right, each with its ``problem`` and a ``repaired_dropoff``.
+
+    The repair is the pickup plus the predicted duration. It is null where the distance is no use either.
+    """
+    problem = F.expr(
+        "CASE WHEN dropoff_datetime IS NULL THEN 'missing' WHEN seconds < 0 THEN 'before_pickup' "
+        "WHEN seconds > 86400 THEN 'over_a_day' END"
+    )
+    broken = with_seconds(trips).withColumn("problem", problem).where("problem IS NOT NULL")
+    repaired = F.col("pickup_datetime") + F.make_dt_interval(secs=F.rint("predicted_seconds").cast("int"))
+    return model.predict(broken).select(*trips.columns, "problem", repaired.alias("repaired_dropoff"))
+
+
 def _with_traits(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
 

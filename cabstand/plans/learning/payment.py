@@ -40,7 +40,8 @@ def fit_card_model(trips: DataFrame, locations: DataFrame) -> PipelineModel:
     total = counts.agg(F.sum("count")).first()[0]
     if not total:
         raise ValueError("there are no card or cash trips to learn from")
-    hasher = FeatureHasher(inputCols=list(_TRAITS), categoricalCols=list(_TRAITS), outputCol="features", numFeatures=2**14)
+    traits = list(_TRAITS)
+    hasher = FeatureHasher(inputCols=traits, categoricalCols=traits, outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, maxIter=50, tol=1e-4
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabstand.periods import TimeWindow
 from cabstand.plans.learning import anomalies, demand, payment, tariff, zone_profiles
-from cabstand.plans.learning.duration import DurationModel
+from cabstand.plans.learning.duration import DurationModel, propose_dropoffs
 from cabstand.plans.star.models import reportable_trips
 from cabstand.scratch import materialize, scratch_path
 from cabstand.services import ALL_SERVICES
@@ -43,6 +43,13 @@ def learn_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_dropoff_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trips with a missing or impossible dropoff, and the one that the sound trips suggest."""
+    trips = reportable_trips(Dataset(spark, data_dir).trips())
+    proposals = propose_dropoffs(trips, DurationModel.fit(plausible_rides(trips)))
+    return proposals.select("service_type", "vendor_id", *TIMES, *ROUTE, "trip_distance", "problem", "repaired_dropoff")
+
+
 def learn_missing_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of card payment for the 2020 trips paid by card, cash or unknown, from a stored 2019 model."""
     data = Dataset(spark, data_dir)

@@ -37,9 +37,9 @@ def cluster_zones(profiles: DataFrame, kinds: int = 4) -> DataFrame:
     assigned = _fit(points, kinds).transform(points) if kinds > 1 else points.withColumn("cluster_id", F.lit(0))
     centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS centre")
     squares = "zip_with(profile, centre, (share, mean) -> (share - mean) * (share - mean))"
-    return lookup_join(assigned, assigned.groupBy("cluster_id").agg(centre), "cluster_id").selectExpr(
-        "location_id", "trips", "peak_hour", "cluster_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    centred = lookup_join(assigned, assigned.groupBy("cluster_id").agg(centre), "cluster_id")
+    return centred.selectExpr("location_id", "trips", "peak_hour", "cluster_id", distance)
 
 
 def _fit(points: DataFrame, kinds: int) -> KMeansModel:

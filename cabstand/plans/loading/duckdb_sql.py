@@ -26,7 +26,8 @@ def _merged(service: Service, flow: str, files: str, load_order: str = "file_mon
     hashed = [field[name] for name in ("vendorid", service.pickup, service.dropoff, "pulocationid", "dolocationid")]
     damage = [f"({field[name]} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items()]
     if flow == "etl":
-        hashed += [rf"regexp_replace(({typed[name]} + 0)::TEXT, '\.0$', '')" for name in ("fare_amount", "trip_distance")]
+        measures = (typed["fare_amount"], typed["trip_distance"])
+        hashed += [rf"regexp_replace(({measure} + 0)::TEXT, '\.0$', '')" for measure in measures]
         damage.append(f"len(fields) != {len(field)}")
     return f"""
     SELECT md5(concat({", ".join(hashed)})) AS unique_row_id, file_name AS filename,
@@ -104,7 +105,8 @@ FROM requested LEFT JOIN trip_files USING (service, file_month) LEFT JOIN counte
 
 _WITH_CELLS = f"""{WITH_LINES},
 cells AS (
-    SELECT line_id, file_name, header_line, unnest(fields) AS field, generate_subscripts(fields, 1) AS ordinal FROM lines
+    SELECT line_id, file_name, header_line, unnest(fields) AS field, generate_subscripts(fields, 1) AS ordinal
+    FROM lines
 )"""
 
 INFERRED_TYPES_SQL = f"""{_WITH_CELLS},

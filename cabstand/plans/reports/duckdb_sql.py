@@ -13,7 +13,8 @@ earned AS (
     FROM staged LEFT JOIN taxi_zone_lookup ON locationid = pulocationid GROUP BY ALL
 )"""
 _BETWEEN_LISTED_ZONES = """dated
-    SEMI JOIN taxi_zone_lookup a ON a.locationid = pulocationid SEMI JOIN taxi_zone_lookup b ON b.locationid = dolocationid"""
+    SEMI JOIN taxi_zone_lookup a ON a.locationid = pulocationid
+    SEMI JOIN taxi_zone_lookup b ON b.locationid = dolocationid"""
 
 TOP_ZONES_SQL = f"""{_WITH_ZONE_REVENUE}
 SELECT service_type, revenue_month, row_number() OVER (period ORDER BY revenue DESC, pickup_zone)::INT AS place,
@@ -68,7 +69,8 @@ routes AS (
         median(seconds) AS median_seconds, (count(*) - 1) * 0.9::DOUBLE AS place
     FROM {_BETWEEN_LISTED_ZONES} WHERE seconds > 0 GROUP BY service, pulocationid, dolocationid
 )
-SELECT service, pulocationid, dolocationid, trips, median_seconds, low + (high - low) * (place - floor(place)) AS p90_seconds
+SELECT service, pulocationid, dolocationid, trips, median_seconds,
+    low + (high - low) * (place - floor(place)) AS p90_seconds
 FROM (SELECT *, sorted[floor(place)::BIGINT + 1] AS low, sorted[ceil(place)::BIGINT + 1] AS high FROM routes)"""
 
 SERVICE_SHARES_SQL = f"""{WITH_TRIPS}
@@ -100,7 +102,8 @@ SELECT service, moment::DATE AS trip_date, max(n) AS peak_trips, first(moment OR
 FROM under_way WHERE step = 1 GROUP BY ALL"""
 
 # The edges that zones are ranked on.
-ZONE_FLOWS_SQL = f"{WITH_TRIPS} SELECT service, pulocationid, dolocationid, count(*) FROM {_BETWEEN_LISTED_ZONES} GROUP BY ALL"
+ZONE_FLOWS_SQL = f"""{WITH_TRIPS}
+SELECT service, pulocationid, dolocationid, count(*) FROM {_BETWEEN_LISTED_ZONES} GROUP BY ALL"""
 
 # The edges that fastest paths are made of.
 ROUTE_LEGS_SQL = f"""{WITH_TRIPS}

@@ -14,10 +14,12 @@ from cabstand.operators.sizing import broadcast_if_small
 from cabstand.services import ALL_SERVICES
 from cabstand.sources.trips import ROUTE, with_delivered_names, with_seconds
 
+_TOOK_TIME = "dropoff_datetime > pickup_datetime"
+
 
 def route_travel_times(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """The exact median and 90th percentile duration per service and route between listed zones."""
-    timed = keep_listed(with_seconds(trips.where("dropoff_datetime > pickup_datetime")), ROUTE, locations, "location_id")
+    timed = keep_listed(with_seconds(trips.where(_TOOK_TIME)), ROUTE, locations, "location_id")
     times = exact_quantiles(timed, ["service_type", *ROUTE], "seconds", {"median_seconds": 0.5, "p90_seconds": 0.9})
     return with_delivered_names(times.withColumnRenamed("count", "trips"))
 
@@ -80,7 +82,7 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     running count is taken within each day, and a second one over whole days carries trips past midnight.
     """
     changes = (
-        trips.where("dropoff_datetime > pickup_datetime")
+        trips.where(_TOOK_TIME)
         .selectExpr("service_type AS service", "stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (moment, step)")
         .groupBy("service", "moment")
         .agg(F.sum("step").alias("net"), F.expr("max(step) = 1 AS is_pickup"))
@@ -93,7 +95,8 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .groupBy("service", "trip_date")
         .agg(F.sum("net").alias("net"), F.expr("min(IF(is_pickup, struct(-gain AS loss, moment), NULL)) AS peak"))
     )
-    at_midnight = F.sum("net").over(Window.partitionBy("service").orderBy("trip_date").rowsBetween(*so_far)) - F.col("net")
+    across_days = Window.partitionBy("service").orderBy("trip_date").rowsBetween(*so_far)
+    at_midnight = F.sum("net").over(across_days) - F.col("net")
     peaks = days.select(
         "service",
         "trip_date",

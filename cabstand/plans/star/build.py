@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from cabstand.periods import REPORTING_YEARS, TimeWindow, months_of
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.star import declared_checks, models
 from cabstand.plans.star.loads import load_trip_fact
-from cabstand.quality.checks import report_checks
-from cabstand.services import FHV, GREEN, TAXIS, YELLOW, Service
+from cabstand.quality.checks import Suites, report_checks
+from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW, Service
 from cabstand.session import concurrently
 from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse, define_view
-from cabstand.sources.dataset import common_zones
+from cabstand.sources.dataset import Dataset, common_zones
 from cabstand.sources.trips import common_trips
 
 
@@ -58,21 +58,23 @@ class StarSchema:
         self.fact = warehouse.table("fact_trips", by_pickup_month())
         self.revenue = warehouse.table("monthly_revenue_per_location")
 
-    def build(
-        self, raw: Mapping[Service, DataFrame], zones: DataFrame, payment_types: DataFrame, full_refresh: bool = False
-    ) -> list[Row]:
-        """Build every model from the raw tables and lookups, then run the declared checks and return them.
+    def build(self, data: Dataset, full_refresh: bool = False) -> list[Row]:
+        """Build every model, then run the declared checks, log their failures and return all results."""
+        self.build_models(data, full_refresh)
+        return report_checks(self.check_suites())
 
-        Models that do not depend on each other are written at the same time. The fact is loaded
-        incrementally unless ``full_refresh``; all other tables are replaced.
+    def build_models(self, data: Dataset, full_refresh: bool = False) -> None:
+        """Build the models in dependency order; those that do not depend on each other are written together.
+
+        The fact is loaded incrementally unless ``full_refresh``. All other tables are replaced.
         """
         spark = self.warehouse.spark
-        staged = {service: define_staging_view(rows, service, self.window) for service, rows in raw.items()}
+        staged = {each: define_staging_view(data.table(each.table), each, self.window) for each in ALL_SERVICES}
         unioned, zones, payment_types = concurrently(
             spark,
             lambda: self.unioned.replace(union_all([staged[GREEN], staged[YELLOW]])),
-            lambda: self.zone_lookup.replace(zones),
-            lambda: self.payment_lookup.replace(payment_types),
+            lambda: self.zone_lookup.replace(data.table("taxi_zone_lookup")),
+            lambda: self.payment_lookup.replace(data.table("payment_type_lookup")),
         )
         enriched, locations, _ = concurrently(
             spark,
@@ -82,7 +84,6 @@ class StarSchema:
         )
         load_trip_fact(self.fact, models.trip_fact(enriched, locations), full_refresh)
         self.revenue.replace(models.monthly_revenue(self.fact.read()))
-        return self.check()
 
     def build_from_files(
         self, converter: Converter, years: Sequence[int], locations: DataFrame, payment_types: DataFrame
@@ -100,8 +101,8 @@ class StarSchema:
         report_checks({self.revenue.name: (report, declared_checks.revenue_checks())})
         return report
 
-    def check(self) -> list[Row]:
-        """Run every model's declared checks in one job, without rebuilding anything."""
+    def check_suites(self) -> Suites:
+        """Each model as it is stored, with the checks declared for it."""
         spark = self.warehouse.spark
         staging = declared_checks.staging_checks(self.window)
         views = {name: (spark.table(name), staging) for name in map(staging_view_name, TAXIS)}
@@ -112,12 +113,12 @@ class StarSchema:
             self.fact: declared_checks.fact_checks(self.locations.read()),
             self.revenue: declared_checks.revenue_checks(),
         }
-        return report_checks(views | {table.short_name: (table.read(), checks) for table, checks in tables.items()})
+        return views | {table.short_name: (table.read(), checks) for table, checks in tables.items()}
 
     def summary(self) -> DataFrame:
         """Per model, how it is stored, its rows and its total amount, which must not change on the way."""
         spark = self.warehouse.spark
-        views = [name for name in map(staging_view_name, (*TAXIS, FHV)) if spark.catalog.tableExists(name)]
+        views = map(staging_view_name, ALL_SERVICES)
         tables = (self.unioned, self.enriched, self.locations, self.vendors, self.revenue)
         return union_all(
             [

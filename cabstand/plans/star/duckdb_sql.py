@@ -5,7 +5,8 @@ from __future__ import annotations
 from cabstand.services import GREEN, STANDARD_TYPES
 from cabstand.sources.duckdb_sql import WITH_LINES, WITH_TRIPS, fitting, named_field
 
-_TRIP_KEY = "vendorid AS vendor_id, pickup AS pickup_datetime, pulocationid AS pickup_location_id, service AS service_type"
+_TRIP_KEY = """vendorid AS vendor_id, pickup AS pickup_datetime, pulocationid AS pickup_location_id,
+    service AS service_type"""
 _SAME_TRIP = "PARTITION BY vendorid, pickup, pulocationid, service"
 _ZONES = "pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id"
 _DETAILS = """pickup AS pickup_datetime, dropoff AS dropoff_datetime, store_and_fwd_flag,
@@ -73,7 +74,8 @@ MONTHLY_REVENUE_OF_FILES_SQL = f"""{WITH_LINES},
 staged AS (
     SELECT service, {fitting(named_field("pickup_datetime"), "timestamp_ntz")} AS pickup, {_TYPED_FIELDS}
     FROM lines
-    WHERE service != 'fhv' AND year(file_month) IN (2019, 2020) AND vendorid IS NOT NULL AND year(pickup) IN (2019, 2020)
+    WHERE service != 'fhv' AND year(file_month) IN (2019, 2020)
+        AND vendorid IS NOT NULL AND year(pickup) IN (2019, 2020)
 ){_REVENUE_OF_STAGED}"""
 
 MODEL_SUMMARY_SQL = f"""{WITH_TRIPS}
@@ -144,3 +146,64 @@ SELECT coalesce(zone_name, 'Unknown Zone') AS pickup_zone, pickup_month AS reven
         OVER (PARTITION BY pickup_month) AS rebuilt_by
 FROM staged LEFT JOIN taxi_zone_lookup ON locationid = pulocationid
 GROUP BY 1, pickup_month, service"""
+
+
+def unlisted(column: str) -> str:
+    return f"{column} IS NOT NULL AND {column} NOT IN (SELECT locationid FROM taxi_zone_lookup)"
+
+
+def failure_counts(rows: str, failing: dict[tuple[str, str], str]) -> str:
+    """One row per check and column, counting what its clause selects from ``rows``."""
+    return " UNION ALL ".join(
+        f"""SELECT '{check}' AS check_name, '{column}' AS column_name, count(*) AS failures, count(*) = 0 AS passed
+        FROM (SELECT 1 FROM {rows} {clause})"""
+        for (check, column), clause in failing.items()
+    )
+
+
+def _failing_key(column: str) -> dict[tuple[str, str], str]:
+    return {("not_null", column): f"WHERE {column} IS NULL", ("unique", column): f"GROUP BY {column} {_REPEATED}"}
+
+
+_REPEATED = "HAVING count(*) > 1"
+_REVENUE_KEY = "pickup_zone, revenue_month, service_type"
+_LACKING_VENDOR_OR_PICKUP = {
+    ("not_null", "vendor_id"): "WHERE vendorid IS NULL",
+    ("not_null", "pickup_datetime"): "WHERE pickup IS NULL",
+}
+FAILING_STAGED_ROWS = _LACKING_VENDOR_OR_PICKUP | {
+    ("date_range", "pickup_datetime"): "WHERE year(pickup) NOT IN (2019, 2020)",
+    ("time_order", "dropoff_datetime"): "WHERE dropoff < pickup",
+}
+_FAILING_ENRICHED_ROWS = {
+    **_LACKING_VENDOR_OR_PICKUP,
+    **_failing_key("trip_id"),
+    ("not_null", "service_type"): "WHERE service IS NULL",
+    ("not_null", "total_amount"): "WHERE total_amount IS NULL",
+    ("accepted_values", "service_type"): "WHERE service NOT IN ('green', 'yellow') GROUP BY service",
+}
+FAILING_FACT_ROWS = _FAILING_ENRICHED_ROWS | {
+    ("relationships", "pickup_location_id"): f"WHERE {unlisted('pulocationid')}",
+    ("relationships", "dropoff_location_id"): f"WHERE {unlisted('dolocationid')}",
+}
+_FAILING_REVENUE_ROWS = {
+    **{
+        ("not_null", column): f"WHERE {column} IS NULL"
+        for column in (*_REVENUE_KEY.split(", "), "revenue_monthly_total_amount", "total_monthly_trips")
+    },
+    ("unique_combination", _REVENUE_KEY): f"GROUP BY {_REVENUE_KEY} {_REPEATED}",
+    ("accepted_values", "service_type"): "WHERE service_type NOT IN ('green', 'yellow') GROUP BY service_type",
+}
+
+MODEL_CHECK_FAILURES_SQL = WITH_TRIPS + " UNION ALL ".join(
+    f"SELECT '{model}' AS table_name, * FROM ({failure_counts(f'({rows})', failing)})"
+    for model, rows, failing in (
+        ("stg_yellow_tripdata", "FROM staged WHERE service = 'yellow'", FAILING_STAGED_ROWS),
+        ("stg_green_tripdata", "FROM staged WHERE service = 'green'", FAILING_STAGED_ROWS),
+        ("int_trips", "FROM staged", _FAILING_ENRICHED_ROWS),
+        ("dim_locations", LOCATIONS_SQL, _failing_key("location_id")),
+        ("dim_vendors", "SELECT DISTINCT vendorid AS vendor_id FROM staged", _failing_key("vendor_id")),
+        ("fact_trips", "FROM staged", FAILING_FACT_ROWS),
+        ("monthly_revenue_per_location", _REVENUE_OF_STAGED, _FAILING_REVENUE_ROWS),
+    )
+)

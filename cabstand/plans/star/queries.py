@@ -12,8 +12,9 @@ from cabstand.periods import Month, months_of
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.star import loads, models
 from cabstand.plans.star.build import StarSchema, define_staging_view, publish_dimension
+from cabstand.quality.checks import run_suites
 from cabstand.scratch import materialize, scratch_path
-from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW
+from cabstand.services import FHV, GREEN, TAXIS, YELLOW
 from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import restore_csv_files
@@ -72,11 +73,17 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the whole star schema, and return each model's row count and total amount."""
     data, star = _open(spark, data_dir)
-    raw = {service: data.table(service.table) for service in ALL_SERVICES}
-    star.build(raw, data.table("taxi_zone_lookup"), data.table("payment_type_lookup"))
+    star.build(data)
     return star.summary()
 
 
+def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and return the failure count of every check declared on any of its models."""
+    data, star = _open(spark, data_dir)
+    star.build_models(data)
+    return run_suites(star.check_suites())
+
+
 def files_to_monthly_revenue(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Monthly revenue from the gzipped taxi CSV files, by way of Parquet, raw tables and the fact."""
     data, star = _open(spark, data_dir)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -49,6 +51,8 @@ class ValueCheck:
 
 
 Check = RowCheck | ValueCheck
+# Tables by name, each with its checks.
+Suites = Mapping[str, tuple[DataFrame, Sequence[Check]]]
 
 
 class CheckFailedError(RuntimeError):
@@ -119,9 +123,7 @@ def failing_rows(rows: DataFrame, checks: Sequence[RowCheck], value_type: str =
         F.when(check.fails, F.struct(*_labels(check), F.col(check.column).cast(value_type).alias("bad_value")))
         for check in checks
     ]
-    suspect = checks[0].fails
-    for check in checks[1:]:
-        suspect |= check.fails
+    suspect = reduce(operator.or_, (check.fails for check in checks))
     return rows.where(suspect).select("*", F.inline(F.array(*findings))).where("check_name IS NOT NULL")
 
 
@@ -141,15 +143,19 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
-def report_checks(suites: Mapping[str, tuple[DataFrame, Sequence[Check]]], required: bool = False) -> list[Row]:
-    """Run the checks of several named tables in one job, log the outcome and return it.
+def run_suites(suites: Suites) -> DataFrame:
+    """The result of :func:`run_checks` for several tables at once, each under its ``table_name``."""
+    return union_all(
+        run_checks(rows, checks).select(F.lit(name).alias("table_name"), "*") for name, (rows, checks) in suites.items()
+    )
+
+
+def report_checks(suites: Suites, required: bool = False) -> list[Row]:
+    """Run the suites in one job, log the outcome and return it.
 
     Failures never remove rows. They raise :class:`CheckFailedError` only if ``required``.
     """
-    results = union_all(
-        run_checks(rows, checks).select(F.lit(name).alias("table_name"), "*")
-        for name, (rows, checks) in suites.items()
-    ).collect()
+    results = run_suites(suites).collect()
     failed = [
         f"{row.table_name}: {row.check_name}({row.column_name}) has {row.failures} failures"
         for row in results

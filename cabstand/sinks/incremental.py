@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import within
 from cabstand.operators import merge
-from cabstand.operators.dedupe import keep_first_delivery, repeated_keys
+from cabstand.operators.dedupe import repeated_keys
 from cabstand.operators.joins import with_keys_of, without_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import TimeWindow
@@ -37,18 +37,15 @@ def merge_insert_only(
 
     If the key is a hash, name the time columns that it covers in ``key_times``. An equal key can then
     only be stored under one of those times or under none, and only those partitions are searched.
-
-    If the batch spans several deliveries, name the column that orders them in ``delivery``. The result
-    then equals merging them one after another.
+    ``delivery`` orders the deliveries of a batch that spans several; see :func:`merge.new_rows`.
     """
-    rows = keep_first_delivery(batch, keys, delivery) if delivery else batch
-    if _may_hold_rows(table):
-        if table.is_partitioned_on(*key_times):
-            stored = table.read_periods(table.partitioning.periods_of(batch, *key_times) | {None})
-        else:
-            stored = rows_at_stake(table, batch, keys)
-        rows = merge.new_rows(stored, rows, keys)
-    table.append(rows, table.sizes_of(batch))
+    if not _may_hold_rows(table):
+        stored = batch.limit(0)
+    elif table.is_partitioned_on(*key_times):
+        stored = table.read_periods(table.partitioning.periods_of(batch, *key_times) | {None})
+    else:
+        stored = rows_at_stake(table, batch, keys)
+    table.append(merge.new_rows(stored, batch, keys, delivery), table.sizes_of(batch))
 
 
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:

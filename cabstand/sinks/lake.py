@@ -78,7 +78,7 @@ class Lake:
         columns = dict.fromkeys(("service", "period", "file_name", "line_text"), "string")
         if not landed:
             return inline_table(self.spark, [], columns)
-        headers = [(name, system.first_line(path).removeprefix("﻿")) for name, path in landed.items()]
+        headers = [(name, system.first_line(path).removeprefix("\ufeff")) for name, path in landed.items()]
         lines = self.spark.read.text(self._folder(service)).select(
             F.lit(service.name).alias("service"),
             source_period().alias("period"),

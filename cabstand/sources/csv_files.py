@@ -23,8 +23,9 @@ from cabstand.sqltext import ddl, quote_name
 
 Header = tuple[str, ...]
 
-# Quotes inside a quoted field are doubled; a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+# Quotes inside a quoted field are doubled; a backslash is an ordinary character. The parser fails the whole
+# job on a line of more than maxColumns fields, so that limit leaves room for badly damaged lines.
+CSV_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "100000"}
 CSV_FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 # Columns that a scan adds to say where a line came from.
@@ -38,7 +39,7 @@ _RAGGED_LINE = "_ragged_line"
 
 def parse_header(line: str) -> Header:
     """The column names of a header line, as spelled."""
-    return tuple(next(csv.reader([line.removeprefix("﻿")])))
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")])))
 
 
 def read_headers(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[MonthlyFile, Header]:
@@ -60,7 +61,7 @@ def scan_fields(
     """The lines after the header, with their fields bound to ``names`` by position, as text.
 
     Surplus fields are dropped; missing and empty ones are null. If ``counted``, the column
-    ``field_count`` tells how many fields the line really had.
+    ``field_count`` tells how many fields the line really had. A line of only whitespace is no record.
     """
     schema = dict.fromkeys(names, "string")
     if not counted:

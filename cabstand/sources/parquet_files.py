@@ -50,7 +50,8 @@ def parquet_union_by_name(spark: SparkSession, sources: Sequence[str]) -> DataFr
     only within a source; sources with equal schemas then share a scan, which is cast to the common one.
     """
     alike = defaultdict(list)
-    for source, schema in zip(sources, for_each(spark, lambda path: _schema_of(spark, path), sources)):
+    schemas = for_each(spark, lambda source: spark.read.parquet(source, mergeSchema=True).schema, sources)
+    for source, schema in zip(sources, schemas):
         alike[schema].append(source)
     common = common_schema(alike)
     return union_all(conform_schema(spark.read.schema(own).parquet(*paths), common) for own, paths in alike.items())
@@ -64,7 +65,7 @@ def read_monthly_trips(spark: SparkSession, files: Sequence[MonthlyFile]) -> Dat
 
     def schema_if_readable(file: MonthlyFile) -> StructType | None:
         try:
-            return _schema_of(spark, file.path)
+            return spark.read.parquet(file.path).schema
         except (PySparkException, Py4JJavaError) as error:
             if not any(sign in str(error) for sign in _UNREADABLE):
                 raise
@@ -82,7 +83,3 @@ def read_monthly_trips(spark: SparkSession, files: Sequence[MonthlyFile]) -> Dat
         common_trips(spark.read.schema(schema).parquet(*paths).withColumn("file_month", file_month), service)
         for (service, schema), paths in alike.items()
     )
-
-
-def _schema_of(spark: SparkSession, source: str) -> StructType:
-    return spark.read.option("mergeSchema", True).parquet(source).schema

@@ -42,6 +42,7 @@ TRIP_SCHEMA: Schema = {
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 TIMES = ("pickup_datetime", "dropoff_datetime")
+PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
 
 # The four definitions of "the same trip" that the loads use. They are not interchangeable.
 SURROGATE_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
@@ -89,7 +90,7 @@ def of_plausible_duration(trips: DataFrame) -> DataFrame:
 
 def plausible_rides(trips: DataFrame) -> DataFrame:
     """The trips of plausible duration that also covered some distance, and at most 100 miles."""
-    return of_plausible_duration(trips.where("trip_distance > 0 AND trip_distance <= 100"))
+    return of_plausible_duration(trips.where(PLAUSIBLE_DISTANCE))
 
 
 def picked_up_in(trips: DataFrame, window: TimeWindow = REPORTING_YEARS) -> DataFrame:

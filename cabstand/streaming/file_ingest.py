@@ -51,7 +51,8 @@ class FileIngestStream:
         typed = parse_and_flag(lines.withColumnsRenamed(names), _VALUES, "damaged")
         reason = "CASE WHEN field_count < size(fields) THEN 'too_few_fields' WHEN damaged THEN 'bad_value' END"
         judged = typed.withColumn("reason", F.expr(reason))
-        return judged.selectExpr(*TRIP_TABLE_SCHEMA, "reason", "nvl2(reason, slice(fields, 1, field_count), NULL) AS fields")
+        evidence = "CASE WHEN reason IS NOT NULL THEN slice(fields, 1, field_count) END AS fields"
+        return judged.selectExpr(*TRIP_TABLE_SCHEMA, "reason", evidence)
 
     def _merge(self, pending: DataFrame, _everything: DataFrame) -> None:
         good = pending.where("reason IS NULL").select(*TRIP_TABLE_SCHEMA)

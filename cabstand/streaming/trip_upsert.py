@@ -46,7 +46,7 @@ class TripUpsertStream:
         arriving = months.sizes_of(pending)
         stored = self.table.read_periods(arriving)
         held = stored.groupBy(months.period()).agg(F.max("run"), F.count("*")).collect()
-        held_runs = inline_table(pending.sparkSession, held, {months.column: "date", "held_run": "int", "rows": "bigint"})
+        held_runs = inline_table(self.table.spark, held, {months.column: "date", "held_run": "int", "rows": "bigint"})
         unseen = (
             lookup_join(pending.withColumn(months.column, months.period()), held_runs, months.column)
             .where("held_run IS NULL OR run > held_run")

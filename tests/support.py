@@ -63,13 +63,15 @@ ORDINARY_TRIP = {
 
 def trips(spark, *changes):
     """Trips in the common form, each an ordinary one but for the given values."""
-    return inline_table(spark, [list(map((ORDINARY_TRIP | change).get, TRIP_SCHEMA)) for change in changes], TRIP_SCHEMA)
+    rows = [[(ORDINARY_TRIP | change).get(column) for column in TRIP_SCHEMA] for change in changes]
+    return inline_table(spark, rows, TRIP_SCHEMA)
 
 
 def zones(spark, *rows):
     """A location dimension from (id, borough, zone) rows; by default three zones in two boroughs."""
     rows = rows or [(1, "North", "Harbour"), (2, "North", "Market"), (3, "South", "Airport")]
-    return table(spark, "location_id bigint; borough string; zone string; service_zone string", *((*row, None) for row in rows))
+    schema = "location_id bigint; borough string; zone string; service_zone string"
+    return table(spark, schema, *((*row, None) for row in rows))
 
 
 def write_gzip(path, *lines):

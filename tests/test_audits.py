@@ -15,7 +15,8 @@ def test_near_copy_clusters_agree_with_comparing_all_pairs(spark):
     start = datetime(1969, 12, 31, 23, 59)
     offsets = [(chance.choice([1, 2]), chance.randrange(120), chance.randrange(120)) for _ in range(400)]
     offsets += [(3, 5 * step, -5 * step) for step in range(60)] + [(4, 0, 0), (4, 6, 0), (5, 0, 0), (5, 0, 0)]
-    records = [(zone, start + a * second, start + b * second, chance.choice(["green", "yellow"])) for zone, a, b in offsets]
+    services = ["green", "yellow"]
+    records = [(zone, start + a * second, start + b * second, chance.choice(services)) for zone, a, b in offsets]
 
     def linked(a, b):
         return a[0] == b[0] and max(abs(a[1] - b[1]), abs(a[2] - b[2])) <= 5 * second
@@ -36,6 +37,11 @@ def test_distinct_trip_estimates_are_within_three_percent(spark, data_dir, duck)
     assert all(abs(estimated[key] - count) <= max(2, 0.03 * count) for key, count in exact.items())
 
 
+def test_no_deliveries_still_have_a_grand_total(spark):
+    assert_rows(deliveries.row_counts(trips(spark)), [("all", "all", 0, 0, None, None)])
+    assert_rows(deliveries.estimate_distinct_trips(deliveries.trip_sketches(trips(spark))), [("all", "all", 0, 0)])
+
+
 def test_only_different_trips_collide(spark):
     def route(pickup, dropoff, **more):
         return {"pickup_location_id": pickup, "dropoff_location_id": dropoff, **more}

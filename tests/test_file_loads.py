@@ -100,7 +100,7 @@ def test_an_unreadable_parquet_delivery_is_skipped_unless_it_is_the_only_one(spa
 
 
 def test_landing_keeps_every_character_and_replaces_a_month_whole(spark, tmp_path):
-    odd = ["   ", 'a,"unclosed', "h1,h2", "h1,h2", '#\\,"" é \t ', "1,2"]
+    odd = ["   ", 'a,"unclosed', "h1,h2", "h1,h2", '#\\,"" é\u2028\t ', "1,2"]
     write_gzip(tmp_path / "first/yellow_tripdata_2019-01.csv.gz/part-1.gz", "h1,h2", *odd[:3])
     write_gzip(tmp_path / "first/yellow_tripdata_2019-01.csv.gz/part-2.gz", "h1,h2", *odd[3:])
     write_gzip(tmp_path / "first/yellow_tripdata_2019-02.csv.gz", "header,alone")
@@ -139,7 +139,7 @@ def test_a_database_load_binds_by_name_numbers_lines_and_survives_a_bad_successo
 
 
 def test_zone_text_reaches_the_database_unchanged(spark, tmp_path):
-    text = '﻿"Zone","LocationID","Borough"\r\n"Quay, ""Old"" ",7,"N/A"\r\n"",7\r\n'
+    text = '\ufeff"Zone","LocationID","Borough"\r\n"Quay, ""Old"" ",7,"N/A"\r\n"",7\r\n'
     (tmp_path / "zones.csv").write_bytes(text.encode())
     database = Database.from_session(spark)
     assert relational.load_zones(database, str(tmp_path / "zones.csv")) == 2

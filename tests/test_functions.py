@@ -35,7 +35,7 @@ def md5(text):
 # The damaged values are made up for the test.
 FIELD_CASES = {
     "int": {"2": 2, "2.0": 2, "-07": -7, "2.00": None, "+2": None, " 2": None, "１": None, "2147483648": None},
-    "bigint": {"2147483648": 2147483648, "9223372036854775808": None, "1 ": None, "": None, None: None},
+    "bigint": {"2147483648": 2147483648, "9223372036854775808": None, "1\u2028": None, "": None, None: None},
     "double": {"7": 7.0, ".90": 0.9, "-1.5": -1.5, "1.": None, "1e3": None, "NaN": None, "5d": None, "9" * 400: None},
     "decimal(38,9)": {".90": Decimal("0.9"), "1" * 30: None, "-": None},
     "timestamp_ntz": {

@@ -10,7 +10,7 @@ import pytest
 
 from cabstand.periods import TimeWindow
 from cabstand.plans.learning import anomalies, demand, payment, queries, tariff, zone_profiles
-from cabstand.plans.learning.duration import DurationModel
+from cabstand.plans.learning.duration import DurationModel, propose_dropoffs
 from cabstand.sources.duckdb_sql import WITH_TRIPS
 from cabstand.sources.trips import plausible_rides
 from tests.support import table, trips, zones
@@ -30,7 +30,8 @@ def frame(result):
 
 def test_tariffs_agree_with_numpy_least_squares(spark, data_dir, duck):
     expected = {}
-    for vendor, own in duck.sql(f"{RIDES} AND fare_amount > 0 AND fare_amount <= 500").df().groupby(["service", "vendorid"]):
+    usable = duck.sql(f"{RIDES} AND fare_amount > 0 AND fare_amount <= 500").df()
+    for vendor, own in usable.groupby(["service", "vendorid"]):
         if len(own) >= 30:
             inputs = np.column_stack([np.ones(len(own)), own.trip_distance, own.seconds / 60])
             weights, (squares,), *_ = np.linalg.lstsq(inputs, own.fare_amount)
@@ -69,6 +70,23 @@ def test_durations_are_predicted_for_unseen_zones_and_without_a_dropoff(spark):
     assert math.isnan(no_distance)
 
 
+def test_dropoffs_that_were_taken_away_are_restored_closely(spark):
+    sound = [ride(n / 4, n) for n in range(4, 60)]
+    broken = [ride(5, 20, dropoff_datetime=None), ride(5, -1), ride(5, 3000), ride(0, -1)]
+    rows = trips(spark, *sound, *broken)
+    proposals = propose_dropoffs(rows, DurationModel.fit(plausible_rides(rows))).collect()
+    assert [row.problem for row in proposals] == ["missing", "before_pickup", "over_a_day", "before_pickup"]
+    assert [(row.repaired_dropoff - START).seconds for row in proposals[:3]] == pytest.approx([1200] * 3, rel=0.02)
+    assert proposals[3].repaired_dropoff is None
+
+
+def test_every_impossible_dropoff_is_listed(spark, data_dir, duck):
+    proposals = queries.repair_dropoff_times(spark, data_dir).collect()
+    impossible = duck.sql(f"{WITH_TRIPS} FROM staged WHERE coalesce(seconds, -1) NOT BETWEEN 0 AND 86400")
+    assert len(proposals) == len(impossible)
+    assert all(row.repaired_dropoff > row.pickup_datetime for row in proposals if 0 < (row.trip_distance or 0) <= 100)
+
+
 def test_card_trips_score_above_cash_trips_in_the_held_out_year(spark, data_dir, duck):
     scored = frame(queries.learn_missing_payment(spark, data_dir))
     wanted = duck.sql(f"{WITH_TRIPS} FROM taxi WHERE year(pickup) = 2020 AND coalesce(payment_type, 1) IN (1, 2)")
@@ -92,11 +110,11 @@ def test_payment_scores_ignore_what_gives_the_answer_away_and_accept_nulls(spark
 def test_the_forecast_is_as_good_as_the_recent_mean(spark, data_dir, duck):
     forecast = frame(queries.forecast_zone_demand(spark, data_dir))
     listed = f"{WITH_TRIPS} FROM dated SEMI JOIN taxi_zone_lookup ON locationid = pulocationid"
-    recent = duck.sql(f"{listed} WHERE pickup_month IN ('2020-10-01', '2020-11-01')").df().pulocationid.value_counts() / 61
+    recent = duck.sql(f"{listed} WHERE pickup_month IN ('2020-10-01', '2020-11-01')").df().pulocationid
     assert len(forecast) == 31 * len(duck.table("taxi_zone_lookup"))
     assert forecast.actual_trips.sum() == len(duck.sql(f"{listed} WHERE pickup_month = '2020-12-01'"))
     assert (forecast.predicted_trips >= 0).all()
-    baseline = forecast.location_id.map(recent).fillna(0)
+    baseline = forecast.location_id.map(recent.value_counts() / 61).fillna(0)
     error = ((forecast.predicted_trips - forecast.actual_trips) ** 2).sum()
     assert error <= 1.05 * ((baseline - forecast.actual_trips) ** 2).sum()
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.operators import dedupe, graphs, joins, projection
+from cabstand.operators import dedupe, graphs, joins, merge, projection
 from cabstand.operators.components import connected_components
 from cabstand.operators.indexing import add_group_index, add_row_index
 from cabstand.operators.profiling import profile_columns
@@ -61,7 +61,9 @@ def test_the_same_row_survives_deduplication_under_any_partitioning(spark, parti
 
 def test_all_rows_of_a_keys_first_delivery_are_kept(spark):
     rows = table(spark, "k string; month int", ("a", 2), ("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 4))
-    assert_rows(dedupe.keep_first_delivery(rows, ["k"], "month"), [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+    stored = table(spark, "k string", ("b",), ("b",), ("c",))
+    assert_rows(merge.new_rows(stored.limit(0), rows, ["k"], "month"), [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+    assert_rows(merge.new_rows(stored, rows, ["k"], "month"), [("a", 1), ("a", 1), (None, 3)])
 
 
 def test_row_indexes_have_no_gaps_across_many_ranges(unmerged):
@@ -92,8 +94,9 @@ def test_exact_quantiles_agree_with_numpy(spark):
 
 
 def test_profiles_compare_numbers_by_value_and_text_exactly(spark):
-    rows = table(spark, "g int; x double; s string; e date", (1, 0.0, "", None), (1, -0.0, " ", None), (1, None, "", None))
-    assert_rows(profile_columns(rows, ["g"], ["x", "s", "e"]), [(1, "x", 3, 1, 1), (1, "s", 3, 0, 2), (1, "e", 3, 3, 0)])
+    values = [(1, 0.0, "", None), (1, -0.0, " ", None), (1, None, "", None)]
+    profile = profile_columns(table(spark, "g int; x double; s string; e date", *values), ["g"], ["x", "s", "e"])
+    assert_rows(profile, [(1, "x", 3, 1, 1), (1, "s", 3, 0, 2), (1, "e", 3, 3, 0)])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -126,8 +129,9 @@ def test_a_graph_without_edges_has_no_paths(spark):
 def test_walk_scores_agree_with_power_iteration(spark, max_dense_nodes):
     edges = {"busy": [(1, 2, 5), (1, 3, 1), (2, 2, 2), (2, 1, 1)], "idle": []}
     nodes = [1, 2, 3, 10**17 + 1]
+    labelled = [(graph, *edge) for graph in edges for edge in edges[graph]]
     found = graphs.stationary_distribution(
-        table(spark, "graph string; src bigint; dst bigint; weight bigint", *(("busy", *edge) for edge in edges["busy"])),
+        table(spark, "graph string; src bigint; dst bigint; weight bigint", *labelled),
         table(spark, "graph string; node bigint", *product(edges, nodes)),
         damping=0.3,
         tolerance=1e-5,

@@ -73,4 +73,5 @@ def test_growth_needs_positive_revenue_exactly_that_many_months_earlier(spark):
 
 def test_tied_zones_rank_by_code_point_and_have_no_share_of_nothing(spark):
     rows = earned(spark, ("a", "2019-01", 1), ("Z", "2019-01", 1), ("é", "2019-01", -2))
-    assert_rows(revenue.top_zones(rows, 2).select("place", "pickup_zone", "revenue_share"), [(1, "Z", None), (2, "a", None)])
+    ranked = revenue.top_zones(rows, 2).select("place", "pickup_zone", "revenue_share")
+    assert_rows(ranked, [(1, "Z", None), (2, "a", None)])

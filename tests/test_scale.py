@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from cabstand.operators import joins, sizing
-from cabstand.operators.dedupe import dedupe_by_key, greatest_first, keep_first_delivery
+from cabstand.operators import joins, merge, sizing
+from cabstand.operators.dedupe import dedupe_by_key, greatest_first
 from cabstand.periods import TimeWindow
 from cabstand.plans.audits import queries as audits
 from cabstand.plans.layout import study
@@ -66,11 +66,13 @@ def test_a_date_range_reads_only_its_partitions(spark, data_dir, warehouse):
 
 
 def test_clustering_lets_a_vendor_filter_skip_most_of_a_busy_day(spark, warehouse):
-    day = spark.range(1_000_000).selectExpr("id % 4 AS vendorid", f"TIMESTAMP_NTZ'2019-06-03 10:00:00' AS {YELLOW.pickup}")
+    pickup = f"TIMESTAMP_NTZ'2019-06-03 10:00:00' AS {YELLOW.pickup}"
+    day = spark.range(1_000_000).selectExpr("id % 4 AS vendorid", pickup)
     scanned = []
     for stored in (study.partitioned_table(warehouse), study.clustered_table(warehouse)):
         stored.replace(day, sizes={})
-        answer, size = study.ScanProbe(spark, stored).ask(lambda rows: study.vendor_trip_count(rows, 1, study.JUNE_2019))
+        probe = study.ScanProbe(spark, stored)
+        answer, size = probe.ask(lambda rows: study.vendor_trip_count(rows, 1, study.JUNE_2019))
         assert answer.trips == 250_000
         scanned.append(size)
     assert scanned[1] < scanned[0] / 3
@@ -99,8 +101,9 @@ def skewed(spark, monkeypatch):
 
 def test_a_hot_key_is_split_in_the_joins_of_a_merge(skewed):
     stored = skewed.where("id % 5 != 1")
-    assert "SortMergeJoin(skew=true)" in final_plan(joins.without_keys_of(skewed, stored, ["k"]).repartition(4, "month"))
-    assert "SortMergeJoin(skew=true)" in final_plan(keep_first_delivery(skewed, ["k"], "month"))
+    kept = joins.without_keys_of(skewed, stored, ["k"]).repartition(4, "month")
+    assert "SortMergeJoin(skew=true)" in final_plan(kept)
+    assert "SortMergeJoin(skew=true)" in final_plan(merge.new_rows(stored, skewed, ["k"], "month"))
 
 
 def test_a_hot_key_is_deduplicated_before_the_shuffle(skewed):
@@ -109,8 +112,8 @@ def test_a_hot_key_is_deduplicated_before_the_shuffle(skewed):
 
 
 def test_a_mass_of_identical_rows_is_written_by_several_tasks_and_small_periods_by_one(spark, warehouse):
-    month = "IF(id % 3 = 0, 1, 2 + id % 11)"
-    rows = spark.range(300_000, numPartitions=8).selectExpr(f"make_timestamp_ntz(2019, {month}, 1, 0, 0, 0) AS pickup_datetime")
+    pickup = "make_timestamp_ntz(2019, IF(id % 3 = 0, 1, 2 + id % 11), 1, 0, 0, 0) AS pickup_datetime"
+    rows = spark.range(300_000, numPartitions=8).selectExpr(pickup)
     stored = warehouse.table("trips", by_pickup_month())
     stored.append(rows)
     files = stored.scan().groupBy("pickup_month", "_metadata.file_name").count().collect()

@@ -9,7 +9,6 @@ from cabstand.plans.star import loads, models
 from cabstand.plans.star.build import StarSchema, publish_dimension
 from cabstand.quality.checks import CheckFailedError
 from cabstand.quality.contract import ContractError
-from cabstand.services import ALL_SERVICES
 from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sources.dataset import Dataset
 from tests.support import assert_rows, table, trips, zones
@@ -63,7 +62,8 @@ def test_trips_without_a_listed_zone_stay_and_earn_for_the_unknown_zone(fact):
 def test_a_high_water_load_skips_trips_at_or_before_the_mark_until_a_full_refresh(stored, fact):
     loads.load_trip_fact(stored, fact())
     loads.load_trip_fact(stored, fact(at("2019-05-06 10:00:00", vendor_id=1)))
-    later = fact(*(at(f"2019-05-06 {time}", vendor_id=n) for n, time in enumerate(["09:00:00", "10:00:00", "10:00:01"], 2)))
+    times = {2: "09:00:00", 3: "10:00:00", 4: "10:00:01"}
+    later = fact(*(at(f"2019-05-06 {time}", vendor_id=vendor) for vendor, time in times.items()))
     for _ in range(2):
         loads.load_trip_fact(stored, later)
     assert_rows(stored.read().select("vendor_id"), [(1,), (4,)])
@@ -99,7 +99,8 @@ def test_an_upsert_replaces_with_nulls_and_a_repeat_marks_nothing_as_updated(sto
     amended = staged({"pickup_location_id": None, "total_amount": None, "file_month": "2020-01-01"})
     for batch in (first, first, amended, amended):
         loads.upsert_trips(stored, batch)
-    assert_rows(stored.read().select("pickup_location_id", "total_amount", "updated"), [(None, None, True), (1, 10, False)])
+    current = stored.read().select("pickup_location_id", "total_amount", "updated")
+    assert_rows(current, [(None, None, True), (1, 10, False)])
 
 
 def test_a_repeated_revenue_batch_counts_once_and_other_months_are_left_alone(spark, warehouse, staged):
@@ -119,10 +120,9 @@ def test_a_dimension_with_a_repeated_key_fails(spark, warehouse):
 
 def test_a_second_build_changes_nothing_and_failed_checks_remove_no_rows(spark, data_dir, warehouse):
     data, star = Dataset(spark, data_dir), StarSchema(warehouse)
-    raw = {service: data.table(service.table) for service in ALL_SERVICES}
 
     def build():
-        results = star.build(raw, data.table("taxi_zone_lookup"), data.table("payment_type_lookup"))
+        results = star.build(data)
         return sorted(results), {row.model: row for row in star.summary().collect()}
 
     results, summary = build()

@@ -36,7 +36,7 @@ def state(tmp_path):
 
 
 @pytest.fixture
-def run_and_stop_before_marking(monkeypatch):
+def interrupted_run(monkeypatch):
     """Run a job whose merge succeeds but is not recorded, so that the next run offers the rows again."""
 
     def stop(*_):
@@ -50,10 +50,10 @@ def run_and_stop_before_marking(monkeypatch):
     return run
 
 
-def test_files_are_merged_once_and_bad_lines_quarantined_once(warehouse, inbox, folder, state, run_and_stop_before_marking):
+def test_files_are_merged_once_and_bad_lines_quarantined_once(warehouse, inbox, folder, state, interrupted_run):
     # The damaged lines are made up for the test.
     deliver(folder, MAY, yellow_line(), yellow_line(), "1,short", yellow_line(vendorid=2, total_amount="lots"))
-    run_and_stop_before_marking(FileIngestStream(warehouse, inbox, state))
+    interrupted_run(FileIngestStream(warehouse, inbox, state))
     deliver(folder, JULY, yellow_line(vendorid=2))
     deliver(folder, JUNE, yellow_line(), yellow_line(vendorid=2, extra="ignored") + ",surplus")
     job = FileIngestStream(warehouse, inbox, state)
@@ -61,13 +61,14 @@ def test_files_are_merged_once_and_bad_lines_quarantined_once(warehouse, inbox,
         job.run()
         expected = [("1", YELLOW.file_name(MAY))] * 2 + [("2", YELLOW.file_name(JUNE))]
         assert_rows(job.trips.read().select("vendorid", "filename"), expected)
-        assert_rows(job.quarantine.read().selectExpr("reason", "size(fields)"), [("too_few_fields", 2), ("bad_value", 18)])
+        set_aside = job.quarantine.read().selectExpr("reason", "size(fields)")
+        assert_rows(set_aside, [("too_few_fields", 2), ("bad_value", 18)])
 
 
-def test_a_trip_sent_again_in_a_later_run_counts_once(spark, warehouse, inbox, folder, state, run_and_stop_before_marking):
+def test_a_trip_sent_again_in_a_later_run_counts_once(spark, warehouse, inbox, folder, state, interrupted_run):
     stray = {"pickup_datetime": "1970-01-01 00:00:00", "fare_amount": None, "payment_type": 7}
     deliver_parquet(spark, folder, GREEN, MAY, {}, {}, stray, {"pickup_datetime": None})
-    run_and_stop_before_marking(DailyReportStream(warehouse, inbox, state, payments(spark)))
+    interrupted_run(DailyReportStream(warehouse, inbox, state, payments(spark)))
     deliver_parquet(spark, folder, GREEN, JULY, {}, {"fare_amount": 20})
     job = DailyReportStream(warehouse, inbox, state, payments(spark))
     job.run()
@@ -75,13 +76,11 @@ def test_a_trip_sent_again_in_a_later_run_counts_once(spark, warehouse, inbox, f
     assert_rows(job.report.read(), expected)
 
 
-def test_an_older_version_never_wins_and_a_replay_adds_no_versions(
-    spark, warehouse, inbox, folder, state, run_and_stop_before_marking
-):
+def test_older_versions_never_win_and_replays_add_none(spark, warehouse, inbox, folder, state, interrupted_run):
     other_month = {"pickup_datetime": "2019-07-01 00:00:00"}
     deliver_parquet(spark, folder, YELLOW, JULY, {"total_amount": None}, {"total_amount": -1}, other_month)
     job = TripUpsertStream(warehouse, inbox, state)
-    run_and_stop_before_marking(job)
+    interrupted_run(job)
     # As if the stop had come between the swaps of the two partitions.
     job.table.clear_periods([JULY.first_day])
     deliver_parquet(spark, folder, YELLOW, MAY, {"total_amount": 99})
