@@ -21,7 +21,7 @@ from cabstand.session import build_session
 from cabstand.sinks.database import DEFAULT_BATCH_SIZE, URL_SETTING, Database
 from cabstand.sinks.lake import Lake
 from cabstand.sinks.warehouse import Warehouse
-from cabstand.sources.dataset import Dataset
+from cabstand.sources.dataset import LOOKUPS, CatalogDataset, Dataset, seed_lookup
 from cabstand.streaming.borough_demand import BoroughDemandStream
 from cabstand.streaming.daily_report import DailyReportStream
 from cabstand.streaming.file_ingest import FileIngestStream
@@ -75,6 +75,11 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     converter.build_raw_tables(_warehouse(spark, args), _services(args), month_range(args.first, args.last))
 
 
+def seed(spark: SparkSession, args: Namespace) -> None:
+    """Replace a lookup table by a CSV file."""
+    _warehouse(spark, args).table(args.lookup).replace(seed_lookup(spark, args.source, args.lookup, args.null_markers))
+
+
 def etl(spark: SparkSession, args: Namespace) -> None:
     """Merge monthly taxi files into growing tables on the seven-column hash."""
     for service in _services(args):
@@ -90,14 +95,14 @@ def elt(spark: SparkSession, args: Namespace) -> None:
 def star(spark: SparkSession, args: Namespace) -> None:
     """Build or update the star schema, run its checks and show its models."""
     schema = StarSchema(_warehouse(spark, args), TimeWindow.parse(args.start, args.end))
-    schema.build(Dataset(spark, args.data), args.full_refresh)
+    schema.build(_dataset(spark, args), args.full_refresh)
     schema.summary().show(truncate=False)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Report daily payments for a window of monthly Parquet files, at once or as a resumable backfill."""
     job, window = DailyReportJob(_warehouse(spark, args)), TimeWindow.parse(args.start, args.end)
-    payments = Dataset(spark, args.data).table("payment_lookup")
+    payments = _dataset(spark, args).table("payment_lookup")
     if args.months_per_window:
         job.backfill(args.source, payments, window, args.months_per_window, _services(args))
     else:
@@ -106,7 +111,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job up to date with the files in a watched folder, then stop."""
-    data, warehouse, inbox = Dataset(spark, args.data), _warehouse(spark, args), Inbox(args.source)
+    data, warehouse, inbox = _dataset(spark, args), _warehouse(spark, args), Inbox(args.source)
     jobs = {
         "ingest": lambda: FileIngestStream(warehouse, inbox, args.state),
         "daily": lambda: DailyReportStream(warehouse, inbox, args.state, data.table("payment_lookup")),
@@ -120,7 +125,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 _ARGUMENTS = {
     "name": {"choices": sorted(dataset_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": ["ingest", "daily", "upsert", "demand", "gate"]},
+    "lookup": {"choices": LOOKUPS},
     "--data": {"required": True, "help": "dataset folder with the raw tables and lookups"},
+    "--raw": {"required": True, "help": "path of a dataset folder, or a namespace filled by convert and seed"},
+    "--null-markers": {"nargs": "*", "default": [], "help": "texts to read as null"},
     "--output": {"help": "new folder for the result as Parquet"},
     "--source": {"required": True, "help": "where the delivered files are"},
     "--lake": {"required": True, "help": "root of the landed CSV files"},
@@ -130,6 +138,7 @@ _ARGUMENTS = {
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE},
     "--namespace": {"required": True, "help": "catalog namespace of the job's tables"},
     "--location": {"help": "where to create the namespace if it is absent"},
+    "--grain": {"choices": ["day", "month"], "default": "month", "help": "partition period of trip tables"},
     "--services": {"required": True, "nargs": "+", "choices": list(SERVICES_BY_NAME)},
     "--month": {"required": True, "type": Month.parse, "metavar": "YYYY-MM"},
     "--first": {"required": True, "type": Month.parse, "metavar": "YYYY-MM"},
@@ -139,7 +148,7 @@ _ARGUMENTS = {
     "--months-per-window": {"type": int},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of adding to it"},
 }
-_WAREHOUSE = ("--namespace", "--location")
+_WAREHOUSE = ("--namespace", "--location", "--grain")
 _FILES = ("--source", "--services", "--first", "--last")
 _COMMANDS = {
     query: ("name", "--data", "--output"),
@@ -147,11 +156,12 @@ _COMMANDS = {
     load_zones: ("--source", "--table"),
     land: (*_FILES, "--lake"),
     convert: (*_FILES, "--destination", *_WAREHOUSE),
+    seed: ("lookup", "--source", "--null-markers", *_WAREHOUSE),
     etl: (*_FILES, *_WAREHOUSE),
     elt: (*_FILES, "--lake", *_WAREHOUSE),
-    star: ("--data", "--start", "--end", "--full-refresh", *_WAREHOUSE),
-    daily: ("--source", "--data", "--services", "--start", "--end", "--months-per-window", *_WAREHOUSE),
-    stream: ("job", "--source", "--data", "--state", *_WAREHOUSE),
+    star: ("--raw", "--start", "--end", "--full-refresh", *_WAREHOUSE),
+    daily: ("--source", "--raw", "--services", "--start", "--end", "--months-per-window", *_WAREHOUSE),
+    stream: ("job", "--source", "--raw", "--state", *_WAREHOUSE),
 }
 
 
@@ -178,7 +188,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.location)
+    return Warehouse(spark, args.namespace, args.location, args.grain)
+
+
+def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
+    return Dataset(spark, args.raw) if "/" in args.raw else CatalogDataset(spark, args.raw)
 
 
 def _services(args: Namespace) -> list[Service]:

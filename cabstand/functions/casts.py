@@ -16,27 +16,36 @@ INTEGER_FORM = r"-?[0-9]+(?:\.0)?"
 NUMBER_FORM = r"-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
 TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# A cast to double turns a number of more than 308 digits into infinity instead of refusing it.
+_NOT_INFINITE = r"(?!-?0*+[0-9]{309})"
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def parse_field(column: str, dtype: str) -> Column:
     """A text field as ``dtype``; null unless it has exactly that type's form and lies in its range."""
-    text = quote_name(column)
+    return F.expr(parse_field_sql(quote_name(column), dtype))
+
+
+def parse_field_sql(text: str, dtype: str) -> str:
+    """:func:`parse_field` of an SQL expression, as SQL."""
+    value = fitting_field_sql(text, dtype)
     if dtype == "string":
-        return F.expr(text)
+        return value
     if dtype in _INTEGER_TYPES:
-        form, value = INTEGER_FORM, f"try_cast(substring_index({text}, '.', 1) AS {dtype})"
-    elif dtype == "timestamp_ntz":
-        form, value = TIME_FORM, f"try_cast({text} AS {dtype})"
-    elif dtype == "double":
-        number = f"try_cast({text} AS double)"
-        finite = f"octet_length({text}) < 300 OR abs({number}) < double('inf')"
-        form, value = NUMBER_FORM, f"IF({finite}, {number}, NULL)"
-    elif dtype.startswith("decimal"):
-        form, value = NUMBER_FORM, f"try_cast({text} AS {dtype})"
-    else:
-        raise ValueError(f"no text form is defined for {dtype}")
-    return F.expr(_if_form(text, form, value))
+        return _if_form(text, INTEGER_FORM, value)
+    if dtype == "timestamp_ntz":
+        return _if_form(text, TIME_FORM, value)
+    if dtype == "double":
+        return _if_form(text, _NOT_INFINITE + NUMBER_FORM, value)
+    if dtype.startswith("decimal"):
+        return _if_form(text, NUMBER_FORM, value)
+    raise ValueError(f"no text form is defined for {dtype}")
+
+
+def fitting_field_sql(text: str, dtype: str) -> str:
+    """SQL for the value of a field that is already known to fit ``dtype``."""
+    whole = f"substring_index({text}, '.', 1)" if dtype in _INTEGER_TYPES else text
+    return f"try_cast({whole} AS {dtype})"
 
 
 def lenient_cast(column: str, source: str, target: str) -> Column:

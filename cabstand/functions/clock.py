@@ -6,14 +6,15 @@ the session's zone, which shifts trips around daylight-saving changes. These fun
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabstand.functions import ColumnOrName, as_column
 from cabstand.periods import TimeWindow
-from cabstand.sqltext import date_literal
+from cabstand.sqltext import date_literal, quote_name
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -29,6 +30,12 @@ def within(time: ColumnOrName, window: TimeWindow) -> Column:
     return (column >= wall_clock(window.start)) & (column < wall_clock(window.end))
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a time or date column falls on one of the days."""
+    listed = ", ".join(map(date_literal, sorted(days)))
+    return F.expr(f"CAST({quote_name(column)} AS date) IN ({listed})" if days else "false")
+
+
 def days_of(window: TimeWindow) -> Column:
     """The array of dates that the window touches."""
     return F.expr(f"sequence({date_literal(window.first_day)}, {date_literal(window.last_day)})")
@@ -68,8 +75,4 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minute boundaries crossed: 10:00:50 to 10:01:10 is 1, and 10:00:01 to 10:00:59 is 0."""
-    return _minute_number(end) - _minute_number(start)
-
-
-def _minute_number(time: ColumnOrName) -> Column:
-    return F.unix_date(to_day(time)).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return F.floor(epoch_seconds(end) / 60) - F.floor(epoch_seconds(start) / 60)

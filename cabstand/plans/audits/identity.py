@@ -18,8 +18,10 @@ from cabstand.scratch import materialize
 from cabstand.sources.trips import (
     COMPOSITE_KEY,
     FIVE_COLUMN_KEY,
+    ROUTE,
     SEVEN_COLUMN_KEY,
     SURROGATE_KEY,
+    TIMES,
     service_bit,
     with_delivered_names,
 )
@@ -63,13 +65,14 @@ def compare_keys(trips: DataFrame) -> DataFrame:
 def hash_collisions(trips: DataFrame) -> DataFrame:
     """The five-column hashes that cover different trips, because their values run together alike.
 
-    An insert-only merge drops the later of two such trips if they come in different files. Equal texts
-    stem from different trips exactly if they were joined from pieces of different lengths. So a first pass
-    shuffles only a 64-bit hash of each text and its lengths, and just the few suspects are counted in full.
+    An insert-only merge drops the later of two such trips if they come in different files. Colliding
+    trips have the same times and the same digits in their ids, but cut in other places. A first pass finds
+    those from two numbers per row, and only the few suspects are then hashed and counted in full.
     """
-    pieces = [f"coalesce(string({column}), '')" for column in FIVE_COLUMN_KEY]
-    lengths = " + ".join(f"length({piece}) * {32**position}" for position, piece in enumerate(pieces))
-    keyed = trips.withColumn("text_id", F.expr(f"xxhash64(service_type, concat({', '.join(pieces)}))"))
+    ids = [f"coalesce(string({column}), '')" for column in ("vendor_id", *ROUTE)]
+    # xxhash64 skips nulls, so a lone time counts the same in either column, as it does in the row hash.
+    keyed = trips.withColumn("text_id", F.xxhash64("service_type", *TIMES, F.expr(f"concat({', '.join(ids)})")))
+    lengths = f"(length({ids[0]}) * 100 + length({ids[1]})) * 2 + int(pickup_datetime IS NULL)"
     cuts = keyed.selectExpr("text_id", f"{lengths} AS lengths").groupBy("text_id")
     suspects = materialize(cuts.agg(F.expr("min(lengths) < max(lengths) AS mixed")).where("mixed"))
     per_hash = (

@@ -13,7 +13,7 @@ from cabstand.plans.daily import models
 from cabstand.quality import checks
 from cabstand.services import GREEN, Service
 from cabstand.sinks.incremental import delete_insert, replace_time_interval
-from cabstand.sinks.partitioning import Partitioning, by_pickup_month
+from cabstand.sinks.partitioning import Partitioning
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.monthly_files import NothingToLoadError, find_monthly_files
 from cabstand.sources.parquet_files import read_monthly_trips
@@ -29,7 +29,7 @@ class DailyReportJob:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
-        self.ingested = warehouse.table("ingested_trips", by_pickup_month())
+        self.ingested = warehouse.trip_table("ingested_trips")
         self.payments = warehouse.table("payment_lookup")
         self.staging = warehouse.table("staged_trips")
         self.report = warehouse.table("daily_payments", BY_REPORT_MONTH)

@@ -10,7 +10,6 @@ from cabstand.plans.daily import models
 from cabstand.plans.daily.job import DailyReportJob
 from cabstand.services import ALL_SERVICES
 from cabstand.sinks import incremental
-from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import restore_parquet_files
 from cabstand.sources.dataset import Dataset
@@ -60,7 +59,7 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips left after loading each year's deliveries, and the last year's twice, by pickup and service."""
     trips = models.with_ingestion_names(Dataset(spark, data_dir).trips(ALL_SERVICES))
     trips = filter_not_null(trips, "pickup_datetime").select("taxi_type", *COMPOSITE_KEY, "file_month")
-    table = Warehouse.scratch(spark, "daily").table("trips", by_pickup_month())
+    table = Warehouse.scratch(spark, "daily").trip_table("trips")
     batches = delivery_batches(trips, months=12)
     for batch in (*batches, batches[-1]):
         incremental.delete_insert(table, batch, models.INGESTION_KEY)
@@ -71,7 +70,7 @@ def replace_time_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """All taxi trips after the years 2000 to 2019 were reprocessed to keep only 2019 trips with a vendor."""
     trips = models.with_ingestion_names(Dataset(spark, data_dir).trips())
     trips = trips.select("taxi_type", "vendor_id", *TIMES, "pickup_location_id", "fare_amount", "file_month")
-    table = Warehouse.scratch(spark, "daily").table("trips", by_pickup_month())
+    table = Warehouse.scratch(spark, "daily").trip_table("trips")
     table.append(trips)
     cleaned = picked_up_in(filter_not_null(trips, "vendor_id"), TimeWindow.years(2019, 2019))
     incremental.replace_time_interval(table, cleaned, "pickup_datetime", TimeWindow.years(2000, 2019))

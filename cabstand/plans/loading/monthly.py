@@ -20,7 +20,7 @@ from cabstand.periods import Month, month_range
 from cabstand.services import Schema, Service, Typing
 from cabstand.sinks.incremental import merge_insert_only
 from cabstand.sinks.lake import Lake
-from cabstand.sinks.partitioning import by_pickup_date, by_pickup_month
+from cabstand.sinks.partitioning import by_pickup_date
 from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.csv_files import add_source_file, scan_by_position
@@ -144,7 +144,7 @@ class EtlLoad(MonthlyLoad):
     id_type = "string"
 
     def target(self, service: Service) -> Table:
-        return self.warehouse.table(service.table, by_pickup_month(service.pickup))
+        return self.warehouse.trip_table(service.table, service.pickup)
 
     def _stage(self, service: Service, files: Sequence[MonthlyFile]) -> DataFrame:
         schema = self.schema(service)

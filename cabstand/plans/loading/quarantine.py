@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.projection import parse_fields, union_all
+from cabstand.functions.casts import fitting_field_sql, parse_field_sql
+from cabstand.operators.projection import union_all
 from cabstand.operators.sizing import broadcast_if_small
 from cabstand.services import STANDARD_TYPES, Schema
 from cabstand.sinks.warehouse import Warehouse
@@ -40,33 +41,37 @@ def validate_lines(lines: DataFrame, headers: dict[str, Header]) -> DataFrame:
     handled in one scan, without a shuffle.
     """
     schema = STANDARD_TYPES.schema([name for header in headers.values() for name in header])
-    layouts = inline_table(
-        lines.sparkSession,
-        [
-            (file_name, header, [header.index(name) if name in header else None for name in schema])
-            for file_name, header in headers.items()
-        ],
-        {"file_name": "string", "_header": "array<string>", "_positions": "array<int>"},
-    )
     slots = {f"f{position}": "string" for position in range(max(map(len, headers.values())))}
-    split = (
-        lines.join(broadcast_if_small(layouts), "file_name")
+    dtypes = sorted(set(schema.values()))
+    fits = " ".join(f"WHEN '{dtype}' THEN {parse_field_sql('field', dtype)} IS NOT NULL" for dtype in dtypes)
+    unfit = f"zip_with(_fields, _types, (field, dtype) -> field IS NOT NULL AND NOT CASE dtype {fits} END)"
+    reason = (
+        "CASE WHEN _count < size(_header) THEN 'too_few_fields' WHEN _count > size(_header) THEN 'too_many_fields' "
+        "WHEN _first_unfit > 0 THEN 'bad_value' END"
+    )
+    values = (
+        f"{fitting_field_sql(f'get(_fields, _positions[{number}])', dtype)} AS {quote_name(name)}"
+        for number, (name, dtype) in enumerate(schema.items())
+    )
+    return (
+        lines.join(broadcast_if_small(_layouts(lines.sparkSession, headers, schema)), "file_name")
         .withColumns({"_fields": F.from_csv("line_text", ddl(slots), CSV_DIALECT), "_count": count_fields("line_text")})
         .withColumn("_fields", F.array("_fields.*"))
+        .withColumn("_first_unfit", F.expr(f"int(array_position({unfit}, true))"))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("column_name", F.expr("IF(reason = 'bad_value', element_at(_header, _first_unfit), NULL)"))
+        .selectExpr(*lines.columns, "reason", "column_name", *values)
     )
-    texts = {name: f"get(_fields, _positions[{number}])" for number, name in enumerate(schema)}
-    typed = parse_fields(split.withColumns({name: F.expr(text) for name, text in texts.items()}), schema)
-    unfit = (
-        f"IF({quote_name(name)} IS NULL AND {text} IS NOT NULL, _positions[{number}], NULL)"
-        for number, (name, text) in enumerate(texts.items())
-    )
-    reason = F.expr(
-        "CASE WHEN _count < size(_header) THEN 'too_few_fields' WHEN _count > size(_header) THEN 'too_many_fields' "
-        "WHEN column_name IS NOT NULL THEN 'bad_value' END"
+
+
+def _layouts(spark: SparkSession, headers: dict[str, Header], schema: Schema) -> DataFrame:
+    """Per file, its header, the type of each field, and where each column of ``schema`` stands in it."""
+    rows = (
+        (name, header, [schema[own] for own in header], [header.index(c) if c in header else None for c in schema])
+        for name, header in headers.items()
     )
-    first_unfit = F.expr(f"IF(_count = size(_header), _header[least(NULL, {', '.join(unfit)})], NULL)")
-    judged = typed.withColumn("column_name", first_unfit).withColumn("reason", reason)
-    return judged.drop("_header", "_positions", "_fields", "_count")
+    columns = {"file_name": "string", "_header": "array<string>", "_types": "array<string>", "_positions": "array<int>"}
+    return inline_table(spark, rows, columns)
 
 
 def load_with_quarantine(warehouse: Warehouse, files: DataFrame, lines: DataFrame, folder: str) -> SortedLines:

@@ -16,7 +16,6 @@ from cabstand.plans.star.loads import load_trip_fact
 from cabstand.quality.checks import Suites, report_checks
 from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW, Service
 from cabstand.session import concurrently
-from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse, define_view
 from cabstand.sources.dataset import Dataset, common_zones
@@ -55,7 +54,7 @@ class StarSchema:
         self.enriched = warehouse.table("int_trips")
         self.locations = warehouse.table("dim_locations")
         self.vendors = warehouse.table("dim_vendors")
-        self.fact = warehouse.table("fact_trips", by_pickup_month())
+        self.fact = warehouse.trip_table("fact_trips")
         self.revenue = warehouse.table("monthly_revenue_per_location")
 
     def build(self, data: Dataset, full_refresh: bool = False) -> list[Row]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import minutes_between, month_start
 from cabstand.functions.codes import fill_default, map_codes
 from cabstand.functions.keys import surrogate_key
-from cabstand.functions.money import AMOUNT, exact_mean, exact_sum
+from cabstand.functions.money import AMOUNT, exact_mean, exact_sum, to_amount
 from cabstand.operators.filters import filter_not_null
 from cabstand.operators.joins import lookup_join_default, role_playing_join
 from cabstand.operators.projection import conform_schema
@@ -95,7 +95,9 @@ def stage_taxi_trips(trips: DataFrame, window: TimeWindow = REPORTING_YEARS, lin
     A code that is too large for its type becomes null; any other such value fails the job.
     """
     schema = {**STAGED_SCHEMA, "file_month": "date"} if lineage else STAGED_SCHEMA
-    return conform_schema(reportable_trips(trips, window), schema, lenient=("rate_code_id", "trip_type"))
+    amounts = {name: to_amount(name) for name, dtype in schema.items() if dtype == AMOUNT}
+    kept = reportable_trips(trips, window).withColumns(amounts)
+    return conform_schema(kept, schema, lenient=("rate_code_id", "trip_type"))
 
 
 def stage_fhv_trips(raw: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_fact_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = loads.DEFAULT_LOOKBACK) -> DataFrame:
     """One row per trip after four half-yearly loads that each look back behind the high-water mark."""
     staged = _trip_versions(Dataset(spark, data_dir))
-    table = Warehouse.scratch(spark, "lookback").table("trips", by_pickup_month())
+    table = Warehouse.scratch(spark, "lookback").trip_table("trips")
     for month in (Month(2019, 7), Month(2020, 1), Month(2020, 7)):
         loads.load_with_lookback(table, delivered_before(staged, month), lookback)
     loads.load_with_lookback(table, staged, lookback)
@@ -124,7 +124,7 @@ def trip_fact_lookback(spark: SparkSession, data_dir: str, lookback: timedelta =
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip after upserting each year's deliveries in turn, marked if a later year amended it."""
     staged = _trip_versions(Dataset(spark, data_dir))
-    table = Warehouse.scratch(spark, "upsert").table("trips", by_pickup_month())
+    table = Warehouse.scratch(spark, "upsert").trip_table("trips")
     for batch in delivery_batches(staged, months=12):
         loads.upsert_trips(table, batch)
     return table.read()

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -48,16 +50,23 @@ def _local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session with some SQL settings changed, so that the caller's own are never touched.
 
     It shares the cluster and the catalog's tables, but not temporary views.
     """
     sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # A builder may have left settings on the session that only count at start-up.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 

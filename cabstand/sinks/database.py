@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.scratch import unique_name
+from cabstand.session import is_single_process
 from cabstand.sqltext import ddl
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
+        if not is_single_process(spark):
+            raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         log.warning("%s is not set; using an in-memory database that only this process sees", URL_SETTING)
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

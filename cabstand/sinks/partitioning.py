@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import month_start, to_day
+from cabstand.functions.clock import month_start, on_days, to_day
 from cabstand.operators.filters import filter_time_window
 from cabstand.operators.joins import join_on_keys
 from cabstand.periods import TimeWindow
@@ -20,6 +20,7 @@ from cabstand.sqltext import date_literal
 
 # The first day of a partition's period; None for the partition of rows without a time.
 Period = date | None
+Grain = Literal["day", "month"]
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Partitioning:
 
     column: str
     source: str
-    grain: Literal["day", "month"]
+    grain: Grain
 
     def period(self, time: str | None = None) -> Column:
         """The period of ``source``, or of another time column."""
@@ -69,9 +70,8 @@ class Partitioning:
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter that selects exactly these partitions."""
-        days = ", ".join(date_literal(day) for day in sorted(day for day in periods if day))
-        listed = f"{self.column} IN ({days})" if days else "false"
-        return F.expr(f"{listed} OR {self.column} IS NULL" if None in periods else listed)
+        listed = on_days(self.column, [day for day in periods if day])
+        return listed | F.isnull(self.column) if None in periods else listed
 
     def bounds(self, window: TimeWindow) -> tuple[date, date]:
         """The first and last day on which a period that overlaps the window can start."""

@@ -89,7 +89,10 @@ class Table:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns, comments)}) USING parquet {layout}")
 
     def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
-        """Create or replace the table, columns included, and return it as read back."""
+        """Create or replace the table, columns included, and return it as read back.
+
+        The old table goes first, so this is for tables that can be rebuilt from their sources.
+        """
         writer = self._laid_out(rows, sizes).write.format("parquet").mode("overwrite")
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column).options(**_OVERWRITE_MODE)

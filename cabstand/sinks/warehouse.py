@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.scratch import scratch_path, unique_name
-from cabstand.sinks.partitioning import Partitioning
+from cabstand.sinks.partitioning import Grain, Partitioning, by_pickup_date, by_pickup_month
 from cabstand.sinks.table import Table
 from cabstand.sources.csv_files import CSV_FILE_OPTIONS
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
@@ -19,11 +19,15 @@ class Warehouse:
 
     Jobs find their earlier state through the catalog, so resuming in a new application needs a catalog
     that persists, such as a Hive metastore.
+
+    ``grain`` is the period by which its trip tables are partitioned, and so the unit that a merge rewrites.
+    Choose days once a day's trips fill a file, and keep the choice for the life of the tables.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None, grain: Grain = "month"):
         self.spark = spark
         self.namespace = namespace
+        self.grain = grain
         placement = f" LOCATION {quote_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(namespace)}{placement}")
 
@@ -35,6 +39,10 @@ class Warehouse:
     def table(self, name: str, partitioning: Partitioning | None = None, cluster_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{quote_name(self.namespace)}.{name}", partitioning, tuple(cluster_by))
 
+    def trip_table(self, name: str, pickup: str = "pickup_datetime") -> Table:
+        """A table partitioned by the day or month of its pickups."""
+        return self.table(name, by_pickup_date(pickup) if self.grain == "day" else by_pickup_month(pickup))
+
     def external_csv_table(self, name: str, columns: Sequence[str], location: str) -> DataFrame:
         """Create or replace a table of text columns over CSV files. ``location`` may hold wildcards.
 

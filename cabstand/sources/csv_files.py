@@ -18,7 +18,7 @@ from cabstand.functions import ColumnOrName
 from cabstand.operators.projection import parse_fields, union_all
 from cabstand.services import Service
 from cabstand.sources.filesystem import FileSystem
-from cabstand.sources.monthly_files import MonthlyFile, source_file_name, source_period
+from cabstand.sources.monthly_files import MonthlyFile, NothingToLoadError, source_file_name, source_period
 from cabstand.sqltext import ddl, quote_name
 
 Header = tuple[str, ...]
@@ -74,6 +74,11 @@ def scan_fields(
     return lines.select(*map(quote_name, names), F.coalesce(ragged, F.lit(len(names))).alias("field_count"))
 
 
+def scan_file(spark: SparkSession, path: str) -> DataFrame:
+    """Any one CSV file as text, under its header names in lower case."""
+    return scan_fields(spark.read, path, [name.lower() for name in parse_header(FileSystem(spark).first_line(path))])
+
+
 def add_source_file(lines: DataFrame, service: Service) -> DataFrame:
     """Add the ``ORIGIN_COLUMNS`` to a scan of one service's deliveries."""
     origin = (F.lit(service.name), source_file_name(service), source_period().cast("date"))
@@ -95,6 +100,8 @@ def scan_by_name(spark: SparkSession, headers: Mapping[MonthlyFile, Header], cou
 
     Files that share a header share a scan, so the plan grows with the layouts and not with the months.
     """
+    if not headers:
+        raise NothingToLoadError("there are no CSV files to read")
     layouts = defaultdict(list)
     for file, header in headers.items():
         names = tuple(name.lower() for name in header) or file.service.columns

@@ -1,4 +1,4 @@
-"""A folder of raw Parquet tables: the delivered trips, the CSV archive and the lookups."""
+"""The raw tables: the delivered trips, the CSV archive and the lookups."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.operators.projection import union_all
+from cabstand.operators.projection import parse_fields, union_all
 from cabstand.services import FHV, GREEN, STANDARD_TYPES, TAXIS, YELLOW, Schema, Service
+from cabstand.sources.csv_files import scan_file
 from cabstand.sources.trips import common_trips
-from cabstand.sqltext import ddl
+from cabstand.sqltext import ddl, quote_name
 
 TABLE_SCHEMAS: dict[str, Schema] = {
     YELLOW.table: {**STANDARD_TYPES.schema(YELLOW.columns), "file_month": "date"},
@@ -28,6 +29,7 @@ TABLE_SCHEMAS: dict[str, Schema] = {
     "payment_type_lookup": {"payment_type": "bigint", "description": "string"},
     "payment_lookup": {"payment_type_id": "bigint", "payment_type_name": "string"},
 }
+LOOKUPS = ("taxi_zone_lookup", "payment_type_lookup", "payment_lookup")
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,20 @@ class Dataset:
         return common_zones(self.table("taxi_zone_lookup"))
 
 
+class CatalogDataset(Dataset):
+    """The same tables in the catalog namespace ``root``, where conversions and seeds put them."""
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{quote_name(self.root)}.{name}")
+
+
+def seed_lookup(spark: SparkSession, path: str, lookup: str, null_markers: Sequence[str] = ()) -> DataFrame:
+    """One of the ``LOOKUPS`` from a CSV file, by header name. ``N/A`` stays text unless it is a null marker."""
+    schema = TABLE_SCHEMAS[lookup]
+    fields = scan_file(spark, path).withColumnRenamed("zone", "zone_name").select(*schema)
+    return parse_fields(fields.replace(list(null_markers), None), schema, strict=True)
+
+
 def common_zones(lookup: DataFrame) -> DataFrame:
     """The zone lookup as a dimension: ``location_id``, ``borough``, ``zone`` and ``service_zone``."""
     return lookup.selectExpr("locationid AS location_id", "borough", "zone_name AS zone", "service_zone")

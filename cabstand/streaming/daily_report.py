@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cabstand.functions.clock import on_days
 from cabstand.operators.filters import filter_not_null
 from cabstand.plans.daily.job import BY_REPORT_MONTH
 from cabstand.plans.daily.models import REPORT_SCHEMA, daily_payments, with_ingestion_names, with_payment_name
 from cabstand.services import TAXIS
-from cabstand.sinks.partitioning import by_pickup_month
+from cabstand.sinks.partitioning import by_pickup_date, by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.trips import COMPOSITE_KEY
 from cabstand.streaming.inbox import Inbox
@@ -23,8 +24,8 @@ _MONTHS = by_pickup_month()
 class DailyReportStream:
     """Counts re-sent trips once, however far apart they arrive.
 
-    All copies of a trip share its pickup month. So the journal is partitioned by that month, and a run
-    recomputes just the months in which it brought a trip.
+    All copies of a trip share its pickup date. So a run recomputes just the dates on which it brought a
+    trip, from those months of the journal that hold them.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox, state_folder: str, payments: DataFrame) -> None:
@@ -39,6 +40,9 @@ class DailyReportStream:
         self.journal.process(self._stream, self._merge)
 
     def _merge(self, pending: DataFrame, everything: DataFrame) -> None:
-        touched = everything.where(_MONTHS.among(_MONTHS.periods_of(pending)))
-        trips = touched.select(*RESENT_KEY).distinct()
-        self.report.overwrite_periods(daily_payments(with_payment_name(trips, self.payments)), sizes={})
+        days = by_pickup_date().periods_of(pending)
+        months = {day.replace(day=1) for day in days}
+        touched = everything.where(_MONTHS.among(months) & on_days("pickup_datetime", days))
+        recomputed = daily_payments(with_payment_name(touched.select(*RESENT_KEY).distinct(), self.payments))
+        unchanged = self.report.read_periods(months).where(~on_days("trip_date", days))
+        self.report.overwrite_periods(unchanged.unionByName(recomputed), sizes={})

@@ -11,7 +11,6 @@ from cabstand.plans.loading.monthly import EltLoad, identifying_columns
 from cabstand.services import TAXIS, Schema, Service
 from cabstand.session import concurrently
 from cabstand.sinks.incremental import merge_insert_only
-from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.trips import TIMES
 from cabstand.streaming.inbox import Inbox
@@ -34,7 +33,7 @@ class FileIngestStream:
         self.spark = warehouse.spark
         self.inbox = inbox
         self.journal = Journal(state_folder)
-        self.trips = warehouse.table("streamed_trips", by_pickup_month())
+        self.trips = warehouse.trip_table("streamed_trips")
         self.quarantine = warehouse.table("streamed_quarantine")
         self.trips.ensure(TRIP_TABLE_SCHEMA)
         self.quarantine.ensure(QUARANTINE_SCHEMA)

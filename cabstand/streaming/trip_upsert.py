@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import lookup_join
 from cabstand.plans.star.models import stage_taxi_trips
 from cabstand.services import TAXIS
-from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.inline import inline_table
 from cabstand.sources.trips import SURROGATE_KEY
@@ -30,7 +29,7 @@ class TripUpsertStream:
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox, state_folder: str) -> None:
         self.journal = Journal(state_folder)
-        self.table = warehouse.table("current_trips", by_pickup_month())
+        self.table = warehouse.trip_table("current_trips")
         staged = stage_taxi_trips(inbox.trips(warehouse.spark, TAXIS), lineage=True)
         self._stream = staged.select(*SURROGATE_KEY, *VERSION_COLUMNS)
         self.table.ensure({**dict(self._stream.dtypes), "versions": "bigint", "run": "int"})
@@ -42,13 +41,13 @@ class TripUpsertStream:
         return self.table.read().drop("run")
 
     def _merge(self, pending: DataFrame, _everything: DataFrame) -> None:
-        months = self.table.partitioning
-        arriving = months.sizes_of(pending)
+        layout = self.table.partitioning
+        arriving = layout.sizes_of(pending)
         stored = self.table.read_periods(arriving)
-        held = stored.groupBy(months.period()).agg(F.max("run"), F.count("*")).collect()
-        held_runs = inline_table(self.table.spark, held, {months.column: "date", "held_run": "int", "rows": "bigint"})
+        held = stored.groupBy(layout.period()).agg(F.max("run"), F.count("*")).collect()
+        held_runs = inline_table(self.table.spark, held, {layout.column: "date", "held_run": "int", "rows": "bigint"})
         unseen = (
-            lookup_join(pending.withColumn(months.column, months.period()), held_runs, months.column)
+            lookup_join(pending.withColumn(layout.column, layout.period()), held_runs, layout.column)
             .where("held_run IS NULL OR run > held_run")
             .selectExpr(*SURROGATE_KEY, *VERSION_COLUMNS, "1L AS versions", "run")
         )
@@ -61,5 +60,5 @@ class TripUpsertStream:
                 F.max("run").alias("run"),
             )
         )
-        sizes = arriving + Counter({month: rows for month, _, rows in held})
+        sizes = arriving + Counter({period: rows for period, _, rows in held})
         self.table.overwrite_periods(merged.select(*SURROGATE_KEY, "winner.*", "versions", "run"), sizes)

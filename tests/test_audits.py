@@ -49,9 +49,11 @@ def test_only_different_trips_collide(spark):
     rows = trips(
         spark,
         *(route(1, 23), route(1, 23), route(12, 3), route(None, 123, file_month="2019-06-01")),
-        *(route(4, 56), route(4, 56), route(45, 6, service_type="green")),
+        *(route(4, 56), route(4, 56), route(45, 6, service_type="green"), route(5, 6, vendor_id=14)),
+        route(7, 8, pickup_datetime=None, dropoff_datetime="2019-05-06 10:00:00"),
+        route(7, 8, pickup_datetime="2019-05-06 10:00:00", dropoff_datetime=None),
     )
-    assert_rows(identity.hash_collisions(rows).drop("unique_row_id"), [("yellow", 3, 4, 2)])
+    assert_rows(identity.hash_collisions(rows).drop("unique_row_id"), [("yellow", 3, 4, 2), ("yellow", 2, 2, 1)])
 
 
 def test_one_charge_covers_one_reversal(spark):

@@ -7,7 +7,8 @@ from cabstand.periods import Month
 from cabstand.services import GREEN
 from cabstand.session import session_with
 from cabstand.sinks.database import URL_SETTING, Database
-from tests.support import deliver, deliver_parquet, yellow_line
+from cabstand.sinks.warehouse import Warehouse
+from tests.support import assert_rows, deliver, deliver_parquet, yellow_line
 
 
 def run(spark, command):
@@ -32,6 +33,24 @@ def test_file_loads_fill_the_namespace(spark, warehouse, tmp_path, command):
     assert warehouse.table("yellow_tripdata").read().count() == 1
 
 
+def test_a_star_schema_is_built_from_nothing_but_csv_files(spark, warehouse, tmp_path):
+    raw = Warehouse.scratch(spark, "raw").namespace
+    deliver(tmp_path, Month(2019, 1), yellow_line(), yellow_line(pulocationid=2))
+    seeds = {
+        "taxi_zone_lookup": 'LocationID,Borough,Zone,service_zone\n1,"North","NA",Inner\n2,North,N/A,\n',
+        "payment_type_lookup": "payment_type,description\n1,Card\n",
+    }
+    for lookup, text in seeds.items():
+        (tmp_path / f"{lookup}.csv").write_text(text)
+        run(spark, f"seed {lookup} --source {tmp_path}/{lookup}.csv --null-markers N/A --namespace {raw}")
+    files = f"--source {tmp_path} --services yellow green fhv --first 2019-01 --last 2019-01"
+    run(spark, f"convert {files} --destination {tmp_path}/parquet --namespace {raw}")
+    run(spark, f"star --raw {raw} --start 2019-01-01 --end 2020-01-01 --grain day --namespace {warehouse.namespace}")
+    revenue = warehouse.table("monthly_revenue_per_location").read()
+    assert_rows(revenue.select("pickup_zone", "total_monthly_trips"), [("NA", 1), ("Unknown Zone", 1)])
+    assert warehouse.table("fact_trips").scan().columns[-1] == "pickup_date"
+
+
 def test_a_database_load_uses_the_configured_url(spark, tmp_path):
     deliver(tmp_path, Month(2019, 1), yellow_line())
     database = Database.from_session(spark)
@@ -43,12 +62,12 @@ def test_a_database_load_uses_the_configured_url(spark, tmp_path):
     ("command", "result"),
     [
         ("daily --services green --start 2019-05-01 --end 2019-06-01", "daily_payments"),
-        ("stream upsert --state {}/state", "current_trips"),
+        ("stream upsert --state {}/state --grain day", "current_trips"),
     ],
 )
 def test_jobs_over_parquet_deliveries(spark, data_dir, warehouse, tmp_path, command, result):
     deliver_parquet(spark, tmp_path, GREEN, Month(2019, 5), {})
-    run(spark, f"{command.format(tmp_path)} --source {tmp_path} --data {data_dir} --namespace {warehouse.namespace}")
+    run(spark, f"{command.format(tmp_path)} --source {tmp_path} --raw {data_dir} --namespace {warehouse.namespace}")
     assert warehouse.table(result).read().count() == 1
 
 

@@ -134,6 +134,13 @@ def test_totals_are_exact_and_null_without_values(either_mode):
     assert totals.orderBy("k").collect() == [(1, exact, exact, 10000000.99 / 11), (2, None, 0, None)]
 
 
+def test_amounts_keep_their_cents_and_an_oversized_one_fails(either_mode):
+    cases = {0.07: Decimal("0.07"), -9999999.99: Decimal("-9999999.99"), 1.005: Decimal("1.005"), None: None}
+    assert evaluate(either_mode, "double", cases, money.to_amount("v")) == cases
+    with pytest.raises(PySparkException):
+        evaluate(either_mode, "double", [1e16], money.to_amount("v"))
+
+
 def test_unlisted_codes_get_the_default(spark):
     assert evaluate(spark, "int", [4, 5], map_codes("v", VENDOR_NAMES)) == {4: "Unknown", 5: None}
     assert evaluate(spark, "int", [None], map_codes("v", VENDOR_NAMES, "other")) == {None: "other"}

@@ -67,12 +67,17 @@ def test_files_are_merged_once_and_bad_lines_quarantined_once(warehouse, inbox,
 
 def test_a_trip_sent_again_in_a_later_run_counts_once(spark, warehouse, inbox, folder, state, interrupted_run):
     stray = {"pickup_datetime": "1970-01-01 00:00:00", "fare_amount": None, "payment_type": 7}
-    deliver_parquet(spark, folder, GREEN, MAY, {}, {}, stray, {"pickup_datetime": None})
+    next_day = {"pickup_datetime": "2019-05-07 00:00:00"}
+    deliver_parquet(spark, folder, GREEN, MAY, {}, {}, stray, next_day, {"pickup_datetime": None})
     interrupted_run(DailyReportStream(warehouse, inbox, state, payments(spark)))
     deliver_parquet(spark, folder, GREEN, JULY, {}, {"fare_amount": 20})
     job = DailyReportStream(warehouse, inbox, state, payments(spark))
     job.run()
-    expected = [(date(2019, 5, 6), "green", "card", 2, 30, 15), (date(1970, 1, 1), "green", None, 1, None, None)]
+    expected = [
+        (date(1970, 1, 1), "green", None, 1, None, None),
+        (date(2019, 5, 6), "green", "card", 2, 30, 15),
+        (date(2019, 5, 7), "green", "card", 1, 10, 10),
+    ]
     assert_rows(job.report.read(), expected)
 
 
