@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -28,6 +29,12 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library Hadoop starts a process for every local file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
 
 
 def build_session(
@@ -45,8 +52,7 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.driver.memory": "8g",
-        # Without its native library Hadoop starts a process for every local file that it creates.
-        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     }
 
 

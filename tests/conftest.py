@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Each plan runs once on few rows, so the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.log.level": "ERROR",
     }
     return build_session("cabstand-tests", os.cpu_count(), settings)
