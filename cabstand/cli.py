@@ -16,8 +16,10 @@ from cabstand.plans.loading import relational
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.loading.monthly import EltLoad, EtlLoad
 from cabstand.plans.star.build import StarSchema
+from cabstand.quality.checks import report_checks
 from cabstand.services import SERVICES_BY_NAME, Service
 from cabstand.session import build_session
+from cabstand.sinks import compaction
 from cabstand.sinks.database import DEFAULT_BATCH_SIZE, URL_SETTING, Database
 from cabstand.sinks.lake import Lake
 from cabstand.sinks.warehouse import Warehouse
@@ -99,6 +101,18 @@ def star(spark: SparkSession, args: Namespace) -> None:
     schema.summary().show(truncate=False)
 
 
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Run the declared checks on a stored star schema without rebuilding it, and fail if any does."""
+    schema = StarSchema(_warehouse(spark, args), TimeWindow.parse(args.start, args.end))
+    schema.define_views(_dataset(spark, args))
+    report_checks(schema.check_suites(), required=True)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a partitioned trip table."""
+    compaction.compact(_warehouse(spark, args).trip_table(args.table, args.pickup))
+
+
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Report daily payments for a window of monthly Parquet files, at once or as a resumable backfill."""
     job, window = DailyReportJob(_warehouse(spark, args)), TimeWindow.parse(args.start, args.end)
@@ -135,6 +149,7 @@ _ARGUMENTS = {
     "--destination": {"required": True, "help": "root of the converted Parquet files"},
     "--state": {"required": True, "help": "shared folder in which this job keeps its checkpoint"},
     "--table": {"required": True},
+    "--pickup": {"default": "pickup_datetime", "help": "the time column that the table is partitioned on"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE},
     "--namespace": {"required": True, "help": "catalog namespace of the job's tables"},
     "--location": {"help": "where to create the namespace if it is absent"},
@@ -160,6 +175,8 @@ _COMMANDS = {
     etl: (*_FILES, *_WAREHOUSE),
     elt: (*_FILES, "--lake", *_WAREHOUSE),
     star: ("--raw", "--start", "--end", "--full-refresh", *_WAREHOUSE),
+    check: ("--raw", "--start", "--end", *_WAREHOUSE),
+    compact: ("--table", "--pickup", *_WAREHOUSE),
     daily: ("--source", "--raw", "--services", "--start", "--end", "--months-per-window", *_WAREHOUSE),
     stream: ("job", "--source", "--raw", "--state", *_WAREHOUSE),
 }

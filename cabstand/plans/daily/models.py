@@ -17,6 +17,7 @@ from cabstand.periods import TimeWindow
 from cabstand.services import Schema
 from cabstand.sources.trips import COMPOSITE_KEY, picked_up_in
 
+# The columns of the ingestion table, in order.
 CANONICAL_COLUMNS = (
     "vendor_id",
     "pickup_datetime",

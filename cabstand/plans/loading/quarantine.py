@@ -97,7 +97,7 @@ def load_with_quarantine(warehouse: Warehouse, files: DataFrame, lines: DataFram
 
     def define(destination: str, table: str) -> DataFrame:
         location = f"{folder}/destination={destination}"
-        FileSystem(warehouse.spark).touch(f"{location}/_SUCCESS")
+        FileSystem(warehouse.spark).make_folder(location)
         return warehouse.external_parquet_table(table, schemas[destination], location)
 
     loaded = {service: define(service, f"{service}_tripdata") for service in schemas if service != "quarantine"}

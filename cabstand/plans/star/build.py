@@ -68,7 +68,7 @@ class StarSchema:
         The fact is loaded incrementally unless ``full_refresh``. All other tables are replaced.
         """
         spark = self.warehouse.spark
-        staged = {each: define_staging_view(data.table(each.table), each, self.window) for each in ALL_SERVICES}
+        staged = self.define_views(data)
         unioned, zones, payment_types = concurrently(
             spark,
             lambda: self.unioned.replace(union_all([staged[GREEN], staged[YELLOW]])),
@@ -84,6 +84,10 @@ class StarSchema:
         load_trip_fact(self.fact, models.trip_fact(enriched, locations), full_refresh)
         self.revenue.replace(models.monthly_revenue(self.fact.read()))
 
+    def define_views(self, data: Dataset) -> dict[Service, DataFrame]:
+        """Define the three staging views, which last as long as the session."""
+        return {each: define_staging_view(data.table(each.table), each, self.window) for each in ALL_SERVICES}
+
     def build_from_files(
         self, converter: Converter, years: Sequence[int], locations: DataFrame, payment_types: DataFrame
     ) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.sizing import slices_needed
-from cabstand.scratch import unique_name
 from cabstand.sinks.partitioning import Period
 from cabstand.sinks.table import Table
 
@@ -43,7 +42,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pe
     if not wanted:
         return []
 
-    folder = f"{table.location()}/_compacted/{unique_name('run')}"
+    folder = table.new_folder()
     (
         table.partitioning.gather(table.read_periods(wanted), wanted)
         .sortWithinPartitions(column, *table.cluster_by)
@@ -51,7 +50,6 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pe
         .option("maxRecordsPerFile", 0)
         .parquet(folder)
     )
-    for period in wanted:
-        table.relocate_period(period, folder)
+    table.relocate_periods(wanted, folder)
     log.info("compacted %d partitions of %s into %s", len(wanted), table.name, folder)
     return list(wanted)

@@ -1,9 +1,9 @@
 """Incremental loads into stored tables.
 
 Parquet tables have no ``MERGE`` or ``DELETE``, so a load rewrites partitions. Where the load's key
-includes the column that the table is partitioned on, only the batch's partitions are read and written
-and the cost follows the batch, not the history. Otherwise the whole table is rewritten. Apart from
-:func:`append_new_columns`, repeating a load changes nothing.
+includes the column that the table is partitioned on, only the batch's partitions are read and written.
+Otherwise the whole table is rewritten. Apart from :func:`append_new_columns`, repeating a load
+changes nothing.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def merge_insert_only(
     ``delivery`` orders the deliveries of a batch that spans several; see :func:`merge.new_rows`.
     """
     if not _may_hold_rows(table):
-        stored = batch.limit(0)
+        stored = batch.where("false")
     elif table.is_partitioned_on(*key_times):
         stored = table.read_periods(table.partitioning.periods_of(batch, *key_times) | {None})
     else:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.sizing import slices_needed
 from cabstand.periods import TimeWindow
+from cabstand.scratch import unique_name
 from cabstand.sinks.partitioning import Partitioning, Period
+from cabstand.sources.filesystem import FileSystem
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
 
 # Kept with every partitioned table. Without it an overwrite would clear all partitions, not only those
@@ -20,6 +22,7 @@ from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_te
 _OVERWRITE_MODE = {"partitionOverwriteMode": "dynamic"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_PREFIX = "cabstand."
+_RELOCATED = "relocated"
 
 Sizes = Mapping[Period, int]
 
@@ -122,25 +125,35 @@ class Table:
         self._in_table_order(self._laid_out(rows, sizes)).write.insertInto(self.name, overwrite=True)
 
     def clear_periods(self, periods: Collection[Period]) -> None:
-        """Take the given partitions out of the table."""
-        if periods:
-            specs = ", ".join(f"PARTITION ({self.partitioning.column} = {date_literal(p)})" for p in periods)
+        """Leave the given partitions without rows."""
+        if not periods:
+            return
+        if _RELOCATED in self.notes():
+            # Dropped and filled again, a partition would return to its first folder and the files left there.
+            self.relocate_periods(periods, self.new_folder())
+        else:
+            specs = ", ".join(map(self._partition_spec, periods))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
-    def relocate_period(self, period: Period, folder: str) -> None:
-        """Serve a partition from its copy under ``folder``, which is partitioned like the table."""
-        column = self.partitioning.column
-        copy = quote_text(f"{folder}/{column}={period or _NULL_PARTITION}")
-        self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({column} = {date_literal(period)}) SET LOCATION {copy}")
+    def new_folder(self) -> str:
+        """An unused folder within the table's own, which no reader sees until a partition is pointed at it."""
+        return f"{self._details()['location']}/_versions/{unique_name('version')}"
+
+    def relocate_periods(self, periods: Collection[Period], folder: str) -> None:
+        """Serve partitions from ``folder``, which is partitioned like the table. Each switches in one step."""
+        self.record({_RELOCATED: "true"})
+        system = FileSystem(self.spark)
+        for period in periods:
+            location = f"{folder}/{self.partitioning.column}={period or _NULL_PARTITION}"
+            system.make_folder(location)
+            spec = self._partition_spec(period)
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {quote_text(location)}")
 
     def add_columns(self, schema: Mapping[str, str]) -> None:
         """Widen the table. Stored files are untouched and read as null in the new columns."""
         if schema:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(schema)})")
 
-    def location(self) -> str:
-        return self._details()["location"]
-
     def notes(self) -> dict[str, str]:
         """What jobs have recorded about their progress. Replacing the table forgets it."""
         stored = self._details().get("table_properties", {}) if self.exists() else {}
@@ -155,6 +168,9 @@ class Table:
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
 
+    def _partition_spec(self, period: Period) -> str:
+        return f"PARTITION ({self.partitioning.column} = {date_literal(period)})"
+
     def _without_period(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partitioning.column) if self.partitioning else rows
 

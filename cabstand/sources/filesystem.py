@@ -57,6 +57,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._resolve(path)
+        system.mkdirs(location)
+
     def touch(self, path: str) -> None:
         """Create an empty file, and its folder, unless it exists."""
         system, location = self._resolve(path)

@@ -45,7 +45,10 @@ def test_a_star_schema_is_built_from_nothing_but_csv_files(spark, warehouse, tmp
         run(spark, f"seed {lookup} --source {tmp_path}/{lookup}.csv --null-markers N/A --namespace {raw}")
     files = f"--source {tmp_path} --services yellow green fhv --first 2019-01 --last 2019-01"
     run(spark, f"convert {files} --destination {tmp_path}/parquet --namespace {raw}")
-    run(spark, f"star --raw {raw} --start 2019-01-01 --end 2020-01-01 --grain day --namespace {warehouse.namespace}")
+    marts = f"--grain day --namespace {warehouse.namespace}"
+    run(spark, f"star --raw {raw} --start 2019-01-01 --end 2020-01-01 {marts}")
+    run(spark, f"compact --table fact_trips {marts}")
+    run(spark, f"check --raw {raw} --start 2019-01-01 --end 2020-01-01 {marts}")
     revenue = warehouse.table("monthly_revenue_per_location").read()
     assert_rows(revenue.select("pickup_zone", "total_monthly_trips"), [("NA", 1), ("Unknown Zone", 1)])
     assert warehouse.table("fact_trips").scan().columns[-1] == "pickup_date"

@@ -155,14 +155,14 @@ def test_a_stopped_compaction_is_finished_by_a_rerun_and_the_table_stays_writabl
     stored = [(moment, load, 1) for load in range(3) for moment in (JAN, FEB, None)]
     for load in range(3):
         monthly.append(rows(*stored[3 * load : 3 * load + 3]))
-    relocate = Table.relocate_period
+    relocate = Table.relocate_periods
 
-    def stop_after_one(self, period, folder):
-        relocate(self, period, folder)
+    def stop_after_one(self, periods, folder):
+        relocate(self, list(periods)[:1], folder)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "relocate_period", stop_after_one)
+        patch.setattr(Table, "relocate_periods", stop_after_one)
         compact(monthly)
     assert_rows(monthly.read(), stored)
 
@@ -173,3 +173,13 @@ def test_a_stopped_compaction_is_finished_by_a_rerun_and_the_table_stays_writabl
     monthly.append(rows((FEB, 7, 7)))
     incremental.delete_insert(monthly, rows((JAN, 0, 9)), KEY)
     assert_rows(monthly.read(), [(FEB, 7, 7), (JAN, 0, 9), *stored[1:]])
+
+
+def test_files_that_compaction_replaced_never_come_back(monthly, rows):
+    for load in range(2):
+        monthly.append(rows((JAN, load, 1), (FEB, load, 1)))
+    compact(monthly)
+    incremental.replace_time_interval(monthly, rows(), "pickup_datetime", TimeWindow.years(2019, 2019))
+    monthly.append(rows((JAN, 9, 9)))
+    assert_rows(monthly.read(), [(JAN, 9, 9)])
+    assert incremental.high_water_mark(monthly, "pickup_datetime") == JAN
