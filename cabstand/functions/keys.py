@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabstand.functions import ColumnOrName, as_column
+from cabstand.sqltext import quote_name
 
 
 def surrogate_key(columns: Sequence[ColumnOrName], null_placeholder: str | None = None) -> Column:
@@ -46,7 +47,8 @@ def plain_number(column: ColumnOrName) -> Column:
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a combination of values. Unlike plain ``xxhash64`` it notices where nulls stand."""
-    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+    parts = (f"{name}, {name} IS NULL" for name in map(quote_name, columns))
+    return F.expr(f"xxhash64({', '.join(parts)})")
 
 
 def _as_text(columns: Sequence[ColumnOrName]) -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import month_start, on_days, to_day
+from cabstand.functions.keys import fingerprint
 from cabstand.operators.filters import filter_time_window
 from cabstand.operators.joins import join_on_keys
 from cabstand.periods import TimeWindow
@@ -22,6 +23,9 @@ from cabstand.sqltext import date_literal
 Period = date | None
 Grain = Literal["day", "month"]
 
+# A period dominates a write if it needs more than this share of the tasks that large periods get.
+_HOT_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -51,11 +55,7 @@ class Partitioning:
         return Counter(dict(rows.groupBy(period).count().collect()))
 
     def gather(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
-        """Add the partition column, and send each period to one task, or to as many as ``slices`` says.
-
-        A row's slice follows from its time and from the task that it comes from. That spreads even a mass
-        of identical rows and, unlike a random salt, is the same again when a lost task is rerun.
-        """
+        """Add the partition column, and send each period to one task, or to as many as ``slices`` says."""
         spark = rows.sparkSession
         rows = rows.withColumn(self.column, self.period())
         cores = spark.sparkContext.defaultParallelism
@@ -64,9 +64,9 @@ class Partitioning:
         if not large:
             return rows.repartition(tasks, self.column)
         counts = inline_table(spark, large.items(), {self.column: "date", "_slices": "int"})
-        salt = F.expr(f"pmod(bigint(hash({self.source})) + spark_partition_id(), coalesce(_slices, 1))")
-        salted = join_on_keys(rows, counts, [self.column], "left").withColumn("_slices", salt)
-        return salted.repartition(tasks, self.column, "_slices").drop("_slices")
+        is_dominated = max(large.values()) > _HOT_SHARE * sum(large.values())
+        salted = join_on_keys(self._salted(rows, is_dominated), counts, [self.column], "left")
+        return salted.repartition(tasks, self.column, F.pmod("_salt", "_slices")).drop("_salt", "_slices")
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter that selects exactly these partitions."""
@@ -85,6 +85,17 @@ class Partitioning:
             rows = rows.where(f"{self.column} BETWEEN {date_literal(first)} AND {date_literal(last)}")
         return filter_time_window(rows, self.source, window)
 
+    def _salted(self, rows: DataFrame, is_dominated: bool) -> DataFrame:
+        """Add a ``_salt`` that, unlike a random one, is the same again when a lost task is rerun.
+
+        A row's time and task usually spread it well enough. A period that dominates the write may be one
+        row repeated, all in one task, so then rows are dealt out in turn, after a sort that fixes their order.
+        """
+        if not is_dominated:
+            return rows.withColumn("_salt", F.hash(self.source, F.spark_partition_id()))
+        ordered = rows.sortWithinPartitions(fingerprint(rows.columns))
+        return ordered.withColumn("_salt", F.monotonically_increasing_id())
+
 
 def by_pickup_date(pickup: str = "pickup_datetime") -> Partitioning:
     return Partitioning("pickup_date", pickup, "day")

@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.operators import joins, merge, sizing
 from cabstand.operators.dedupe import dedupe_by_key, greatest_first
@@ -18,7 +19,7 @@ from cabstand.services import YELLOW
 from cabstand.session import session_with
 from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sources.dataset import Dataset
-from tests.support import final_plan, planned
+from tests.support import assert_rows, final_plan, planned
 
 
 def shuffles(plan):
@@ -113,7 +114,7 @@ def test_a_hot_key_is_deduplicated_before_the_shuffle(skewed):
 
 def test_a_mass_of_identical_rows_is_written_by_several_tasks_and_small_periods_by_one(spark, warehouse):
     pickup = "make_timestamp_ntz(2019, IF(id % 3 = 0, 1, 2 + id % 11), 1, 0, 0, 0) AS pickup_datetime"
-    rows = spark.range(300_000, numPartitions=8).selectExpr(pickup)
+    rows = spark.range(300_000, numPartitions=1).selectExpr(pickup)
     stored = warehouse.table("trips", by_pickup_month())
     stored.append(rows)
     files = stored.scan().groupBy("pickup_month", "_metadata.file_name").count().collect()
@@ -122,6 +123,20 @@ def test_a_mass_of_identical_rows_is_written_by_several_tasks_and_small_periods_
     assert len([file for file in files if file.pickup_month != date(2019, 1, 1)]) == 11
 
 
+@pytest.mark.parametrize("months", [1, 12], ids=["one hot period", "many large periods"])
+def test_a_rerun_task_sends_the_same_rows_to_each_writer_in_whatever_order_it_gets_them(spark, months):
+    pickup = f"make_timestamp_ntz(2019, 1 + id % {months}, 1, 0, id % 7, 0) AS pickup_datetime"
+    rows = spark.range(2_000, numPartitions=2).selectExpr(pickup, "nullif(id % 50, 0) AS fare")
+    slices = {date(2019, month + 1, 1): 3 for month in range(months)}
+
+    def routed(seed):
+        gathered = by_pickup_month().gather(rows.sortWithinPartitions(F.rand(seed)), slices)
+        return gathered.withColumn("writer", F.spark_partition_id())
+
+    assert routed(1).select("pickup_month", "writer").distinct().count() > months
+    assert_rows(routed(1), routed(2).collect())
+
+
 def test_intermediate_rows_are_kept_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
