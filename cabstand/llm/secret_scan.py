@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +77,17 @@ class SecretScanner:
     allowed_values: frozenset[str] = frozenset()
     allowed_patterns: tuple[str, ...] = ALLOWED_PATTERNS
 
-    def spans(self, text: str) -> list[Span]:
+    def scan(self, texts: pa.Array) -> list[list[Span]]:
+        """The findings of each text. Arrow's faster search first tells which rules are worth trying on it."""
+        hits = (pc.match_substring_regex(texts, rule.pattern.pattern, ignore_case=True) for rule in PATTERN_RULES)
+        rows = zip(texts, *(column.to_pylist() for column in hits))
+        return [self.spans(text.as_py() or "", compress(PATTERN_RULES, worth)) for text, *worth in rows]
+
+    def spans(self, text: str, rules: Iterable[PatternRule] = PATTERN_RULES) -> list[Span]:
         """All findings by start, then in the order of the rules. Entropy adds only what is not yet covered."""
         found = [
             Span(rule.kind, *match.span(rule.group))
-            for rule in PATTERN_RULES
+            for rule in rules
             for match in rule.pattern.finditer(text)
             if len(match[rule.group]) >= rule.shortest
         ]
@@ -92,14 +100,6 @@ class SecretScanner:
                 found.append(Span(kind, start, end))
         return sorted(found, key=lambda span: span.start)
 
-    def redact(self, text: str, placeholder: str) -> str:
-        pieces, position = [], 0
-        for _, start, end in self.spans(text):
-            if start >= position:
-                pieces += [text[position:start], placeholder]
-            position = max(position, end)
-        return "".join([*pieces, text[position:]])
-
     def _entropy_spans(self, text: str) -> Iterator[Span]:
         for candidate in _CANDIDATES.finditer(text):
             if candidate[0] in self.allowed_values or any(re.search(p, candidate[0]) for p in self.allowed_patterns):
@@ -136,7 +136,7 @@ def find_secrets(
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.spans(text.as_py() or "") for text in texts], pa.list_(span))
+        return pa.array(scanner.scan(texts), pa.list_(span))
 
     return rows.withColumn(output, scan(rows[text_column].cast("string")))
 
@@ -148,6 +148,16 @@ def redact_secrets(
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([text and scanner.redact(text, placeholder) for text in texts.to_pylist()], pa.string())
+        scanned = zip(texts, scanner.scan(texts))
+        return pa.array((_redacted(text.as_py(), spans, placeholder) for text, spans in scanned), pa.string())
 
     return rows.withColumn(text_column, redact(rows[text_column].cast("string")))
+
+
+def _redacted(text: str | None, spans: Sequence[Span], placeholder: str) -> str | None:
+    pieces, position = [], 0
+    for _, start, end in spans:
+        if start >= position:
+            pieces += [text[position:start], placeholder]
+        position = max(position, end)
+    return "".join([*pieces, text[position:]]) if spans else text
