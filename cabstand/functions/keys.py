@@ -40,9 +40,13 @@ def row_hash_binary(columns: Sequence[ColumnOrName], separator: str = "") -> Col
 
 
 def plain_number(column: ColumnOrName) -> Column:
-    """A number, to six decimals, as text without trailing zeros, so ``70.00`` and ``70`` hash alike."""
-    padded = as_column(column).try_cast("decimal(38,6)").cast("string")
-    return F.rtrim(F.rtrim(padded, F.lit("0")), F.lit("."))
+    """A number's text without needless zeros or signs, so ``70.00`` and ``70`` hash alike. No digit is rounded."""
+    text = as_column(column)
+    short = F.when(text.contains("."), F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))).otherwise(text)
+    digits = F.ltrim(short, F.lit("-0"))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    zero = F.when(digits.startswith("."), "0").otherwise("")
+    return F.when(digits == "", "0").otherwise(F.concat(sign, zero, digits))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

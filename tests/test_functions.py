@@ -124,6 +124,7 @@ def test_fingerprint_notices_where_a_null_stands(spark):
 
 def test_plain_numbers_have_no_trailing_zeros(either_mode):
     cases = {"70.00": "70", "100": "100", "1.50": "1.5", ".90": "0.9", "0.0": "0", "-.5": "-0.5", None: None}
+    cases |= {"1.00000010": "1.0000001", "-0.00": "0", "007": "7", "-10.0": "-10", ".0": "0"}
     assert evaluate(either_mode, "string", cases, keys.plain_number("v")) == cases
 
 
