@@ -1,123 +1,78 @@
 """Random walks and shortest paths on weighted graphs with the columns ``src``, ``dst`` and ``weight``.
 
-Each algorithm has two forms. Graphs of up to ``MAX_DENSE_NODES`` nodes, which is checked, are solved as
-matrices inside tasks, in one stage. Larger ones are iterated with joins, and every pass is stored so that
-losing an executor costs one pass at most.
+Both iterate with joins until nothing changes. Every pass is stored, so losing an executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_on_keys, lookup_join
+from cabstand.operators.sizing import broadcast_if_small
 from cabstand.scratch import materialize
-from cabstand.sqltext import ddl
 
-# A matrix of this many nodes takes 8 MB.
-MAX_DENSE_NODES = 1_000
-_SOURCES_PER_TASK = 50
-_PATH_COLUMNS = "src bigint, dst bigint, weight bigint"
+_STEPS_PER_PASS = 8
 
 
 def stationary_distribution(
-    edges: DataFrame,
-    nodes: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_dense_nodes: int = MAX_DENSE_NODES,
+    edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """The long-run share of a random walk's steps that end in each node (PageRank), as ``score``.
 
     Several graphs are ranked at once: ``nodes`` has the columns ``graph`` and ``node``, and ``edges`` has
     one row per ``graph``, ``src`` and ``dst``. With probability ``damping`` the walk follows an edge, in
     proportion to the weights. Otherwise, and from a node without edges, it jumps to any node of its graph.
+    Power iteration goes on until a pass moves no more than ``tolerance`` of any graph's shares.
     """
-    largest = nodes.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_dense_nodes:
-        return _solve_walk(edges, nodes, damping)
-    return _iterate_walk(edges, nodes, damping, tolerance)
-
-
-def shortest_paths(edges: DataFrame, max_dense_nodes: int = MAX_DENSE_NODES) -> DataFrame:
+    if not 0 <= damping < 1:
+        raise ValueError("the walk only settles if damping is below 1")
+    moves = materialize(_moves(materialize(edges), nodes, damping))
+    shares = moves.where("src IS NULL").selectExpr("graph", "dst AS src", "chance AS share")
+    change = 1.0
+    while change > tolerance:
+        before = shares
+        for _ in range(_STEPS_PER_PASS):
+            arrivals = join_on_keys(shares, moves, ["graph", "src"], "inner").groupBy("graph", "dst")
+            shares = arrivals.agg(F.expr("sum(share * chance)")).toDF("graph", "src", "share")
+        shares = materialize(shares)
+        moved = shares.union(before.withColumn("share", -F.col("share"))).groupBy("graph", "src").sum("share")
+        per_graph = moved.groupBy("graph").agg(F.sum(F.abs("sum(share)")).alias("change"))
+        change = per_graph.agg(F.max("change")).first()[0] or 0
+    settled = shares.where("src IS NOT NULL")
+    totals = settled.groupBy("graph").agg(F.sum("share").alias("total"))
+    return lookup_join(settled, totals, "graph").selectExpr("graph", "src AS node", "share / total AS score")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``weight`` from each ``src`` to every other node ``dst`` that it can reach.
 
-    Nodes and weights are ``bigint``, weights are not negative, and no edge is listed twice. ``edges`` is
-    read several times, so it should be stored.
+    Weights are not negative, and no edge is listed twice. Each pass extends only the paths that the last one
+    improved. ``edges`` is read every time, so it should be stored.
     """
-    nodes = edges.select(F.explode(F.array("src", "dst"))).distinct().count()
-    if nodes <= max_dense_nodes:
-        return _relax_in_tasks(edges, shares=nodes // _SOURCES_PER_TASK + 1)
-    return _relax_with_joins(edges)
-
-
-def _solve_walk(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        ids = np.unique(graph["node"].to_numpy())
-        links = graph.drop_null()
-        flow = np.zeros((len(ids), len(ids)))
-        flow[np.searchsorted(ids, links["node"]), np.searchsorted(ids, links["dst"])] = links["weight"]
-        leaving = flow.sum(axis=1, keepdims=True)
-        follow = damping * flow / np.where(leaving > 0, leaving, 1)
-        # Jumps land on all nodes alike, so the scores are proportional to the visits between two jumps.
-        visits = np.linalg.solve(np.eye(len(ids)) - follow.T, np.ones(len(ids)))
-        return pa.table({"graph": pa.repeat(graph["graph"][0], len(ids)), "node": ids, "score": visits / visits.sum()})
-
-    schema = nodes.select("graph", "node", F.lit(None).cast("double").alias("score")).dtypes
-    outgoing = nodes.join(edges.withColumnRenamed("src", "node"), ["graph", "node"], "left")
-    return outgoing.groupBy("graph").applyInArrow(solve, ddl(dict(schema)))
-
-
-def _iterate_walk(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    leaving = edges.groupBy("graph", "src").agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") / F.col("leaving") * damping).alias("share")
-    follow = materialize(join_on_keys(edges, leaving, ["graph", "src"], "inner").select("graph", "src", "dst", share))
-    landed = nodes.selectExpr("graph", "node AS src", "1D AS visits")
-    visits = landed
-    # Each pass shrinks the remaining error by the damping factor.
-    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-        moved = join_on_keys(follow, visits, ["graph", "src"], "inner").selectExpr("graph", "dst", "visits * share")
-        visits = materialize(landed.union(moved).groupBy("graph", "src").agg(F.sum("visits").alias("visits")))
-    totals = visits.groupBy("graph").agg(F.sum("visits").alias("total"))
-    return lookup_join(visits, totals, "graph").selectExpr("graph", "src AS node", "visits / total AS score")
-
-
-def _relax_in_tasks(edges: DataFrame, shares: int) -> DataFrame:
-    """Give each of ``shares`` tasks a copy of the edges, to search from its own share of the nodes."""
-
-    def search(graph: pa.Table) -> pa.Table:
-        ids = np.union1d(graph["src"], graph["dst"])
-        direct = np.full((len(ids), len(ids)), np.inf)
-        direct[np.searchsorted(ids, graph["src"]), np.searchsorted(ids, graph["dst"])] = graph["weight"]
-        np.fill_diagonal(direct, 0)
-        starts = np.arange(graph["share"][0].as_py(), len(ids), shares)
-        paths = direct[starts]
-        for best in paths:
-            while ((relaxed := (best[:, None] + direct).min(axis=0)) < best).any():
-                best[:] = relaxed
-        paths[np.arange(len(starts)), starts] = np.inf
-        start, end = np.nonzero(np.isfinite(paths))
-        return pa.table({"src": ids[starts[start]], "dst": ids[end], "weight": paths[start, end].astype(np.int64)})
-
-    copies = edges.selectExpr("src", "dst", "weight", f"explode(sequence(0, {shares - 1})) AS share")
-    return copies.repartition(shares, "share").groupBy("share").applyInArrow(search, _PATH_COLUMNS)
-
-
-def _relax_with_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the paths that the last pass improved, until none improves."""
-    onward = edges.selectExpr("src AS via", "dst", "weight AS step")
+    onward = broadcast_if_small(edges.selectExpr("src AS via", "dst", "weight AS step"))
     paths = materialize(edges.where("src != dst").selectExpr("src", "dst", "weight", "true AS improved"))
     while not (frontier := paths.where("improved").withColumnRenamed("dst", "via")).isEmpty():
         longer = frontier.join(onward, "via").where("src != dst").selectExpr("src", "dst", "weight + step", "true")
-        best = (
-            paths.withColumn("improved", F.lit(False))
-            .union(longer)
-            .groupBy("src", "dst")
-            .agg(F.min(F.struct("weight", "improved")).alias("best"))
-        )
-        paths = materialize(best.select("src", "dst", "best.*"))
+        candidates = paths.withColumn("improved", F.lit(False)).union(longer).groupBy("src", "dst")
+        improved = F.expr("NOT min(weight) <=> min(IF(improved, NULL, weight)) AS improved")
+        paths = materialize(candidates.agg(F.min("weight").alias("weight"), improved))
     return paths.drop("improved")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each step from ``src`` to ``dst``, which adds up to 1 for every ``src``.
+
+    Jumps pass through one extra node per graph, named null, so they take two rows per node and no global sums.
+    The walk lingers there half of the time, which keeps a graph without edges from swinging to and fro.
+    """
+    leaving = edges.groupBy("graph", "src").agg(F.sum("weight").alias("leaving"))
+    followed = join_on_keys(edges, leaving, ["graph", "src"], "inner")
+    sized = lookup_join(nodes.withColumnRenamed("node", "src"), nodes.groupBy("graph").count(), "graph")
+    jumping = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
+    return (
+        followed.select("graph", "src", "dst", (F.col("weight") / F.col("leaving") * damping).alias("chance"))
+        .union(join_on_keys(sized, leaving, ["graph", "src"], "left").select("graph", "src", F.lit(None), jumping))
+        .union(sized.selectExpr("graph", "NULL", "src", "0.5D / count"))
+        .union(nodes.select("graph").distinct().selectExpr("graph", "NULL", "NULL", "0.5D"))
+    )

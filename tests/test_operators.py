@@ -112,12 +112,11 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert_rows(connected_components(table(spark, "a int; b int", *edges)), expected)
 
 
-@pytest.mark.parametrize("max_dense_nodes", [graphs.MAX_DENSE_NODES, 0], ids=["matrix", "joins"])
-def test_shortest_paths_agree_with_floyd_warshall(spark, max_dense_nodes):
+def test_shortest_paths_agree_with_floyd_warshall(spark):
     chance = random.Random(4)
     pairs = chance.sample([(a, b) for a, b in product(range(12), repeat=2) if a != b], 30)
     edges = [(a, b, chance.randint(0, 50)) for a, b in pairs] + [(10**15, 0, 7), (3, 3, 1), (90, 91, 5)]
-    found = graphs.shortest_paths(table(spark, "src bigint; dst bigint; weight bigint", *edges), max_dense_nodes)
+    found = graphs.shortest_paths(table(spark, "src bigint; dst bigint; weight bigint", *edges))
     assert_rows(found, [(*pair, weight) for pair, weight in brute_force.shortest_paths(edges).items()])
 
 
@@ -125,19 +124,15 @@ def test_a_graph_without_edges_has_no_paths(spark):
     assert graphs.shortest_paths(table(spark, "src bigint; dst bigint; weight bigint")).collect() == []
 
 
-@pytest.mark.parametrize("max_dense_nodes", [graphs.MAX_DENSE_NODES, 0], ids=["matrix", "joins"])
-def test_walk_scores_agree_with_power_iteration(spark, max_dense_nodes):
+def test_walk_scores_agree_with_power_iteration(spark):
     edges = {"busy": [(1, 2, 5), (1, 3, 1), (2, 2, 2), (2, 1, 1)], "idle": []}
     nodes = [1, 2, 3, 10**17 + 1]
     labelled = [(graph, *edge) for graph in edges for edge in edges[graph]]
     found = graphs.stationary_distribution(
         table(spark, "graph string; src bigint; dst bigint; weight bigint", *labelled),
         table(spark, "graph string; node bigint", *product(edges, nodes)),
-        damping=0.3,
-        tolerance=1e-5,
-        max_dense_nodes=max_dense_nodes,
     )
     expected = {
-        (graph, node): score for graph in edges for node, score in brute_force.walk(nodes, edges[graph], 0.3).items()
+        (graph, node): score for graph in edges for node, score in brute_force.walk(nodes, edges[graph], 0.85).items()
     }
-    assert {(row.graph, row.node): row.score for row in found.collect()} == pytest.approx(expected, abs=1e-5)
+    assert {(row.graph, row.node): row.score for row in found.collect()} == pytest.approx(expected, abs=1e-9)
