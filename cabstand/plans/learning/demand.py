@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections import defaultdict
+from collections.abc import Mapping
+from datetime import date, timedelta
+from statistics import mean, median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +20,6 @@ from cabstand.sources.trips import picked_up_in
 RECENT_WEEKS = 9
 # A zone's long-run share of the city weighs as much as this many of its recent pickups.
 _PRIOR_PICKUPS = 30
-# For learning, a day counts with at most this multiple of the zone's busy days, so that a burst of
-# repeated records cannot set the forecast.
-_BURST_FACTOR = 3
 
 
 def daily_demand(trips: DataFrame, locations: DataFrame, window: TimeWindow) -> DataFrame:
@@ -41,20 +41,32 @@ def forecast_demand(trips: DataFrame, locations: DataFrame, history: TimeWindow,
     demand = materialize(daily_demand(trips, locations, TimeWindow(history.start, horizon.end)))
     recent = TimeWindow(max(history.start, history.end - timedelta(weeks=RECENT_WEEKS)), history.end)
 
-    busy_day = F.percentile("actual_trips", 0.95).over(Window.partitionBy("location_id"))
     past = demand.where(within("trip_date", history))
-    past = past.withColumn("trips", F.least("actual_trips", _BURST_FACTOR * (busy_day + 1)))
-    past = past.withColumn("recent_trips", F.when(within("trip_date", recent), F.col("trips")))
-    totals = F.sum("trips").alias("ever"), F.sum("recent_trips").alias("lately")
+    past = past.withColumn("recent_trips", F.when(within("trip_date", recent), F.col("actual_trips")))
+    totals = F.sum("actual_trips").alias("ever"), F.sum("recent_trips").alias("lately")
 
-    weekdays = past.groupBy(F.weekday("trip_date").alias("day")).agg(F.avg("trips").alias("mean"), *totals).collect()
-    recent_share = sum(row.lately or 0 for row in weekdays) / (sum(row.ever for row in weekdays) or 1)
-    week = sum(row.mean for row in weekdays)
-    factors = {row.day: row.mean * len(weekdays) / week for row in weekdays if week}
-    factor = F.lit([factors.get(day, 1.0) for day in range(7)])[F.weekday("trip_date")]
+    recent_share, factors = _city_pattern(dict(past.groupBy("trip_date").sum("actual_trips").collect()), recent)
+    factor = F.lit(factors)[F.weekday("trip_date")]
 
     expected = F.col("ever") * recent_share
     level = expected * (F.col("lately") + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS) / F.col("days")
     zones = past.groupBy("location_id").agg(*totals, F.count("recent_trips").alias("days"))
     future = lookup_join(demand.where(within("trip_date", horizon)), zones, "location_id")
     return future.select("location_id", "trip_date", "actual_trips", (level * factor).alias("predicted_trips"))
+
+
+def _city_pattern(pickups: Mapping[date, int], recent: TimeWindow) -> tuple[float, list[float]]:
+    """From the city's pickups per day: the recent days' share of ordinary demand, and the seven weekday factors.
+
+    Both rest on medians, so a freak day in one zone raises that zone's level but moves no other forecast.
+    """
+    by_month, by_weekday = defaultdict(list), defaultdict(list)
+    for day, count in pickups.items():
+        by_month[day.replace(day=1)].append(count)
+    levels = {month: median(counts) or mean(counts) for month, counts in by_month.items()}
+    usual = {day: levels[day.replace(day=1)] for day in pickups}
+    for day in filter(usual.get, pickups):
+        by_weekday[day.weekday()].append(pickups[day] / usual[day])
+    ratios = [median(by_weekday[weekday] or [1.0]) for weekday in range(7)]
+    recent_share = sum(level for day, level in usual.items() if day >= recent.first_day) / (sum(usual.values()) or 1)
+    return recent_share, [ratio / mean(ratios) if any(ratios) else 1.0 for ratio in ratios]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.joins import lookup_join
 from cabstand.scratch import materialize
-from cabstand.sources.trips import PLAUSIBLE_DISTANCE, ROUTE, with_seconds
+from cabstand.sources.trips import PLAUSIBLE_DISTANCE, ROUTE, of_plausible_duration, with_seconds
 
 _TRAITS = {
     "_log_miles": "rint(ln(trip_distance + 0.1) * 50) / 50",
@@ -78,29 +78,37 @@ class DurationModel:
         return cls(LinearRegressionModel.load(f"{folder}/regression"), offsets)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``, from a minute to three hours; null without a pickup or a plausible distance."""
+        """Add ``predicted_seconds``; null without a pickup or without a distance like those that it learned from."""
         log_seconds = _log_seconds(self.regression)
         joined = _with_traits(trips)
         for role, offsets in self.offsets.items():
             joined = lookup_join(joined, offsets, f"{role}_location_id")
             log_seconds += F.coalesce(f"{role}_offset", F.lit(0.0))
-        seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(60.0)), F.lit(10_800.0))
         known = F.expr(f"pickup_datetime IS NOT NULL AND {PLAUSIBLE_DISTANCE}")
-        return joined.select(*trips.columns, F.when(known, seconds).alias("predicted_seconds"))
+        return joined.select(*trips.columns, F.when(known, F.exp(log_seconds)).alias("predicted_seconds"))
 
 
 def propose_dropoffs(trips: DataFrame, model: DurationModel) -> DataFrame:
     """The trips whose dropoff cannot be right, each with its ``problem`` and a ``repaired_dropoff``.
 
-    The repair is the pickup plus the predicted duration. It is null where the distance is no use either.
+    The repair is the pickup plus the predicted duration. Where the distance is no use either, the typical
+    duration of the route takes its place, else that of the hour, else that of all sound trips.
     """
     problem = F.expr(
         "CASE WHEN dropoff_datetime IS NULL THEN 'missing' WHEN seconds < 0 THEN 'before_pickup' "
-        "WHEN seconds > 86400 THEN 'over_a_day' END"
+        "WHEN seconds = 0 AND trip_distance > 0 THEN 'no_time' WHEN seconds > 86400 THEN 'over_a_day' END"
     )
-    broken = with_seconds(trips).withColumn("problem", problem).where("problem IS NOT NULL")
-    repaired = F.col("pickup_datetime") + F.make_dt_interval(secs=F.rint("predicted_seconds").cast("int"))
-    return model.predict(broken).select(*trips.columns, "problem", repaired.alias("repaired_dropoff"))
+    hourly = trips.withColumn("hour", F.hour("pickup_datetime"))
+    broken = model.predict(with_seconds(hourly).withColumn("problem", problem).where("problem IS NOT NULL"))
+
+    totals = F.sum(F.log("seconds")).alias("logs"), F.count("*").alias("trips")
+    sound = materialize(of_plausible_duration(hourly).groupBy(*ROUTE, "hour").agg(*totals))
+    typical = F.exp(F.sum("logs") / F.sum("trips"))
+    for name, keys in (("of_route", list(ROUTE)), ("of_hour", ["hour"])):
+        broken = lookup_join(broken, sound.groupBy(*keys).agg(typical.alias(name)), keys)
+    seconds = F.coalesce("predicted_seconds", "of_route", "of_hour", F.lit(sound.agg(typical).first()[0]))
+    repaired = F.col("pickup_datetime") + F.make_dt_interval(secs=F.rint(seconds).cast("int"))
+    return broken.select(*trips.columns, "problem", repaired.alias("repaired_dropoff"))
 
 
 def _with_traits(trips: DataFrame) -> DataFrame:

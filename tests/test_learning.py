@@ -72,19 +72,30 @@ def test_durations_are_predicted_for_unseen_zones_and_without_a_dropoff(spark):
 
 def test_dropoffs_that_were_taken_away_are_restored_closely(spark):
     sound = [ride(n / 4, n) for n in range(4, 60)]
-    broken = [ride(5, 20, dropoff_datetime=None), ride(5, -1), ride(5, 3000), ride(0, -1)]
+    broken = [ride(5, 20, dropoff_datetime=None), ride(5, -1), ride(5, 3000), ride(5, 0), ride(0, 0)]
     rows = trips(spark, *sound, *broken)
     proposals = propose_dropoffs(rows, DurationModel.fit(plausible_rides(rows))).collect()
-    assert [row.problem for row in proposals] == ["missing", "before_pickup", "over_a_day", "before_pickup"]
-    assert [(row.repaired_dropoff - START).seconds for row in proposals[:3]] == pytest.approx([1200] * 3, rel=0.02)
-    assert proposals[3].repaired_dropoff is None
+    assert [row.problem for row in proposals] == ["missing", "before_pickup", "over_a_day", "no_time"]
+    assert [(row.repaired_dropoff - START).seconds for row in proposals] == pytest.approx([1200] * 4, rel=0.02)
+
+
+def test_without_a_distance_the_route_then_the_hour_then_all_trips_give_the_repair(spark):
+    def at(hour, zone, miles, minutes):
+        pickup = START.replace(hour=hour)
+        times = {"pickup_datetime": pickup, "dropoff_datetime": pickup + timedelta(minutes=minutes)}
+        return {"pickup_location_id": zone, "trip_distance": miles, **times}
+
+    rows = trips(spark, at(1, 1, 2, 10), at(2, 2, 8, 40), at(2, 1, 0, -1), at(2, 3, None, -1), at(3, 4, 500, -1))
+    proposals = propose_dropoffs(rows, DurationModel.fit(plausible_rides(rows))).collect()
+    minutes = {row.pickup_location_id: (row.repaired_dropoff - row.pickup_datetime).seconds / 60 for row in proposals}
+    assert minutes == {1: 10, 3: 40, 4: 20}
 
 
 def test_every_impossible_dropoff_is_listed(spark, data_dir, duck):
     proposals = queries.repair_dropoff_times(spark, data_dir).collect()
-    impossible = duck.sql(f"{WITH_TRIPS} FROM staged WHERE coalesce(seconds, -1) NOT BETWEEN 0 AND 86400")
-    assert len(proposals) == len(impossible)
-    assert all(row.repaired_dropoff > row.pickup_datetime for row in proposals if 0 < (row.trip_distance or 0) <= 100)
+    impossible = "coalesce(seconds, -1) NOT BETWEEN 0 AND 86400 OR seconds = 0 AND trip_distance > 0"
+    assert len(proposals) == len(duck.sql(f"{WITH_TRIPS} FROM staged WHERE {impossible}"))
+    assert all(row.repaired_dropoff > row.pickup_datetime for row in proposals)
 
 
 def test_card_trips_score_above_cash_trips_in_the_held_out_year(spark, data_dir, duck):
@@ -119,14 +130,18 @@ def test_the_forecast_is_as_good_as_the_recent_mean(spark, data_dir, duck):
     assert error <= 1.05 * ((baseline - forecast.actual_trips) ** 2).sum()
 
 
-def test_neither_the_future_nor_a_burst_of_copies_sets_the_forecast(spark):
-    steady = [{"pickup_datetime": datetime(2019, 1, 1) + timedelta(days=day)} for day in range(181)]
-    bursts = [{"pickup_datetime": moment} for moment in ("2019-06-20 10:00:00", "2019-07-02 10:00:00")] * 200
+def test_a_burst_counts_in_full_for_its_own_zone_alone_and_the_future_not_at_all(spark):
+    days = [datetime(2019, 1, 1) + timedelta(days=day) for day in range(181)]
+    steady = [{"pickup_datetime": day, "pickup_location_id": zone} for day in days for zone in (1, 2)]
+    past_burst = [{"pickup_datetime": "2019-06-20 10:00:00", "pickup_location_id": 2}] * 200
+    future_burst = [{"pickup_datetime": "2019-07-02 10:00:00"}] * 200
     history, horizon = TimeWindow.days("2019-01-01", "2019-06-30"), TimeWindow.days("2019-07-01", "2019-07-07")
-    forecast = frame(demand.forecast_demand(trips(spark, *steady, *bursts), zones(spark), history, horizon))
+    delivered = trips(spark, *steady, *past_burst, *future_burst)
+    forecast = frame(demand.forecast_demand(delivered, zones(spark), history, horizon))
     assert forecast.actual_trips.sum() == 200
-    assert forecast[forecast.location_id == 1].predicted_trips.between(0.9, 1.4).all()
-    assert (forecast[forecast.location_id != 1].predicted_trips == 0).all()
+    assert forecast[forecast.location_id == 1].predicted_trips.between(0.99, 1.01).all()
+    assert forecast[forecast.location_id == 2].predicted_trips.between(3.5, 4.2).all()
+    assert (forecast[forecast.location_id == 3].predicted_trips == 0).all()
 
 
 def test_every_zone_lies_nearest_to_the_mean_of_its_own_cluster(spark, data_dir, duck):
