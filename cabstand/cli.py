@@ -15,6 +15,7 @@ from cabstand.plans.daily.job import DailyReportJob
 from cabstand.plans.loading import relational
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.loading.monthly import EltLoad, EtlLoad
+from cabstand.plans.loading.replacing import load_lookup
 from cabstand.plans.star.build import StarSchema
 from cabstand.quality.checks import report_checks
 from cabstand.services import SERVICES_BY_NAME, Service
@@ -23,7 +24,7 @@ from cabstand.sinks import compaction
 from cabstand.sinks.database import DEFAULT_BATCH_SIZE, URL_SETTING, Database
 from cabstand.sinks.lake import Lake
 from cabstand.sinks.warehouse import Warehouse
-from cabstand.sources.dataset import LOOKUPS, CatalogDataset, Dataset, seed_lookup
+from cabstand.sources.dataset import LOOKUPS, TABLE_SCHEMAS, CatalogDataset, Dataset
 from cabstand.streaming.borough_demand import BoroughDemandStream
 from cabstand.streaming.daily_report import DailyReportStream
 from cabstand.streaming.file_ingest import FileIngestStream
@@ -78,8 +79,9 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
-    """Replace a lookup table by a CSV file."""
-    _warehouse(spark, args).table(args.lookup).replace(seed_lookup(spark, args.source, args.lookup, args.null_markers))
+    """Replace a lookup table by a CSV file, unless its key is missing or repeated there."""
+    key = next(iter(TABLE_SCHEMAS[args.lookup]))
+    load_lookup(_warehouse(spark, args), args.source, args.lookup, key, args.null_markers)
 
 
 def etl(spark: SparkSession, args: Namespace) -> None:

@@ -16,6 +16,9 @@ INTEGER_FORM = r"-?[0-9]+(?:\.0)?"
 NUMBER_FORM = r"-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
 TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# The words by which an error says that a value failed a strict conversion.
+UNFIT = "does not fit"
+
 # A cast to double turns a number of more than 308 digits into infinity instead of refusing it.
 _NOT_INFINITE = r"(?!-?0*+[0-9]{309})"
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -54,25 +57,35 @@ def lenient_cast(column: str, source: str, target: str) -> Column:
     Fractions are rounded to an integer rather than cut: text and decimals half away from zero, floating
     point values half to even. Text may be padded with spaces.
     """
-    return F.expr(_converted(quote_name(column), source, target))
+    return F.expr(lenient_cast_sql(quote_name(column), source, target))
 
 
 def strict_cast(column: str, source: str, target: str) -> Column:
     """Convert as :func:`lenient_cast` does, but fail the job on a value that cannot be converted."""
+    return F.expr(strict_cast_sql(column, source, target))
+
+
+def strict_cast_sql(column: str, source: str, target: str) -> str:
     value = quote_name(column)
-    if source == target:
-        return F.expr(value)
-    return or_fail(F.expr(_converted(value, source, target)), column, target)
+    return value if source == target else or_fail_sql(lenient_cast_sql(value, source, target), column, target)
 
 
 def or_fail(converted: Column, column: str, target: str) -> Column:
     """``converted``, or an error naming the value of ``column`` that was lost in converting it."""
+    return F.coalesce(converted, F.expr(_failure(column, target)))
+
+
+def or_fail_sql(converted: str, column: str, target: str) -> str:
+    return f"coalesce({converted}, {_failure(column, target)})"
+
+
+def _failure(column: str, target: str) -> str:
     value = quote_name(column)
-    message = f"concat({quote_text(f'{column} does not fit {target}: ')}, CAST({value} AS string))"
-    return F.coalesce(converted, F.expr(f"IF({value} IS NULL, NULL, raise_error({message}))"))
+    message = f"concat({quote_text(f'{column} {UNFIT} {target}: ')}, CAST({value} AS string))"
+    return f"IF({value} IS NULL, NULL, raise_error({message}))"
 
 
-def _converted(value: str, source: str, target: str) -> str:
+def lenient_cast_sql(value: str, source: str, target: str) -> str:
     if source == target:
         return value
     if target in _INTEGER_TYPES:

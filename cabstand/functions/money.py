@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabstand.functions import ColumnOrName, as_column
-from cabstand.functions.casts import or_fail
+from cabstand.functions.casts import or_fail_sql
 from cabstand.sqltext import quote_name
 
 AMOUNT = "decimal(18,3)"
@@ -25,8 +25,12 @@ def thousandths(column: str) -> Column:
 
 def to_amount(column: str) -> Column:
     """A number as an ``AMOUNT``, rounded as in the totals. A plain cast goes through text and takes twice as long."""
-    amount = F.expr(f"try_cast(try_cast({_thousandths(column)} AS decimal(18,0)) * 0.001BD AS {AMOUNT})")
-    return or_fail(amount, column, AMOUNT)
+    return F.expr(to_amount_sql(column))
+
+
+def to_amount_sql(column: str) -> str:
+    amount = f"try_cast(try_cast({_thousandths(column)} AS decimal(18,0)) * 0.001BD AS {AMOUNT})"
+    return or_fail_sql(amount, column, AMOUNT)
 
 
 def from_thousandths(count: ColumnOrName) -> Column:

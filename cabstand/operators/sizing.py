@@ -21,9 +21,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is small; a larger one is left to an adaptive shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def rows_per_task(spark: SparkSession, total_rows: int) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.periods import TimeWindow
 from cabstand.plans.daily import models
 from cabstand.quality import checks
+from cabstand.quality.primary_key import require_primary_key
 from cabstand.services import GREEN, Service
 from cabstand.sinks.incremental import delete_insert, replace_time_interval
 from cabstand.sinks.partitioning import Partitioning
@@ -21,6 +23,7 @@ from cabstand.sources.parquet_files import read_monthly_trips
 log = logging.getLogger(__name__)
 
 DEFAULT_SERVICES = (GREEN,)
+PAYMENT_KEY = "payment_type_id"
 BY_REPORT_MONTH = Partitioning("report_month", "trip_date", "month")
 
 
@@ -39,8 +42,9 @@ class DailyReportJob:
     ) -> DataFrame:
         """Ingest and report one window, and return the whole report. Running it again changes nothing."""
         _require_whole_days(window)
+        lookup = self.payments.replace(require_primary_key(payments, PAYMENT_KEY))
         self.ingest(source, window, services)
-        self.publish(self.payments.replace(payments), window)
+        self.publish(lookup, window)
         return self.newest_first()
 
     def backfill(
@@ -57,7 +61,7 @@ class DailyReportJob:
         not only cost time but revise their dates with late rows that later windows ingested.
         """
         _require_whole_days(span)
-        lookup = self.payments.replace(payments)
+        lookup = self.payments.replace(require_primary_key(payments, PAYMENT_KEY))
         finished = self.report.notes()
         scope = ",".join(sorted(service.name for service in services))
         for window in span.split(months_per_window):
@@ -81,10 +85,13 @@ class DailyReportJob:
         """
         files = find_monthly_files(self.spark, source, services, window.months(), "parquet")
         batch = models.canonical_trips(read_monthly_trips(self.spark, files))
-        delete_insert(self.ingested, batch, models.INGESTION_KEY)
-        loaded = dict(batch.groupBy("taxi_type").count().collect())
-        log.info("ingested %d rows for %s: %s", sum(loaded.values()), window, loaded)
-        return loaded
+        loaded, sizes = Counter(), Counter()
+        for service, period, rows in batch.groupBy("taxi_type", self.ingested.partitioning.period()).count().collect():
+            loaded[service] += rows
+            sizes[period] += rows
+        delete_insert(self.ingested, batch, models.INGESTION_KEY, sizes)
+        log.info("ingested %d rows for %s: %s", loaded.total(), window, dict(loaded))
+        return dict(loaded)
 
     def stage(self, ingested: DataFrame, payments: DataFrame, window: TimeWindow) -> DataFrame:
         """Replace the staging table by the window's deduplicated trips, and check it."""

@@ -32,3 +32,10 @@ MONTHLY_CONTENTS_SQL = """
 SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, count(*) AS row_count,
     sum(total_amount::DECIMAL(18,3)) AS total_amount
 FROM yellow_tripdata GROUP BY ALL"""
+
+GLOB_READINGS_SQL = f"""{WITH_LINES}
+SELECT reading, file_name, count(*) AS row_count,
+    count({fitting(named_field("pickup_datetime"), "timestamp_ntz")}) AS rows_with_pickup,
+    sum(({fitting(named_field("total_amount"), "double")})::DECIMAL(18,3)) AS total_amount
+FROM lines JOIN (VALUES (1), (2)) AS readings(reading) ON reading = 2 OR file_month < '2020-07-01'
+WHERE service = 'yellow' AND year(file_month) IN (2019, 2020) GROUP BY ALL"""

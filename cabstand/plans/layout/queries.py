@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.money import exact_sum
 from cabstand.operators.joins import join_on_keys
-from cabstand.periods import TimeWindow, months_of
+from cabstand.periods import Month, TimeWindow, months_of
 from cabstand.plans.layout import study
-from cabstand.scratch import materialize
-from cabstand.services import STANDARD_TYPES, YELLOW
+from cabstand.scratch import materialize, scratch_path
+from cabstand.services import ALL_SERVICES, YELLOW
 from cabstand.sinks.compaction import compact, partition_files
 from cabstand.sinks.partitioning import by_pickup_month
-from cabstand.sinks.warehouse import Warehouse, define_view
+from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import restore_csv_files
-from cabstand.sources.csv_files import csv_typed_scan
 from cabstand.sources.dataset import Dataset
+from cabstand.sources.filesystem import FileSystem
 from cabstand.sources.monthly_files import match_monthly_files
 from cabstand.sources.trips import delivery_batches
 
@@ -50,9 +50,32 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_study(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Store the yellow CSV files of some years in three layouts, and compare what two questions scan."""
     source = restore_csv_files(Dataset(spark, data_dir), [YELLOW], months_of(*years))
-    files = match_monthly_files(spark, source, [f"{YELLOW.table}_{year}-*.csv*" for year in years])
-    trips = csv_typed_scan(spark, files, STANDARD_TYPES.schema(YELLOW.columns)).selectExpr(*YELLOW.columns)
-    return study.compare_layouts(Warehouse.scratch(spark, "layout"), define_view(trips, f"external_{YELLOW.table}"))
+    warehouse = Warehouse.scratch(spark, "layout")
+    return study.compare_layouts(warehouse, study.define_external_table(warehouse, source, years).drop("file_path"))
+
+
+def external_glob_table(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
+    """Per yellow file, what one table over wildcard paths shows in July 2020 and after all other files arrived."""
+    restored = restore_csv_files(Dataset(spark, data_dir), ALL_SERVICES, gzipped=False)
+    warehouse, lake, system = Warehouse.scratch(spark, "layout"), scratch_path(spark, "lake"), FileSystem(spark)
+
+    def deliver(before: Month | None) -> None:
+        for file in match_monthly_files(spark, restored, ["*"]):
+            if before is None or file.month < before:
+                system.move(file.path, f"{lake}/{file.name}")
+
+    def reading(number: int) -> DataFrame:
+        file_name = F.regexp_extract("file_path", rf".*/({YELLOW.table}_[^/]*\.csv)", 1).alias("file_name")
+        per_file = warehouse.read_glob_table(study.EXTERNAL_TABLE).groupBy(file_name)
+        counts = F.count("*").alias("row_count"), F.count(YELLOW.pickup).alias("rows_with_pickup")
+        totals = per_file.agg(*counts, exact_sum("total_amount").alias("total_amount"))
+        return materialize(totals.select(F.lit(number).alias("reading"), "*"))
+
+    deliver(before=Month(2020, 7))
+    study.define_external_table(warehouse, lake, years)
+    first = reading(1)
+    deliver(before=None)
+    return first.unionByName(reading(2))
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

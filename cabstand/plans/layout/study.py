@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from cabstand.functions.clock import period_label
 from cabstand.functions.codes import fill_default
 from cabstand.operators.filters import filter_equals
 from cabstand.periods import TimeWindow
-from cabstand.services import YELLOW
+from cabstand.services import STANDARD_TYPES, YELLOW
 from cabstand.session import for_each, session_with
 from cabstand.sinks.partitioning import by_pickup_date
 from cabstand.sinks.table import Table
@@ -19,6 +19,7 @@ from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.inline import inline_table
 
 BY_DATE = by_pickup_date(YELLOW.pickup)
+EXTERNAL_TABLE = f"external_{YELLOW.table}"
 
 # The questions of the study: who drove in one month, and how often one vendor drove over many.
 JUNE_2019 = TimeWindow.days("2019-06-01", "2019-06-30")
@@ -28,6 +29,12 @@ STUDIED_VENDOR = 1
 _STUDY_COLUMNS = ("total_rows", "june_vendors", "trips", "june_bytes", "trips_bytes")
 
 
+def define_external_table(warehouse: Warehouse, folder: str, years: Sequence[int]) -> DataFrame:
+    """The yellow CSV files of some years, plain or gzipped, as one table where they lie."""
+    patterns = [f"{YELLOW.table}_{year}-*.csv*" for year in years]
+    return warehouse.external_glob_table(EXTERNAL_TABLE, STANDARD_TYPES.schema(YELLOW.columns), folder, patterns)
+
+
 def plain_table(warehouse: Warehouse) -> Table:
     return warehouse.table(f"{YELLOW.table}_plain")
 
@@ -72,11 +79,12 @@ def compare_layouts(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
         "clustered": clustered_table(warehouse),
     }
     stored = layouts["plain"].replace(trips)
+    sizes = BY_DATE.sizes_of(stored)
 
     def study(layout: str) -> tuple:
         table = layouts[layout]
         if table.partitioning:
-            table.replace(stored)
+            table.replace(stored, sizes)
         probe = ScanProbe(spark, table)
         vendors, june_bytes = probe.ask(lambda rows: distinct_vendors(rows, JUNE_2019).groupBy().count())
         trips, trips_bytes = probe.ask(lambda rows: vendor_trip_count(rows, STUDIED_VENDOR, SINCE_JUNE_2019))

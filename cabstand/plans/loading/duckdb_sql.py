@@ -142,3 +142,48 @@ ROW_INDEX_SQL = """
 SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS "index", line_id, file_name,
     row_number() OVER (PARTITION BY file_name ORDER BY line_id) - 1 AS file_index
 FROM trip_csv_lines"""
+
+_IDENTIFYING = "vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid"
+_WITH_HASHED = f"""
+WITH hashed AS (
+    SELECT *, md5(concat({_IDENTIFYING})) AS unique_row_id,
+        min(file_month) OVER (PARTITION BY unique_row_id) AS first_month
+    FROM yellow_tripdata
+)"""
+
+YEARLY_MERGES_SQL = f"""{_WITH_HASHED},
+years AS (
+    SELECT year(file_month)::INT AS file_year, count(*) AS offered,
+        count(*) FILTER (file_month = first_month) AS inserted,
+        sum(IF(file_month = first_month, coalesce(total_amount, 0), 0)::DECIMAL(18,3)) AS total
+    FROM hashed GROUP BY ALL
+)
+SELECT file_year, offered, inserted, (sum(inserted) OVER so_far)::BIGINT - inserted AS rows_before,
+    (sum(inserted) OVER so_far)::BIGINT AS rows_after_stop, (sum(inserted) OVER so_far)::BIGINT AS rows_after,
+    sum(total) OVER so_far AS total_after
+FROM years WINDOW so_far AS (ORDER BY file_year)"""
+
+TRIPS_WITHOUT_JUNE_FILE_SQL = f"""{_WITH_HASHED}
+SELECT unique_row_id, file_month, {_IDENTIFYING}, fare_amount, total_amount, file_month > first_month AS restored
+FROM hashed WHERE file_month != '2019-06-01'
+QUALIFY rank() OVER (PARTITION BY unique_row_id ORDER BY file_month) = 1"""
+
+_TYPED_FIELDS = {
+    named_field(name.removeprefix("tpep_")): STANDARD_TYPES.of(name) for name in YELLOW.columns if name != "ratecodeid"
+}
+_UNFIT = " OR ".join(f"{text} IS NOT NULL AND {fitting(text, dtype)} IS NULL" for text, dtype in _TYPED_FIELDS.items())
+
+REBUILD_OUTCOMES_SQL = f"""{WITH_LINES},
+offers AS (
+    SELECT make_date(year(file_month), IF(month(file_month) < 7, 1, 7), 1) AS half_year,
+        NOT bool_or({_UNFIT}) AS sound, count(line_id) AS n,
+        max({fitting(named_field("pickup_datetime"), "timestamp_ntz")}) AS pickup,
+        sum(({fitting(named_field("tip_amount"), "double")})::DECIMAL(18,3)) AS tips,
+        sum(({fitting(named_field("total_amount"), "double")})::DECIMAL(18,3)) AS total
+    FROM trip_files LEFT JOIN (SELECT file_name, line_id, fields, header FROM lines) USING (file_name)
+    WHERE service = 'yellow' GROUP BY ALL
+)
+SELECT half_year, IF(sound, 'replaced', 'failed') AS status, (sum(IF(sound, n, 0)) OVER so_far)::BIGINT AS row_count,
+    max(IF(sound, pickup, NULL)) OVER so_far AS latest_pickup, sum(IF(sound, tips, NULL)) OVER so_far AS tip_amount,
+    sum(IF(sound, total, NULL)) OVER so_far AS total_amount
+FROM offers WINDOW so_far AS (ORDER BY half_year)"""

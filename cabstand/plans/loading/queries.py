@@ -7,28 +7,37 @@ load, as happens in operation, because their results must not depend on that.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.money import TOTAL, exact_sum, exact_sum_or_zero
 from cabstand.operators import indexing
 from cabstand.operators.projection import add_constants, union_all
 from cabstand.periods import Month, month_range, months_of
 from cabstand.plans.loading import relational
 from cabstand.plans.loading.convert import Converter
+from cabstand.plans.loading.first_deliveries import merge_deliveries, withdraw_delivery
 from cabstand.plans.loading.inference import infer_column_types
-from cabstand.plans.loading.monthly import EltLoad, EtlLoad, MonthlyLoad
+from cabstand.plans.loading.monthly import EltLoad, EtlLoad, MonthlyLoad, identifying_columns
 from cabstand.plans.loading.quarantine import load_with_quarantine
+from cabstand.plans.loading.replacing import rebuild_from_files
 from cabstand.plans.loading.tolerant import tolerant_scan
 from cabstand.scratch import scratch_path
 from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW, Service
 from cabstand.session import for_each
 from cabstand.sinks.database import Database
 from cabstand.sinks.lake import Lake
+from cabstand.sinks.partitioning import by_pickup_date
+from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import archived_months, restore_csv_files, restore_zone_file
 from cabstand.sources.dataset import Dataset
-from cabstand.sources.monthly_files import find_monthly_files
+from cabstand.sources.inline import inline_table
+from cabstand.sources.monthly_files import find_monthly_files, match_monthly_files
+from cabstand.sources.trips import delivered_before, delivered_since
 
 # The columns of both taxi services, for showing their tables as one.
 _TAXI_COLUMNS = (
@@ -161,6 +170,57 @@ def add_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.add_group_index(indexed, ["file_name"], "file_index")
 
 
+def merge_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: per year of yellow files, the table before its merge, after a stop in it and after a rerun."""
+    table = Warehouse.scratch(spark, "drill").table(YELLOW.table, by_pickup_date(YELLOW.pickup))
+    yellow = Dataset(spark, data_dir).table(YELLOW.table)
+    report, before = [], 0
+    for year, offered in sorted(yellow.groupBy(F.year("file_month")).count().collect()):
+        batch = delivered_before(delivered_since(yellow, Month(year, 1)), Month(year + 1, 1))
+        with suppress(InterruptedError):
+            merge_deliveries(_StoppingTable(spark, table.name, table.partitioning), YELLOW, batch)
+        after_stop = table.scan().count()
+        merge_deliveries(table, YELLOW, batch)
+        after, total = table.scan().agg(F.count("*"), exact_sum_or_zero("total_amount")).first()
+        report.append((year, offered, after - before, before, after_stop, after, total))
+        before = after
+    counts = dict.fromkeys(("offered", "inserted", "rows_before", "rows_after_stop", "rows_after"), "bigint")
+    return inline_table(spark, report, {"file_year": "int", **counts, "total_after": TOTAL})
+
+
+def withdraw_file(spark: SparkSession, data_dir: str, month: Month = Month(2019, 6)) -> DataFrame:
+    """The insert-only table of all yellow trips after one month's file has been taken back out."""
+    table = Warehouse.scratch(spark, "withdrawal").table(YELLOW.table, by_pickup_date(YELLOW.pickup))
+    yellow = Dataset(spark, data_dir).table(YELLOW.table)
+    merge_deliveries(table, YELLOW, yellow)
+    withdraw_delivery(table, YELLOW, yellow, month)
+    shown = ("unique_row_id", "file_month", *identifying_columns(YELLOW), "fare_amount", "total_amount", "restored")
+    return table.read().select(*shown)
+
+
+def rebuild_or_keep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per half-year of yellow files, whether rebuilding the table with them succeeded, and the table afterwards."""
+    files = match_monthly_files(spark, restore_csv_files(Dataset(spark, data_dir), [YELLOW]), ["*"])
+    table = Warehouse.scratch(spark, "rebuild").table(YELLOW.table)
+    figures = F.count("*"), F.max(YELLOW.pickup), exact_sum("tip_amount"), exact_sum("total_amount")
+    accepted, report = [], []
+    for half_year, offered in groupby(files, lambda file: file.month.plus(-((file.month.month - 1) % 6))):
+        candidates = [*accepted, *offered]
+        if replaced := rebuild_from_files(table, candidates):
+            accepted = candidates
+        state = table.read().agg(*figures).first() if table.exists() else (0, None, None, None)
+        report.append((half_year.first_day, "replaced" if replaced else "failed", *state))
+    columns = {"half_year": "date", "status": "string", "row_count": "bigint", "latest_pickup": "timestamp_ntz"}
+    return inline_table(spark, report, {**columns, "tip_amount": TOTAL, "total_amount": TOTAL})
+
+
+class _StoppingTable(Table):
+    """A table whose writer stops after its rows are written and noted, with none of them in place yet."""
+
+    def _publish(self, folder: str) -> None:
+        raise InterruptedError(f"stopped before publishing {folder}")
+
+
 def _elt_load(data: Dataset, services: Sequence[Service], months: Sequence[Month]) -> EltLoad:
     lake = Lake(data.spark, scratch_path(data.spark, "lake"))
     return EltLoad(Warehouse.scratch(data.spark, "elt"), restore_csv_files(data, services, months), lake)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,33 +14,22 @@ from cabstand.periods import REPORTING_YEARS, TimeWindow, months_of
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.star import declared_checks, models
 from cabstand.plans.star.loads import load_trip_fact
+from cabstand.plans.star.staging_views import define_staging_view, staging_view_name
 from cabstand.quality.checks import Suites, report_checks
-from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW, Service
-from cabstand.session import concurrently
+from cabstand.scratch import materialize
+from cabstand.services import ALL_SERVICES, GREEN, TAXIS, YELLOW, Service
+from cabstand.session import concurrently, for_each
 from cabstand.sinks.table import Table
-from cabstand.sinks.warehouse import Warehouse, define_view
+from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.dataset import Dataset, common_zones
 from cabstand.sources.trips import common_trips
 
 
-def staging_view_name(service: Service) -> str:
-    return f"stg_{service.table}"
-
-
-def define_staging_view(raw: DataFrame, service: Service, window: TimeWindow = REPORTING_YEARS) -> DataFrame:
-    """Define the view ``stg_<service>_tripdata`` over a service's raw table."""
-    if service == FHV:
-        staged = models.stage_fhv_trips(raw)
-    else:
-        staged = models.stage_taxi_trips(common_trips(raw, service), window)
-    return define_view(staged, staging_view_name(service))
-
-
 def publish_dimension(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """Replace a dimension, and fail if its key is null or repeated: joins to it would multiply trips."""
-    stored = table.replace(rows)
-    report_checks({table.name: (stored, declared_checks.dimension_checks(key))}, required=True)
-    return stored
+    """Replace a dimension, unless its key is null or repeated: joins to it would multiply trips."""
+    checked = materialize(rows)
+    report_checks({table.name: (checked, declared_checks.dimension_checks(key))}, required=True)
+    return table.replace(checked)
 
 
 class StarSchema:
@@ -81,12 +71,13 @@ class StarSchema:
             lambda: self.locations.replace(common_zones(zones)),
             lambda: self.vendors.replace(models.vendor_dimension(unioned)),
         )
-        load_trip_fact(self.fact, models.trip_fact(enriched, locations), full_refresh)
+        load_trip_fact(self.fact, models.trip_fact(enriched, locations), full_refresh, pickups=unioned)
         self.revenue.replace(models.monthly_revenue(self.fact.read()))
 
     def define_views(self, data: Dataset) -> dict[Service, DataFrame]:
-        """Define the three staging views, which last as long as the session."""
-        return {each: define_staging_view(data.table(each.table), each, self.window) for each in ALL_SERVICES}
+        """Define the three staging views in the warehouse."""
+        define = partial(define_staging_view, self.warehouse, data, window=self.window)
+        return dict(zip(ALL_SERVICES, for_each(self.warehouse.spark, define, ALL_SERVICES)))
 
     def build_from_files(
         self, converter: Converter, years: Sequence[int], locations: DataFrame, payment_types: DataFrame
@@ -95,7 +86,7 @@ class StarSchema:
         raw = converter.build_raw_tables(self.warehouse, TAXIS, months_of(*years))
         trips = union_all(common_trips(rows, service) for service, rows in raw.items())
         fact = models.fact_of_trips(trips, locations, payment_types, self.window)
-        load_trip_fact(self.fact, fact, full_refresh=True)
+        load_trip_fact(self.fact, fact, full_refresh=True, pickups=models.reportable_trips(trips, self.window))
         return self.publish_revenue(self.fact.read())
 
     def publish_revenue(self, trips: DataFrame) -> DataFrame:
@@ -106,9 +97,8 @@ class StarSchema:
 
     def check_suites(self) -> Suites:
         """Each model as it is stored, with the checks declared for it."""
-        spark = self.warehouse.spark
         staging = declared_checks.staging_checks(self.window)
-        views = {name: (spark.table(name), staging) for name in map(staging_view_name, TAXIS)}
+        views = {name: (self.warehouse.view(name), staging) for name in map(staging_view_name, TAXIS)}
         tables = {
             self.enriched: declared_checks.enriched_checks(),
             self.locations: declared_checks.dimension_checks("location_id"),
@@ -120,12 +110,11 @@ class StarSchema:
 
     def summary(self) -> DataFrame:
         """Per model, how it is stored, its rows and its total amount, which must not change on the way."""
-        spark = self.warehouse.spark
         views = map(staging_view_name, ALL_SERVICES)
         tables = (self.unioned, self.enriched, self.locations, self.vendors, self.revenue)
         return union_all(
             [
-                *(_describe(name, "view", spark.table(name)) for name in views),
+                *(_describe(name, "view", self.warehouse.view(name)) for name in views),
                 *(_describe(table.short_name, "table", table.read()) for table in tables),
                 _describe(self.fact.short_name, "incremental", self.fact.read()),
             ]

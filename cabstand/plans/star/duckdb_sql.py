@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cabstand.services import GREEN, STANDARD_TYPES
-from cabstand.sources.duckdb_sql import WITH_LINES, WITH_TRIPS, fitting, named_field
+from cabstand.sources.duckdb_sql import WITH_LINES, WITH_TRIPS, fitting, named_field, split_fields
 
 _TRIP_KEY = """vendorid AS vendor_id, pickup AS pickup_datetime, pulocationid AS pickup_location_id,
     service AS service_type"""
@@ -207,3 +207,38 @@ MODEL_CHECK_FAILURES_SQL = WITH_TRIPS + " UNION ALL ".join(
         ("monthly_revenue_per_location", _REVENUE_OF_STAGED, _FAILING_REVENUE_ROWS),
     )
 )
+
+VIEW_READINGS_SQL = f"""{WITH_TRIPS},
+shown AS (
+    SELECT service, file_month, pickup, exact_total FROM staged
+    UNION ALL SELECT service, file_month, pickup, NULL FROM trips WHERE dispatching_base_num IS NOT NULL
+),
+asked AS (
+    FROM (VALUES (1), (2)) AS r(reading), (VALUES ('prod'), ('dev')) AS w(warehouse),
+        (VALUES ('yellow'), ('green'), ('fhv')) AS s(service)
+)
+SELECT reading, warehouse, 'stg_' || asked.service || '_tripdata' AS view_name, count(shown.service) AS row_count,
+    max(pickup) AS latest_pickup, sum(exact_total) AS total_amount
+FROM asked LEFT JOIN shown ON asked.service = shown.service
+    AND IF(warehouse = 'dev', year(file_month) >= 2020, reading = 2 OR year(file_month) < 2020)
+GROUP BY ALL"""
+
+ZONE_VERSIONS_SQL = f"""{WITH_TRIPS},
+edition AS (
+    SELECT DISTINCT ON (id) {fitting("f[1]", "bigint")} AS id, f[2] AS b, f[3] AS z, f[4] AS s
+    FROM (SELECT line_id, {split_fields("line_text")} AS f FROM zone_csv_lines ORDER BY line_id OFFSET 1)
+    WHERE id IS NOT NULL ORDER BY line_id
+),
+lookup AS (SELECT locationid AS id, borough AS b, zone_name AS z, service_zone AS s FROM taxi_zone_lookup),
+versions AS (
+    SELECT *, 1 AS version, NULL::TIMESTAMP AS valid_from, NULL::TIMESTAMP AS valid_to
+    FROM (FROM lookup INTERSECT FROM edition)
+    UNION ALL SELECT *, 1, NULL, TIMESTAMP '2020-01-01' FROM (FROM lookup EXCEPT FROM edition)
+    UNION ALL SELECT *, IF(id IN (SELECT id FROM lookup), 2, 1), TIMESTAMP '2020-01-01', NULL
+    FROM (FROM edition EXCEPT FROM lookup)
+)
+SELECT id AS location_id, version, b AS borough, z AS "zone", s AS service_zone, valid_from, valid_to,
+    count(pickup) AS pickups, coalesce(sum(exact_total), 0)::DECIMAL(38,3) AS revenue
+FROM versions LEFT JOIN staged ON id = pulocationid
+    AND coalesce(pickup >= valid_from, true) AND coalesce(pickup < valid_to, true)
+GROUP BY ALL"""

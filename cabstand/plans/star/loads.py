@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.dedupe import dedupe_by_key, greatest_first
-from cabstand.operators.joins import join_on_keys
 from cabstand.operators.merge import high_water_filter
 from cabstand.operators.projection import add_constants
 from cabstand.plans.star.models import FACT_SCHEMA, monthly_revenue, with_zones
 from cabstand.quality.contract import ContractError, SchemaDifference, enforce_contract
 from cabstand.scratch import materialize
-from cabstand.sinks.incremental import append_new_columns, high_water_mark, merge_upsert, rows_at_stake
+from cabstand.sinks.incremental import append_new_columns, high_water_mark, merge_by_key, merge_upsert
 from cabstand.sinks.partitioning import Partitioning, by_pickup_month
 from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse
@@ -28,23 +27,27 @@ log = logging.getLogger(__name__)
 DEFAULT_LOOKBACK = timedelta(days=3)
 
 
-def load_new_trips(table: Table, trips: DataFrame, full_refresh: bool = False) -> None:
+def load_new_trips(
+    table: Table, trips: DataFrame, full_refresh: bool = False, pickups: DataFrame | None = None
+) -> None:
     """Append the trips picked up strictly after the latest stored pickup, or all if nothing is stored.
 
     This is the cheapest load, and a repeat adds nothing, but trips that are delivered late are never
-    seen. ``full_refresh`` recovers them by replacing the table with all of ``trips``.
+    seen. ``full_refresh`` recovers them by replacing the table with all of ``trips``. ``pickups`` may be
+    the same trips before any joins, from which the write is then sized.
     """
-    if full_refresh:
-        table.replace(trips)
-        return
-    mark = high_water_mark(table, "pickup_datetime")
+    mark = None if full_refresh else high_water_mark(table, "pickup_datetime")
     log.info("loading %s from its high-water mark %s", table.name, mark)
-    append_new_columns(table, high_water_filter(trips, "pickup_datetime", mark))
+    sizes = table.sizes_of(high_water_filter(pickups or trips, "pickup_datetime", mark))
+    if full_refresh:
+        table.replace(trips, sizes)
+    else:
+        append_new_columns(table, high_water_filter(trips, "pickup_datetime", mark), sizes)
 
 
-def load_trip_fact(table: Table, fact: DataFrame, full_refresh: bool = False) -> None:
+def load_trip_fact(table: Table, fact: DataFrame, full_refresh: bool = False, pickups: DataFrame | None = None) -> None:
     """Load fact rows as :func:`load_new_trips` does, refusing them unless they have the declared columns."""
-    load_new_trips(table, enforce_contract(fact, FACT_SCHEMA), full_refresh)
+    load_new_trips(table, enforce_contract(fact, FACT_SCHEMA), full_refresh, pickups)
 
 
 def publish_conforming(table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,16 +81,24 @@ def load_with_lookback(table: Table, trips: DataFrame, lookback: timedelta = DEF
 
 
 def upsert_trips(table: Table, batch: DataFrame) -> None:
-    """Store the latest version of each trip in the batch, marked ``updated`` if it replaces another file's."""
-    latest = latest_versions(batch)
-    if not table.exists():
-        table.append(add_constants(latest, {"updated": False}), table.sizes_of(batch))
-        return
-    stored = rows_at_stake(table, batch, SURROGATE_KEY)
-    history = stored.selectExpr(*SURROGATE_KEY, "updated", "file_month AS stored_month")
-    updated = F.expr("coalesce(updated OR stored_month != file_month, false)")
-    marked = join_on_keys(latest, history, SURROGATE_KEY, "left").withColumn("updated", updated)
-    merge_upsert(table, materialize(marked.drop("stored_month")), SURROGATE_KEY)
+    """Store the latest version of each trip in the batch, marked ``updated`` if it replaces another file's.
+
+    The batch is reduced to one row per key first, so it never is one that :func:`merge_upsert` has to refuse.
+    """
+
+    def combine(stored: DataFrame, records: DataFrame) -> DataFrame:
+        # Within a struct, null key parts count as equal. Each side has one row per key, so none is hot.
+        key = F.struct(*SURROGATE_KEY).alias("key")
+        old = stored.select(key, F.struct(*records.columns).alias("old"), "updated")
+        new = latest_versions(records).select(key, F.struct(*records.columns).alias("new"))
+        updated = F.expr("coalesce(updated OR old.file_month != new.file_month, false) AS updated")
+        merged = old.join(new, "key", "full").select(F.coalesce("new", "old").alias("trip"), updated)
+        return merged.select("trip.*", "updated")
+
+    if table.exists():
+        merge_by_key(table, batch, SURROGATE_KEY, combine)
+    else:
+        table.append(add_constants(latest_versions(batch), {"updated": False}), table.sizes_of(batch))
 
 
 class RevenueRefresh:
@@ -107,8 +118,8 @@ class RevenueRefresh:
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
             self.trips.append(tagged, months)
         else:
-            self.trips.overwrite_periods(stored.where(F.col("batch_id") != batch_id).unionByName(tagged))
+            self.trips.write(stored.where(F.col("batch_id") != batch_id).unionByName(tagged), months)
 
         revenue = monthly_revenue(with_zones(self.trips.read_periods(months), self.locations, ("pickup",)))
-        self.report.overwrite_periods(add_constants(revenue, {"rebuilt_by": batch_id}), sizes={})
+        self.report.write(add_constants(revenue, {"rebuilt_by": batch_id}), months, sizes={})
         log.info("batch %d rebuilt %d months of %s", batch_id, len(months), self.report.name)

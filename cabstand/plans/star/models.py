@@ -16,7 +16,7 @@ from cabstand.operators.filters import filter_not_null
 from cabstand.operators.joins import lookup_join_default, role_playing_join
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import REPORTING_YEARS, TimeWindow
-from cabstand.services import FHV, VENDOR_NAMES, Schema
+from cabstand.services import VENDOR_NAMES, Schema
 from cabstand.sources.trips import SURROGATE_KEY, picked_up_in
 
 # The declared columns of the trip fact. Staged and enriched trips take their types from here.
@@ -59,6 +59,8 @@ STAGED_SCHEMA: Schema = {
     name: FACT_SCHEMA[name] for name in (*_STAGED_IDS, *ENRICHED_COLUMNS) if name not in _NOT_STAGED
 }
 
+YELLOW_CONSTANTS = {"trip_type": 1, "ehail_fee": 0}
+
 UNKNOWN_ZONE = "Unknown Zone"
 REVENUE_KEY = ("pickup_zone", "revenue_month", "service_type")
 # Each total of the monthly revenue report, and the amount that it sums.
@@ -82,10 +84,7 @@ def reportable_trips(trips: DataFrame, window: TimeWindow = REPORTING_YEARS) ->
     """
     kept = picked_up_in(filter_not_null(trips, "vendor_id"), window)
     return kept.withColumns(
-        {
-            "trip_type": F.expr("IF(service_type = 'yellow', 1, trip_type)"),
-            "ehail_fee": F.expr("IF(service_type = 'yellow', 0, ehail_fee)"),
-        }
+        {name: F.expr(f"IF(service_type = 'yellow', {value}, {name})") for name, value in YELLOW_CONSTANTS.items()}
     )
 
 
@@ -100,11 +99,6 @@ def stage_taxi_trips(trips: DataFrame, window: TimeWindow = REPORTING_YEARS, lin
     return conform_schema(kept, schema, lenient=("rate_code_id", "trip_type"))
 
 
-def stage_fhv_trips(raw: DataFrame) -> DataFrame:
-    """The for-hire rows that name a dispatching base, otherwise as delivered."""
-    return filter_not_null(raw, "dispatching_base_num").select(*FHV.columns)
-
-
 def with_trip_id(trips: DataFrame) -> DataFrame:
     """Add ``trip_id``. Repeats share an id, and so do all trips without a pickup zone."""
     return trips.withColumn("trip_id", surrogate_key(SURROGATE_KEY))

@@ -2,39 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.money import TOTAL, exact_sum_or_zero
+from cabstand.functions.money import TOTAL, exact_sum, exact_sum_or_zero
+from cabstand.operators.projection import union_all
 from cabstand.periods import Month, months_of
+from cabstand.plans.audits.zone_editions import parse_zone_lines
 from cabstand.plans.loading.convert import Converter
 from cabstand.plans.star import loads, models
-from cabstand.plans.star.build import StarSchema, define_staging_view, publish_dimension
+from cabstand.plans.star.build import StarSchema, publish_dimension
+from cabstand.plans.star.staging_views import define_staging_view, staging_view_name
+from cabstand.plans.star.zone_versions import ZoneHistory
 from cabstand.quality.checks import run_suites
 from cabstand.scratch import materialize, scratch_path
-from cabstand.services import FHV, GREEN, TAXIS, YELLOW
+from cabstand.services import ALL_SERVICES, FHV, GREEN, TAXIS, YELLOW, Service
+from cabstand.session import for_each, session_with
 from cabstand.sinks.partitioning import by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import restore_csv_files
-from cabstand.sources.dataset import Dataset
+from cabstand.sources.dataset import CatalogDataset, Dataset
 from cabstand.sources.trips import SURROGATE_KEY, delivered_before, delivered_since, delivery_batches
 
 
 def stage_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of yellow trips with a vendor and a 2019 or 2020 pickup, in the 20 staging columns."""
-    return define_staging_view(Dataset(spark, data_dir).table(YELLOW.table), YELLOW)
+    return define_staging_view(Warehouse.scratch(spark, "staging"), Dataset(spark, data_dir), YELLOW)
 
 
 def stage_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same view of green trips, in which unreadable rate codes are null."""
-    return define_staging_view(Dataset(spark, data_dir).table(GREEN.table), GREEN)
+    return define_staging_view(Warehouse.scratch(spark, "staging"), Dataset(spark, data_dir), GREEN)
 
 
 def stage_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of for-hire trips that name a dispatching base."""
-    return define_staging_view(Dataset(spark, data_dir).table(FHV.table), FHV)
+    return define_staging_view(Warehouse.scratch(spark, "staging"), Dataset(spark, data_dir), FHV)
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 27-column trip fact, partitioned by pickup month, and return it as read back."""
     data, star = _open(spark, data_dir)
-    loads.load_trip_fact(star.fact, _fact_of(data.trips(), data))
+    _load_fact(star, data.trips(), data)
     return star.fact.read()
 
 
@@ -95,9 +100,8 @@ def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three high-water loads: of the 2019 files, of all files, and of all files again."""
     data, star = _open(spark, data_dir)
     trips = data.trips()
-    everything = _fact_of(trips, data)
-    for fact in (_fact_of(delivered_before(trips, Month(2020, 1)), data), everything, everything):
-        loads.load_trip_fact(star.fact, fact)
+    for delivered in (delivered_before(trips, Month(2020, 1)), trips, trips):
+        _load_fact(star, delivered, data)
     return star.fact.read().select(
         "trip_id",
         "vendor_id",
@@ -168,12 +172,58 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.report.read().select(*models.REVENUE_KEY, *figures)
 
 
+def warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two warehouses' staging views show, and show to another session once prod has also got dev's rows."""
+    data, year = Dataset(spark, data_dir), Month(2020, 1)
+    warehouses = {label: Warehouse.scratch(spark, label) for label in ("prod", "dev")}
+    prod, dev = warehouses.values()
+    readings = scratch_path(spark, "readings")
+
+    def set_up(service: Service) -> None:
+        for warehouse, share in ((prod, delivered_before), (dev, delivered_since)):
+            warehouse.table(service.table).replace(share(data.table(service.table), year))
+            define_staging_view(warehouse, CatalogDataset(spark, warehouse.namespace), service)
+
+    def read_views(session: SparkSession, reading: int) -> None:
+        totals = (
+            session.table(warehouse.qualified(staging_view_name(service))).agg(
+                F.lit(reading).alias("reading"),
+                F.lit(label).alias("warehouse"),
+                F.lit(staging_view_name(service)).alias("view_name"),
+                F.count("*").alias("row_count"),
+                F.max("pickup_datetime").alias("latest_pickup"),
+                (F.lit(None).cast(TOTAL) if service == FHV else exact_sum("total_amount")).alias("total_amount"),
+            )
+            for label, warehouse in warehouses.items()
+            for service in ALL_SERVICES
+        )
+        union_all(totals).write.parquet(readings, mode="append")
+
+    for_each(spark, set_up, ALL_SERVICES)
+    read_views(spark, 1)
+    for_each(spark, lambda service: prod.table(service.table).append(dev.table(service.table).read()), ALL_SERVICES)
+    read_views(session_with(spark, {}), 2)
+    return spark.read.parquet(readings)
+
+
+def zone_history(spark: SparkSession, data_dir: str, effective: datetime = datetime(2020, 1, 1)) -> DataFrame:
+    """Every version of each zone after the zone file succeeded the lookup, with the pickups made under it."""
+    data = Dataset(spark, data_dir)
+    history = ZoneHistory(Warehouse.scratch(spark, "zones"))
+    history.apply(data.zones(), effective=None)
+    for _ in range(2):
+        history.apply(parse_zone_lines(data.table("zone_csv_lines")), effective)
+    history.credit(models.stage_taxi_trips(data.trips()))
+    return history.pickups_by_version()
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[Dataset, StarSchema]:
     return Dataset(spark, data_dir), StarSchema(Warehouse.scratch(spark, "star"))
 
 
-def _fact_of(trips: DataFrame, data: Dataset) -> DataFrame:
-    return models.fact_of_trips(trips, data.zones(), data.table("payment_type_lookup"))
+def _load_fact(star: StarSchema, trips: DataFrame, data: Dataset) -> None:
+    fact = models.fact_of_trips(trips, data.zones(), data.table("payment_type_lookup"))
+    loads.load_trip_fact(star.fact, fact, pickups=models.reportable_trips(trips))
 
 
 def _trip_versions(data: Dataset) -> DataFrame:

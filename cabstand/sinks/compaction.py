@@ -8,7 +8,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.sizing import slices_needed
 from cabstand.sinks.partitioning import Period
 from cabstand.sinks.table import Table
 
@@ -25,31 +24,17 @@ def partition_files(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Period]:
-    """Rewrite the partitions that have more files than their size needs, and return those.
+    """Rewrite the partitions that have more files than their bytes need, and return those.
 
-    The new files go to a new folder, and each partition is then pointed at its copy in one catalog
-    operation. So wherever the job stops, every partition is whole, old or new, and a rerun does the rest.
-    The old files are left for queries that are still reading them.
+    Wherever the job stops, every partition is whole, old or new. The old files are left for queries that are
+    still reading them.
     """
-    column = table.partitioning.column
-    stored = partition_files(table).collect()
-    by_rows = slices_needed(table.spark, table.stored_sizes([period for period, _, _ in stored]))
     wanted = {
         period: needed
-        for period, files, size in stored
-        if files > (needed := max(math.ceil(size / target_file_bytes), by_rows[period]))
+        for period, files, size in partition_files(table).collect()
+        if files > (needed := math.ceil(size / target_file_bytes))
     }
-    if not wanted:
-        return []
-
-    folder = table.new_folder()
-    (
-        table.partitioning.gather(table.read_periods(wanted), wanted)
-        .sortWithinPartitions(column, *table.cluster_by)
-        .write.partitionBy(column)
-        .option("maxRecordsPerFile", 0)
-        .parquet(folder)
-    )
-    table.relocate_periods(wanted, folder)
-    log.info("compacted %d partitions of %s into %s", len(wanted), table.name, folder)
+    if wanted:
+        table.rewrite(wanted)
+        log.info("compacted %d partitions of %s", len(wanted), table.name)
     return list(wanted)

@@ -2,14 +2,14 @@
 
 Parquet tables have no ``MERGE`` or ``DELETE``, so a load rewrites partitions. Where the load's key
 includes the column that the table is partitioned on, only the batch's partitions are read and written.
-Otherwise the whole table is rewritten. Apart from :func:`append_new_columns`, repeating a load
-changes nothing.
+Otherwise the whole table is rewritten. Every load is all or nothing, and apart from
+:func:`append_new_columns`, repeating one changes nothing.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import within
 from cabstand.operators import merge
 from cabstand.operators.dedupe import repeated_keys
-from cabstand.operators.joins import with_keys_of, without_keys_of
+from cabstand.operators.joins import join_on_keys
 from cabstand.operators.projection import conform_schema
+from cabstand.operators.sizing import is_small
 from cabstand.periods import TimeWindow
 from cabstand.scratch import materialize
 from cabstand.sinks.partitioning import Period
-from cabstand.sinks.table import Table
+from cabstand.sinks.table import Notes, Sizes, Table
 
 # A partition is searched before it is rewritten if it has this many rows, and this many per batch row.
 SPARE_MIN_ROWS = 100_000
@@ -41,21 +42,43 @@ def merge_insert_only(
     """
     if not _may_hold_rows(table):
         stored = batch.where("false")
-    elif table.is_partitioned_on(*key_times):
-        stored = table.read_periods(table.partitioning.periods_of(batch, *key_times) | {None})
     else:
-        stored = rows_at_stake(table, batch, keys)
+        stored = rows_at_stake(table, batch, keys, key_times)
     table.append(merge.new_rows(stored, batch, keys, delivery), table.sizes_of(batch))
 
 
-def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+def merge_by_key(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    sizes: Sizes | None = None,
+    notes: Notes | None = None,
+    search_all: bool = False,
+) -> None:
+    """Store ``combine(stored, batch)`` in place of the stored rows that may share a key with the batch.
+
+    The table must exist, and ``combine`` must deal with each key on its own. Late and misdated rows reach into
+    many old partitions. In the large ones, or in all if ``search_all``, their keys are looked up first. Where
+    none is stored they are appended, which spares rewriting a whole period for a handful of rows.
+    """
+    if not table.is_partitioned_on(*keys):
+        table.replace(combine(table.read(), batch), notes={**table.notes(), **(notes or {})})
+        return
+    arriving = Counter(table.sizes_of(batch) if sizes is None else sizes)
+    held = table.stored_sizes(arriving)
+    if searched := set(held) if search_all else _barely_touched(held, arriving):
+        matched = table.partitioning.periods_of(_matches(table, batch, keys, searched))
+        held = Counter({period: held[period] for period in held.keys() - (searched - matched)})
+    table.write(combine(table.read_periods(held), batch), held, held + arriving, notes)
+
+
+def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str], sizes: Sizes | None = None) -> None:
     """Delete every stored row whose key occurs in the batch, then insert the whole batch."""
-    if not _may_hold_rows(table):
-        table.append(batch)
-    elif table.is_partitioned_on(*keys):
-        _replace_keys_by_period(table, batch, keys)
+    if _may_hold_rows(table):
+        merge_by_key(table, batch, keys, lambda stored, new: merge.replace_keys(stored, new, keys), sizes)
     else:
-        table.reload(materialize(merge.replace_keys(table.read(), batch, keys)))
+        table.append(batch, sizes)
 
 
 def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -72,7 +95,7 @@ def replace_time_interval(table: Table, batch: DataFrame, column: str, window: T
     """Make the batch the table's only rows in the window, also clearing periods for which it has none.
 
     The table must be partitioned on ``column``. A batch with rows outside the window is refused, since
-    a repeat of the load would double them. Partitions are cleared only after the new ones are written.
+    a repeat of the load would double them.
     """
     if not table.is_partitioned_on(column):
         raise ValueError(f"{table.name} must be partitioned on {column} to replace a range of it")
@@ -84,17 +107,15 @@ def replace_time_interval(table: Table, batch: DataFrame, column: str, window: T
     arriving = Counter({period: rows for period, rows, _ in counted})
 
     first, last = layout.bounds(window)
-    touched = {day for day in table.periods() if day and first <= day <= last} if table.exists() else set()
+    touched = {day for day in table.periods() if day and first <= day <= last}
     if not touched:
         table.append(batch, arriving)
         return
     kept = merge.outside_window(table.read_periods({min(touched), max(touched)}), column, window)
-    filled = arriving + layout.sizes_of(kept)
-    table.overwrite_periods(kept.unionByName(batch), filled)
-    table.clear_periods(touched - filled.keys())
+    table.write(kept.unionByName(batch), touched, arriving + layout.sizes_of(kept))
 
 
-def append_new_columns(table: Table, batch: DataFrame) -> None:
+def append_new_columns(table: Table, batch: DataFrame, sizes: Sizes | None = None) -> None:
     """Append a batch whose columns may differ from the table's, without rewriting stored rows.
 
     The table gains the batch's new columns, which are null in older rows, and keeps those that the batch
@@ -104,7 +125,7 @@ def append_new_columns(table: Table, batch: DataFrame) -> None:
         known = {name.lower() for name in table.scan().columns}
         table.add_columns({name: dtype for name, dtype in batch.dtypes if name.lower() not in known})
         batch = conform_schema(batch, dict(table.read().dtypes))
-    table.append(batch)
+    table.append(batch, sizes)
 
 
 def high_water_mark(table: Table, column: str) -> datetime | None:
@@ -118,37 +139,35 @@ def high_water_mark(table: Table, column: str) -> datetime | None:
     return next((mark for mark in marks if mark is not None), None)
 
 
-def rows_at_stake(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that can share a key with the batch, in whole partitions."""
-    if table.is_partitioned_on(*keys):
-        return table.read_periods(table.partitioning.periods_of(batch))
-    return table.read()
+def rows_at_stake(table: Table, batch: DataFrame, keys: Sequence[str], key_times: Sequence[str] = ()) -> DataFrame:
+    """At least the stored rows that share a key with the batch; see :func:`merge_insert_only` for ``key_times``.
+
+    Of a large partition that only a few late rows reach, just the matching rows go on to be shuffled.
+    """
+    if not table.is_partitioned_on(*keys, *key_times):
+        return table.read()
+    arriving = table.partitioning.sizes_by(batch, *key_times)
+    periods = arriving.keys() | {None}
+    if is_small(whole := table.read_periods(periods)):
+        return whole
+    searched = _barely_touched(table.stored_sizes(arriving), arriving) - {None}
+    if not searched:
+        return whole
+    return table.read_periods(periods - searched).unionByName(_matches(table, batch, keys, searched, key_times))
 
 
 def _may_hold_rows(table: Table) -> bool:
-    return table.exists() and (table.partitioning is None or bool(table.periods()))
+    return bool(table.periods()) if table.partitioning else table.exists()
 
 
-def _replace_keys_by_period(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Rewrite the batch's partitions, except large ones to which it merely adds a few rows.
+def _barely_touched(held: Sizes, arriving: Sizes) -> set[Period]:
+    return {period for period, rows in held.items() if rows >= max(SPARE_MIN_ROWS, SPARE_RATIO * arriving[period])}
 
-    Late and misdated rows reach into many old partitions. Their keys are looked up first, and where none
-    is stored they are appended, which spares rewriting a whole month for a handful of rows.
-    """
+
+def _matches(
+    table: Table, batch: DataFrame, keys: Sequence[str], periods: Collection[Period], key_times: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of some partitions whose key is in the batch. Storing the keys measures them for a broadcast."""
     layout = table.partitioning
-    arriving = layout.sizes_of(batch)
-    held = table.stored_sizes(arriving)
-    spared = {period for period, rows in held.items() if rows >= max(SPARE_MIN_ROWS, SPARE_RATIO * arriving[period])}
-
-    def batch_of(periods: Collection[Period]) -> DataFrame:
-        return batch.withColumn(layout.column, layout.period()).where(layout.among(periods)).drop(layout.column)
-
-    if spared:
-        spared -= layout.periods_of(with_keys_of(table.read_periods(spared), batch_of(spared), keys))
-    if rewritten := arriving.keys() - spared:
-        occupied = rewritten & held.keys()
-        kept = without_keys_of(table.read_periods(occupied), batch_of(occupied), keys)
-        sizes = {period: held[period] + arriving[period] for period in rewritten}
-        table.overwrite_periods(kept.unionByName(batch_of(rewritten)), sizes)
-    if spared:
-        table.append(batch_of(spared), {period: arriving[period] for period in spared})
+    reaching = batch.select(*keys, layout.each_period(*key_times)).where(layout.among(periods))
+    return join_on_keys(table.read_periods(periods), materialize(reaching.select(*keys).distinct()), keys, "left_semi")

@@ -44,10 +44,16 @@ class Partitioning:
         truncate = to_day if self.grain == "day" else month_start
         return truncate(time or self.source)
 
-    def periods_of(self, rows: DataFrame, *times: str) -> set[Period]:
-        """The periods in which ``source``, or the given time columns, fall. The calendar bounds them."""
-        periods = F.array(*(self.period(time) for time in times or (self.source,)))
-        return {row[0] for row in rows.select(F.explode(periods)).distinct().collect()}
+    def each_period(self, *times: str) -> Column:
+        """The partition column, once for ``source`` or for each of the given time columns."""
+        return F.explode(F.array(*(self.period(time) for time in times or (self.source,)))).alias(self.column)
+
+    def sizes_by(self, rows: DataFrame, *times: str) -> Counter[Period]:
+        """How often ``source``, or the given time columns, fall in each period. The calendar bounds them."""
+        return self.sizes_of(rows.select(self.each_period(*times)))
+
+    def periods_of(self, rows: DataFrame) -> set[Period]:
+        return set(self.sizes_by(rows))
 
     def sizes_of(self, rows: DataFrame) -> Counter[Period]:
         """The number of rows in each period. Only the time column is read, or none from a stored table."""

@@ -1,15 +1,23 @@
-"""A Parquet table in the session's catalog, with the layout in which it is written."""
+"""A Parquet table in the session's catalog, with the layout in which it is written.
+
+Every write is all or nothing. A batch is first written to a folder that no reader sees and then noted in the
+table's properties as pending. That one catalog operation decides: before it the batch does not count, and after it
+whoever opens the table next finishes putting it in place. A replacement is likewise built as a table of its own.
+"""
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.operators.projection import conform_schema
 from cabstand.operators.sizing import slices_needed
 from cabstand.periods import TimeWindow
 from cabstand.scratch import unique_name
@@ -17,19 +25,19 @@ from cabstand.sinks.partitioning import Partitioning, Period
 from cabstand.sources.filesystem import FileSystem
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
 
-# Kept with every partitioned table. Without it an overwrite would clear all partitions, not only those
-# that it has rows for.
-_OVERWRITE_MODE = {"partitionOverwriteMode": "dynamic"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_PREFIX = "cabstand."
-_RELOCATED = "relocated"
+_PENDING = "cabstand_pending_batch"
+_COMPLETE = "cabstand_complete"
+_REPLACING_FILE = "_REPLACING"
 
 Sizes = Mapping[Period, int]
+Notes = Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Reads and writes one table. A table has one writer at a time.
+    """Reads and writes one table, for the one job at a time that maintains it. Others query it by name.
 
     The partition column is derived on every write and left out by :meth:`read`, so jobs deal only in
     their own columns. ``cluster_by`` sorts each file, which lets Parquet statistics skip rows.
@@ -48,10 +56,11 @@ class Table:
         return self.name.rpartition(".")[2]
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return self._open() is not None
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column."""
+        self._open()
         return self.spark.table(self.name)
 
     def read(self) -> DataFrame:
@@ -71,9 +80,8 @@ class Table:
         return self.partitioning is not None and self.partitioning.source in columns
 
     def periods(self) -> set[Period]:
-        """The partitions that the catalog lists; no data is read."""
-        values = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        """The partitions that the catalog lists, none for an absent table; no data is read."""
+        return self._listed_periods() if self.exists() else set()
 
     def sizes_of(self, rows: DataFrame) -> Counter[Period]:
         """How many of ``rows`` belong in each partition; nothing is counted for an unpartitioned table."""
@@ -85,88 +93,151 @@ class Table:
 
     def ensure(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
         """Create the table, empty, unless it exists."""
-        columns, layout = dict(schema), ""
-        if self.partitioning:
-            columns[self.partitioning.column] = "date"
-            layout = f"PARTITIONED BY ({self.partitioning.column}) OPTIONS ({properties(_OVERWRITE_MODE)})"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns, comments)}) USING parquet {layout}")
+        if not self.exists():
+            self._create(schema, comments)
 
-    def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
-        """Create or replace the table, columns included, and return it as read back.
+    def replace(self, rows: DataFrame, sizes: Sizes | None = None, notes: Notes | None = None) -> DataFrame:
+        """Create or replace the table, columns and notes included, and return it as read back.
 
-        The old table goes first, so this is for tables that can be rebuilt from their sources.
+        The old table stays as it is until its successor is complete, so ``rows`` may be read from it.
         """
-        writer = self._laid_out(rows, sizes).write.format("parquet").mode("overwrite")
-        if self.partitioning:
-            writer = writer.partitionBy(self.partitioning.column).options(**_OVERWRITE_MODE)
-        writer.saveAsTable(self.name)
-        return self.read()
+        self._open()
+        successor = self._successor()
+        self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
+        successor._create(dict(self._without_period(rows).dtypes))
+        successor._laid_out(rows, self._slices(rows, sizes)).write.insertInto(successor.name)
+        successor._set({_COMPLETE: "true"}, notes)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        successor._alter(f"RENAME TO {self.name}")
+        return self._without_period(self.spark.table(self.name))
 
     def reload(self, rows: DataFrame) -> DataFrame:
-        """Empty the table and fill it again, keeping its definition, and return it as read back."""
+        """Empty a staging table and fill it again, keeping its definition, and return it as read back."""
+        self._open()
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
         self.append(rows)
         return self.read()
 
     def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows in new files, matching columns by name. Creates the table if it is absent."""
-        self.ensure(dict(rows.dtypes))
-        self._in_table_order(self._laid_out(rows, sizes)).write.insertInto(self.name)
+        self.write(rows, replacing=(), sizes=sizes)
 
-    def overwrite_periods(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Replace the partitions for which there are ``rows``, which may be read from this table.
+    def write(
+        self, rows: DataFrame, replacing: Collection[Period], sizes: Sizes | None = None, notes: Notes | None = None
+    ) -> None:
+        """Clear the partitions ``replacing``, add ``rows`` and record ``notes``, all or nothing.
 
-        Spark stages the new files and swaps each partition only after every task has succeeded.
+        ``rows`` may be read from this table. A partition that gets new rows keeps its old files on storage,
+        unlisted, for queries that are still reading them.
         """
-        self.ensure(dict(rows.dtypes))
-        options = {key.lower(): value for key, value in self._details().get("storage_properties", {}).items()}
-        if options.get("partitionoverwritemode") != "dynamic":
-            raise ValueError(f"{self.name} lacks the options {_OVERWRITE_MODE}; overwriting would clear it")
-        self._in_table_order(self._laid_out(rows, sizes)).write.insertInto(self.name, overwrite=True)
-
-    def clear_periods(self, periods: Collection[Period]) -> None:
-        """Leave the given partitions without rows."""
-        if not periods:
-            return
-        if _RELOCATED in self.notes():
-            # Dropped and filled again, a partition would return to its first folder and the files left there.
-            self.relocate_periods(periods, self.new_folder())
-        else:
-            specs = ", ".join(map(self._partition_spec, periods))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-
-    def new_folder(self) -> str:
-        """An unused folder within the table's own, which no reader sees until a partition is pointed at it."""
-        return f"{self._details()['location']}/_versions/{unique_name('version')}"
+        self.ensure(dict(self._without_period(rows).dtypes))
+        self._commit(self._stage(rows, self._slices(rows, sizes)), replacing, notes)
 
-    def relocate_periods(self, periods: Collection[Period], folder: str) -> None:
-        """Serve partitions from ``folder``, which is partitioned like the table. Each switches in one step."""
-        self.record({_RELOCATED: "true"})
-        system = FileSystem(self.spark)
-        for period in periods:
-            location = f"{folder}/{self.partitioning.column}={period or _NULL_PARTITION}"
-            system.make_folder(location)
-            spec = self._partition_spec(period)
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {quote_text(location)}")
+    def rewrite(self, files: Mapping[Period, int]) -> None:
+        """Store the rows of some partitions again, in at most the given number of files each."""
+        self._commit(self._stage(self.read_periods(files), files), files)
 
     def add_columns(self, schema: Mapping[str, str]) -> None:
         """Widen the table. Stored files are untouched and read as null in the new columns."""
         if schema:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(schema)})")
+            self._alter(f"ADD COLUMNS ({ddl(schema)})")
 
     def notes(self) -> dict[str, str]:
         """What jobs have recorded about their progress. Replacing the table forgets it."""
-        stored = self._details().get("table_properties", {}) if self.exists() else {}
+        stored = self._open() or {}
         return {key.removeprefix(_NOTE_PREFIX): text for key, text in stored.items() if key.startswith(_NOTE_PREFIX)}
 
-    def record(self, notes: Mapping[str, str]) -> None:
+    def record(self, notes: Notes) -> None:
         """Keep progress notes in the table's properties, where a restarted job finds them."""
         if notes:
-            entries = properties({_NOTE_PREFIX + key: text for key, text in notes.items()})
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({entries})")
+            self._set({}, notes)
+
+    def _open(self) -> dict[str, str] | None:
+        """Finish whatever a stopped write had decided, and return the table's properties; None if it is absent."""
+        if not self.spark.catalog.tableExists(self.name):
+            successor = self._successor()
+            if not self.spark.catalog.tableExists(successor.name) or _COMPLETE not in successor._properties():
+                return None
+            successor._alter(f"RENAME TO {self.name}")
+        stored = self._properties()
+        if _PENDING in stored:
+            self._publish(self._batch_folder(stored[_PENDING]))
+        return stored
+
+    def _stage(self, rows: DataFrame, slices: Mapping[Period, int]) -> str:
+        """Write rows to a new folder within the table's own, which readers skip, and return it."""
+        folder = self._batch_folder(unique_name("batch"))
+        writer = self._laid_out(rows, slices).write.option("maxRecordsPerFile", 0)
+        writer.parquet(folder, partitionBy=self.partitioning and self.partitioning.column)
+        return folder
+
+    def _commit(self, folder: str, replacing: Collection[Period], notes: Notes | None = None) -> None:
+        names = " ".join(str(period or _NULL_PARTITION) for period in replacing)
+        FileSystem(self.spark).write_line(f"{folder}/{_REPLACING_FILE}", names)
+        self._set({_PENDING: posixpath.basename(folder)}, notes)
+        self._publish(folder)
+
+    def _publish(self, folder: str) -> None:
+        """Put a committed batch in place. Wherever this stops, running it again does the rest."""
+        system = FileSystem(self.spark)
+        if self.partitioning:
+            self._publish_partitions(system, folder)
+        else:
+            system.move_files(folder, self._location())
+        self._alter(f"UNSET TBLPROPERTIES ({quote_text(_PENDING)})")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _publish_partitions(self, system: FileSystem, folder: str) -> None:
+        """Move files to the partitions that keep rows, and serve the other partitions from the batch's folder."""
+        staged = {_period_of(entry.path): entry.path for entry in system.entries(folder)}
+        replacing = set(map(_period_of, system.first_line(f"{folder}/{_REPLACING_FILE}").split()))
+        listed = self._listed_periods()
+        homes = self._folders_of((staged.keys() & listed) - replacing)
+        for period in staged.keys() & listed:
+            if period not in homes:
+                self._alter(f"{self._partition_spec(period)} SET LOCATION {quote_text(staged[period])}")
+            elif posixpath.basename(folder) not in homes[period]:
+                system.move_files(staged[period], homes[period])
+        if new := staged.keys() - listed:
+            places = (f"{self._partition_spec(period)} LOCATION {quote_text(staged[period])}" for period in new)
+            self._alter(f"ADD {' '.join(places)}")
+        if emptied := (replacing & listed) - staged.keys():
+            self._alter(f"DROP {', '.join(map(self._partition_spec, emptied))}")
+
+    def _folders_of(self, periods: Collection[Period]) -> dict[Period, str]:
+        """Where those of the partitions lie that have files."""
+        files = self.spark.table(self.name).where(self.partitioning.among(periods)).inputFiles() if periods else ()
+        folders = {_period_of(folder): unquote(folder) for folder in map(posixpath.dirname, files)}
+        return {period: folder for period, folder in folders.items() if period in periods}
+
+    def _listed_periods(self) -> set[Period]:
+        return {_period_of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _successor(self) -> Table:
+        return Table(self.spark, f"{self.name}__successor", self.partitioning, self.cluster_by)
+
+    def _create(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
+        columns, layout = dict(schema), ""
+        if self.partitioning:
+            columns[self.partitioning.column] = "date"
+            layout = f"PARTITIONED BY ({self.partitioning.column})"
+        self.spark.sql(f"CREATE TABLE {self.name} ({ddl(columns, comments)}) USING parquet {layout}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _set(self, own: Mapping[str, str], notes: Notes | None) -> None:
+        prefixed = {_NOTE_PREFIX + key: text for key, text in (notes or {}).items()}
+        self._alter(f"SET TBLPROPERTIES ({properties({**own, **prefixed})})")
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _details(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+    def _location(self) -> str:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])["location"]
+
+    def _batch_folder(self, batch: str) -> str:
+        return f"{self._location()}/_batches/{batch}"
 
     def _partition_spec(self, period: Period) -> str:
         return f"PARTITION ({self.partitioning.column} = {date_literal(period)})"
@@ -174,16 +245,23 @@ class Table:
     def _without_period(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partitioning.column) if self.partitioning else rows
 
-    def _laid_out(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+    def _slices(self, rows: DataFrame, sizes: Sizes | None) -> dict[Period, int]:
+        return slices_needed(self.spark, self.sizes_of(rows) if sizes is None else sizes)
+
+    def _laid_out(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
+        """The rows in the table's columns, dealt to their writing tasks and sorted."""
         order = self.cluster_by
         if layout := self.partitioning:
-            rows = layout.gather(rows, slices_needed(self.spark, layout.sizes_of(rows) if sizes is None else sizes))
-            order = (layout.column, *order)
+            rows, order = layout.gather(rows, slices), (layout.column, *order)
+        columns = dict(self.spark.table(self.name).dtypes)
+        if unknown := {name.lower() for name in rows.columns} - {name.lower() for name in columns}:
+            raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+        if rows.dtypes != list(columns.items()):
+            rows = conform_schema(rows.selectExpr(*map(quote_name, columns)), columns)
         return rows.sortWithinPartitions(*order) if self.cluster_by else rows
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        columns = self.scan().columns
-        unknown = {name.lower() for name in rows.columns} - {name.lower() for name in columns}
-        if unknown:
-            raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
-        return rows.selectExpr(*map(quote_name, columns))
+
+def _period_of(partition: str) -> Period:
+    """The period that a partition's value, name or folder stands for."""
+    value = partition.rpartition("=")[2]
+    return None if value in (_NULL_PARTITION, "null") else date.fromisoformat(value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.scratch import scratch_path, unique_name
 from cabstand.sinks.partitioning import Grain, Partitioning, by_pickup_date, by_pickup_month
 from cabstand.sinks.table import Table
-from cabstand.sources.csv_files import CSV_FILE_OPTIONS
+from cabstand.sources.csv_files import LINE_OPTIONS, LINE_SQL, fields_sql, lines_by_header_sql
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
 
 
@@ -37,20 +37,52 @@ class Warehouse:
         return cls(spark, unique_name(label), scratch_path(spark, label))
 
     def table(self, name: str, partitioning: Partitioning | None = None, cluster_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{quote_name(self.namespace)}.{name}", partitioning, tuple(cluster_by))
+        return Table(self.spark, self.qualified(name), partitioning, tuple(cluster_by))
 
     def trip_table(self, name: str, pickup: str = "pickup_datetime") -> Table:
         """A table partitioned by the day or month of its pickups."""
         return self.table(name, by_pickup_date(pickup) if self.grain == "day" else by_pickup_month(pickup))
 
+    def qualified(self, name: str) -> str:
+        return f"{quote_name(self.namespace)}.{name}"
+
+    def define_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view, which stores no rows and lasts as long as the warehouse, and return it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        return self.view(name)
+
+    def view(self, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(name))
+
     def external_csv_table(self, name: str, columns: Sequence[str], location: str) -> DataFrame:
-        """Create or replace a table of text columns over CSV files. ``location`` may hold wildcards.
+        """Create or replace ``name``, the text columns of the CSV files at ``location``, and their ``_metadata``.
 
         Fields bind by position after one header line; surplus ones are ignored and missing ones are null.
+        It is a view of the external table ``<name>_lines``, because a plain CSV table loses lines of spaces.
         """
-        options = properties({**CSV_FILE_OPTIONS, "path": location})
-        table = self._replace_external(name, f"({ddl(dict.fromkeys(columns, 'string'))}) USING csv OPTIONS ({options})")
-        return table.scan()
+        lines = self._external_lines(name, location)
+        split = f"SELECT {fields_sql(LINE_SQL, columns)} AS fields, _metadata FROM {lines}"
+        return self.define_view(name, f"SELECT fields.*, _metadata FROM ({split})")
+
+    def external_glob_table(
+        self, name: str, schema: Mapping[str, str], folder: str, patterns: Sequence[str]
+    ) -> DataFrame:
+        """Create or replace ``name``, the typed lines of a folder's CSV files that match any wildcard pattern.
+
+        Columns bind by each file's own header; see :func:`lines_by_header_sql`. The patterns and the headers are
+        looked at by every query, so files that arrive later show too.
+        """
+        location = f"{folder}/{{{','.join(patterns)}}}"
+        lines = self._external_lines(name, location)
+        options = properties({"recursiveFileLookup": "true", "path": location})
+        text = self._replace_external(f"{name}_text", f"(value string) USING text OPTIONS ({options})")
+        return self.define_view(name, lines_by_header_sql(lines, text.name, schema))
+
+    def read_glob_table(self, name: str) -> DataFrame:
+        """An :meth:`external_glob_table` as of now. A session that has read it before remembers its files."""
+        for table in ("lines", "text"):
+            self.spark.catalog.refreshTable(self.qualified(f"{name}_{table}"))
+        return self.view(name)
 
     def external_parquet_table(self, name: str, schema: Mapping[str, str], location: str) -> DataFrame:
         """Create or replace a table over a folder of Parquet files."""
@@ -67,6 +99,12 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table.name} ADD {partitions}")
         return table.scan()
 
+    def _external_lines(self, view: str, location: str) -> str:
+        if self.table(view).exists() and self.spark.catalog.getTable(self.qualified(view)).tableType != "VIEW":
+            raise ValueError(f"{self.qualified(view)} owns its data and cannot be redefined as an external table")
+        options = properties({**LINE_OPTIONS, "path": location})
+        return self._replace_external(f"{view}_lines", f"(line string) USING csv OPTIONS ({options})").name
+
     def _replace_external(self, name: str, definition: str) -> Table:
         """Dropping an external table forgets its definition and leaves its files alone."""
         table = self.table(name)
@@ -76,9 +114,3 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {table.name}")
         self.spark.sql(f"CREATE TABLE {table.name} {definition}")
         return table
-
-
-def define_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name a query for the rest of the session without storing any rows, and return the view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

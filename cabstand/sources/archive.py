@@ -27,12 +27,14 @@ from cabstand.sqltext import date_literal, quote_text
 ZONE_FILE = "taxi_zone_lookup.csv"
 
 
-def restore_csv_files(dataset: Dataset, services: Sequence[Service], months: Sequence[Month] | None = None) -> str:
-    """Write the gzipped CSV files of the services, for some months or all, and return their new folder."""
+def restore_csv_files(
+    dataset: Dataset, services: Sequence[Service], months: Sequence[Month] | None = None, gzipped: bool = True
+) -> str:
+    """Write the CSV files of the services, for some months or all, and return their new folder."""
     files = dataset.table("trip_files").where(F.col("service").isin([service.name for service in services]))
     headers = dict(_of_months(files, months).select("file_name", "header_line").collect())
     folder = scratch_path(dataset.spark, "csv")
-    write_csv_files(dataset.table("trip_csv_lines"), headers, folder)
+    write_csv_files(dataset.table("trip_csv_lines"), headers, folder, gzipped=gzipped)
     return folder
 
 

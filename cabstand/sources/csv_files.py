@@ -15,26 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cabstand.functions import ColumnOrName
+from cabstand.functions.casts import parse_field_sql
 from cabstand.operators.projection import parse_fields, union_all
 from cabstand.services import Service
 from cabstand.sources.filesystem import FileSystem
 from cabstand.sources.monthly_files import MonthlyFile, NothingToLoadError, source_file_name, source_period
-from cabstand.sqltext import ddl, quote_name
+from cabstand.sqltext import ddl, quote_name, quote_text
 
 Header = tuple[str, ...]
 
 # Quotes inside a quoted field are doubled; a backslash is an ordinary character. The parser fails the whole
 # job on a line of more than maxColumns fields, so that limit leaves room for badly damaged lines.
 CSV_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "100000"}
-CSV_FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# Options that read each line after a part's leading header as one field; the separator and the quote are code
+# points that text never holds. Only in multi-line mode does the reader keep lines of nothing but spaces.
+LINE_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "sep": "\ufdd0",
+    "quote": "\ufdd1",
+    "recursiveFileLookup": "true",
+}
+LINE_SQL = r"trim(TRAILING '\r' FROM line)"
 
 # Columns that a scan adds to say where a line came from.
 ORIGIN_COLUMNS = ("service", "file_name", "file_month")
 
-# One task has to unpack a gzip file. Above this size its lines are spread out before any further work.
-LARGE_GZIP_BYTES = 256 * 1024 * 1024
-
-_RAGGED_LINE = "_ragged_line"
+# One task reads a file or part. Above this size its lines are spread out before any further work.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 
 def parse_header(line: str) -> Header:
@@ -55,28 +63,42 @@ def count_fields(line: ColumnOrName) -> Column:
     return F.size(F.split(F.coalesce(bare, line), ","))
 
 
+def fields_sql(line: str, names: Sequence[str]) -> str:
+    """SQL for a struct of a line's fields, bound to ``names`` by position, as text."""
+    options = ", ".join(quote_text(text) for option in CSV_DIALECT.items() for text in option)
+    return f"from_csv({line}, {quote_text(ddl(dict.fromkeys(names, 'string')))}, map({options}))"
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Every ``line`` that is not empty, but for the leading header of each file or part."""
+    return reader.options(**LINE_OPTIONS).schema("line string").csv(paths).selectExpr(f"{LINE_SQL} AS line")
+
+
+def split_lines(lines: DataFrame, names: Sequence[str], counted: bool = False) -> DataFrame:
+    """Replace ``line`` by its fields, bound to ``names`` by position, as text.
+
+    Surplus fields are dropped; missing and empty ones are null. If ``counted``, the column
+    ``field_count`` tells how many fields the line really had.
+    """
+    if counted:
+        lines = lines.withColumn("field_count", count_fields("line"))
+    others = (quote_name(name) for name in lines.columns if name != "line")
+    return lines.withColumn("line", F.expr(fields_sql("line", names))).select("line.*", *others)
+
+
 def scan_fields(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], names: Sequence[str], counted: bool = False
 ) -> DataFrame:
-    """The lines after the header, with their fields bound to ``names`` by position, as text.
+    return split_lines(scan_lines(reader, paths), names, counted)
 
-    Surplus fields are dropped; missing and empty ones are null. If ``counted``, the column
-    ``field_count`` tells how many fields the line really had. A line of only whitespace is no record.
-    """
-    schema = dict.fromkeys(names, "string")
-    if not counted:
-        return reader.options(**CSV_FILE_OPTIONS).schema(ddl(schema)).csv(paths)
-    # The reader hands over the text of a ragged line, but notices one only if it parses every column.
-    options = {**CSV_FILE_OPTIONS, "columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": "false"}
-    lines = reader.options(**options).schema(ddl({**schema, _RAGGED_LINE: "string"})).csv(paths)
-    # Spark refuses a scan that needs nothing but that text, so the count also refers to a real column.
-    ragged = F.when(F.isnotnull(_RAGGED_LINE), count_fields(F.coalesce(_RAGGED_LINE, quote_name(names[0]))))
-    return lines.select(*map(quote_name, names), F.coalesce(ragged, F.lit(len(names))).alias("field_count"))
+
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    return [name.lower() for name in parse_header(FileSystem(spark).first_line(path))]
 
 
 def scan_file(spark: SparkSession, path: str) -> DataFrame:
     """Any one CSV file as text, under its header names in lower case."""
-    return scan_fields(spark.read, path, [name.lower() for name in parse_header(FileSystem(spark).first_line(path))])
+    return scan_fields(spark.read, path, header_names(spark, path))
 
 
 def add_source_file(lines: DataFrame, service: Service) -> DataFrame:
@@ -89,10 +111,10 @@ def scan_by_position(
     spark: SparkSession, files: Sequence[MonthlyFile], names: Sequence[str], counted: bool = False
 ) -> DataFrame:
     """One scan of one service's files, whatever their headers say, with the ``ORIGIN_COLUMNS``."""
-    lines = add_source_file(scan_fields(spark.read, [file.path for file in files], names, counted), files[0].service)
-    if any(file.size > LARGE_GZIP_BYTES and file.path.endswith(".gz") for file in files):
-        return lines.hint("rebalance")
-    return lines
+    lines = add_source_file(scan_lines(spark.read, [file.path for file in files]), files[0].service)
+    if any(file.size > LARGE_FILE_BYTES for file in files):
+        lines = lines.hint("rebalance")
+    return split_lines(lines, names, counted)
 
 
 def scan_by_name(spark: SparkSession, headers: Mapping[MonthlyFile, Header], counted: bool = False) -> DataFrame:
@@ -114,3 +136,40 @@ def csv_typed_scan(spark: SparkSession, files: Sequence[MonthlyFile], schema: Ma
     """The columns of ``schema``, found by header name, and the ``ORIGIN_COLUMNS``; unfit values are null."""
     lines = scan_by_name(spark, read_headers(spark, files))
     return parse_fields(lines, schema).selectExpr(*map(quote_name, schema), *ORIGIN_COLUMNS)
+
+
+def lines_by_header_sql(lines: str, text: str, schema: Mapping[str, str]) -> str:
+    """A query for the columns of ``schema`` and the ``file_path`` of every line, whatever headers files have.
+
+    ``lines`` is a table read with ``LINE_OPTIONS`` and ``text`` a text table over the same files, which gives
+    their headers. Names match ignoring case, and absent or unfit values are null. One row per file is broadcast.
+    """
+    names = ", ".join(quote_text(name.lower()) for name in schema)
+    slots = [f"f{number}" for number in range(len(schema))]
+    picked = (f"get(fields, places[{number}]) AS {slot}" for number, slot in enumerate(slots))
+    unquoted = (
+        f"""nullif(IF({slot} LIKE '"%"', replace(substr({slot}, 2, length({slot}) - 2), '""', '"'), {slot}), '')"""
+        f" AS {slot}"
+        for slot in slots
+    )
+    typed = (f"{parse_field_sql(slot, schema[name])} AS {quote_name(name)}" for slot, name in zip(slots, schema))
+    return rf"""
+    WITH worded AS (
+        SELECT _metadata.file_path, value, (_metadata.file_block_start, monotonically_increasing_id()) AS place
+        FROM {text} WHERE value RLIKE '[A-Za-z][A-Za-z]'
+    ), headers AS (
+        SELECT file_path, split(lower(translate(min_by(value, place), '"\ufeff', '')), ',') AS header
+        FROM worded GROUP BY file_path
+    ), layouts AS (
+        SELECT file_path, transform(array({names}), name -> int(array_position(header, name)) - 1) AS places
+        FROM headers
+    ), split_lines AS (
+        SELECT file_path, IF(
+            contains(line, '"'), regexp_extract_all(line || ',', r'("(?:[^"]++|"")*+"|[^,]*+),'), split(line, ',')
+        ) AS fields
+        FROM (SELECT _metadata.file_path, {LINE_SQL} AS line FROM {lines})
+    ), picked AS (
+        SELECT /*+ BROADCAST(layouts) */ file_path, {", ".join(picked)}
+        FROM split_lines LEFT JOIN layouts USING (file_path)
+    )
+    SELECT {", ".join(typed)}, file_path FROM (SELECT file_path, {", ".join(unquoted)} FROM picked)"""

@@ -43,6 +43,10 @@ class Dataset:
         """Scan a table. Its schema is declared, so no file is opened until rows are needed."""
         return self.spark.read.schema(ddl(TABLE_SCHEMAS[name])).parquet(f"{self.root}/{name}.parquet")
 
+    def sql_name(self, name: str) -> str:
+        """How SQL, such as that of a lasting view, refers to a table."""
+        return f"parquet.{quote_name(f'{self.root}/{name}.parquet')}"
+
     def trips(self, services: Sequence[Service] = TAXIS) -> DataFrame:
         """Every delivered row of the services, unfiltered, in the common trip form."""
         return union_all(common_trips(self.table(service.table), service) for service in services)
@@ -55,7 +59,10 @@ class CatalogDataset(Dataset):
     """The same tables in the catalog namespace ``root``, where conversions and seeds put them."""
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{quote_name(self.root)}.{name}")
+        return self.spark.table(self.sql_name(name))
+
+    def sql_name(self, name: str) -> str:
+        return f"{quote_name(self.root)}.{name}"
 
 
 def seed_lookup(spark: SparkSession, path: str, lookup: str, null_markers: Sequence[str] = ()) -> DataFrame:

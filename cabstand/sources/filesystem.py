@@ -39,8 +39,11 @@ class FileSystem:
 
     def first_file(self, path: str) -> str:
         """``path`` if it is a file, else one of the files below it."""
+        system, location = self._resolve(path)
+        if system.isFile(location):
+            return path
         for entry in self.entries(path):
-            return self.first_file(entry.path) if entry.is_folder else entry.path
+            return self.first_file(entry.path)
         raise FileNotFoundError(path)
 
     def first_line(self, path: str) -> str:
@@ -66,6 +69,22 @@ class FileSystem:
         system, location = self._resolve(path)
         system.createNewFile(location)
 
+    def write_line(self, path: str, line: str) -> None:
+        """Create a file of one line, which must not exist yet."""
+        system, location = self._resolve(path)
+        stream = system.create(location, False)
+        try:
+            stream.write(f"{line}\n".encode())
+        finally:
+            stream.close()
+
+    def move_files(self, folder: str, destination: str) -> None:
+        """Move what a folder holds into another that exists."""
+        system, target = self._resolve(destination)
+        for entry in self.entries(folder):
+            if not system.rename(self._path(entry.path), self._path(target, entry.name)):
+                raise OSError(f"cannot move {entry.path} to {destination}")
+
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder a new path that is not in use."""
         system, target = self._resolve(destination)

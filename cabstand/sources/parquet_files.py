@@ -23,6 +23,7 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _NUMERIC_TYPES = (*_INTEGER_TYPES, "float", "double", "decimal")
 # How Spark words that a source is empty or is no Parquet. Other errors are not the source's fault.
 _UNREADABLE = ("UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
+_DRIFTED = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS")
 
 
 def common_type(dtypes: Collection[str]) -> str:
@@ -62,19 +63,11 @@ def read_monthly_trips(spark: SparkSession, files: Sequence[MonthlyFile]) -> Dat
 
     A delivery that cannot be opened is logged and skipped; if that leaves none, the read fails.
     """
-
-    def schema_if_readable(file: MonthlyFile) -> StructType | None:
-        try:
-            return spark.read.parquet(file.path).schema
-        except (PySparkException, Py4JJavaError) as error:
-            if not any(sign in str(error) for sign in _UNREADABLE):
-                raise
-            log.warning("skipping unreadable file: %s", file.name)
-            return None
-
-    alike = defaultdict(list)
-    for file, schema in zip(files, for_each(spark, schema_if_readable, files)):
-        if schema is not None:
+    by_service, alike = defaultdict(list), defaultdict(list)
+    for file in files:
+        by_service[file.service].append(file)
+    for schemas in for_each(spark, lambda own: _readable_schemas(spark, own), by_service.values()):
+        for file, schema in schemas.items():
             alike[file.service, schema].append(file.path)
     if not alike:
         raise NothingToLoadError("none of the requested monthly files could be read")
@@ -83,3 +76,17 @@ def read_monthly_trips(spark: SparkSession, files: Sequence[MonthlyFile]) -> Dat
         common_trips(spark.read.schema(schema).parquet(*paths).withColumn("file_month", file_month), service)
         for (service, schema), paths in alike.items()
     )
+
+
+def _readable_schemas(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[MonthlyFile, StructType]:
+    """A schema for each file that has one. One job reads all footers; only unlike or damaged files are halved."""
+    try:
+        return dict.fromkeys(files, spark.read.parquet(*(file.path for file in files), mergeSchema=True).schema)
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in _UNREADABLE + (_DRIFTED if len(files) > 1 else ())):
+            raise
+    if len(files) == 1:
+        log.warning("skipping unreadable file: %s", files[0].name)
+        return {}
+    half = len(files) // 2
+    return _readable_schemas(spark, files[:half]) | _readable_schemas(spark, files[half:])

@@ -57,7 +57,7 @@ _COMMON_NAMES = {
     "dolocationid": "dropoff_location_id",
 }
 # Junk in these columns is read as null; anywhere else it fails the job.
-_LENIENT = ("rate_code_id", "trip_type", "payment_type", "pickup_datetime")
+LENIENT_COLUMNS = ("rate_code_id", "trip_type", "payment_type", "pickup_datetime")
 
 
 def rename_by_service(raw: DataFrame, service: Service) -> DataFrame:
@@ -69,7 +69,7 @@ def rename_by_service(raw: DataFrame, service: Service) -> DataFrame:
 def common_trips(raw: DataFrame, service: Service) -> DataFrame:
     """Every raw row of one service in the columns of ``TRIP_SCHEMA``; those that it lacks are null."""
     named = add_constants(rename_by_service(raw, service), {"service_type": service.name})
-    return conform_schema(named, TRIP_SCHEMA, lenient=_LENIENT)
+    return conform_schema(named, TRIP_SCHEMA, lenient=LENIENT_COLUMNS)
 
 
 def service_bit() -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from cabstand.functions.clock import on_days
 from cabstand.operators.filters import filter_not_null
-from cabstand.plans.daily.job import BY_REPORT_MONTH
+from cabstand.plans.daily.job import BY_REPORT_MONTH, PAYMENT_KEY
 from cabstand.plans.daily.models import REPORT_SCHEMA, daily_payments, with_ingestion_names, with_payment_name
+from cabstand.quality.primary_key import require_primary_key
 from cabstand.services import TAXIS
 from cabstand.sinks.partitioning import by_pickup_date, by_pickup_month
 from cabstand.sinks.warehouse import Warehouse
@@ -29,7 +30,7 @@ class DailyReportStream:
     """
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox, state_folder: str, payments: DataFrame) -> None:
-        self.payments = payments
+        self.payments = require_primary_key(payments, PAYMENT_KEY)
         self.journal = Journal(state_folder, partition_by=[_MONTHS.column])
         self.report = warehouse.table("streamed_daily_payments", BY_REPORT_MONTH)
         self.report.ensure(REPORT_SCHEMA)
@@ -45,4 +46,4 @@ class DailyReportStream:
         touched = everything.where(_MONTHS.among(months) & on_days("pickup_datetime", days))
         recomputed = daily_payments(with_payment_name(touched.select(*RESENT_KEY).distinct(), self.payments))
         unchanged = self.report.read_periods(months).where(~on_days("trip_date", days))
-        self.report.overwrite_periods(unchanged.unionByName(recomputed), sizes={})
+        self.report.write(unchanged.unionByName(recomputed), months, sizes={})

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import lookup_join
 from cabstand.plans.star.models import stage_taxi_trips
 from cabstand.services import TAXIS
+from cabstand.sinks.incremental import merge_by_key
+from cabstand.sinks.partitioning import by_pickup_date
 from cabstand.sinks.warehouse import Warehouse
-from cabstand.sources.inline import inline_table
 from cabstand.sources.trips import SURROGATE_KEY
 from cabstand.streaming.inbox import Inbox
 from cabstand.streaming.journal import Journal
@@ -23,42 +21,33 @@ VERSION_COLUMNS = ("file_month", "total_amount", "dropoff_datetime")
 class TripUpsertStream:
     """Stores one row per trip key with its winning record and its number of ``versions``.
 
-    The winner is a maximum and the versions a sum, so neither depends on the order of arrival. Rows also
-    keep the last ``run`` that changed them, which tells a repeated merge what a partition already holds.
+    The winner is a maximum and the versions a sum, so neither depends on the order of arrival. New keys
+    are appended, and only the days on which a stored trip changes are rewritten. The last merged run is noted in
+    the same commit as its rows, so a repeated merge skips it.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox, state_folder: str) -> None:
         self.journal = Journal(state_folder)
-        self.table = warehouse.trip_table("current_trips")
+        self.table = warehouse.table("current_trips", by_pickup_date())
         staged = stage_taxi_trips(inbox.trips(warehouse.spark, TAXIS), lineage=True)
         self._stream = staged.select(*SURROGATE_KEY, *VERSION_COLUMNS)
-        self.table.ensure({**dict(self._stream.dtypes), "versions": "bigint", "run": "int"})
+        self.table.ensure({**dict(self._stream.dtypes), "versions": "bigint"})
 
     def run(self) -> None:
         self.journal.process(self._stream, self._merge)
 
     def current_trips(self) -> DataFrame:
-        return self.table.read().drop("run")
+        return self.table.read()
 
     def _merge(self, pending: DataFrame, _everything: DataFrame) -> None:
-        layout = self.table.partitioning
-        arriving = layout.sizes_of(pending)
-        stored = self.table.read_periods(arriving)
-        held = stored.groupBy(layout.period()).agg(F.max("run"), F.count("*")).collect()
-        held_runs = inline_table(self.table.spark, held, {layout.column: "date", "held_run": "int", "rows": "bigint"})
-        unseen = (
-            lookup_join(pending.withColumn(layout.column, layout.period()), held_runs, layout.column)
-            .where("held_run IS NULL OR run > held_run")
-            .selectExpr(*SURROGATE_KEY, *VERSION_COLUMNS, "1L AS versions", "run")
-        )
-        merged = (
-            stored.unionByName(unseen)
-            .groupBy(*SURROGATE_KEY)
-            .agg(
-                F.max(F.struct(*VERSION_COLUMNS)).alias("winner"),
-                F.sum("versions").alias("versions"),
-                F.max("run").alias("run"),
-            )
-        )
-        sizes = arriving + Counter({period: rows for period, _, rows in held})
-        self.table.overwrite_periods(merged.select(*SURROGATE_KEY, "winner.*", "versions", "run"), sizes)
+        unseen = pending.where(F.col("run") > int(self.table.notes().get("merged_run", 0)))
+        if last_run := unseen.agg(F.max("run")).first()[0]:
+            records = unseen.selectExpr(*SURROGATE_KEY, *VERSION_COLUMNS, "1L AS versions")
+            notes = {"merged_run": str(last_run)}
+            merge_by_key(self.table, records, SURROGATE_KEY, _current_versions, notes=notes, search_all=True)
+
+
+def _current_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
+    winner, versions = F.max(F.struct(*VERSION_COLUMNS)).alias("winner"), F.sum("versions").alias("versions")
+    merged = stored.unionByName(records).groupBy(*SURROGATE_KEY).agg(winner, versions)
+    return merged.select(*SURROGATE_KEY, "winner.*", "versions")

@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager, suppress
+from types import SimpleNamespace
 
 import pytest
 
 from cabstand.session import build_session, session_with
+from cabstand.sinks.table import Table
 from cabstand.sinks.warehouse import Warehouse
+from cabstand.sources.filesystem import FileSystem
 from tests.support import open_duckdb
 
 
@@ -24,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The dataset that whole jobs run on. TEST_DATASET picks another folder of TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATASET", "sf0.01"))
 
 
@@ -42,3 +48,28 @@ def warehouse(spark):
 def unmerged(spark):
     """A session that keeps small shuffle partitions apart, so that few rows still span many tasks."""
     return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """Within ``stopping(n)``, a write stops for good after n changes to the catalog or moves of files."""
+
+    @contextmanager
+    def stop_after(steps):
+        stop = SimpleNamespace(happened=False, steps=steps)
+
+        def counted(step):
+            def run(*args):
+                stop.happened, stop.steps = stop.steps <= 0, stop.steps - 1
+                if stop.happened:
+                    raise InterruptedError
+                step(*args)
+
+            return run
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(Table, "_alter", counted(Table._alter))
+            patch.setattr(FileSystem, "move_files", counted(FileSystem.move_files))
+            yield stop
+
+    return stop_after

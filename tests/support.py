@@ -5,14 +5,17 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from cabstand.operators.projection import conform_schema
-from cabstand.services import YELLOW
+from cabstand.services import FHV, GREEN, YELLOW
 from cabstand.sources.dataset import TABLE_SCHEMAS
 from cabstand.sources.inline import inline_table
 from cabstand.sources.trips import TRIP_SCHEMA, with_delivered_names
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_ARROW_TYPE_NAMES = {"bigint": "int64", "date": "date32", "timestamp_ntz": "timestamp[us]"}
 
 
 def open_duckdb(data_dir):
@@ -105,13 +108,44 @@ def deliver(folder, month, *lines):
     return path
 
 
-def deliver_parquet(spark, folder, service, month, *changes):
-    """Write a month's Parquet file of trips that are ordinary but for the given values."""
+def raw_trips(spark, service, *changes):
+    """Rows of a service's raw table that are ordinary but for the given values."""
     times = {"pickup_datetime": service.pickup, "dropoff_datetime": service.dropoff}
     raw = with_delivered_names(trips(spark, *changes)).withColumnsRenamed(times)
-    delivered = conform_schema(raw, TABLE_SCHEMAS[service.table]).drop("file_month")
+    return conform_schema(raw, TABLE_SCHEMAS[service.table])
+
+
+def deliver_parquet(spark, folder, service, month, *changes):
+    """Write a month's Parquet file of trips that are ordinary but for the given values."""
+    delivered = raw_trips(spark, service, *changes).drop("file_month")
     delivered.write.parquet(str(folder / service.file_name(month, "parquet")))
 
 
+def write_dataset(folder, yellow=(), green=(), fhv=()):
+    """Write a dataset folder with three zones, three payment codes, and trips that are ordinary but for some values.
+
+    The values are named as in the raw tables, except for ``pickup`` and ``dropoff``.
+    """
+    ordinary = {"file_month": "2019-05-01", "pickup": "2019-05-06 10:00:00", "dropoff": "2019-05-06 10:15:00"}
+    ordinary |= {"vendorid": 1, "pulocationid": 1, "dolocationid": 2, "payment_type": 1, "dispatching_base_num": "B1"}
+    ordinary |= {"fare_amount": 10, "total_amount": 10}
+    tables = {
+        "taxi_zone_lookup": [(1, "North", "Harbour", None), (2, "North", "Market", None), (3, None, "Airport", None)],
+        "payment_type_lookup": [(0, "Flex"), (1, "Card"), (2, "Cash")],
+        "payment_lookup": [(0, "flex"), (1, "card"), (2, "Cash")],
+    }
+    for service, changes in ((YELLOW, yellow), (GREEN, green), (FHV, fhv)):
+        short = {service.pickup: "pickup", service.dropoff: "dropoff"}
+        names = [short.get(name, name) for name in TABLE_SCHEMAS[service.table]]
+        tables[service.table] = [[(ordinary | change).get(name) for name in names] for change in changes]
+    for name, rows in tables.items():
+        columns = {
+            column: pa.array([row[place] for row in rows]).cast(_ARROW_TYPE_NAMES.get(dtype, dtype))
+            for place, (column, dtype) in enumerate(TABLE_SCHEMAS[name].items())
+        }
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def payments(spark):
     return table(spark, "payment_type_id bigint; payment_type_name string", (1, "card"), (2, "cash"))

@@ -8,9 +8,10 @@ from cabstand.periods import Month, TimeWindow
 from cabstand.plans.daily.duckdb_sql import CANONICAL_TRIPS_SQL
 from cabstand.plans.daily.job import DailyReportJob
 from cabstand.plans.daily.queries import canonical_ingest
+from cabstand.quality.primary_key import PrimaryKeyError
 from cabstand.services import GREEN, TAXIS, YELLOW
 from cabstand.sources.monthly_files import NothingToLoadError
-from tests.support import assert_matches_sql, assert_rows, deliver_parquet, payments
+from tests.support import assert_matches_sql, assert_rows, deliver_parquet, payments, table
 
 MAY, JUNE = Month(2019, 5), Month(2019, 6)
 IN_MAY = TimeWindow.whole_months(MAY, MAY)
@@ -59,3 +60,13 @@ def test_a_window_without_files_or_with_a_partial_day_fails(spark, job, tmp_path
         job.run(str(tmp_path), payments(spark), IN_MAY)
     with pytest.raises(ValueError, match="midnight"):
         job.run(str(tmp_path), payments(spark), TimeWindow.parse("2019-05-01", "2019-05-02 12:00"))
+
+
+@pytest.mark.parametrize("code, faults", [(1, (0, 1, [1])), (None, (1, 0, []))])
+def test_a_repeated_or_missing_payment_code_fails_the_job_before_any_write(spark, job, tmp_path, code, faults):
+    deliver_parquet(spark, tmp_path, GREEN, MAY, {})
+    lookup = payments(spark).union(table(spark, "code bigint; name string", (code, "other")))
+    with pytest.raises(PrimaryKeyError) as refusal:
+        job.run(str(tmp_path), lookup, IN_MAY)
+    assert (refusal.value.null_keys, refusal.value.repeated_keys, refusal.value.examples) == faults
+    assert not job.payments.exists() and not job.ingested.exists()

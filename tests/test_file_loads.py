@@ -14,18 +14,24 @@ from pyspark.errors import PySparkException
 from cabstand.periods import Month
 from cabstand.plans.loading import relational
 from cabstand.plans.loading.convert import Converter
+from cabstand.plans.loading.first_deliveries import merge_deliveries, withdraw_delivery
 from cabstand.plans.loading.inference import csv_inferred_scan, infer_column_types
 from cabstand.plans.loading.monthly import EltLoad, EtlLoad, LoadReport
 from cabstand.plans.loading.quarantine import LostLinesError, load_with_quarantine, reconcile
+from cabstand.plans.loading.replacing import rebuild_from_files
 from cabstand.plans.loading.tolerant import tolerant_scan
 from cabstand.services import FHV, GREEN, YELLOW
 from cabstand.sinks.database import Database
 from cabstand.sinks.lake import Lake
+from cabstand.sinks.partitioning import by_pickup_date
+from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.archive import write_csv_files
 from cabstand.sources.csv_files import count_fields, scan_fields
 from cabstand.sources.monthly_files import NothingToLoadError, find_monthly_files, match_monthly_files
 from cabstand.sources.parquet_files import parquet_union_by_name, read_monthly_trips
-from tests.support import YELLOW_HEADER, assert_rows, deliver, table, write_gzip, yellow_line
+from cabstand.streaming.file_ingest import FileIngestStream
+from cabstand.streaming.inbox import Inbox
+from tests.support import YELLOW_HEADER, assert_rows, deliver, raw_trips, table, write_gzip, yellow_line
 
 JAN, FEB, MAR = (Month(2019, month) for month in (1, 2, 3))
 
@@ -266,3 +272,64 @@ def test_every_line_is_either_loaded_or_quarantined(spark, warehouse, tmp_path):
     ]
     with pytest.raises(LostLinesError, match="'z': 1"):
         reconcile(lines, outcome)
+
+
+@pytest.mark.parametrize("odd_line", ["   ", YELLOW_HEADER], ids=["spaces", "header again"])
+def test_every_load_accounts_for_every_line(spark, warehouse, tmp_path, odd_line):
+    path = deliver(tmp_path, JAN, yellow_line(), odd_line, yellow_line(vendorid=2) + "\r")
+    source, name = str(tmp_path), YELLOW.file_name(JAN)
+    files = find_monthly_files(spark, source, [YELLOW], [JAN])
+
+    converted = Converter(spark, source, f"{source}/parquet").build_raw_tables(warehouse, [YELLOW], [JAN])[YELLOW]
+    assert_rows(converted.select("vendorid"), [(1,), (None,), (2,)])
+    assert tolerant_scan(spark, source, [YELLOW], [JAN]).files == [("yellow", "2019-01", "loaded", 2, 1)]
+    assert infer_column_types(spark, files).where("ordinal = 1").first().inferred_type == "string"
+    assert EtlLoad(Warehouse.scratch(spark, "etl"), source).load_month(YELLOW, 2019, 1).refused == {name: 1}
+    elt = EltLoad(Warehouse.scratch(spark, "elt"), source, Lake(spark, f"{source}/lake"))
+    elt.load_month(YELLOW, 2019, 1)
+    assert_rows(elt.target(YELLOW).read().select("vendorid"), [("1",), ("   ",), ("2",)] if odd_line.isspace() else [])
+    with pytest.raises(PySparkException, match="does not fit"):
+        relational.read_indexed_csv(spark, str(path), {"vendorid": "bigint"})
+    stream = FileIngestStream(warehouse, Inbox(source), f"{source}/state")
+    stream.run()
+    assert (stream.trips.read().count(), stream.quarantine.read().count()) == (2, 1)
+
+
+def test_a_table_over_wildcards_binds_later_files_by_their_own_headers(warehouse, tmp_path):
+    write_gzip(tmp_path / "a_1.csv.gz", "ID,Name", "1,x", "  ", "ID,Name")
+    warehouse.external_glob_table("lake", {"id": "bigint", "name": "string"}, str(tmp_path), ["a_*", "b_*"])
+    first = [(1, "x"), (None, None), (None, "Name")]
+    assert_rows(warehouse.read_glob_table("lake").drop("file_path"), first)
+    (tmp_path / "b_1.csv").write_text('\ufeffother,"NAME",id\r\n0,"y, ""z""",2.0,surplus\r\n')
+    (tmp_path / "b_2.csv").write_text("id\n3")
+    (tmp_path / "c_1.csv").write_text("id\n4")
+    assert_rows(warehouse.read_glob_table("lake").drop("file_path"), [*first, (2, 'y, "z"'), (3, None)])
+
+
+def test_a_failed_rebuild_keeps_the_previous_table(spark, warehouse, tmp_path):
+    deliver(tmp_path, JAN, yellow_line(ratecodeid="x"))
+    deliver(tmp_path, FEB, yellow_line(), yellow_line(tip_amount="none"))
+    good, bad = find_monthly_files(spark, str(tmp_path), [YELLOW], [JAN, FEB])
+    published = warehouse.table("trips")
+    assert not rebuild_from_files(published, [bad]) and not published.exists()
+    assert rebuild_from_files(published, [good]) and not rebuild_from_files(published, [good, bad])
+    assert_rows(published.read().select("ratecodeid"), [("x",)])
+
+
+def test_withdrawals_restore_later_copies_and_survive_a_stop(spark, warehouse, stopping):
+    def sent(month, day, total):
+        pickup = day and f"2019-01-0{day} 10:00:00"
+        return {"file_month": month.first_day, "pickup_datetime": pickup, "total_amount": total}
+
+    records = [sent(JAN, 1, 1), sent(FEB, 1, 2), sent(MAR, 1, 3), sent(MAR, 1, 3), sent(JAN, None, 4), sent(MAR, 2, 5)]
+    deliveries = raw_trips(spark, YELLOW, *records)
+    stored = warehouse.table("trips", by_pickup_date(YELLOW.pickup))
+    merge_deliveries(stored, YELLOW, deliveries)
+    untouched = stored.read_periods([date(2019, 1, 2)]).inputFiles()
+    withdraw_delivery(stored, YELLOW, deliveries, FEB)
+    with stopping(2):
+        withdraw_delivery(stored, YELLOW, deliveries, JAN)
+    withdraw_delivery(stored, YELLOW, deliveries, JAN)
+    merge_deliveries(stored, YELLOW, deliveries)
+    assert_rows(stored.read().select("total_amount", "restored"), [(3, True), (3, True), (5, False)])
+    assert stored.read_periods([date(2019, 1, 2)]).inputFiles() == untouched

@@ -1,17 +1,21 @@
 """The star schema and its incremental loads, on odd rows."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cabstand.plans.star import loads, models
 from cabstand.plans.star.build import StarSchema, publish_dimension
+from cabstand.plans.star.staging_views import define_staging_view
+from cabstand.plans.star.zone_versions import ZoneHistory
 from cabstand.quality.checks import CheckFailedError
 from cabstand.quality.contract import ContractError
+from cabstand.services import YELLOW
 from cabstand.sinks.partitioning import by_pickup_month
+from cabstand.sinks.warehouse import Warehouse
 from cabstand.sources.dataset import Dataset
-from tests.support import assert_rows, table, trips, zones
+from tests.support import assert_rows, table, trips, write_dataset, zones
 
 MD5_OF_NOTHING = "d41d8cd98f00b204e9800998ecf8427e"
 
@@ -129,3 +133,38 @@ def test_a_second_build_changes_nothing_and_failed_checks_remove_no_rows(spark,
     assert build() == (results, summary)
     assert ("fact_trips", "unique") in {(row.table_name, row.check_name) for row in results if not row.passed}
     assert summary["fact_trips"].row_count == summary["int_trips_unioned"].row_count
+
+
+def test_each_warehouse_keeps_its_own_views_for_later_sessions(spark, tmp_path_factory):
+    views = []
+    for count in (1, 2):
+        data = Dataset(spark, write_dataset(tmp_path_factory.mktemp("data"), yellow=[{}] * count))
+        warehouse = Warehouse.scratch(spark, "views")
+        define_staging_view(warehouse, data, YELLOW)
+        views.append(warehouse.qualified("stg_yellow_tripdata"))
+    assert [spark.newSession().table(view).count() for view in views] == [1, 2]
+
+
+def test_zone_versions_close_reopen_and_take_the_trips_of_their_time(spark, warehouse):
+    june, july = datetime(2019, 6, 1), datetime(2019, 7, 1)
+    history = ZoneHistory(warehouse)
+    history.apply(zones(spark, (1, "North", "Harbour"), (2, None, None), (3, "South", "Airport")), None)
+    history.apply(zones(spark, (1, "North", "Harbour "), (2, None, None)), june)
+    latest = zones(spark, (1, "North", "Harbour "), (2, None, None), (3, "South", "Airport"))
+    for _ in range(2):
+        history.apply(latest, july)
+    with pytest.raises(ValueError, match="cannot follow"):
+        history.apply(zones(spark), june)
+
+    made = [{"pickup_location_id": zone, "pickup_datetime": june} for zone in (1, 1, 3)]
+    assert history.credit(trips(spark, {}, *made)).where("pickup_zone_version IS NULL").count() == 1
+    assert_rows(
+        history.pickups_by_version().drop("borough", "zone", "service_zone"),
+        [
+            (1, 1, None, june, 1, 10),
+            (1, 2, june, None, 2, 20),
+            (2, 1, None, None, 0, 0),
+            (3, 1, None, june, 0, 0),
+            (3, 2, july, None, 0, 0),
+        ],
+    )

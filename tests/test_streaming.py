@@ -81,13 +81,26 @@ def test_a_trip_sent_again_in_a_later_run_counts_once(spark, warehouse, inbox, f
     assert_rows(job.report.read(), expected)
 
 
-def test_older_versions_never_win_and_replays_add_none(spark, warehouse, inbox, folder, state, interrupted_run):
+def test_a_late_new_key_is_appended_and_an_amendment_rewrites_one_day(spark, warehouse, inbox, folder, state):
+    next_day = {"pickup_datetime": "2019-05-07 10:00:00"}
+    deliver_parquet(spark, folder, YELLOW, MAY, {}, next_day)
+    job = TripUpsertStream(warehouse, inbox, state)
+    job.run()
+    before = set(job.current_trips().inputFiles())
+    deliver_parquet(spark, folder, YELLOW, JULY, {"vendor_id": 2}, next_day)
+    job.run()
+    (rewritten,) = before - set(job.current_trips().inputFiles())
+    assert "pickup_date=2019-05-07" in rewritten
+    assert_rows(job.current_trips().select("vendor_id", "versions"), [(1, 1), (2, 1), (1, 2)])
+
+
+def test_older_versions_never_win_and_replays_add_none(spark, warehouse, inbox, folder, state, stopping):
     other_month = {"pickup_datetime": "2019-07-01 00:00:00"}
     deliver_parquet(spark, folder, YELLOW, JULY, {"total_amount": None}, {"total_amount": -1}, other_month)
     job = TripUpsertStream(warehouse, inbox, state)
-    interrupted_run(job)
-    # As if the stop had come between the swaps of the two partitions.
-    job.table.clear_periods([JULY.first_day])
+    with stopping(1) as stop:
+        job.run()
+    assert stop.happened
     deliver_parquet(spark, folder, YELLOW, MAY, {"total_amount": 99})
     TripUpsertStream(warehouse, inbox, state).run()
     current = job.current_trips().select("file_month", "total_amount", "versions")

@@ -1,15 +1,16 @@
 """Stored tables: layouts, incremental loads and compaction."""
 
 from datetime import date, datetime
+from itertools import count
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cabstand.operators.merge import AmbiguousMergeError
 from cabstand.periods import TimeWindow
 from cabstand.sinks import incremental
 from cabstand.sinks.compaction import compact, partition_files
 from cabstand.sinks.partitioning import by_pickup_date, by_pickup_month
-from cabstand.sinks.table import Table
 from tests.support import assert_rows, table
 
 JAN, FEB, MAR = (datetime(2019, month, 10, 2, 30) for month in (1, 2, 3))
@@ -127,13 +128,68 @@ def test_high_water_mark_of_absent_empty_and_filled_tables(any_table, rows):
     assert incremental.high_water_mark(any_table, "pickup_datetime") == MAR
 
 
-def test_a_table_that_an_overwrite_would_clear_is_refused(spark, monthly, rows):
+def test_rewriting_a_partition_of_a_table_made_elsewhere_keeps_the_others(spark, monthly, rows):
     rows((JAN, 1, 1)).selectExpr("*", "DATE'2019-01-01' AS pickup_month").write.saveAsTable(
         monthly.name, partitionBy="pickup_month"
     )
-    with pytest.raises(ValueError, match="would clear it"):
-        monthly.overwrite_periods(rows((FEB, 1, 1)))
-    assert_rows(monthly.read(), [(JAN, 1, 1)])
+    monthly.write(rows((FEB, 1, 1)), replacing=[date(2019, 2, 1)])
+    assert_rows(monthly.read(), [(JAN, 1, 1), (FEB, 1, 1)])
+
+
+def test_a_write_counts_wholly_or_not_at_all_wherever_it_stops(warehouse, rows, stopping):
+    april = datetime(2019, 4, 1)
+    before = [(JAN, 1, 1), (FEB, 1, 1), (MAR, 1, 1), (None, 1, 1)]
+    batch = [(JAN, 2, 2), (FEB, 2, 2), (april, 2, 2), (None, 2, 2)]
+    for steps in count():
+        stored = warehouse.table(f"trips_{steps}", by_pickup_month())
+        stored.replace(rows(*before), sizes={})
+        with stopping(steps) as stop:
+            stored.write(rows(*batch), [date(2019, 2, 1), date(2019, 3, 1)], sizes={}, notes={"batch": "2"})
+        assert stored.notes() == ({"batch": "2"} if steps else {})
+        assert_rows(stored.read(), [before[0], before[3], *batch] if steps else before)
+        if not stop.happened:
+            break
+    assert steps >= 7
+
+
+@pytest.mark.parametrize("steps", range(4), ids=["staged", "noted", "one move", "unregistered"])
+def test_a_stopped_merge_run_again_equals_an_uninterrupted_one(any_table, rows, stopping, steps):
+    any_table.append(rows((JAN, 1, 1), (FEB, 1, 1)), sizes={})
+    batch = rows((JAN, 1, 9), (JAN, 2, 2), (FEB, 2, 2), (MAR, 2, 2), (MAR, 2, 2))
+    with stopping(steps):
+        incremental.merge_insert_only(any_table, batch, KEY)
+    incremental.merge_insert_only(any_table, batch, KEY)
+    assert_rows(any_table.read(), [(JAN, 1, 1), (FEB, 1, 1), *batch.collect()[1:]])
+
+
+def test_a_replacement_that_stops_or_fails_leaves_one_whole_table(any_table, rows, stopping):
+    any_table.replace(rows((JAN, 1, 1)))
+    with pytest.raises(PySparkException):
+        any_table.replace(rows((FEB, 2, 2)).selectExpr(*KEY, "int(raise_error('bad')) AS fare"))
+    with stopping(0):
+        any_table.replace(rows((FEB, 2, 2)))
+    assert_rows(any_table.read(), [(JAN, 1, 1)])
+    with stopping(1) as stop:
+        any_table.replace(rows((MAR, 3, 3)))
+    assert stop.happened
+    assert_rows(any_table.read(), [(MAR, 3, 3)])
+
+
+def test_late_keys_are_looked_up_in_large_partitions_by_any_of_their_times(spark, monthly, monkeypatch):
+    monkeypatch.setattr(incremental, "SPARE_MIN_ROWS", 20)
+    monkeypatch.setattr(incremental, "is_small", lambda rows: False)
+    schema, times = "id int; pickup_datetime timestamp_ntz; dropoff timestamp_ntz", ["pickup_datetime", "dropoff"]
+    monthly.append(table(spark, schema, *((number, JAN, None) for number in range(40))))
+    late = table(spark, schema, (1, JAN, None), (2, None, JAN), (99, JAN, None))
+    assert_rows(incremental.rows_at_stake(monthly, late, ["id"], times).select("id"), [(1,), (2,)])
+
+
+def test_compaction_goes_by_bytes_however_many_rows_and_cores(spark, monthly):
+    monthly.append(spark.range(200_000).selectExpr("TIMESTAMP_NTZ'2019-01-01 00:00:00' AS pickup_datetime", "id"))
+    _, files, size = partition_files(monthly).first()
+    assert files > 2 and compact(monthly, target_file_bytes=size // files) == []
+    compact(monthly)
+    assert (partition_files(monthly).first().files, monthly.read().count()) == (1, 200_000)
 
 
 def test_notes_last_until_the_table_is_replaced(monthly, rows):
@@ -151,22 +207,15 @@ def test_an_external_table_never_takes_the_place_of_a_managed_one(warehouse, mon
     assert monthly.read().count() == 1
 
 
-def test_a_stopped_compaction_is_finished_by_a_rerun_and_the_table_stays_writable(monthly, rows, monkeypatch):
+def test_a_stopped_compaction_is_finished_by_a_rerun_and_the_table_stays_writable(monthly, rows, stopping):
     stored = [(moment, load, 1) for load in range(3) for moment in (JAN, FEB, None)]
     for load in range(3):
         monthly.append(rows(*stored[3 * load : 3 * load + 3]))
-    relocate = Table.relocate_periods
-
-    def stop_after_one(self, periods, folder):
-        relocate(self, list(periods)[:1], folder)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "relocate_periods", stop_after_one)
+    with stopping(2) as stop:
         compact(monthly)
-    assert_rows(monthly.read(), stored)
+    assert stop.happened
+    assert_rows(monthly.spark.table(monthly.name).drop("pickup_month"), stored)
 
-    assert len(compact(monthly)) == 2
     assert compact(monthly) == []
     assert [row.files for row in partition_files(monthly).collect()] == [1, 1, 1]
 
