@@ -105,16 +105,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class TopK:
-    """The ``k`` best (score, id) pairs so far of each of several queries: higher scores, then smaller ids."""
+    """The ``k`` best (score, id) pairs so far of each of several queries: higher scores, then smaller ids.
 
-    def __init__(self, queries: int, k: int) -> None:
+    Pairs below a query's floor are of no interest.
+    """
+
+    def __init__(self, queries: int, k: int, floors: np.ndarray | float = -np.inf) -> None:
+        self._floors = np.broadcast_to(floors, queries)
         self.scores = np.full((queries, k), -np.inf)
         self.ids = np.zeros((queries, k), np.int64)
 
     @property
     def thresholds(self) -> np.ndarray:
         """The score that a newcomer must at least reach, per query."""
-        return self.scores[:, -1]
+        return np.maximum(self.scores[:, -1], self._floors)
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Consider one row of ``scores`` for each of some distinct queries; minus infinity stands for no pair."""
@@ -129,5 +133,5 @@ class TopK:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The query, the place from 0, the id and the score of every pair held."""
-        queries, places = np.nonzero(self.scores > -np.inf)
+        queries, places = np.nonzero((self.scores > -np.inf) & (self.scores >= self._floors[:, None]))
         return queries, places, self.ids[queries, places], self.scores[queries, places]

@@ -2,11 +2,14 @@
 
 Every vector goes to one bucket per table and every query to its most promising buckets. Buckets are dealt into
 cells, which are the units of the shuffle, so that a query's vector travels once per cell and not once per probe.
+The first table is searched ahead of the others. Its k-th score is a floor below which they need report nothing, so
+they send on about k pairs per query each, however many cells it visits.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +41,7 @@ class IndexSettings:
     least with which at most ``sample_queries`` queries reach ``recall`` against brute force over all rows.
     """
 
-    tables: int = 8
+    tables: int = 4
     bucket_rows: int = 64
     cell_values: int = 2_000_000
     sample_queries: int = 256
@@ -80,8 +83,17 @@ def nearest_neighbours(
     entries = entries.withColumn("cell", F.col("bucket") % search.cells)
     slices = materialize(entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("slices")))
 
-    probes = search.probe_rows(queries, search.calibrate(vectors, queries, settings))
-    found = materialize(_ranked(search.rerank(entries, probes, slices), k))
+    probes = search.calibrate(vectors, queries, settings)
+    queries = queries.withColumn("floor", F.lit(-math.inf))
+
+    def pairs_from(tables: range, asking: DataFrame) -> DataFrame:
+        held = entries.where(F.col("table").isin(*tables))
+        return search.rerank(held, search.probe_rows(asking, tables, probes), slices)
+
+    first = materialize(_ranked(pairs_from(range(1), queries), k))
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
+    floored = queries.join(floors, "id", "left").selectExpr("id", "vector", "coalesce(score, floor) AS floor")
+    found = materialize(_ranked(pairs_from(range(1, settings.tables), floored).union(first.drop("rank")), k))
     served = found.where(F.col("rank") == k).select("query_id")
     short = materialize(queries.join(served, F.col("id") == F.col("query_id"), "left_anti"))
     if short.isEmpty():
@@ -137,7 +149,7 @@ class _Search:
                 return probes
             probes = min(int(probes * _PROBE_GROWTH) + 1, self.hashing.buckets)
 
-    def probe_rows(self, queries: DataFrame, probes: int) -> DataFrame:
+    def probe_rows(self, queries: DataFrame, tables: range, probes: int) -> DataFrame:
         """Each query once per ``table`` and ``cell`` that it probes, with its ``buckets`` there."""
 
         def deal(some: pa.RecordBatch, table: int) -> pa.RecordBatch:
@@ -156,7 +168,7 @@ class _Search:
             step = max(_VALUES_AT_ONCE // (probes * self.dimension), 1)
             for batch in batches:
                 for start in range(0, len(batch), step):
-                    yield from (deal(batch.slice(start, step), table) for table in range(self.hashing.tables))
+                    yield from (deal(batch.slice(start, step), table) for table in tables)
 
         return queries.mapInArrow(deal_all, f"{queries.schema.toDDL()}, table int, cell long, buckets array<long>")
 
@@ -167,7 +179,7 @@ class _Search:
             members = members.sort_by("bucket")
             ids, asked = askers["id"].to_numpy(), self._matrix(askers["vector"])
             member_ids, stored = members["id"].to_numpy(), self._matrix(members["vector"])
-            best = TopK(len(ids), self.k)
+            best = TopK(len(ids), self.k, askers["floor"].to_numpy())
             for rows, held in _bucket_visits(members["bucket"].to_numpy(), askers["buckets"]):
                 _compare(best, rows, ids, asked, member_ids[held], stored[held])
             return _pairs(best, ids)
@@ -176,7 +188,7 @@ class _Search:
             *_CELL, "pmod(xxhash64(id, vector), slices) AS slice", "id", "vector", "bucket"
         )
         visiting = join_on_keys(probes, slices, _CELL, "inner").selectExpr(
-            *_CELL, "explode(sequence(0L, slices - 1)) AS slice", "id", "vector", "buckets"
+            *_CELL, "explode(sequence(0L, slices - 1)) AS slice", "id", "vector", "floor", "buckets"
         )
         meetings = stored.groupBy(*_CELL, "slice").cogroup(visiting.groupBy(*_CELL, "slice"))
         return meetings.applyInArrow(best_pairs, _PAIRS)
