@@ -21,12 +21,12 @@ from cabstand.llm.arrays import hash_strings, offsets_of, ranges, split_words
 from cabstand.llm.html_blocks import Block, Element
 
 HASH_BUCKETS = 4096
-PATH_WIDTH, WORD_WIDTH, MEASURES, HIDDEN = 16, 4, 7, 20
+PATH_WIDTH, WORD_WIDTH, MEASURES, HIDDEN = 16, 4, 8, 20
 PATH_ELEMENTS = 5
 
 _BATCH_PAGES = 32
-_LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 0.05
+_LEARNING_RATE = 0.04
+_WEIGHT_DECAY = 0.03
 
 
 class Features(NamedTuple):
@@ -42,7 +42,7 @@ class Features(NamedTuple):
     @classmethod
     def of(cls, pages: Sequence[Sequence[Block]]) -> Features:
         blocks = list(chain.from_iterable(pages))
-        paths = [_path_tokens(_path(block.element), block.element.cues) for block in blocks]
+        paths = [(*_path_tokens(_path(block.element), block.element.cues), _opening(block)) for block in blocks]
         words = split_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
         return cls(
             np.array([len(page) for page in pages], np.int64),
@@ -187,15 +187,21 @@ def _path_tokens(path: tuple[tuple[str, tuple[str, ...]], ...], cues: frozenset[
     return tuple(sorted({zlib.crc32(token.encode()) % HASH_BUCKETS for token in tokens | cues}))
 
 
+def _opening(block: Block) -> int:
+    """The sign with which a block starts, such as that of a copyright line, which its many words would drown."""
+    return 0 if block.text[0].isalnum() else zlib.crc32(block.text[0].encode()) % HASH_BUCKETS
+
+
 def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
     """Per block: a constant, its length, links and ending, and how much of the page's prose lies around it."""
-    parents = [block.element.box.parent for block in page]
+    lines = Counter(block.element.box for block in page)
+    parents = [box if lines[box] > 1 else box.parent for box in (block.element.box for block in page)]
     near, around = Counter(), Counter()
     for block, parent in zip(page, parents):
         near[parent] += len(block.text) * (1 - block.link_share)
     for parent, prose in near.items():
         around[parent and parent.parent] += prose
-    total = near.total() + 1
+    total, most = near.total() + 1, max(near.values(), default=0)
     return [
         (
             1.0,
@@ -203,6 +209,7 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
             2 * block.link_share,
             block.text[-1] in ".!?",
             2 * near[parent] / total,
+            2 * (near[parent] == most),
             (around[parent and parent.parent] + near[parent and parent.parent]) / total,
             parent is previous,
         )

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cabstand.llm.arrays import text_slices
 from cabstand.llm.block_labeller import BlockLabeller, Features
 from cabstand.llm.corpus import bounded_sample
-from cabstand.llm.html_blocks import ARTICLE, FURNITURE, leaf_blocks
+from cabstand.llm.html_blocks import ARTICLE, MAIN, leaf_blocks
 from cabstand.llm.page_layouts import PageComposer
 
 SAMPLE_PAGES = 192
 SAMPLE_PAGE_BYTES = 200_000
-COMPOSED_PAGES = 640
-EPOCHS = 6
+COMPOSED_PAGES = 1280
+EPOCHS = 4
 
 _TRAINING_BLOCKS = 64
 _HTML_BYTES_AT_ONCE = 2 * 1024 * 1024
@@ -42,7 +42,7 @@ def fit_labeller(
     for blocks in sampled:
         # A long page teaches by its two ends, where article and furniture meet.
         del blocks[_TRAINING_BLOCKS // 2 : -_TRAINING_BLOCKS // 2]
-        labels = [ARTICLE in block.element.cues and FURNITURE not in block.element.cues for block in blocks]
+        labels = [block.element.cues - {MAIN} == {ARTICLE} and block.link_share < 1 for block in blocks]
         if any(labels):
             examples.append((blocks, labels))
     composer = PageComposer([block.text for blocks in sampled for block in blocks], seed)

@@ -10,7 +10,7 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-ARTICLE, MAIN, FURNITURE = "cue:article", "cue:main", "cue:furniture"
+ARTICLE, MAIN, FURNITURE, FRAME = "cue:article", "cue:main", "cue:furniture", "cue:frame"
 
 # Elements by how HTML treats them: without content, with content that is no markup, never shown, within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,11 +34,13 @@ _IMPLIED_ENDS = {
 CUE_WORDS = {
     FURNITURE: frozenset(
         """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead
-        banner footer contentinfo copyright legal aside sidebar side complementary widget related recommended popular
+        banner footer foot contentinfo copyright legal aside complementary widget related recommended popular
         trending notice alert cookie cookies consent gdpr popup modal dialog ad ads adv advert adverts advertisement
-        advertising adsbygoogle sponsor sponsored promo form button login signup subscribe newsletter search share
+        advertising adsbygoogle sponsor sponsored promo button login signup subscribe newsletter search share
         sharing social comment comments reply replies respond discussion disqus""".split()
     ),
+    # These also stand on the wrappers of whole pages, so they do not apply to an article within.
+    FRAME: frozenset("form sidebar side".split()),
     ARTICLE: frozenset("article post entry story".split()),
     MAIN: frozenset("main content".split()),
 }
@@ -102,7 +104,8 @@ class _OpenElements:
             self.close(self.current.box.tag)
         parent = self.current
         names, cues, hidden = _describe(tag, attributes)
-        cues = cues if tag == "main" else cues | parent.cues
+        if tag != "main":
+            cues |= parent.cues - {FRAME} if ARTICLE in cues else parent.cues
         in_link = parent.in_link or tag == "a"
         self.current = Element(tag, names, cues, parent, parent.box, parent.depth + 1, in_link, hidden or parent.hidden)
         if tag not in _INLINE:

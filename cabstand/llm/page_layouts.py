@@ -1,17 +1,16 @@
 """Training pages for the block labeller: a corpus's own text, set in random layouts whose main text is known.
 
 A corpus may use few layouts, or none that says where its articles are. These pages add the rest: landmark tags,
-telling class names and meaningless ones, and furniture before, within and after the article.
+telling class names and none at all, and furniture before, within and after the article.
 """
 
 from __future__ import annotations
 
 import random
-import string
 from collections.abc import Callable, Sequence
 from html import escape
 
-from cabstand.llm.html_blocks import ARTICLE, CUE_WORDS, FURNITURE, MAIN, Block, leaf_blocks
+from cabstand.llm.html_blocks import ARTICLE, CUE_WORDS, FRAME, FURNITURE, MAIN, Block, leaf_blocks
 
 # Stock phrases of notices, adverts, forms and footers.
 _PHRASES = (
@@ -41,32 +40,39 @@ class PageComposer:
 
     def compose(self) -> tuple[list[Block], list[bool]]:
         """The blocks of a new page, and whether each belongs to its main text."""
-        self._telling = self._random.choice((1.0, 1.0, 0.7, 0.0))
+        self._telling = self._random.choice((1.0, 0.8, 0.5, 0.0, 0.0))
         top = self._some(self._notice, self._header, self._menu, self._advert)
         tail = self._some(self._sidebar, self._comments, self._form, self._advert)
         middle = self._maybe(0.3, self._sidebar) + self._article() + tail
         middle = self._box("main", MAIN, middle) if self._chance(0.4) else self._wrapped(middle)
         bottom = self._some(self._footer, self._menu, self._notice)
-        blocks = leaf_blocks(f"<html><body>{self._wrapped(top + middle + bottom)}")
+        page = top + middle + bottom
+        page = self._box("form", FRAME, page) if self._telling == 1 and self._chance(0.2) else self._wrapped(page)
+        blocks = leaf_blocks(f"<html><body>{page}")
         unmarked = [block._replace(text=block.text.replace(_MAIN_MARK, "")) for block in blocks]
         return unmarked, [_MAIN_MARK in block.text for block in blocks]
 
     def _article(self) -> str:
         longest = self._random.choice((8, 30, 60, 120))
-        parts = [self._passage(longest) for _ in range(self._random.choice((1, 2, 3, 5, 8, 12, 18)))]
-        for inset in (self._advert, self._sidebar, self._form, self._notice):
+        shape = self._random.choice(("<p>{}</p>",) * 4 + ("<div>{}</div>", "{}<br>"))
+        plain = self._random.choice((1.0, 0.9, 0.6))
+        parts = [
+            self._paragraph(shape, longest) if self._chance(plain) else self._inset(longest)
+            for _ in range(self._random.choice((1, 2, 3, 5, 8, 12, 20, 45)))
+        ]
+        for furniture in (self._advert, self._advert, self._sidebar, self._form, self._notice):
             if self._chance(0.25 * self._telling):
-                parts.insert(self._random.randint(0, len(parts)), inset())
-        title = self._maybe(0.8, lambda: f"<h1>{self._main(1, 12)}</h1>")
+                parts.insert(self._random.randint(0, len(parts)), furniture())
+        title = self._maybe(0.5, lambda: f"<h1>{self._main(1, 12)}</h1>")
         ending = self._maybe(0.2 * self._telling, self._comments) + self._maybe(0.2 * self._telling, self._footer)
         return self._box("article", ARTICLE, title + self._wrapped("".join(parts)) + ending)
 
-    def _passage(self, longest: int) -> str:
-        if self._chance(0.7):
-            link = self._maybe(0.25, lambda: f" <a>{self._text(1, 4)}</a> {self._text(1, longest)}")
-            return self._random.choice(("<p>{}</p>",) * 4 + ("<p><b>{}</p>", "<div>{}</div>", "{}<br>")).format(
-                self._main(1, longest) + link
-            )
+    def _paragraph(self, shape: str, longest: int) -> str:
+        link = self._maybe(0.2, lambda: f" <a>{self._text(1, 4)}</a> {self._text(1, longest)}")
+        text = self._main(1, longest) + link
+        return shape.format(f"<b>{text}</b>" if self._chance(0.1) else text)
+
+    def _inset(self, longest: int) -> str:
         outer, inner, most, words = self._random.choice(
             (
                 ("{}", "<h2>{}</h2>", 1, 8),
@@ -91,7 +97,8 @@ class PageComposer:
 
     def _sidebar(self) -> str:
         teasers = self._maybe(0.5, lambda: self._repeat(2, lambda: self._line(50)))
-        return self._box("aside", FURNITURE, f"<h3>{self._label(3)}</h3>{self._links(8)}{teasers}")
+        cue = self._random.choice((FURNITURE, FRAME))
+        return self._box("aside", cue, f"<h3>{self._label(3)}</h3>{self._links(8)}{teasers}")
 
     def _advert(self) -> str:
         return self._box("div", FURNITURE, self._line(25))
@@ -103,7 +110,8 @@ class PageComposer:
         return f"<form>{self._line(20)}<label>{self._label(3)}</label><input><button>{self._label(2)}</button></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", FURNITURE, self._line(30) + self._maybe(0.5, lambda: self._links(3)))
+        notice = f"© {self._text(1, 20)}" if self._chance(0.5) else self._line(30)
+        return self._box("footer", FURNITURE, notice + self._maybe(0.4, lambda: self._links(3)))
 
     def _comments(self) -> str:
         shape = self._random.choice(
@@ -119,7 +127,7 @@ class PageComposer:
     def _box(self, tag: str, cue: str, content: str) -> str:
         """An element that tells its purpose by its tag, by its class, or not at all."""
         if not self._chance(self._telling):
-            tag, name = "div", "".join(self._random.choices(string.ascii_lowercase, k=self._random.choice((0, 5))))
+            tag, name = self._random.choice(("div", "div", "div", "td")), ""
         elif tag in CUE_WORDS[cue] and self._chance(0.6):
             name = ""
         else:
