@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabstand.llm.arrays import batch_slices, expand_words, list_lengths, list_values, offsets_of, ranges, split_words
+from cabstand.llm.arrays import batch_slices, list_lengths, list_values, offsets_of, ranges
+from cabstand.llm.tokenizing import tokenize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCES_PER_SHARD = 1 << 33
 _MIN_SHARD_DOCUMENTS = 1024
 _TEXT_BYTES_AT_ONCE = 32 * 1024 * 1024
-_STRINGS_AT_ONCE = 256
-_SPACING_PROBE = " One two\nthree,\t4 five's  six\r\n"
 
 
 @dataclass(frozen=True)
@@ -92,11 +91,13 @@ def pack_documents(
     definition = context.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the tokenizer's own threads would only add overhead.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         packer = BestFit(settings.capacity, settings.open_bins)
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
         tokenizer = Tokenizer.from_str(definition.value)
         slices = batch_slices(batches, "text", _TEXT_BYTES_AT_ONCE)
-        pieces = (_cut(some["doc_id"], _tokenize(some["text"], tokenizer), settings) for some in slices)
+        pieces = (_cut(some["doc_id"], tokenize(some["text"], tokenizer), settings) for some in slices)
         for run in _runs(pieces, settings.run_tokens):
             lengths = run["length"].to_numpy()
             order = np.argsort(-lengths, kind="stable")
@@ -123,22 +124,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return gathered.selectExpr("sequence_id", "length", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
-def _tokenize(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """Each text's ids. A tokenizer that drops white space is asked only once for each distinct word."""
-
-    def encode(strings: list[str]) -> pa.ListArray:
-        encoded = (
-            tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(strings, _STRINGS_AT_ONCE)
-        )
-        chunks = [pa.array([each.ids for each in some], pa.list_(pa.uint32())) for some in encoded]
-        return pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()
-
-    if encode([_SPACING_PROBE]).flatten() != encode(_SPACING_PROBE.split()).flatten():
-        return encode(texts.fill_null("").to_pylist())
-    words = split_words(texts)
-    return expand_words(words, encode(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-
-
 def _cut(doc_ids: pa.Array, tokenized: pa.ListArray, settings: PackingSettings) -> pa.Table:
     totals = list_lengths(tokenized) + 1
     ids = np.insert(list_values(tokenized), np.cumsum(totals - 1), settings.end_id).astype(_ID_TYPE, copy=False)

@@ -3,14 +3,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabstand.llm.corpus import tokenizer_file
 from cabstand.llm.packing import BestFit, PackingSettings, assemble_sequences, pack_documents
 from cabstand.llm.queries import PACKING_TOKENIZER, packed_documents
+from cabstand.llm.tokenizing import tokenize
 from tests.llm.support import documents, stored, with_clashes
 from tests.support import assert_rows
 
@@ -67,3 +69,18 @@ def test_the_bitset_chooses_like_a_search_of_the_open_bins(lengths, open_bins):
             free_spaces.remove(free)
         if free > length:
             free_spaces = [*sorted(free_spaces, reverse=True)[: open_bins - 1], free - length]
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+
+
+PARTS = [*"aZÉéßİΣ.,!'1 \n\x0b\x1c\u0301\u00a0\u2160", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text() | st.lists(st.sampled_from(PARTS)).map("".join), max_size=20))
+def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert tokenize(pa.array(texts, pa.string()), tokenizer).to_pylist() == expected
