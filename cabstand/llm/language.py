@@ -8,9 +8,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.dedupe import top_per_key
+
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 SAMPLE_PASSAGES = 256
@@ -70,20 +72,22 @@ def fit_languages(
     rows = labelled.select(labelled[label_column].cast("string").alias("lang"), labelled[text_column].alias("text"))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     passages = rows.dropna().select("lang", F.substr("text", start, F.lit(passage_chars)).alias("passage"))
-    drawn = passages.distinct().withColumn("draw", F.xxhash64("passage")).where(F.col("passage").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
-    samples = (
-        drawn.withColumn("place", place)
-        .where(F.col("place") <= sample_passages)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("passage")).alias("passages"), F.max("draw").alias("last_draw"))
-        # The more passages a language has, the lower the draw at which its sample is full.
-        .orderBy(F.size("passages").desc(), "last_draw", "lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(samples) > MAX_LANGUAGES:
+    drawn = passages.where(F.col("passage").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("passage"))
+    offered = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("passages"))
+    languages = offered.orderBy(F.desc("passages"), "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
-    return LanguageModel({row.lang: _normalized(" ".join(row.passages)) for row in samples})
+    if not languages:
+        return LanguageModel({})
+
+    # Each language is thinned where its rows lie, so even the commonest sends on only a few samples' worth.
+    steps = {lang: max(count // (2 * sample_passages), 1) for lang, count in languages}
+    step = F.map_from_arrays(F.lit(list(steps)), F.lit(list(steps.values())))[F.col("lang")]
+    thinned = drawn.where(F.pmod("draw", step) == 0).distinct()
+    samples = {lang: [] for lang in steps}
+    for row in top_per_key(thinned, ["lang"], [F.col("draw"), F.col("passage")], sample_passages).collect():
+        samples[row.lang].append(row.passage)
+    return LanguageModel({lang: _normalized(" ".join(sorted(sample))) for lang, sample in samples.items()})
 
 
 def identify_languages(
