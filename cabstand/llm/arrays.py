@@ -104,6 +104,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers between tasks, with all that they hold."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class TopK:
     """The ``k`` best (score, id) pairs so far of each of several queries: higher scores, then smaller ids.
 

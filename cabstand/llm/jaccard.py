@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,29 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.arrays import list_array, list_lengths, list_values, mix, offsets_of
+from cabstand.llm.arrays import (
+    SLICE_BYTES,
+    batch_slices,
+    list_array,
+    list_lengths,
+    list_values,
+    mix,
+    offsets_of,
+    release_memory,
+    weighted_slices,
+)
 from cabstand.llm.shingles import Similarity, key_level, spare_keys
 from cabstand.llm.signature_tree import Signatures, promising_leaves
 from cabstand.operators.components import connected_components
 from cabstand.operators.joins import join_on_keys
 from cabstand.scratch import materialize
 
-BUCKET_SHINGLES = 4_000_000
+BUCKET_SHINGLES = 2_000_000
 CHUNK_SHINGLES = 2_000_000
 CHUNK_BITS = 1 << 29
 
+_KEYS_AT_ONCE = 500_000
+
 # The text's hash tells rows apart that repeat an id with another text.
 _IDENTITY = ["doc_id", "version"]
 
@@ -99,7 +111,7 @@ def _digests(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by the size, the 128-bit fingerprint and the part keys of its set."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in batch_slices(batches, "text", SLICE_BYTES):
             sets = similarity.shingle_sets(batch["text"])
             keys = [similarity.part_keys(shingles) for shingles in sets]
             yield (
@@ -108,6 +120,7 @@ def _digests(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 .append_column("fingerprint", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
                 .append_column("keys", list_array(np.concatenate(keys), [len(own) for own in keys]))
             )
+        release_memory()
 
     schema = "doc_id long, version long, n_shingles long, fingerprint binary, keys array<long>"
     if_linkable = F.expr("IF(doc_id IS NOT NULL AND n_shingles > 0, fingerprint, NULL)")
@@ -122,7 +135,8 @@ def _shared_keys(keyed: DataFrame, buckets: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (big[run] for big in batches for run in weighted_slices(list_lengths(big["keys"]), _KEYS_AT_ONCE))
+        for batch in slices:
             keys, ids = list_values(batch["keys"]), np.repeat(batch["doc_id"].to_numpy(), list_lengths(batch["keys"]))
             by_key = np.argsort(keys)
             surplus = by_key[2:][keys[by_key[2:]] == keys[by_key[:-2]]]
@@ -133,6 +147,7 @@ def _shared_keys(keyed: DataFrame, buckets: int) -> DataFrame:
             yield pa.record_batch(
                 {"bucket": used, "keys": list_array(keys[order], sizes), "ids": list_array(ids[order], sizes)}
             )
+        release_memory()
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
         keys, ids = list_values(bucket["keys"]), list_values(bucket["ids"])
@@ -141,7 +156,7 @@ def _shared_keys(keyed: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"key": keys[shared], "doc_id": ids[shared]})
 
     dealt = keyed.mapInArrow(deal, "bucket long, keys array<long>, ids array<long>")
-    return dealt.groupBy("bucket").applyInArrow(keep_shared, "key long, doc_id long")
+    return dealt.groupBy("bucket").applyInArrow(_releasing(keep_shared), "key long, doc_id long")
 
 
 def _neighbourhoods(shared: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({"node": tile["node"], "root": tile["node"].take(roots), "links": links}).filter(links > 0)
 
     schema = "node struct<doc_id: long, version: long>, root struct<doc_id: long, version: long>, links long"
-    return tiles.groupBy("neighbourhood", "low", "high").applyInArrow(join_tile, schema)
+    return tiles.groupBy("neighbourhood", "low", "high").applyInArrow(_releasing(join_tile), schema)
 
 
 def _linked_rows(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -229,3 +244,15 @@ def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
         while ((above := roots[roots]) != roots).any():
             roots = above
     return roots
+
+
+def _releasing(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``work``, followed for a large group by handing back the memory that it used."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = work(group)
+        if group.get_total_buffer_size() > SLICE_BYTES // 4:
+            release_memory()
+        return result
+
+    return run
