@@ -53,7 +53,8 @@ def test_tied_pairs_merge_from_the_left_at_every_width(codec, encode):
 
 
 def test_odd_rows(spark, codec, encode):
-    rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, "é\0"), (3, "é\0"), (4, "ab" * 50_000 + " word" * 50_000)]
+    rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, "é\0"), (3, "é\0")]
+    rows += [(4, "ab" * 50_000 + " word" * 50_000)]
     result = decode_ids(encode_texts(with_clashes(documents(spark, rows), "ids", "decoded"), codec), codec).collect()
     assert [tuple(row) for row in result] == [(n, t, encode(t or ""), (t or "").encode()) for n, t in rows]
 

@@ -30,7 +30,7 @@ LAYOUTS = {
     "class names": f"""<body class=sidebar><div id=cookieBar><p>This site keeps a note of your visit.</div>
         <div class="page has-sidebar"><div class=post-body>{BODY}<div class=ad-slot>Boats for sale, cheap.</div></div>
         <div class=comment-list><div><b>Ann</b><p>{REMARK}</div></div></div><div class=site-footer>{LINKS}</div>""",
-    "no hints": f"<div class=a1>{LINKS}</div><div class=b2>{BODY}</div><div class=c3>{LINKS}</div><div>© Courier</div>",
+    "no hints": f"<div class=a1>{LINKS}</div><div class=b2>{BODY}</div><div class=c3>{LINKS}</div><div>© Courier",
 }
 
 

@@ -45,8 +45,8 @@ def test_odd_rows_and_ties_over_many_shards_and_batches(spark):
     draw = random.Random(0)
     rows = [(n, " ".join(f"t{int(draw.paretovariate(0.6))}" for _ in range(n % 17))) for n in range(100, 900)]
     rows += [(n, "The same, T1 again") for n in range(1300, 900, -1)]
-    rows += [(0, None), (20, "..."), (None, "t1"), (40, "alone"), (60, "t2"), (60, "Été t3"), (7, "été"), (7, "été")]
-    rows += [(80, "t4 t5 " * 100_000 + "été")]
+    rows += [(0, None), (20, "..."), (None, "t1"), (40, "alone"), (60, "t2"), (60, "Été t3")]
+    rows += [(7, "été"), (7, "été"), (80, "t4 t5 " * 100_000 + "été")]
     table = with_clashes(documents(spark, rows), "id", "term", "score", "batch")
     result = search(build_index(table, shard_bytes=6000), table.where("doc_id % 20 = 0"), 5, batch_terms=100)
     assert_equals_exhaustive_search(result, rows, 5)
