@@ -34,9 +34,11 @@ BLOCK_DOCUMENTS = 256
 SHARD_SCHEMA = "ids array<long>, lengths array<long>, terms array<long>, holders array<int>, postings binary"
 
 # A list with fewer postings per block is cheaper to read than to bound, so it is its own bound.
-_LONG_LIST_POSTINGS = 12
-# Term scores are multiples of this, so that their sums are exact and the same in any order and any shard.
+_LONG_LIST_POSTINGS = 28
+# Term scores are single-precision multiples of this. In double precision their sums are then exact, and so the
+# same in any order and any shard.
 _SCORE_UNIT = 2.0**-30
+_EPSILON = float(np.finfo(np.float32).eps)
 
 
 class TermCounts(NamedTuple):
@@ -104,7 +106,7 @@ class BlockMaxShard:
         self._ids = np.pad(ids, (0, -len(ids) % BLOCK_DOCUMENTS)).reshape(-1, BLOCK_DOCUMENTS)
         term_of, documents, counts = _postings(shard, terms)
         scores = weights[term_of] * bm25.saturation(counts, (lengths / mean_length)[documents])
-        scores = np.ceil(scores / _SCORE_UNIT) * _SCORE_UNIT
+        scores = (np.ceil(scores / _SCORE_UNIT) * _SCORE_UNIT).astype(np.float32)
 
         block_of = documents // BLOCK_DOCUMENTS
         sizes = np.bincount(term_of, minlength=len(terms))
@@ -115,14 +117,14 @@ class BlockMaxShard:
 
         self._short_sizes = np.where(self._is_long, 0, sizes)
         self._short_starts = offsets_of(self._short_sizes)
-        self._short_documents, self._short_scores = documents[~in_long].astype(np.intp), scores[~in_long]
+        self._short_documents, self._short_scores = documents[~in_long], scores[~in_long]
 
         self._maxima = np.zeros((self._is_long.sum(), len(self._ids)))
         self._blocks = []
         by_block = np.flatnonzero(in_long)[np.argsort(block_of[in_long], kind="stable")]
         for block, own in enumerate(np.split(by_block, np.searchsorted(block_of[by_block], range(1, len(self._ids))))):
             lists, row_of = np.unique(self._long_number[term_of[own]], return_inverse=True)
-            decoded = np.zeros((len(lists), BLOCK_DOCUMENTS))
+            decoded = np.zeros((len(lists), BLOCK_DOCUMENTS), np.float32)
             decoded[row_of, documents[own] % BLOCK_DOCUMENTS] = scores[own]
             self._maxima[lists, block] = decoded.max(axis=1)
             self._blocks.append((lists, decoded))
@@ -130,40 +132,46 @@ class BlockMaxShard:
     def search(self, query_ids: np.ndarray, query_terms: Sequence[np.ndarray], k: int) -> tuple[TopK, int]:
         """Each query's exact top ``k`` in this shard, and how many (query, block) pairs had to be evaluated.
 
-        A document's bound is its score in the short lists plus its block's maxima in the long ones. It is a pivot
-        if that reaches the query's threshold, which rises as documents are scored. Blocks without a pivot are
-        skipped. Each query takes its most promising block first, so that its threshold starts high.
+        A block's bound is its best score in the short lists plus its maxima in the long ones. A query skips the
+        blocks whose bound is below its threshold, which rises as documents are scored. Each query takes its most
+        promising block first, so that its threshold starts high.
         """
         known = np.empty((len(query_ids), *self._ids.shape))
+        bounds = np.empty((len(query_ids), len(self._ids)))
         asks = np.zeros((len(query_ids), len(self._maxima)), bool)
         for query, terms in enumerate(query_terms):
             short = ranges(self._short_starts[terms], self._short_sizes[terms])
-            totals = np.bincount(self._short_documents[short], self._short_scores[short], self._ids.size)
+            totals = np.bincount(self._short_documents.take(short), self._short_scores.take(short), self._ids.size)
             known[query] = totals.reshape(self._ids.shape)
+            bounds[query] = known[query].max(axis=1)
             asks[query, self._long_number[terms[self._is_long[terms]]]] = True
-        ceilings = asks.astype(float) @ self._maxima
-        bounds = ceilings + known.max(axis=2)
+        bounds += asks.astype(float) @ self._maxima
 
-        best, evaluated = TopK(len(query_ids), k), 0
+        best, evaluated = TopK(len(query_ids), k, floors=_SCORE_UNIT), 0
         goes_first = bounds.argmax(axis=1)[:, None] == np.arange(len(self._ids))
         for due in (goes_first, ~goes_first):
-            for block, (lists, decoded) in enumerate(self._blocks):
-                thresholds = np.maximum(best.thresholds, _SCORE_UNIT)
-                live = np.flatnonzero(due[:, block] & (bounds[:, block] >= thresholds))
-                if not len(live):
-                    continue
-                scores = known[live, block]
-                pivots = np.flatnonzero((scores >= (thresholds - ceilings[:, block])[live, None]).any(axis=0))
-                span = slice(pivots[0], pivots[-1] + 1)
-                scores, ids = scores[:, span], self._ids[block, span]
-                scores += asks[live].take(lists, axis=1).astype(float) @ decoded[:, span]
-                entering = scores.max(axis=1) >= thresholds[live]
-                queries, scores = live[entering], scores[entering]
-                scores[(scores == 0) | (query_ids[queries, None] == ids)] = -np.inf
-                best.offer(queries, scores, ids)
-                evaluated += len(live)
+            for block, (lists, _) in enumerate(self._blocks):
+                live = np.flatnonzero(due[:, block] & (bounds[:, block] >= best.thresholds))
+                if len(live):
+                    self._evaluate(block, best, live, query_ids, asks[live].take(lists, axis=1), known[live, block])
+                    evaluated += len(live)
         return best, evaluated
 
+    def _evaluate(
+        self, block: int, best: TopK, live: np.ndarray, query_ids: np.ndarray, asks: np.ndarray, known: np.ndarray
+    ) -> None:
+        """Score a block's pivots exactly: the documents whose quick upper bound reaches a query's threshold."""
+        lists, decoded = self._blocks[block]
+        upper = asks.astype(np.float32) @ decoded
+        upper *= 1 + _EPSILON * (len(lists) + 2)
+        is_pivot = upper + known >= best.thresholds[live, None]
+        rows, pivots = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
+        if len(pivots):
+            scores = known[rows][:, pivots] + asks[rows].astype(float) @ decoded.take(pivots, axis=1).astype(float)
+            ids = self._ids[block, pivots]
+            scores[(scores == 0) | (query_ids[live[rows], None] == ids)] = -np.inf
+            best.offer(live[rows], scores, ids)
+
 
 def _postings(shard: pa.RecordBatch, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each posting of the sorted ``terms``: the term's place among them, the document's number and the count."""

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabstand.llm.arrays import TopK, batch_slices, list_array, list_values, offsets_of
 from cabstand.llm.inverted_index import SHARD_SCHEMA, BlockMaxShard, Bm25, build_shard, count_terms
@@ -19,8 +20,10 @@ from cabstand.scratch import materialize
 SHARD_BYTES = 32 * 1024 * 1024
 BATCH_TERMS = 1_000_000
 
-_RESULT = "query_id long, rank int, doc_id long, score double"
-_SCORES_AT_ONCE = 4_000_000
+# The queries that go through a shard together, and whose results one task then merges as a stream.
+_GROUP_QUERIES = 512
+_PARTIAL = "group long, query_ids array<long>, ids array<long>, scores array<double>"
+_RESULT = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "doc_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -81,30 +84,25 @@ def search(
             asked, weights, query_ids = (list_values(visit[name]) for name in ("asked", "weights", "query_ids"))
             shard = BlockMaxShard(visit, asked, weights, mean_length, bm25)
             terms = np.split(list_values(visit["codes"]), offsets_of(list_values(visit["sizes"]))[1:-1])
-            step = _SCORES_AT_ONCE // max(len(visit["ids"][0]), 1024) + 1
-            for start in range(0, len(query_ids), step):
-                best, _ = shard.search(query_ids[start : start + step], terms[start : start + step], k)
-                lists = {"query_ids": query_ids[start : start + step], "ids": best.ids, "scores": best.scores}
-                place = {"batch": visit["batch"], "queries": [len(query_ids)], "start": [start]}
-                yield pa.record_batch(place | _one_row(lists))
+            for start in range(0, len(query_ids), _GROUP_QUERIES):
+                group = slice(start, start + _GROUP_QUERIES)
+                best, _ = shard.search(query_ids[group], terms[group], k)
+                lists = {"query_ids": query_ids[group], "ids": best.ids, "scores": best.scores}
+                yield pa.record_batch({"group": [query_ids[start]]} | _one_row(lists))
 
     def merge(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, size), rows in groupby(_single_rows(partials), lambda row: (row[0][0].as_py(), row[1][0].as_py())):
-            best, query_ids = TopK(size, k), np.zeros(size, np.int64)
+        for query_ids, rows in groupby(_single_rows(partials), lambda row: row["query_ids"][0]):
+            best, everyone = TopK(len(query_ids), k), np.arange(len(query_ids))
             for row in rows:
-                places = row["start"][0].as_py() + np.arange(len(row["query_ids"][0]))
-                query_ids[places] = list_values(row["query_ids"])
-                best.offer(places, *(list_values(row[name]).reshape(-1, k) for name in ("scores", "ids")))
+                best.offer(everyone, *(list_values(row[name]).reshape(-1, k) for name in ("scores", "ids")))
             found, places, ids, scores = best.pairs()
-            yield pa.record_batch(
-                {"query_id": query_ids[found], "rank": places.astype(np.int32) + 1, "doc_id": ids, "score": scores}
-            )
+            ranks = places.astype(np.int32) + 1
+            yield pa.record_batch([query_ids.values.take(found), ranks, ids, scores], _RESULT)
 
     # Tasks read their shards and their batches straight from storage, so neither side is shuffled or broadcast.
     visits = index.shards.hint("shuffle_replicate_nl").join(batches)
-    partial = "batch long, queries long, start long, query_ids array<long>, ids array<long>, scores array<double>"
-    partials = visits.mapInArrow(search_shards, partial)
-    return partials.repartition("batch").sortWithinPartitions("batch").mapInArrow(merge, _RESULT)
+    partials = visits.mapInArrow(search_shards, _PARTIAL).repartition("group").sortWithinPartitions("group")
+    return partials.mapInArrow(merge, from_arrow_schema(_RESULT))
 
 
 def _query_batches(queries: DataFrame, weights: DataFrame, batch_terms: int) -> DataFrame:
