@@ -81,8 +81,11 @@ def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> Data
     return rows.mapInArrow(lambda batches: _batches(render_all(batches), _FORMATTED), from_arrow_schema(_FORMATTED))
 
 
-def summarize_formatted(formatted: DataFrame) -> DataFrame:
-    """Read ``format_conversations`` back: per conversation, counts and digests of its turns and its trained text."""
+def summarize_formatted(formatted: DataFrame, in_order: bool = False) -> DataFrame:
+    """Read formatted parts back: per conversation, counts and digests of its turns and its trained text.
+
+    Parts that come straight from ``format_conversations`` are ``in_order`` and need no second shuffle.
+    """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, parts in groupby(_rows(batches), itemgetter(0)):
@@ -98,7 +101,7 @@ def summarize_formatted(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(text)
             yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted if in_order else formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     rows = ordered.select("conv_id", "text", "loss_spans")
     return rows.mapInArrow(lambda batches: _batches(summarize(batches), _SUMMARY), from_arrow_schema(_SUMMARY))
 

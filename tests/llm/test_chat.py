@@ -56,7 +56,8 @@ def test_odd_rows_and_long_conversations(spark):
         summary(None, ("assistant", long_text)),
         summary(2, *long_chat),
     ]
-    assert_rows(summarize_formatted(formatted).drop("formatted_chars"), expected)
+    assert_rows(summarize_formatted(formatted, in_order=True).drop("formatted_chars"), expected)
+    assert_rows(summarize_formatted(formatted.repartition(5)).drop("formatted_chars"), expected)
     assert all(len(row.text) < 1100 for row in formatted.where("conv_id = 2").collect())
 
 
