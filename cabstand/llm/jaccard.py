@@ -2,7 +2,8 @@
 
 1. Documents with equal sets are reduced to one, whatever their number.
 2. Sets that share a rare part key meet in a neighbourhood; every link lies within one.
-3. A neighbourhood is cut into chunks that fit a task, and each pair of chunks is joined by signature trees.
+3. A neighbourhood is cut into chunks that fit a task, and each pair of chunks is joined by signature trees. The
+   chunks of a crowd's clique need not meet each other, so a huge group of close copies costs linear work.
 4. Tasks report a link count and a local root per set, never pairs, and the roots are merged into components.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import (
@@ -27,6 +28,7 @@ from cabstand.llm.arrays import (
     release_memory,
     weighted_slices,
 )
+from cabstand.llm.cliques import clique_links, with_cliques
 from cabstand.llm.shingles import Similarity, key_level, spare_keys
 from cabstand.llm.signature_tree import Signatures, promising_leaves
 from cabstand.operators.components import connected_components
@@ -95,8 +97,10 @@ def _match(texts: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = join_on_keys(digests, sets.select(*_IDENTITY), _IDENTITY, "left_semi").select("doc_id", "keys")
     buckets = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
     neighbours = _neighbourhoods(materialize(_shared_keys(keyed, buckets)))
-    members = materialize(sets.select(*_IDENTITY, "node", "copies", "n_shingles").join(neighbours, "doc_id"))
-    found = materialize(_join_tiles(_tiles(members, texts), similarity))
+    wanted = materialize(sets.select(*_IDENTITY, "node", "copies", "n_shingles").join(neighbours, "doc_id"))
+    fetched = materialize(join_on_keys(texts, wanted, _IDENTITY, "inner").dropDuplicates(_IDENTITY))
+    members = with_cliques(fetched, similarity)
+    found = materialize(_join_tiles(_tiles(members), similarity).unionByName(clique_links(members)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = links.join(connected_components(found.select("node", "root")), "node", "left")
@@ -178,18 +182,14 @@ def _neighbourhoods(shared: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(F.collect_set("home").alias("neighbourhoods"))
 
 
-def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each member's text once per tile, the pair of its own chunk and any chunk of the same neighbourhood."""
-    placed = F.explode("neighbourhoods").alias("neighbourhood")
-    shingles = F.sum("n_shingles").cast("double")
-    chunks = F.ceil(F.greatest(shingles / CHUNK_SHINGLES, F.sqrt(shingles * F.count("*") / CHUNK_BITS)))
-    sized = members.select("n_shingles", placed).groupBy("neighbourhood").agg(chunks.alias("chunks"))
-    split = materialize(sized.where("chunks > 1"))
-
-    with_text = join_on_keys(texts, members, _IDENTITY, "inner").dropDuplicates(_IDENTITY).select("*", placed)
-    chunked = join_on_keys(with_text, split, ["neighbourhood"], "left").fillna({"chunks": 1})
-    return chunked.selectExpr(
-        "*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS other"
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each member's text once per tile, the pair of its own chunk and one of the same neighbourhood that it meets."""
+    placed = members.select("*", F.explode("neighbourhoods").alias("neighbourhood"))
+    cut = join_on_keys(placed, materialize(_cuts(placed)), ["neighbourhood"], "left").fillna({"loose": 1, "tight": 0})
+    return cut.selectExpr(
+        "*",
+        "IF(clique = core, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose)) AS chunk",
+        "explode(slice(sequence(0, loose + tight), 1, int(IF(clique = core, loose, loose + tight)))) AS other",
     ).selectExpr(
         "neighbourhood",
         "least(chunk, other) AS low",
@@ -198,10 +198,33 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
         "node",
         "copies",
         "text",
-        "filter(neighbourhoods, name -> name < neighbourhood) AS earlier",
+        "filter(neighbourhoods, name -> name < neighbourhood OR name <=> clique) AS earlier",
     )
 
 
+def _cuts(placed: DataFrame) -> DataFrame:
+    """Per neighbourhood, unless it is one plain chunk: how it is cut.
+
+    Its largest clique is its ``core`` and has ``tight`` chunks; all its other sets have ``loose`` ones.
+    """
+    blocks = placed.groupBy("neighbourhood", "clique").agg(
+        F.sum("n_shingles").alias("shingles"), F.count("*").alias("sets")
+    )
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("shingles", "sets", "clique")))
+    shingles, sets = (F.coalesce(largest[name], F.lit(0)) for name in ("shingles", "sets"))
+    sized = blocks.groupBy("neighbourhood").agg(
+        largest["clique"].alias("core"),
+        _chunks(shingles, sets).alias("tight"),
+        _chunks(F.sum("shingles") - shingles, F.sum("sets") - sets).alias("loose"),
+    )
+    return sized.where("tight > 0 OR loose > 1")
+
+
+def _chunks(shingles: Column, sets: Column) -> Column:
+    """Into how many chunks sets must be cut so that neither the shingles nor the bitmaps of one are too many."""
+    return F.ceil(F.greatest(shingles / CHUNK_SHINGLES, F.sqrt(shingles / CHUNK_BITS * sets)))
+
+
 def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: the ``links`` found there, and the least node that they lead to as ``root``."""
 
@@ -221,7 +244,7 @@ def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked_rows(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links between a tile's two chunks, leaf by leaf. A pair counts only in the first neighbourhood it shares."""
+    """The links between a tile's two chunks, leaf by leaf, but for those of a clique or an earlier neighbourhood."""
     sets = Signatures(similarity.shingle_sets(tile["text"].combine_chunks()))
     earlier = Signatures(np.split(list_values(tile["earlier"]), offsets_of(list_lengths(tile["earlier"]))[1:-1]))
     chunk_of = tile["chunk"].to_numpy()

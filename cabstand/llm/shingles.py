@@ -38,6 +38,11 @@ class Similarity:
         """Whether sets link, given the size of their intersection and the sum of their sizes."""
         return 100 * overlap >= self.percent * (size_sum - overlap)
 
+    def is_close(self, shingles: np.ndarray, pivot: np.ndarray) -> bool:
+        """Whether a set links with every other close one, even if the two lack different shingles of the pivot."""
+        held = len(np.intersect1d(shingles, pivot, assume_unique=True))
+        return self.links(2 * held - len(pivot), 2 * len(shingles))
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A shorter text is one shingle."""
         sets = []

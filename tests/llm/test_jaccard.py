@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabstand.llm import jaccard
+from cabstand.llm import cliques, jaccard
 from cabstand.llm.arrays import mix
 from cabstand.llm.jaccard import drop_near_duplicates, jaccard_components
 from cabstand.llm.queries import similar_documents
@@ -49,7 +49,9 @@ def test_the_whole_table_equals_brute_force(spark, data_dir):
     assert_rows(similar_documents(spark, data_dir), expected)
 
 
-def test_odd_rows_chains_and_crowds_cut_into_chunks_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_sets", [cliques.CROWD_SETS, 2])
+def test_odd_rows_chains_and_crowds_cut_into_chunks_equal_brute_force(spark, monkeypatch, crowd_sets):
+    monkeypatch.setattr(cliques, "CROWD_SETS", crowd_sets)
     monkeypatch.setattr(jaccard, "CHUNK_BITS", 200_000)
     monkeypatch.setattr(jaccard, "BUCKET_SHINGLES", 50_000)
     draw = random.Random(1)
@@ -68,6 +70,27 @@ def test_odd_rows_chains_and_crowds_cut_into_chunks_equal_brute_force(spark, mon
     assert_rows(jaccard_components(clashing, Similarity(4, 85)), brute_force_components(rows, 4, 85))
 
 
+@pytest.mark.parametrize("stragglers", [0, 4])
+def test_a_crowd_of_close_copies_travels_at_most_once_however_many_chunks_it_fills(spark, monkeypatch, stragglers):
+    monkeypatch.setattr(jaccard, "CHUNK_SHINGLES", 3_000)
+    sent, join_tiles = [], jaccard._join_tiles
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda tiles, rule: sent.append(tiles) or join_tiles(tiles, rule))
+    crowd = [(10 + n, f"{words(0, 60)} own{n % 280}") for n in range(300)]
+    rows = crowd + [(n, f"{words(0, 60)} own{n} {words(100 * n + 100, 8 + n)}") for n in range(stragglers)]
+    assert_rows(jaccard_components(documents(spark, rows), Similarity(4, 85)), brute_force_components(rows, 4, 85))
+    assert sent[0].where("node.doc_id >= 10").count() <= (280 if stragglers else 0)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(1, 200), st.sampled_from([50, 80, 85, 100]), st.lists(st.integers(0, 12), min_size=4, max_size=4))
+def test_sets_close_to_one_pivot_link_even_if_they_lack_different_shingles(size, percent, changes):
+    similarity, pivot = Similarity(5, percent), np.arange(size)
+    first = np.r_[pivot[changes[0] :], 1000 : 1000 + changes[1]]
+    second = np.r_[pivot[: max(size - changes[2], 0)], 2000 : 2000 + changes[3]]
+    if similarity.is_close(first, pivot) and similarity.is_close(second, pivot):
+        assert similarity.links(len(np.intersect1d(first, second)), len(first) + len(second))
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = ODD_ROWS[:14]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, rows[3]]), "row", "version", "count"))
