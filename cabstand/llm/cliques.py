@@ -43,7 +43,8 @@ def clique_links(members: DataFrame) -> DataFrame:
     """Per ``node`` of a clique: its least node as ``root``, and the ``copies`` of its other sets as ``links``."""
     within = members.where("clique IS NOT NULL").select("node", "copies", "clique")
     totals = within.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return join_on_keys(within, totals, ["clique"], "inner").selectExpr("node", "root", "total - copies AS links")
+    joined = join_on_keys(within, materialize(totals), ["clique"], "inner")
+    return joined.selectExpr("node", "root", "total - copies AS links")
 
 
 def _pivots(crowded: DataFrame, similarity: Similarity) -> DataFrame:
