@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabstand.llm.arrays import batch_slices, list_lengths, list_values, offsets_of, ranges
+from cabstand.llm.arrays import batch_slices, list_lengths, list_values, offsets_of, ranges, release_memory
 from cabstand.llm.tokenizing import tokenize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCES_PER_SHARD = 1 << 33
 _MIN_SHARD_DOCUMENTS = 1024
-_TEXT_BYTES_AT_ONCE = 32 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,7 @@ def pack_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         packer = BestFit(settings.capacity, settings.open_bins)
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
-        tokenizer = Tokenizer.from_str(definition.value)
-        slices = batch_slices(batches, "text", _TEXT_BYTES_AT_ONCE)
-        pieces = (_cut(some["doc_id"], tokenize(some["text"], tokenizer), settings) for some in slices)
+        pieces = _pieces(batches, Tokenizer.from_str(definition.value), settings)
         for run in _runs(pieces, settings.run_tokens):
             lengths = run["length"].to_numpy()
             order = np.argsort(-lengths, kind="stable")
@@ -105,6 +103,7 @@ def pack_documents(
             places[order] = [packer.place(length) for length in lengths[order].tolist()]
             run = run.append_column("sequence_id", pa.array(first_sequence + places[:, 0]))
             yield from run.append_column("offset", pa.array(places[:, 1])).to_batches(1024)
+        release_memory()
 
     rows = documents.select(
         documents[id_column].cast("long").alias("doc_id"), documents[text_column].cast("string").alias("text")
@@ -124,6 +123,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return gathered.selectExpr("sequence_id", "length", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
+def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, settings: PackingSettings) -> Iterator[pa.Table]:
+    for some in batch_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+        release_memory()
+        yield _cut(some["doc_id"], tokenize(some["text"], tokenizer), settings)
+
+
 def _cut(doc_ids: pa.Array, tokenized: pa.ListArray, settings: PackingSettings) -> pa.Table:
     totals = list_lengths(tokenized) + 1
     ids = np.insert(list_values(tokenized), np.cumsum(totals - 1), settings.end_id).astype(_ID_TYPE, copy=False)

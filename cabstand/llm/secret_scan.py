@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.arrays import release_memory
+
 PLACEHOLDER = "[REDACTED]"
 
 
@@ -148,6 +150,7 @@ def redact_secrets(
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
+        release_memory()
         scanned = zip(texts, scanner.scan(texts))
         return pa.array((_redacted(text.as_py(), spans, placeholder) for text, spans in scanned), pa.string())
 
