@@ -71,7 +71,7 @@ class StarSchema:
             lambda: self.locations.replace(common_zones(zones)),
             lambda: self.vendors.replace(models.vendor_dimension(unioned)),
         )
-        load_trip_fact(self.fact, models.trip_fact(enriched, locations), full_refresh, pickups=unioned)
+        load_trip_fact(self.fact, enriched, full_refresh, partial(models.trip_fact, locations=locations))
         self.revenue.replace(models.monthly_revenue(self.fact.read()))
 
     def define_views(self, data: Dataset) -> dict[Service, DataFrame]:
@@ -85,10 +85,19 @@ class StarSchema:
         """Go from gzipped monthly CSV files to the revenue report, storing the raw tables and the fact."""
         raw = converter.build_raw_tables(self.warehouse, TAXIS, months_of(*years))
         trips = union_all(common_trips(rows, service) for service, rows in raw.items())
-        fact = models.fact_of_trips(trips, locations, payment_types, self.window)
-        load_trip_fact(self.fact, fact, full_refresh=True, pickups=models.reportable_trips(trips, self.window))
+        self.load_fact(trips, locations, payment_types, full_refresh=True)
         return self.publish_revenue(self.fact.read())
 
+    def load_fact(
+        self, trips: DataFrame, locations: DataFrame, payment_types: DataFrame, full_refresh: bool = False
+    ) -> None:
+        """Load delivered taxi trips into the fact with no stored steps between, shuffling only the staged columns."""
+
+        def widen(staged: DataFrame) -> DataFrame:
+            return models.trip_fact(models.enrich_trips(staged, payment_types), locations)
+
+        load_trip_fact(self.fact, models.stage_taxi_trips(trips, self.window), full_refresh, widen)
+
     def publish_revenue(self, trips: DataFrame) -> DataFrame:
         """Replace the revenue report by that of trips with a ``pickup_zone``, and log its checks."""
         report = self.revenue.replace(models.monthly_revenue(trips))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,28 +26,36 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LOOKBACK = timedelta(days=3)
 
+# Derives a table's columns from trips, keeping each trip and its pickup.
+Widening = Callable[[DataFrame], DataFrame]
 
-def load_new_trips(
-    table: Table, trips: DataFrame, full_refresh: bool = False, pickups: DataFrame | None = None
-) -> None:
+
+def load_new_trips(table: Table, trips: DataFrame, full_refresh: bool = False, widen: Widening | None = None) -> None:
     """Append the trips picked up strictly after the latest stored pickup, or all if nothing is stored.
 
     This is the cheapest load, and a repeat adds nothing, but trips that are delivered late are never
-    seen. ``full_refresh`` recovers them by replacing the table with all of ``trips``. ``pickups`` may be
-    the same trips before any joins, from which the write is then sized.
+    seen. ``full_refresh`` recovers them by replacing the table with all of ``trips``. ``widen`` runs in the
+    writing tasks, so the ids and texts that it adds are never shuffled.
     """
     mark = None if full_refresh else high_water_mark(table, "pickup_datetime")
     log.info("loading %s from its high-water mark %s", table.name, mark)
-    sizes = table.sizes_of(high_water_filter(pickups or trips, "pickup_datetime", mark))
+    dealt, target = table.deal_out(high_water_filter(trips, "pickup_datetime", mark))
+    rows = widen(dealt) if widen else dealt
     if full_refresh:
-        table.replace(trips, sizes)
+        target.replace(rows)
     else:
-        append_new_columns(table, high_water_filter(trips, "pickup_datetime", mark), sizes)
+        append_new_columns(target, rows)
+
+
+def load_trip_fact(table: Table, trips: DataFrame, full_refresh: bool = False, widen: Widening | None = None) -> None:
+    """Load trips as :func:`load_new_trips` does, refusing them unless they end up with the fact's columns."""
 
+    def to_fact(rows: DataFrame) -> DataFrame:
+        return enforce_contract(widen(rows) if widen else rows, FACT_SCHEMA)
 
-def load_trip_fact(table: Table, fact: DataFrame, full_refresh: bool = False, pickups: DataFrame | None = None) -> None:
-    """Load fact rows as :func:`load_new_trips` does, refusing them unless they have the declared columns."""
-    load_new_trips(table, enforce_contract(fact, FACT_SCHEMA), full_refresh, pickups)
+    # A refusal comes before any row is read.
+    to_fact(trips)
+    load_new_trips(table, trips, full_refresh, to_fact)
 
 
 def publish_conforming(table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:

@@ -222,8 +222,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Dataset, StarSchema]:
 
 
 def _load_fact(star: StarSchema, trips: DataFrame, data: Dataset) -> None:
-    fact = models.fact_of_trips(trips, data.zones(), data.table("payment_type_lookup"))
-    loads.load_trip_fact(star.fact, fact, pickups=models.reportable_trips(trips))
+    star.load_fact(trips, data.zones(), data.table("payment_type_lookup"))
 
 
 def _trip_versions(data: Dataset) -> DataFrame:

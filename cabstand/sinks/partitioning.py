@@ -44,6 +44,9 @@ class Partitioning:
         truncate = to_day if self.grain == "day" else month_start
         return truncate(time or self.source)
 
+    def with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.column, self.period())
+
     def each_period(self, *times: str) -> Column:
         """The partition column, once for ``source`` or for each of the given time columns."""
         return F.explode(F.array(*(self.period(time) for time in times or (self.source,)))).alias(self.column)
@@ -63,7 +66,7 @@ class Partitioning:
     def gather(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
         """Add the partition column, and send each period to one task, or to as many as ``slices`` says."""
         spark = rows.sparkSession
-        rows = rows.withColumn(self.column, self.period())
+        rows = self.with_period(rows)
         cores = spark.sparkContext.defaultParallelism
         large = {period: count for period, count in slices.items() if count > 1}
         tasks = max(cores, min(len(slices), 2 * cores), 2 * sum(large.values()))

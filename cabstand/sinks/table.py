@@ -7,11 +7,11 @@ whoever opens the table next finishes putting it in place. A replacement is like
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import posixpath
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
@@ -35,7 +35,7 @@ Sizes = Mapping[Period, int]
 Notes = Mapping[str, str]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """Reads and writes one table, for the one job at a time that maintains it. Others query it by name.
 
@@ -44,12 +44,14 @@ class Table:
 
     A partitioned write first counts its rows per period, so that a small period gets one file and a huge
     one many tasks. A caller that knows roughly passes ``sizes`` instead; an empty one means all are small.
+    A caller that derives bulky columns can do so after the shuffle; see :meth:`deal_out`.
     """
 
     spark: SparkSession
     name: str
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
+    shuffles: bool = True
 
     @property
     def short_name(self) -> str:
@@ -91,6 +93,12 @@ class Table:
         """The row counts of those of the partitions that have rows, from file footers."""
         return self.partitioning.sizes_of(self.scan().where(self.partitioning.among(periods)))
 
+    def deal_out(self, rows: DataFrame) -> tuple[DataFrame, Table]:
+        """The rows in their writing tasks, and this table as one that writes rows where they lie."""
+        if self.partitioning:
+            rows = self._without_period(self.partitioning.gather(rows, self._slices(rows, None)))
+        return rows, dataclasses.replace(self, shuffles=False)
+
     def ensure(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -214,7 +222,7 @@ class Table:
         return {_period_of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def _successor(self) -> Table:
-        return Table(self.spark, f"{self.name}__successor", self.partitioning, self.cluster_by)
+        return dataclasses.replace(self, name=f"{self.name}__successor")
 
     def _create(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
         columns, layout = dict(schema), ""
@@ -246,13 +254,16 @@ class Table:
         return rows.drop(self.partitioning.column) if self.partitioning else rows
 
     def _slices(self, rows: DataFrame, sizes: Sizes | None) -> dict[Period, int]:
+        if not self.shuffles:
+            return {}
         return slices_needed(self.spark, self.sizes_of(rows) if sizes is None else sizes)
 
     def _laid_out(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
         """The rows in the table's columns, dealt to their writing tasks and sorted."""
         order = self.cluster_by
         if layout := self.partitioning:
-            rows, order = layout.gather(rows, slices), (layout.column, *order)
+            rows = layout.gather(rows, slices) if self.shuffles else layout.with_period(rows)
+            order = (layout.column, *order)
         columns = dict(self.spark.table(self.name).dtypes)
         if unknown := {name.lower() for name in rows.columns} - {name.lower() for name in columns}:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")

@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabstand.operators import joins, merge, sizing
@@ -14,6 +15,7 @@ from cabstand.plans.audits import queries as audits
 from cabstand.plans.layout import study
 from cabstand.plans.reports import queries as reports
 from cabstand.plans.star import models
+from cabstand.plans.star.build import StarSchema
 from cabstand.scratch import materialize, shared_folder
 from cabstand.services import YELLOW
 from cabstand.session import session_with
@@ -32,6 +34,22 @@ def test_the_fact_is_built_without_a_shuffle(spark, data_dir):
     assert (shuffles(plan), plan.count("BroadcastHashJoin")) == (0, 3)
 
 
+def test_the_fact_is_written_with_one_shuffle_that_comes_before_its_ids_and_texts(data_dir, warehouse, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(planned(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    data = Dataset(warehouse.spark, data_dir)
+    StarSchema(warehouse).load_fact(data.trips(), data.zones(), data.table("payment_type_lookup"))
+    (plan,) = plans
+    after, before = plan.split("Exchange hashpartitioning")
+    assert "md5" in after and "md5" not in before
+    assert after.count("BroadcastHashJoin") == 3
+
+
 def test_monthly_revenue_filters_in_the_scan_reads_few_columns_and_shuffles_once(spark, data_dir):
     data = Dataset(session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"}), data_dir)
     located = models.with_zones(models.reportable_trips(data.trips()), data.zones(), ("pickup",))
