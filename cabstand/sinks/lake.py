@@ -21,10 +21,12 @@ from cabstand.sources.monthly_files import MonthlyFile, find_monthly_files, sour
 log = logging.getLogger(__name__)
 
 # Spark packs small files into one task, whose output would then hold several headers. These settings
-# give every compressed part a task, and so an output file, of its own.
+# give every compressed part a task, and so an output file, of its own. With room for a second open file,
+# which a task never needs, the writer streams the lines in their order instead of sorting them by month.
 _ONE_TASK_PER_PART = {
     "spark.sql.files.openCostInBytes": str(1 << 40),
     "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 
@@ -42,7 +44,7 @@ class Lake:
         return files
 
     def land_files(self, files: Sequence[MonthlyFile]) -> None:
-        """Decompress one service's files into the lake in a single job without a shuffle.
+        """Decompress one service's files into the lake in a single job without a shuffle or a sort.
 
         Each month is staged and then swapped in whole, so landing it again replaces it, and a stopped
         job leaves no month half written.
@@ -53,9 +55,7 @@ class Lake:
         (
             session_with(self.spark, _ONE_TASK_PER_PART)
             .read.text([file.path for file in files], recursiveFileLookup=True)
-            .withColumns({"file_name": source_file_name(service), "line_order": F.monotonically_increasing_id()})
-            .sortWithinPartitions("file_name", "line_order")
-            .drop("line_order")
+            .withColumn("file_name", source_file_name(service))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
             .partitionBy("file_name")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ LINE_SQL = r"trim(TRAILING '\r' FROM line)"
 # Columns that a scan adds to say where a line came from.
 ORIGIN_COLUMNS = ("service", "file_name", "file_month")
 
-# One task reads a file or part. Above this size its lines are spread out before any further work.
+# Up to this size one task reads a file. A larger plain file is read in ranges, and the lines of a larger gzipped
+# one, which only one task can unpack, are spread out before any further work.
 LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 
@@ -74,6 +76,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return reader.options(**LINE_OPTIONS).schema("line string").csv(paths).selectExpr(f"{LINE_SQL} AS line")
 
 
+def scan_line_ranges(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of :func:`scan_lines` as two scans that many tasks share: those with content, and the blank ones.
+
+    The CSV reader knows the header in whichever range it reads but skips blank lines, which the text reader keeps.
+    """
+    with_content = spark.read.options(**LINE_OPTIONS).csv(paths, "line string", multiLine=False)
+    every = spark.read.text(paths, recursiveFileLookup=True).selectExpr("value AS line")
+    return with_content, every.where(r"line RLIKE r'^[\x00-\x20]+\z'")
+
+
 def split_lines(lines: DataFrame, names: Sequence[str], counted: bool = False) -> DataFrame:
     """Replace ``line`` by its fields, bound to ``names`` by position, as text.
 
@@ -110,11 +122,17 @@ def add_source_file(lines: DataFrame, service: Service) -> DataFrame:
 def scan_by_position(
     spark: SparkSession, files: Sequence[MonthlyFile], names: Sequence[str], counted: bool = False
 ) -> DataFrame:
-    """One scan of one service's files, whatever their headers say, with the ``ORIGIN_COLUMNS``."""
-    lines = add_source_file(scan_lines(spark.read, [file.path for file in files]), files[0].service)
-    if any(file.size > LARGE_FILE_BYTES for file in files):
-        lines = lines.hint("rebalance")
-    return split_lines(lines, names, counted)
+    """The lines of one service's files, whatever their headers say, with the ``ORIGIN_COLUMNS``."""
+    large = [file for file in files if file.size > LARGE_FILE_BYTES]
+    located = partial(add_source_file, service=files[0].service)
+    scans = []
+    if paths := [file.path for file in files if file not in large]:
+        scans.append(located(scan_lines(spark.read, paths)))
+    if paths := [file.path for file in large if file.path.endswith(".gz")]:
+        scans.append(located(scan_lines(spark.read, paths)).hint("rebalance"))
+    if paths := [file.path for file in large if not file.path.endswith(".gz")]:
+        scans += map(located, scan_line_ranges(spark, paths))
+    return split_lines(union_all(scans), names, counted)
 
 
 def scan_by_name(spark: SparkSession, headers: Mapping[MonthlyFile, Header], counted: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cabstand.periods import Month
 from cabstand.plans.loading import relational
@@ -21,12 +22,14 @@ from cabstand.plans.loading.quarantine import LostLinesError, load_with_quaranti
 from cabstand.plans.loading.replacing import rebuild_from_files
 from cabstand.plans.loading.tolerant import tolerant_scan
 from cabstand.services import FHV, GREEN, YELLOW
+from cabstand.session import session_with
 from cabstand.sinks.database import Database
 from cabstand.sinks.lake import Lake
 from cabstand.sinks.partitioning import by_pickup_date
 from cabstand.sinks.warehouse import Warehouse
+from cabstand.sources import csv_files
 from cabstand.sources.archive import write_csv_files
-from cabstand.sources.csv_files import count_fields, scan_fields
+from cabstand.sources.csv_files import count_fields, scan_by_position, scan_fields
 from cabstand.sources.monthly_files import NothingToLoadError, find_monthly_files, match_monthly_files
 from cabstand.sources.parquet_files import parquet_union_by_name, read_monthly_trips
 from cabstand.streaming.file_ingest import FileIngestStream
@@ -54,6 +57,24 @@ def test_fields_and_their_number_agree_with_pythons_csv_module(spark, tmp_path):
     assert_rows(scanned, [(*(field or None for field in (record + [""] * 4)[:4]), len(record)) for record in records])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_give_the_same_lines_and_plain_ones_are_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
+    odd = ["   ", "\t", "a,b", ' x ,"unclosed', "#1,2", "é,\\"]
+    lines = [line for number in range(300) for line in (f"{number},{number}", odd[number % len(odd)])]
+    content = line_end.join(["a,b", *lines, ""]).encode()
+    (tmp_path / "yellow_tripdata_2019-01.csv").write_bytes(content)
+    (tmp_path / "yellow_tripdata_2019-02.csv.gz").write_bytes(gzip.compress(content))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "500"})
+    files = match_monthly_files(session, str(tmp_path), ["*"])
+    as_small = scan_by_position(session, files, ["a", "b"], counted=True).collect()
+    assert len(as_small) == 2 * len(lines)
+
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    assert_rows(scan_by_position(session, files, ["a", "b"], counted=True), as_small)
+    per_task = scan_by_position(session, files[:1], ["a", "b"]).groupBy(F.spark_partition_id()).count()
+    assert max(task["count"] for task in per_task.collect()) < len(lines) / 4
+
+
 def test_a_large_file_is_restored_as_ordered_parts_with_headers(spark, tmp_path):
     big = [(n * n, "big.csv", f"line {n}") for n in range(50)]
     stored = [*random.Random(6).sample(big, len(big)), (7, "small.csv", "only"), (8, "unlisted.csv", "lost")]
@@ -124,6 +145,17 @@ def test_landing_keeps_every_character_and_replaces_a_month_whole(spark, tmp_pat
     assert (landed(JAN), landed(FEB)) == (["h1,h2\n3,4\n"], ["header,alone\n"])
 
 
+def test_landing_streams_lines_in_their_order(spark, tmp_path):
+    lines = [str(number) for number in random.Random(7).sample(range(20_000), 20_000)]
+    for month in (JAN, FEB):
+        write_gzip(tmp_path / "inbox" / YELLOW.file_name(month, "csv.gz"), "header", *lines)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.land(str(tmp_path / "inbox"), YELLOW, [JAN, FEB])
+    for month in (JAN, FEB):
+        (landed,) = Path(lake.location(YELLOW, [month])).glob("part*")
+        assert landed.read_text().splitlines() == ["header", *lines]
+
+
 def test_a_database_load_binds_by_name_numbers_lines_and_survives_a_bad_successor(spark, tmp_path):
     header = "fare_amount,surplus,VENDORID,tpep_pickup_datetime"
     write_gzip(tmp_path / "yellow_tripdata_2019-01.csv.gz/part-1.gz", header, "9,x,2.0,2019-03-10 02:30:00", "8")
