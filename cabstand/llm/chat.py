@@ -13,17 +13,21 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cabstand.operators.joins import join_on_keys
+from cabstand.scratch import materialize
+
 PART_CHARS = 1_000_000
+SECTION_TURNS = 1024
 TRAINED_ROLE = "assistant"
 
 BEGIN = "<s>"
@@ -41,9 +45,13 @@ _ROLES = {tuple(filter(None, markers)): role for role, markers in MARKERS.items(
 _CLOSERS = {*(closer for _, closer in MARKERS.values()), OTHER_MARKERS[-1]}
 _TURN_OVERHEAD_CHARS = 16
 _BATCH_CHARS = 4_000_000
+_LAST_SECTION = (1 << 63) - 1
 
+_PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int32()}
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_FORMATTED = pa.schema({"conv_id": pa.int64(), "part": pa.int32(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)})
+_FORMATTED = pa.schema({**_PLACE, "text": pa.string(), "loss_spans": pa.list_(_SPAN)})
+_COUNTS = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), pa.int64())
+_READING = pa.schema({**_PLACE, **_COUNTS, "turns": pa.binary(), "trained": pa.binary()})
 _SUMMARY = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -61,49 +69,50 @@ class Turn(NamedTuple):
     text: str
 
 
-def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, part_chars: int = PART_CHARS, section_turns: int = SECTION_TURNS
+) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as chats, each a ``text`` with its ``loss_spans``.
+
+    The spans are the code point ranges of the assistant's contents. A conversation of more than ``section_turns``
+    rows ``is_cut``: each run of that many turn numbers is a ``section``, which any task may render. A section is
+    streamed, never gathered: once it passes ``part_chars``, it goes on in a further ``part``, and a turn of any
+    length stays whole. So ``conv_id``, ``section`` and ``part`` give the order of the result.
 
-    The spans are the code point ranges of the assistant's contents. A conversation is streamed, never gathered:
-    once it passes ``part_chars``, it goes on in a further part, and a turn of any length stays whole. Turns are
-    ordered by number, null last, then by role and text. Repeated rows are turns of their own. A null role or text
-    is empty, and rows without an id form one conversation. Other columns are ignored; no rows give no rows.
+    Turns are ordered by number, null last, then by role and text. Repeated rows are turns of their own. A null role
+    or text is empty, and rows without an id form one conversation. Other columns are ignored; no rows give no rows.
     """
 
-    def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, rows in groupby(_rows(batches), itemgetter(0)):
-            for number, part in enumerate(_parts((Turn(*row[1:]) for row in rows), part_chars)):
-                yield conv_id, number, *render(part)
+    def render_sections(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for place, section in groupby(rows, itemgetter(0, 1)):
+            for number, part in enumerate(_parts((Turn(*row[2:]) for row in section), part_chars)):
+                yield *place, number, *render(part)
+
+    def formatted(rows: DataFrame, section: Column) -> DataFrame:
+        dealt = rows.withColumn("section", section.cast("long")).repartition("conv_id", "section")
+        ordered = dealt.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        return _map_rows(ordered.select("conv_id", "section", "role", "text"), render_sections, _FORMATTED)
 
-    filled = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    rows = ordered.select(F.col("conv_id").cast("long"), "role", "text")
-    return rows.mapInArrow(lambda batches: _batches(render_all(batches), _FORMATTED), from_arrow_schema(_FORMATTED))
+    contents = (F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields)
+    filled = turns.select(F.col("conv_id").cast("long"), "turn", *contents)
+    long_ids = materialize(filled.groupBy("conv_id").count().where(F.col("count") > section_turns))
+    whole = formatted(join_on_keys(filled, long_ids, ["conv_id"], "left_anti"), F.lit(0))
+    by_turn = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_LAST_SECTION))
+    cut = formatted(join_on_keys(filled, long_ids, ["conv_id"], "left_semi"), by_turn)
+    return whole.withColumn("is_cut", F.lit(False)).union(cut.withColumn("is_cut", F.lit(True)))
 
 
 def summarize_formatted(formatted: DataFrame, in_order: bool = False) -> DataFrame:
     """Read formatted parts back: per conversation, counts and digests of its turns and its trained text.
 
-    Parts that come straight from ``format_conversations`` are ``in_order`` and need no second shuffle.
+    Parts are parsed where they lie. Only the hashing, which is sequential, takes a conversation's parts as one
+    stream. Those that come straight from ``format_conversations`` are ``in_order``, and only cut ones then move.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(_rows(batches), itemgetter(0)):
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, text, spans in parts:
-                turns = parse(text)
-                trained = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-                turns_digest.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-                loss_digest.update(trained.encode())
-                n_turns += len(turns)
-                loss_chars += len(trained)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
-
-    ordered = formatted if in_order else formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    rows = ordered.select("conv_id", "text", "loss_spans")
-    return rows.mapInArrow(lambda batches: _batches(summarize(batches), _SUMMARY), from_arrow_schema(_SUMMARY))
+    is_scattered = F.col("is_cut") if in_order else F.lit(True)
+    readings = _map_rows(formatted.where(is_scattered).select(_FORMATTED.names), _readings, _READING)
+    gathered = _map_rows(readings.repartition("conv_id").sortWithinPartitions(*_PLACE), _summaries, _SUMMARY)
+    in_place = formatted.where(~is_scattered).select(_FORMATTED.names)
+    return _map_rows(in_place, lambda parts: _summaries(_readings(parts)), _SUMMARY).union(gathered)
 
 
 def render(turns: Sequence[Turn]) -> tuple[str, list[tuple[int, int]]]:
@@ -181,6 +190,32 @@ def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
     yield part
 
 
+def _readings(parts: Iterable[tuple]) -> Iterator[tuple]:
+    for *place, text, spans in parts:
+        turns = parse(text)
+        listed = "".join(f"{turn.role}\n{turn.text}\n" for turn in turns)
+        trained = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        yield *place, len(turns), len(trained), len(text), listed.encode(), trained.encode()
+
+
+def _summaries(readings: Iterable[tuple]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(readings, itemgetter(0)):
+        turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for *_, part_turns, part_loss_chars, part_chars, listed, trained in parts:
+            turns_digest.update(listed)
+            loss_digest.update(trained)
+            n_turns += part_turns
+            loss_chars += part_loss_chars
+            formatted_chars += part_chars
+        yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+
+
+def _map_rows(rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each task's rows through ``convert``."""
+    return rows.mapInArrow(lambda batches: _batches(convert(_rows(batches)), schema), from_arrow_schema(schema))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -190,7 +225,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
     pending, chars = [], 0
     for row in rows:
         pending.append(dict(zip(schema.names, row)))
-        chars += sum(len(value) for value in row if isinstance(value, str))
+        chars += sum(len(value) for value in row if isinstance(value, str | bytes))
         if chars >= _BATCH_CHARS:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, chars = [], 0

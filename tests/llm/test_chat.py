@@ -4,10 +4,11 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cabstand.llm.chat import CONTROL_STRINGS, Turn, format_conversations, parse, render, summarize_formatted, unescape
 from tests.llm.support import frame, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, planned
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[\\ \n>", "/s>", "INST]", "é"]), max_size=6).map("".join)
@@ -61,5 +62,26 @@ def test_odd_rows_and_long_conversations(spark):
     assert all(len(row.text) < 1100 for row in formatted.where("conv_id = 2").collect())
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_huge_conversation_is_rendered_by_many_tasks_and_reads_back_in_order(unmerged, hot_id):
+    numbers = [*range(-150, 1850), 10**15, None]
+    hot = [("assistant" if place % 2 else "user", f"[INST] {turn}") for place, turn in enumerate(numbers)]
+    rows = [(hot_id, turn, *said) for turn, said in zip(numbers, hot)] + [(1, 0, "user", "a"), (1, 999, "user", "b")]
+    formatted = format_conversations(frame(unmerged, SCHEMA, rows[::-1]), section_turns=100)
+
+    parts = formatted.withColumn("task", F.spark_partition_id()).collect()
+    assert max(len(parse(part.text)) for part in parts) == 100
+    assert len({part.task for part in parts if part.is_cut}) > 4
+    assert [len(parse(part.text)) for part in parts if part.conv_id == 1] == [2]
+    expected = [summary(hot_id, *hot), summary(1, ("user", "a"), ("user", "b"))]
+    assert_rows(summarize_formatted(formatted, in_order=True).drop("formatted_chars"), expected)
+    assert_rows(summarize_formatted(formatted.repartition(5)).drop("formatted_chars"), expected)
+
+
+def test_reading_back_renders_no_chat_twice(spark):
+    formatted = format_conversations(frame(spark, SCHEMA, [(1, 0, "user", "a"), (1, 1, "assistant", "b")]))
+    assert planned(summarize_formatted(formatted, in_order=True)).count("NULLS LAST") == 2
+
+
 def test_no_turns_give_no_chats(spark):
     assert_rows(summarize_formatted(format_conversations(frame(spark, SCHEMA, []))), [])
