@@ -13,6 +13,9 @@ import xxhash
 
 SLICE_BYTES = 4 * 1024 * 1024
 
+# What a row weighs besides its text, so that a run of empty texts ends too.
+_ROW_BYTES = 16
+
 
 class Words(NamedTuple):
     """The words of several texts: ``counts`` says how many of ``codes``, indexes into ``vocabulary``, each has."""
@@ -61,6 +64,21 @@ def batch_slices(batches: Iterable[pa.RecordBatch], text_column: str, limit: int
             yield batch[rows]
 
 
+def batch_runs(batches: Iterable[pa.RecordBatch], text_column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like ``batch_slices``, but smaller batches are also joined, so the runs do not depend on the batches' size."""
+    run, read = [], 0
+    for batch in filter(len, batches):
+        starts = read + offsets_of(pc.binary_length(batch[text_column]).fill_null(0).to_numpy() + _ROW_BYTES)
+        first, read = 0, starts[-1]
+        for end in np.flatnonzero(np.diff(starts // limit)) + 1:
+            joined, run, first = pa.concat_batches([*run, batch[first:end]]), [], end
+            yield joined
+        if first < len(batch):
+            run.append(batch[first:])
+    if run:
+        yield pa.concat_batches(run)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.sizing import estimated_bytes
 
+BATCH_BYTES = 8 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TASK_BYTES = 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -18,6 +21,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents`` table, after ``use_small_batches``."""
+    use_small_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python ``BATCH_BYTES`` at a time, unless it has a size of its own.
+
+    A task holds a batch several times over outside the JVM's heap, so Spark's default size costs an executor
+    hundreds of megabytes. No result depends on the size, and a longer text still travels whole.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is one small file, which a single task would read. Others stay as they are."""
     size = estimated_bytes(rows)

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables and exact reranking.
 
-Every vector goes to one bucket per table and every query to its most promising buckets. Buckets are dealt into
+Every vector goes to one bucket per table and every query to its most promising buckets. Runs of buckets form
 cells, which are the units of the shuffle, so that a query's vector travels once per cell and not once per probe.
+A run shares the axes of its first polytopes, as most probes of one query do, so they fall into few cells.
 The first table is searched ahead of the others. Its k-th score is a floor below which they need report nothing, so
 they send on about k pairs per query each, however many cells it visits.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.arrays import TopK, list_array, list_lengths, list_values, run_starts
 from cabstand.llm.corpus import bounded_sample
 from cabstand.llm.cross_polytope import CrossPolytopeHash
+from cabstand.operators.dedupe import repeated_keys
 from cabstand.operators.joins import join_on_keys
 from cabstand.scratch import materialize
 
@@ -76,11 +78,11 @@ def nearest_neighbours(
     bits = max((rows // settings.bucket_rows).bit_length() - 1, 0)
     hashing = CrossPolytopeHash(dimension, settings.tables, bits, settings.seed)
     cell_rows = max(settings.cell_values // dimension, 1)
-    search = _Search(hashing, dimension, min(2 * rows // cell_rows + 1, hashing.buckets), k)
+    search = _Search(hashing, dimension, math.ceil(hashing.buckets / (2 * rows // cell_rows + 1)), k)
 
     index = materialize(search.with_buckets(vectors))
     entries = index.select("id", "vector", F.posexplode("buckets").alias("table", "bucket"))
-    entries = entries.withColumn("cell", F.col("bucket") % search.cells)
+    entries = entries.withColumn("cell", F.expr(f"bucket div {search.cell_buckets}"))
     slices = materialize(entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("slices")))
 
     probes = search.calibrate(vectors, queries, settings)
@@ -109,9 +111,13 @@ def nearest_neighbours(
 class _Search:
     hashing: CrossPolytopeHash
     dimension: int
-    cells: int
+    cell_buckets: int
     k: int
 
+    @property
+    def cells(self) -> int:
+        return math.ceil(self.hashing.buckets / self.cell_buckets)
+
     def with_buckets(self, vectors: DataFrame) -> DataFrame:
         @F.arrow_udf("array<long>")
         def buckets(lists: pa.Array) -> pa.Array:
@@ -153,9 +159,8 @@ class _Search:
         """Each query once per ``table`` and ``cell`` that it probes, with its ``buckets`` there."""
 
         def deal(some: pa.RecordBatch, table: int) -> pa.RecordBatch:
-            buckets = self.hashing.probes(self._matrix(some["vector"]), table, probes)
-            buckets = np.take_along_axis(buckets, np.argsort(buckets % self.cells, axis=1), axis=1).ravel()
-            visits = np.repeat(np.arange(len(some)), probes) * self.cells + buckets % self.cells
+            buckets = np.sort(self.hashing.probes(self._matrix(some["vector"]), table, probes)).ravel()
+            visits = np.repeat(np.arange(len(some)), probes) * self.cells + buckets // self.cell_buckets
             visits, sizes = np.unique(visits, return_counts=True)
             return (
                 some.take(visits // self.cells)
@@ -200,9 +205,13 @@ class _Search:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """The distinct rows that can take part. Ids are counted first, so only the vectors of repeated ones move."""
     named = rows.select(rows[id_column].cast("long").alias("id"), rows[vector_column].alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    return named.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)).distinct()
+    sound = named.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+    repeated = materialize(repeated_keys(named, ["id"]))
+    repeats = join_on_keys(sound, repeated, ["id"], "left_semi")
+    return join_on_keys(sound, repeated, ["id"], "left_anti").union(repeats.distinct())
 
 
 def _bucket_visits(stored: np.ndarray, probes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, slice]]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.bpe import BytePairCodec, decode_ids, encode_texts
-from cabstand.llm.corpus import read_table, spread, tokenizer_file
+from cabstand.llm.corpus import read_documents, read_table, spread, tokenizer_file
 from cabstand.llm.extraction import extract_main_text, fit_labeller
 from cabstand.llm.jaccard import jaccard_components
 from cabstand.llm.language import fit_languages, identify_languages
@@ -26,7 +26,7 @@ FOLDS = 5
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component and number of links at a Jaccard similarity of 0.85 on four-word shingles."""
-    return jaccard_components(spread(read_table(spark, folder, "documents")), Similarity(words=4, percent=85))
+    return jaccard_components(spread(read_documents(spark, folder)), Similarity(words=4, percent=85))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_RANKS))
-    encoded = encode_texts(spread(read_table(spark, folder, "documents")), codec)
+    encoded = encode_texts(spread(read_documents(spark, folder)), codec)
     return decode_ids(encoded, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -56,13 +56,13 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches for the whole text of each document whose id is divisible by 20."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     return search(build_index(spread(documents)), documents.where(F.col("doc_id") % QUERY_ID_STEP == 0), k=10)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned without the fifth of them that is marked ``held_out``."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     predicted = identify_languages(spread(documents), fit_languages(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
@@ -90,7 +90,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(spread(read_table(spark, folder, "documents"))).select(
+    return find_secrets(spread(read_documents(spark, folder))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -100,5 +100,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER))
+    pieces = pack_documents(read_documents(spark, folder), tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

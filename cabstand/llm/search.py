@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabstand.llm.arrays import TopK, batch_slices, list_array, list_values, offsets_of
+from cabstand.llm.arrays import TopK, batch_runs, batch_slices, list_array, list_values, offsets_of
 from cabstand.llm.inverted_index import SHARD_SCHEMA, BlockMaxShard, Bm25, build_shard, count_terms
 from cabstand.operators.joins import join_on_keys
 from cabstand.scratch import materialize
@@ -52,7 +52,7 @@ def build_index(
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batch_slices(batches, "text", shard_bytes):
+        for some in batch_runs(batches, "text", shard_bytes):
             yield build_shard(some["id"].to_numpy(), some["text"])
 
     shards = materialize(_texts(documents, id_column, text_column).mapInArrow(invert, SHARD_SCHEMA))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.corpus import read_table, spread, tokenizer_file
+from cabstand.llm.corpus import read_documents, spread, tokenizer_file, use_small_batches
 from cabstand.llm.jaccard import drop_near_duplicates
 from cabstand.llm.language import drop_unidentified, fit_languages
 from cabstand.llm.packing import pack_documents
@@ -24,6 +24,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go, and without any label all do. Other rows are judged by their whole text
     alone and stay unchanged, with their repeats, nulls and extra columns.
     """
+    use_small_batches(spark)
     return drop_unidentified(spread(docs), fit_languages(docs))
 
 
@@ -33,6 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows without words or without an id are in no group and stay. Repeated rows stay once, extra columns stay as
     they are, and texts of any length are compared whole.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(spread(docs), Similarity(words=5, percent=80))
 
 
@@ -41,6 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, and one without secrets, such as a null or empty text, is unchanged in all its columns.
     """
+    use_small_batches(spark)
     rows = redact_secrets(spread(docs).select(F.struct("*").alias("before"), "text"))
     after = F.col("before").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     row = F.when(F.expr("text <=> before.text"), F.col("before")).otherwise(after)
@@ -52,6 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, a null or empty text as the end id alone. Extra columns are left behind.
     """
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
@@ -65,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as shared Parquet. No documents give no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
