@@ -28,7 +28,7 @@ def test_the_whole_table_keeps_every_pattern_span_and_adds_few(spark, data_dir):
     rows = document_secrets(spark, data_dir).collect()
     for row in rows:
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, shortest) in enumerate(RULES)
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if len(match[1]) >= shortest
@@ -41,6 +41,14 @@ def test_the_whole_table_keeps_every_pattern_span_and_adds_few(spark, data_dir):
     assert len(rows) == len(texts) and additions <= len(rows) / 1000
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"😀 Secret = '{'ab' * 8}' AKIA{'Z' * 14}"), (2, "password = eleven.char"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans, nothing = "assign:2:28,hex:12:28,access:30:48", (0, 0, 0, sha256().hexdigest(), "")
+    expected = [(1, 1, 1, 1, sha256(spans.encode()).hexdigest(), spans), (2, *nothing), (3, *nothing)]
+    assert_rows(document_secrets(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize(
     "text, spans",
     [
