@@ -19,7 +19,7 @@ from cabstand.functions.clock import within
 from cabstand.operators import merge
 from cabstand.operators.dedupe import repeated_keys
 from cabstand.operators.joins import join_on_keys
-from cabstand.operators.projection import conform_schema
+from cabstand.operators.projection import conform_schema, union_all
 from cabstand.operators.sizing import is_small
 from cabstand.periods import TimeWindow
 from cabstand.scratch import materialize
@@ -60,17 +60,24 @@ def merge_by_key(
 
     The table must exist, and ``combine`` must deal with each key on its own. Late and misdated rows reach into
     many old partitions. In the large ones, or in all if ``search_all``, their keys are looked up first. Where
-    none is stored they are appended, which spares rewriting a whole period for a handful of rows.
+    none is stored they are appended, which spares rewriting a whole period for a handful of rows. Where some are,
+    only those rows of a large partition are combined, and its others are copied without a shuffle.
     """
     if not table.is_partitioned_on(*keys):
         table.replace(combine(table.read(), batch), notes={**table.notes(), **(notes or {})})
         return
     arriving = Counter(table.sizes_of(batch) if sizes is None else sizes)
     held = table.stored_sizes(arriving)
-    if searched := set(held) if search_all else _barely_touched(held, arriving):
-        matched = table.partitioning.periods_of(_matches(table, batch, keys, searched))
-        held = Counter({period: held[period] for period in held.keys() - (searched - matched)})
-    table.write(combine(table.read_periods(held), batch), held, held + arriving, notes)
+    large, matches, carried = _barely_touched(held, arriving), [], {}
+    if searched := set(held) if search_all else large:
+        late = _keys_reaching(table, batch, keys, searched)
+        matched = table.partitioning.periods_of(join_on_keys(table.read_periods(searched), late, keys, "left_semi"))
+        held = Counter({period: held[period] for period in held.keys() - (searched - matched) - large})
+        for periods, own in _in_small_groups(table, late, keys, matched & large):
+            matches.append(join_on_keys(table.read_periods(periods), own, keys, "left_semi"))
+            carried |= {day: join_on_keys(table.read_periods([day]), own, keys, "left_anti") for day in periods}
+    stored = union_all([table.read_periods(held), *matches])
+    table.write(combine(stored, batch), [*held, *carried], held + arriving, notes, carried)
 
 
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str], sizes: Sizes | None = None) -> None:
@@ -153,7 +160,9 @@ def rows_at_stake(table: Table, batch: DataFrame, keys: Sequence[str], key_times
     searched = _barely_touched(table.stored_sizes(arriving), arriving) - {None}
     if not searched:
         return whole
-    return table.read_periods(periods - searched).unionByName(_matches(table, batch, keys, searched, key_times))
+    late = _keys_reaching(table, batch, keys, searched, key_times)
+    matches = join_on_keys(table.read_periods(searched), late, keys, "left_semi")
+    return table.read_periods(periods - searched).unionByName(matches)
 
 
 def _may_hold_rows(table: Table) -> bool:
@@ -164,10 +173,19 @@ def _barely_touched(held: Sizes, arriving: Sizes) -> set[Period]:
     return {period for period, rows in held.items() if rows >= max(SPARE_MIN_ROWS, SPARE_RATIO * arriving[period])}
 
 
-def _matches(
+def _keys_reaching(
     table: Table, batch: DataFrame, keys: Sequence[str], periods: Collection[Period], key_times: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of some partitions whose key is in the batch. Storing the keys measures them for a broadcast."""
+    """The batch's distinct keys that some partitions may hold. Storing them measures them for a broadcast."""
     layout = table.partitioning
     reaching = batch.select(*keys, layout.each_period(*key_times)).where(layout.among(periods))
-    return join_on_keys(table.read_periods(periods), materialize(reaching.select(*keys).distinct()), keys, "left_semi")
+    return materialize(reaching.select(*keys).distinct())
+
+
+def _in_small_groups(
+    table: Table, late: DataFrame, keys: Sequence[str], periods: Collection[Period]
+) -> list[tuple[Collection[Period], DataFrame]]:
+    """Partitions with their ``late`` keys: all together if those can be broadcast, or else each with its own."""
+    if periods and is_small(late):
+        return [(periods, late)]
+    return [([period], _keys_reaching(table, late, keys, [period])) for period in periods]

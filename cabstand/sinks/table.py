@@ -21,6 +21,7 @@ from cabstand.operators.projection import conform_schema
 from cabstand.operators.sizing import slices_needed
 from cabstand.periods import TimeWindow
 from cabstand.scratch import unique_name
+from cabstand.session import for_each
 from cabstand.sinks.partitioning import Partitioning, Period
 from cabstand.sources.filesystem import FileSystem
 from cabstand.sqltext import date_literal, ddl, properties, quote_name, quote_text
@@ -33,6 +34,8 @@ _REPLACING_FILE = "_REPLACING"
 
 Sizes = Mapping[Period, int]
 Notes = Mapping[str, str]
+# Rows read from a table, by the partition that they came from.
+Carried = Mapping[Period, DataFrame]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -131,15 +134,21 @@ class Table:
         self.write(rows, replacing=(), sizes=sizes)
 
     def write(
-        self, rows: DataFrame, replacing: Collection[Period], sizes: Sizes | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[Period],
+        sizes: Sizes | None = None,
+        notes: Notes | None = None,
+        carried: Carried | None = None,
     ) -> None:
         """Clear the partitions ``replacing``, add ``rows`` and record ``notes``, all or nothing.
 
         ``rows`` may be read from this table. A partition that gets new rows keeps its old files on storage,
-        unlisted, for queries that are still reading them.
+        unlisted, for queries that are still reading them. ``carried`` rows go back into their cleared partitions
+        without a shuffle, and are sorted only if the table is clustered.
         """
         self.ensure(dict(self._without_period(rows).dtypes))
-        self._commit(self._stage(rows, self._slices(rows, sizes)), replacing, notes)
+        self._commit(self._stage(rows, self._slices(rows, sizes), carried), replacing, notes)
 
     def rewrite(self, files: Mapping[Period, int]) -> None:
         """Store the rows of some partitions again, in at most the given number of files each."""
@@ -172,11 +181,18 @@ class Table:
             self._publish(self._batch_folder(stored[_PENDING]))
         return stored
 
-    def _stage(self, rows: DataFrame, slices: Mapping[Period, int]) -> str:
+    def _stage(self, rows: DataFrame, slices: Mapping[Period, int], carried: Carried | None = None) -> str:
         """Write rows to a new folder within the table's own, which readers skip, and return it."""
         folder = self._batch_folder(unique_name("batch"))
         writer = self._laid_out(rows, slices).write.option("maxRecordsPerFile", 0)
         writer.parquet(folder, partitionBy=self.partitioning and self.partitioning.column)
+
+        def carry(period: Period) -> None:
+            partition = f"{folder}/{self.partitioning.column}={period or _NULL_PARTITION}"
+            own = carried[period].sortWithinPartitions(*self.cluster_by) if self.cluster_by else carried[period]
+            own.write.option("maxRecordsPerFile", 0).parquet(partition, mode="append")
+
+        for_each(self.spark, carry, carried or ())
         return folder
 
     def _commit(self, folder: str, replacing: Collection[Period], notes: Notes | None = None) -> None:
