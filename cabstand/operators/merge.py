@@ -1,6 +1,6 @@
 """What a table holds after each kind of incremental load.
 
-These functions only describe rows. ``cabstand.sinks.incremental`` applies them to the affected
+These functions change no table. ``cabstand.sinks.incremental`` applies them to the affected
 partitions of a stored table.
 """
 
@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import wall_clock, within
 from cabstand.operators.dedupe import repeated_keys
 from cabstand.operators.joins import join_on_keys, with_keys_of, without_keys_of
 from cabstand.periods import TimeWindow
+from cabstand.scratch import materialize
 
 
 class AmbiguousMergeError(ValueError):
@@ -26,15 +27,22 @@ def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], delivery:
     """The rows that an insert-only merge adds: those with a key not yet stored, repeats included.
 
     If the batch spans several deliveries, name the non-null column that orders them. A key's rows then come
-    from its first delivery only, just as if each had been merged in turn. That is settled on distinct keys,
-    with the stored ones as the earliest delivery of all, so the full rows go through a single join.
+    from its first delivery only, just as if each had been merged in turn. That is settled at once, in one
+    shuffle of the keys. The full rows are joined only to the contested keys, and not at all if none can enter.
     """
     if delivery is None:
         return without_keys_of(batch, stored, keys)
-    seen = batch.select(*keys, delivery).unionByName(stored.select(*keys), allowMissingColumns=True).distinct()
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first(delivery)))
-    too_late = seen.withColumn("_turn", turn).where("_turn > 1").drop("_turn")
-    return join_on_keys(batch, too_late, [*keys, delivery], "left_anti")
+    offers = batch.select(*keys, delivery).unionByName(stored.select(*keys), allowMissingColumns=True)
+    per_key = offers.groupBy(*keys).agg(
+        F.when(F.every(F.isnotnull(delivery)), F.min(delivery)).alias("_admitted"),
+        F.max(delivery).alias("_last"),
+        F.count(delivery).alias("_offered"),
+    )
+    contested = materialize(per_key.where("NOT (_admitted <=> _last)").drop("_last"))
+    if contested.where("_admitted IS NULL").agg(F.sum("_offered")).first()[0] == batch.count():
+        return batch.where("false")
+    enters = F.isnull("_offered") | F.col(delivery).eqNullSafe(F.col("_admitted"))
+    return join_on_keys(batch, contested, keys, "left").where(enters).drop("_admitted", "_offered")
 
 
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def merge_deliveries(table: Table, service: Service, deliveries: DataFrame) -> N
     """
     rows = _admissible(table, service, deliveries, restored=False)
     table.ensure(dict(rows.dtypes), COLUMN_DESCRIPTIONS)
-    merge_insert_only(table, rows, [_ID], [service.pickup, service.dropoff], delivery="file_month")
+    merge_insert_only(table, rows, [_ID], [service.pickup, service.dropoff], delivery="file_month", hex_keys=True)
 
 
 def withdraw_delivery(table: Table, service: Service, deliveries: DataFrame, month: Month) -> None:

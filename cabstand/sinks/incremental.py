@@ -32,19 +32,28 @@ SPARE_RATIO = 10
 
 
 def merge_insert_only(
-    table: Table, batch: DataFrame, keys: Sequence[str], key_times: Sequence[str] = (), delivery: str | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    key_times: Sequence[str] = (),
+    delivery: str | None = None,
+    hex_keys: bool = False,
 ) -> None:
     """Append the batch rows whose key is not stored yet. Stored rows never change.
 
     If the key is a hash, name the time columns that it covers in ``key_times``. An equal key can then
     only be stored under one of those times or under none, and only those partitions are searched.
     ``delivery`` orders the deliveries of a batch that spans several; see :func:`merge.new_rows`.
+    ``hex_keys`` says that the keys are digests in lower-case hex, which are then shuffled as half as many bytes.
     """
     if not _may_hold_rows(table):
         stored = batch.where("false")
     else:
         stored = rows_at_stake(table, batch, keys, key_times)
-    table.append(merge.new_rows(stored, batch, keys, delivery), table.sizes_of(batch))
+    as_bytes = {key: F.unhex(key) for key in keys if hex_keys}
+    added = merge.new_rows(stored.withColumns(as_bytes), batch.withColumns(as_bytes), keys, delivery)
+    dealt, target = table.deal_out(added, table.sizes_of(batch))
+    target.append(dealt.withColumns({key: F.lower(F.hex(key)) for key in as_bytes}))
 
 
 def merge_by_key(

@@ -96,10 +96,10 @@ class Table:
         """The row counts of those of the partitions that have rows, from file footers."""
         return self.partitioning.sizes_of(self.scan().where(self.partitioning.among(periods)))
 
-    def deal_out(self, rows: DataFrame) -> tuple[DataFrame, Table]:
+    def deal_out(self, rows: DataFrame, sizes: Sizes | None = None) -> tuple[DataFrame, Table]:
         """The rows in their writing tasks, and this table as one that writes rows where they lie."""
         if self.partitioning:
-            rows = self._without_period(self.partitioning.gather(rows, self._slices(rows, None)))
+            rows = self._without_period(self.partitioning.gather(rows, self._slices(rows, sizes)))
         return rows, dataclasses.replace(self, shuffles=False)
 
     def ensure(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:

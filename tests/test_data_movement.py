@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from cabstand.operators import merge
 from cabstand.sinks import incremental
 from cabstand.sinks.partitioning import Partitioning, by_pickup_month
-from tests.support import assert_rows, table
+from tests.support import assert_rows, planned, table
 
 JAN, FEB = datetime(2019, 1, 10), datetime(2019, 2, 10)
 TRIPS = "pickup_datetime timestamp_ntz; zone int; fare int"
@@ -42,3 +43,18 @@ def test_late_rows_do_not_send_their_old_partitions_through_a_shuffle(spark, war
     incremental.delete_insert(stored, table(spark, TRIPS, *late), ["pickup_datetime", "zone"])
     assert sum(dealt) == len(late)
     assert_rows(stored.read(), [*late, *(row for row in old if row[1] is not None)])
+
+
+def test_a_batch_that_is_already_stored_is_not_moved_again(spark):
+    batch = spark.range(100).selectExpr("nullif(id % 40, 0) AS k", "id div 50 AS month", "id")
+    added = merge.new_rows(batch, batch, ["k"], "month")
+    assert "Exchange" not in planned(added) and added.isEmpty()
+    assert_rows(merge.new_rows(batch.where("k IS NOT NULL"), batch, ["k"], "month"), [(None, 0, 0), (None, 0, 40)])
+
+
+def test_hex_keys_are_stored_as_they_came(spark, warehouse):
+    schema, stored = "id string; pickup_datetime timestamp_ntz; file int", warehouse.table("trips", by_pickup_month())
+    first, second = [("00ff", JAN, 1), (None, None, 1)], [("00ff", JAN, 2), ("0aff", FEB, 2), ("0aff", FEB, 3)]
+    for batch in (first, second, first):
+        incremental.merge_insert_only(stored, table(spark, schema, *batch), ["id"], delivery="file", hex_keys=True)
+    assert_rows(stored.read(), [*first, second[1]])
