@@ -13,7 +13,8 @@ Key = TypeVar("Key")
 
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 MIN_TASK_ROWS = 25_000
-MAX_TASK_ROWS = 5_000_000
+# A task sorts all its rows before it writes partitions, at a few hundred bytes of memory each.
+MAX_TASK_ROWS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,3 +40,22 @@ def slices_needed(spark: SparkSession, sizes: Mapping[Key, int]) -> dict[Key, in
     """Over how many writing tasks each group should be spread, given the groups' row counts."""
     limit = rows_per_task(spark, sum(sizes.values()))
     return {key: math.ceil(size / limit) for key, size in sizes.items()}
+
+
+def fit_one_task(sizes: Mapping[Key, int]) -> bool:
+    """Whether one task could hold the rows of all the groups."""
+    return sum(sizes.values()) <= MAX_TASK_ROWS
+
+
+def assign_tasks(spark: SparkSession, slices: Mapping[Key, int], sizes: Mapping[Key, int]) -> dict[Key, range]:
+    """The writing tasks of each group. Every slice has its own; undivided groups share one while they fit in it."""
+    limit = rows_per_task(spark, sum(sizes.values()))
+    assigned, tasks, room = {}, range(0), -1
+    for key in sorted(slices, key=lambda key: (-sizes.get(key, limit), str(key))):
+        size = sizes.get(key, limit)
+        if slices[key] > 1 or size > room:
+            tasks = range(tasks.stop, tasks.stop + max(slices[key], 1))
+            room = limit if len(tasks) == 1 else -1
+        assigned[key] = tasks
+        room -= size
+    return assigned

@@ -15,6 +15,7 @@ from cabstand.functions.clock import month_start, on_days, to_day
 from cabstand.functions.keys import fingerprint
 from cabstand.operators.filters import filter_time_window
 from cabstand.operators.joins import join_on_keys
+from cabstand.operators.sizing import assign_tasks, fit_one_task
 from cabstand.periods import TimeWindow
 from cabstand.sources.inline import inline_table
 from cabstand.sqltext import date_literal
@@ -63,19 +64,29 @@ class Partitioning:
         period = F.col(self.column) if self.column in rows.columns else self.period()
         return Counter(dict(rows.groupBy(period).count().collect()))
 
-    def gather(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
-        """Add the partition column, and send each period to one task, or to as many as ``slices`` says."""
-        spark = rows.sparkSession
+    def gather(
+        self, rows: DataFrame, slices: Mapping[Period, int], sizes: Mapping[Period, int] | None = None
+    ) -> DataFrame:
+        """Add the partition column, and send each period to one task, or to as many as ``slices`` says.
+
+        Tasks are filled according to the periods' ``sizes``, so a larger write gets more tasks and not fuller ones.
+        A hash, which may send several periods to one task, places only small writes and unlisted periods.
+        """
+        spark, sizes = rows.sparkSession, sizes or {}
         rows = self.with_period(rows)
         cores = spark.sparkContext.defaultParallelism
-        large = {period: count for period, count in slices.items() if count > 1}
-        tasks = max(cores, min(len(slices), 2 * cores), 2 * sum(large.values()))
-        if not large:
-            return rows.repartition(tasks, self.column)
-        counts = inline_table(spark, large.items(), {self.column: "date", "_slices": "int"})
-        is_dominated = max(large.values()) > _HOT_SHARE * sum(large.values())
-        salted = join_on_keys(self._salted(rows, is_dominated), counts, [self.column], "left")
-        return salted.repartition(tasks, self.column, F.pmod("_salt", "_slices")).drop("_salt", "_slices")
+        large = [count for count in slices.values() if count > 1]
+        if not large and fit_one_task(sizes):
+            return rows.repartition(max(cores, min(len(slices), 2 * cores)), self.column)
+        assigned = assign_tasks(spark, slices, sizes)
+        tasks = max(own.stop for own in assigned.values())
+        places = [(period, own.start, len(own)) for period, own in assigned.items()]
+        plan = inline_table(spark, places, {self.column: "date", "_first": "int", "_slices": "int"})
+        in_turn = fit_one_task(sizes) and max(large) > _HOT_SHARE * sum(large)
+        salted = self._salted(rows, in_turn) if large else rows.withColumn("_salt", F.lit(0))
+        task = F.coalesce(F.col("_first") + F.pmod("_salt", "_slices"), F.pmod(F.hash(self.column), tasks))
+        routed = join_on_keys(salted, plan, [self.column], "left").withColumn("_task", task.cast("int"))
+        return routed.drop("_salt", "_first", "_slices").repartitionById(tasks, "_task").drop("_task")
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter that selects exactly these partitions."""
@@ -94,14 +105,15 @@ class Partitioning:
             rows = rows.where(f"{self.column} BETWEEN {date_literal(first)} AND {date_literal(last)}")
         return filter_time_window(rows, self.source, window)
 
-    def _salted(self, rows: DataFrame, is_dominated: bool) -> DataFrame:
+    def _salted(self, rows: DataFrame, in_turn: bool) -> DataFrame:
         """Add a ``_salt`` that, unlike a random one, is the same again when a lost task is rerun.
 
-        A row's time and task usually spread it well enough. A period that dominates the write may be one
-        row repeated, all in one task, so then rows are dealt out in turn, after a sort that fixes their order.
+        A row's values and task spread everything but the copies of one row within one task. Dealing rows out
+        ``in_turn`` spreads those too, but needs a sort that fixes their order. In a large write that sort would
+        hold at least as many rows in one task as it keeps out of another.
         """
-        if not is_dominated:
-            return rows.withColumn("_salt", F.hash(self.source, F.spark_partition_id()))
+        if not in_turn:
+            return rows.withColumn("_salt", F.hash(fingerprint(rows.columns), F.spark_partition_id()))
         ordered = rows.sortWithinPartitions(fingerprint(rows.columns))
         return ordered.withColumn("_salt", F.monotonically_increasing_id())
 

@@ -98,9 +98,7 @@ class Table:
 
     def deal_out(self, rows: DataFrame, sizes: Sizes | None = None) -> tuple[DataFrame, Table]:
         """The rows in their writing tasks, and this table as one that writes rows where they lie."""
-        if self.partitioning:
-            rows = self._without_period(self.partitioning.gather(rows, self._slices(rows, sizes)))
-        return rows, dataclasses.replace(self, shuffles=False)
+        return self._without_period(self._gathered(rows, sizes)), dataclasses.replace(self, shuffles=False)
 
     def ensure(self, schema: Mapping[str, str], comments: Mapping[str, str] | None = None) -> None:
         """Create the table, empty, unless it exists."""
@@ -116,7 +114,7 @@ class Table:
         successor = self._successor()
         self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
         successor._create(dict(self._without_period(rows).dtypes))
-        successor._laid_out(rows, self._slices(rows, sizes)).write.insertInto(successor.name)
+        successor._laid_out(self._gathered(rows, sizes)).write.insertInto(successor.name)
         successor._set({_COMPLETE: "true"}, notes)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         successor._alter(f"RENAME TO {self.name}")
@@ -148,11 +146,11 @@ class Table:
         without a shuffle, and are sorted only if the table is clustered.
         """
         self.ensure(dict(self._without_period(rows).dtypes))
-        self._commit(self._stage(rows, self._slices(rows, sizes), carried), replacing, notes)
+        self._commit(self._stage(self._gathered(rows, sizes), carried), replacing, notes)
 
     def rewrite(self, files: Mapping[Period, int]) -> None:
         """Store the rows of some partitions again, in at most the given number of files each."""
-        self._commit(self._stage(self.read_periods(files), files), files)
+        self._commit(self._stage(self.partitioning.gather(self.read_periods(files), files)), files)
 
     def add_columns(self, schema: Mapping[str, str]) -> None:
         """Widen the table. Stored files are untouched and read as null in the new columns."""
@@ -181,10 +179,10 @@ class Table:
             self._publish(self._batch_folder(stored[_PENDING]))
         return stored
 
-    def _stage(self, rows: DataFrame, slices: Mapping[Period, int], carried: Carried | None = None) -> str:
-        """Write rows to a new folder within the table's own, which readers skip, and return it."""
+    def _stage(self, rows: DataFrame, carried: Carried | None = None) -> str:
+        """Write gathered rows to a new folder within the table's own, which readers skip, and return it."""
         folder = self._batch_folder(unique_name("batch"))
-        writer = self._laid_out(rows, slices).write.option("maxRecordsPerFile", 0)
+        writer = self._laid_out(rows).write.option("maxRecordsPerFile", 0)
         writer.parquet(folder, partitionBy=self.partitioning and self.partitioning.column)
 
         def carry(period: Period) -> None:
@@ -269,17 +267,18 @@ class Table:
     def _without_period(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partitioning.column) if self.partitioning else rows
 
-    def _slices(self, rows: DataFrame, sizes: Sizes | None) -> dict[Period, int]:
+    def _gathered(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """The rows in their writing tasks, with the partition column."""
+        if not self.partitioning:
+            return rows
         if not self.shuffles:
-            return {}
-        return slices_needed(self.spark, self.sizes_of(rows) if sizes is None else sizes)
-
-    def _laid_out(self, rows: DataFrame, slices: Mapping[Period, int]) -> DataFrame:
-        """The rows in the table's columns, dealt to their writing tasks and sorted."""
-        order = self.cluster_by
-        if layout := self.partitioning:
-            rows = layout.gather(rows, slices) if self.shuffles else layout.with_period(rows)
-            order = (layout.column, *order)
+            return self.partitioning.with_period(rows)
+        sizes = self.sizes_of(rows) if sizes is None else sizes
+        return self.partitioning.gather(rows, slices_needed(self.spark, sizes), sizes)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Gathered rows in the table's columns, and sorted."""
+        order = (self.partitioning.column, *self.cluster_by) if self.partitioning else self.cluster_by
         columns = dict(self.spark.table(self.name).dtypes)
         if unknown := {name.lower() for name in rows.columns} - {name.lower() for name in columns}:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from cabstand.operators import merge
+from cabstand.operators import merge, sizing
 from cabstand.sinks import incremental
-from cabstand.sinks.partitioning import Partitioning, by_pickup_month
+from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
 from tests.support import assert_rows, planned, table
 
 JAN, FEB = datetime(2019, 1, 10), datetime(2019, 2, 10)
@@ -58,3 +58,19 @@ def test_hex_keys_are_stored_as_they_came(spark, warehouse):
     for batch in (first, second, first):
         incremental.merge_insert_only(stored, table(spark, schema, *batch), ["id"], delivery="file", hex_keys=True)
     assert_rows(stored.read(), [*first, second[1]])
+
+
+@pytest.mark.parametrize("layout", [by_pickup_date(), by_pickup_month()], ids=["small periods", "large periods"])
+def test_a_larger_write_gets_more_tasks_and_not_fuller_ones(spark, warehouse, monkeypatch, layout):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 1000)
+    pickup = "timestampadd(DAY, int(id % 90), TIMESTAMP_NTZ'2019-01-01 00:00:00') AS pickup_datetime"
+    rows, _ = warehouse.table("trips", layout).deal_out(spark.range(40_000).selectExpr(pickup, "id"))
+    counts = task_rows(rows)
+    assert sum(counts) == 40_000 and max(counts) <= 1200
+    assert "Sort" not in planned(rows)
+
+
+def test_periods_that_the_given_sizes_miss_are_written_too(spark, warehouse):
+    rows, stored = [(JAN, 1, 1), (FEB, 1, 1), (None, 1, 1)], warehouse.table("trips", by_pickup_month())
+    stored.append(table(spark, TRIPS, *rows), sizes={JAN.date().replace(day=1): 1_000_000, None: 0})
+    assert_rows(stored.read(), rows)
