@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from cabstand.operators import merge, sizing
+from cabstand.plans.star import queries as star
 from cabstand.sinks import incremental
 from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
 from tests.support import assert_rows, planned, table
@@ -74,3 +75,16 @@ def test_periods_that_the_given_sizes_miss_are_written_too(spark, warehouse):
     rows, stored = [(JAN, 1, 1), (FEB, 1, 1), (None, 1, 1)], warehouse.table("trips", by_pickup_month())
     stored.append(table(spark, TRIPS, *rows), sizes={JAN.date().replace(day=1): 1_000_000, None: 0})
     assert_rows(stored.read(), rows)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        star.star_schema_checks,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_writing_task_of_a_job_gets_much_more_than_its_share(spark, data_dir, dealt, monkeypatch, job):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 1000)
+    job(spark, data_dir)
+    assert max(dealt) <= 1200
