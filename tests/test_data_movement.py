@@ -81,6 +81,7 @@ def test_periods_that_the_given_sizes_miss_are_written_too(spark, warehouse):
     "job",
     [
         star.star_schema_checks,
+        star.trip_fact,
     ],
     ids=lambda job: job.__name__,
 )
