@@ -35,14 +35,18 @@ def withdraw_delivery(table: Table, service: Service, deliveries: DataFrame, mon
     """Leave the table as if a month's file had not been among the ``deliveries`` that were merged into it.
 
     Its rows go, and the later copies that they had shut out enter as ``restored``, in one commit. Only partitions
-    that lose rows are rewritten.
+    that lose rows are rewritten. A copy that has both its times shares them with the row that shut it out, so of
+    such rows only those of the same partitions are compared.
     """
     of_month = on_days("file_month", [month.first_day])
     leaving = materialize(table.scan().where(of_month).select(_ID, table.partitioning.column).distinct())
+    losing = table.sizes_of(leaving).keys()
     later = _admissible(table, service, delivered_since(deliveries, month.plus(1)), restored=True)
+    if table.is_partitioned_on(service.pickup, service.dropoff):
+        layout, lacks_a_time = table.partitioning, F.isnull(service.pickup) | F.isnull(service.dropoff)
+        later = layout.with_period(later).where(layout.among(losing) | lacks_a_time).drop(layout.column)
     shut_out = materialize(with_keys_of(later, leaving, [_ID]))
     restored = new_rows(shut_out.where("false"), shut_out, [_ID], delivery="file_month")
-    losing = table.sizes_of(leaving).keys()
     staying = table.read_periods(losing).where(~of_month)
     sizes = table.sizes_of(staying.unionByName(shut_out))
     table.write(staying.unionByName(restored), losing, sizes, notes={f"{_WITHDRAWN}{month}": str(month)})

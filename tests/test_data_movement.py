@@ -1,13 +1,19 @@
 """How many rows the loads shuffle, and how many of them one task has to hold."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from cabstand.operators import merge, sizing
+from cabstand.operators.joins import with_keys_of
+from cabstand.operators.projection import conform_schema
+from cabstand.periods import Month
+from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
+from cabstand.services import YELLOW
 from cabstand.sinks import incremental
 from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
+from cabstand.sources.dataset import TABLE_SCHEMAS
 from tests.support import assert_rows, planned, table
 
 JAN, FEB = datetime(2019, 1, 10), datetime(2019, 2, 10)
@@ -89,3 +95,24 @@ def test_no_writing_task_of_a_job_gets_much_more_than_its_share(spark, data_dir,
     monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 1000)
     job(spark, data_dir)
     assert max(dealt) <= 1200
+
+
+def test_a_withdrawal_compares_only_the_later_rows_that_can_be_copies(spark, warehouse, monkeypatch):
+    compared = []
+
+    def counted(rows, *args):
+        compared.append(rows.count())
+        return with_keys_of(rows, *args)
+
+    monkeypatch.setattr(first_deliveries, "with_keys_of", counted)
+    june, july = date(2019, 6, 1), date(2019, 7, 1)
+    wrong = [(JAN, FEB, june), (JAN, None, june), (None, FEB, june)]
+    copies, other = [(JAN, FEB, july), (None, JAN, july), (FEB, None, july)], (FEB, FEB, july)
+    schema = f"{YELLOW.pickup} timestamp_ntz; {YELLOW.dropoff} timestamp_ntz; file_month date"
+    deliveries = conform_schema(table(spark, schema, *wrong, *copies, other), TABLE_SCHEMAS[YELLOW.table])
+    stored = warehouse.table("trips", by_pickup_date(YELLOW.pickup))
+    first_deliveries.merge_deliveries(stored, YELLOW, deliveries)
+    first_deliveries.withdraw_delivery(stored, YELLOW, deliveries, Month(2019, 6))
+    left = stored.read().select(YELLOW.pickup, YELLOW.dropoff, "file_month", "restored")
+    assert_rows(left, [*((*row, True) for row in copies), (*other, False)])
+    assert compared == [len(copies)]
