@@ -88,6 +88,7 @@ def test_periods_that_the_given_sizes_miss_are_written_too(spark, warehouse):
     [
         star.star_schema_checks,
         star.trip_fact,
+        star.star_schema_build,
     ],
     ids=lambda job: job.__name__,
 )
