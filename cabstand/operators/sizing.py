@@ -9,12 +9,16 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.session import session_with
+
 Key = TypeVar("Key")
 
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 MIN_TASK_ROWS = 25_000
 # A task sorts all its rows before it writes partitions, at a few hundred bytes of memory each.
 MAX_TASK_ROWS = 500_000
+# Compressed rows take about ten times their size once they are sorted or grouped.
+MAX_TASK_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +35,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def with_small_tasks(rows: DataFrame) -> SparkSession:
+    """A sibling session for a job over ``rows`` whose tasks hold all that they read.
+
+    Its tasks read about ``MAX_TASK_BYTES`` from files, or a row group if that is more, and no more from a shuffle.
+    """
+    spark = rows.sparkSession
+    split = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_TASK_BYTES)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * estimated_bytes(rows) // MAX_TASK_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return session_with(spark, settings)
+
+
 def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     """How many rows a writing task should get: enough for a worthwhile file, yet keeping every core busy."""
     return min(max(total_rows // (2 * spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)

@@ -8,13 +8,14 @@ are neither changed nor added.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.indexing import add_row_index
 from cabstand.operators.joins import lookup_join
-from cabstand.operators.sizing import rows_per_task
+from cabstand.operators.sizing import rows_per_task, with_small_tasks
 from cabstand.periods import Month
 from cabstand.scratch import scratch_path
 from cabstand.services import Service
@@ -61,7 +62,8 @@ def restore_parquet_files(dataset: Dataset, services: Sequence[Service], months:
 
     def restore(service: Service) -> None:
         staging = f"{folder}/_{service.name}"
-        _of_months(dataset.table(service.table), months).write.partitionBy("file_month").parquet(staging)
+        in_small_tasks = replace(dataset, spark=with_small_tasks(dataset.table(service.table)))
+        _of_months(in_small_tasks.table(service.table), months).write.partitionBy("file_month").parquet(staging)
         for written in list(system.entries(staging)):
             month = Month.parse(written.name.removeprefix("file_month=")[:7])
             system.move(written.path, f"{folder}/{service.file_name(month, 'parquet')}")

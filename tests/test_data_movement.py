@@ -10,10 +10,11 @@ from cabstand.operators.projection import conform_schema
 from cabstand.periods import Month
 from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
-from cabstand.services import YELLOW
+from cabstand.services import ALL_SERVICES, YELLOW
 from cabstand.sinks import incremental
 from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
-from cabstand.sources.dataset import TABLE_SCHEMAS
+from cabstand.sources.archive import restore_parquet_files
+from cabstand.sources.dataset import TABLE_SCHEMAS, Dataset
 from tests.support import assert_rows, planned, table
 
 JAN, FEB = datetime(2019, 1, 10), datetime(2019, 2, 10)
@@ -117,3 +118,21 @@ def test_a_withdrawal_compares_only_the_later_rows_that_can_be_copies(spark, war
     left = stored.read().select(YELLOW.pickup, YELLOW.dropoff, "file_month", "restored")
     assert_rows(left, [*((*row, True) for row in copies), (*other, False)])
     assert compared == [len(copies)]
+
+
+@pytest.fixture
+def large_files(spark, tmp_path, monkeypatch):
+    """A dataset in which each service has 40,000 trips in one file, several times what a task should read."""
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 64 * 1024)
+    for service in ALL_SERVICES:
+        pickup = f"timestampadd(SECOND, int(id), TIMESTAMP_NTZ'2019-01-01 00:00:00') AS {service.pickup}"
+        trips = spark.range(40_000, numPartitions=1).selectExpr(pickup, "DATE'2019-01-01' AS file_month")
+        writer = conform_schema(trips, TABLE_SCHEMAS[service.table]).write.option("parquet.block.size", 32 * 1024)
+        writer.parquet(f"{tmp_path}/{service.table}.parquet")
+    return Dataset(spark, str(tmp_path))
+
+
+def test_monthly_files_are_restored_by_tasks_of_bounded_size(spark, large_files):
+    restored = spark.read.parquet(f"{restore_parquet_files(large_files, [YELLOW])}/*.parquet")
+    counts = [row["count"] for row in restored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(counts) == 40_000 and max(counts) <= 20_000
