@@ -8,6 +8,7 @@ from cabstand.operators import merge, sizing
 from cabstand.operators.joins import with_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import Month
+from cabstand.plans.daily import queries as daily
 from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
 from cabstand.services import ALL_SERVICES, YELLOW
@@ -90,6 +91,7 @@ def test_periods_that_the_given_sizes_miss_are_written_too(spark, warehouse):
         star.star_schema_checks,
         star.trip_fact,
         star.star_schema_build,
+        daily.daily_payment_report,
     ],
     ids=lambda job: job.__name__,
 )
