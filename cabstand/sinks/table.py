@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.projection import conform_schema
-from cabstand.operators.sizing import slices_needed
+from cabstand.operators.sizing import fit_one_task, slices_needed
 from cabstand.periods import TimeWindow
 from cabstand.scratch import unique_name
 from cabstand.session import for_each
@@ -149,8 +149,17 @@ class Table:
         self._commit(self._stage(self._gathered(rows, sizes), carried), replacing, notes)
 
     def rewrite(self, files: Mapping[Period, int]) -> None:
-        """Store the rows of some partitions again, in at most the given number of files each."""
-        self._commit(self._stage(self.partitioning.gather(self.read_periods(files), files)), files)
+        """Store the rows of some partitions again, in at most the given number of files each.
+
+        A large partition streams from its old files into its new ones, so that no task holds a file's worth of rows
+        unless ``cluster_by`` has it sorted.
+        """
+        sizes = self.stored_sizes(files)
+        large = {period for period in files if not fit_one_task({period: sizes[period]})}
+        carried = {period: self.read_periods([period]).coalesce(files[period]) for period in large}
+        small = {period: files[period] for period in files.keys() - large}
+        rows = self.partitioning.gather(self.read_periods(small), small, {period: sizes[period] for period in small})
+        self._commit(self._stage(rows, carried), files)
 
     def add_columns(self, schema: Mapping[str, str]) -> None:
         """Widen the table. Stored files are untouched and read as null in the new columns."""

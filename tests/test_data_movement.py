@@ -13,6 +13,7 @@ from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
 from cabstand.services import ALL_SERVICES, YELLOW
 from cabstand.sinks import incremental
+from cabstand.sinks.compaction import compact, partition_files
 from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
 from cabstand.sources.archive import restore_parquet_files
 from cabstand.sources.dataset import TABLE_SCHEMAS, Dataset
@@ -138,3 +139,17 @@ def test_monthly_files_are_restored_by_tasks_of_bounded_size(spark, large_files)
     restored = spark.read.parquet(f"{restore_parquet_files(large_files, [YELLOW])}/*.parquet")
     counts = [row["count"] for row in restored.groupBy("_metadata.file_name").count().collect()]
     assert sum(counts) == 40_000 and max(counts) <= 20_000
+
+
+@pytest.mark.parametrize("small", [[], [(FEB, 1, 1)]], ids=["all large", "one small"])
+def test_large_partitions_are_compacted_without_a_shuffle(spark, warehouse, dealt, monkeypatch, small):
+    load = [*small, *((moment, zone, 1) for moment in (JAN, None) for zone in range(10))]
+    stored = warehouse.table("trips", by_pickup_month())
+    for _ in range(2):
+        stored.append(table(spark, TRIPS, *load))
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 10)
+    dealt.clear()
+    compact(stored)
+    assert sum(dealt) == 2 * len(small)
+    assert {row.files for row in partition_files(stored).collect()} == {1}
+    assert_rows(stored.read(), load * 2)
