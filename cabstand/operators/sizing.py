@@ -35,14 +35,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def with_small_tasks(rows: DataFrame) -> SparkSession:
-    """A sibling session for a job over ``rows`` whose tasks hold all that they read.
+def with_small_tasks(*tables: DataFrame) -> SparkSession:
+    """A sibling session for a job over ``tables`` whose tasks hold all that they read.
 
     Its tasks read about ``MAX_TASK_BYTES`` from files, or a row group if that is more, and no more from a shuffle.
     """
-    spark = rows.sparkSession
+    spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
     split = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_TASK_BYTES)
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * estimated_bytes(rows) // MAX_TASK_BYTES)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * size // MAX_TASK_BYTES)
     settings = {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split),

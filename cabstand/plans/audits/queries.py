@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.profiling import profile_columns
 from cabstand.operators.projection import add_constants, union_all
+from cabstand.operators.sizing import with_small_tasks
 from cabstand.periods import TimeWindow
 from cabstand.plans.audits import deliveries, identity, near_copies, values, zone_editions
 from cabstand.plans.star.declared_checks import fact_checks, time_checks
@@ -69,7 +70,8 @@ def check_total_adds_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values per file and column, to spot columns that go empty or change."""
-    data = Dataset(spark, data_dir)
+    tables = [Dataset(spark, data_dir).table(service.table) for service in ALL_SERVICES]
+    data = Dataset(with_small_tasks(*tables), data_dir)
 
     def profile(service: Service) -> DataFrame:
         raw = add_constants(data.table(service.table), {"service": service.name})

@@ -8,6 +8,7 @@ from cabstand.operators import merge, sizing
 from cabstand.operators.joins import with_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import Month
+from cabstand.plans.audits.queries import column_profile
 from cabstand.plans.daily import queries as daily
 from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
@@ -153,3 +154,17 @@ def test_large_partitions_are_compacted_without_a_shuffle(spark, warehouse, deal
     assert sum(dealt) == 2 * len(small)
     assert {row.files for row in partition_files(stored).collect()} == {1}
     assert_rows(stored.read(), load * 2)
+
+
+def test_the_tasks_of_a_profile_grow_in_number_with_the_input(spark, large_files):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        profile = column_profile(spark, large_files.root).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.distinct_count for row in profile if row.distinct_count] == [40_000] * 3
+    stages = {stage for job in tracker.getJobIdsForGroup("profile") for stage in tracker.getJobInfo(job).stageIds}
+    size = sum(sizing.estimated_bytes(large_files.table(service.table)) for service in ALL_SERVICES)
+    scans = sorted(stages)[: len(ALL_SERVICES)]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in scans) >= size / sizing.MAX_TASK_BYTES > 6
