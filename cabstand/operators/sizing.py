@@ -19,6 +19,8 @@ MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 500_000
 # Compressed rows take about ten times their size once they are sorted or grouped.
 MAX_TASK_BYTES = 16 * 1024 * 1024
+# The optimizer puts a partitioned table without statistics at exabytes.
+_UNKNOWN_BYTES = 2**50
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,11 +38,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def with_small_tasks(*tables: DataFrame) -> SparkSession:
-    """A sibling session for a job over ``tables`` whose tasks hold all that they read.
+    """A :func:`small_task_session` for a job over ``tables``, sized by those of them whose size is known."""
+    known = (size for size in map(estimated_bytes, tables) if size < _UNKNOWN_BYTES)
+    return small_task_session(tables[0].sparkSession, sum(known))
 
-    Its tasks read about ``MAX_TASK_BYTES`` from files, or a row group if that is more, and no more from a shuffle.
+
+def small_task_session(spark: SparkSession, size: int = 0) -> SparkSession:
+    """A sibling session for a job whose tasks hold all that they read, to sort, group or widely shuffle it.
+
+    Its tasks read about ``MAX_TASK_BYTES`` from files, or a row group if that is more. Given the ``size`` of the
+    job's input, they read no more from a shuffle either.
     """
-    spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
     split = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_TASK_BYTES)
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * size // MAX_TASK_BYTES)
     settings = {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.money import TOTAL, exact_sum, exact_sum_or_zero
 from cabstand.operators.projection import union_all
+from cabstand.operators.sizing import small_task_session
 from cabstand.periods import Month, months_of
 from cabstand.plans.audits.zone_editions import parse_zone_lines
 from cabstand.plans.loading.convert import Converter
@@ -64,7 +65,7 @@ def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 27-column trip fact, partitioned by pickup month, and return it as read back."""
-    data, star = _open(spark, data_dir)
+    data, star = _open(small_task_session(spark), data_dir)
     _load_fact(star, data.trips(), data)
     return star.fact.read()
 
@@ -91,14 +92,15 @@ def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_monthly_revenue(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Monthly revenue from the gzipped taxi CSV files, by way of Parquet, raw tables and the fact."""
-    data, star = _open(spark, data_dir)
-    converter = Converter(spark, restore_csv_files(data, TAXIS, months_of(*years)), scratch_path(spark, "converted"))
+    data, star = _open(small_task_session(spark), data_dir)
+    source = restore_csv_files(data, TAXIS, months_of(*years))
+    converter = Converter(data.spark, source, scratch_path(spark, "converted"))
     return star.build_from_files(converter, years, data.zones(), data.table("payment_type_lookup"))
 
 
 def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three high-water loads: of the 2019 files, of all files, and of all files again."""
-    data, star = _open(spark, data_dir)
+    data, star = _open(small_task_session(spark), data_dir)
     trips = data.trips()
     for delivered in (delivered_before(trips, Month(2020, 1)), trips, trips):
         _load_fact(star, delivered, data)
@@ -136,9 +138,9 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and month, the trips and revenue of a high-water table before and after a full refresh."""
-    trips = Dataset(spark, data_dir).trips()
+    trips = Dataset(small_task_session(spark), data_dir).trips()
     staged = models.stage_taxi_trips(trips)
-    table = Warehouse.scratch(spark, "refresh").table("trips", by_pickup_month())
+    table = Warehouse.scratch(trips.sparkSession, "refresh").table("trips", by_pickup_month())
     keys = ["service_type", "pickup_month"]
 
     def stored_totals(when: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.projection import parse_fields, union_all
+from cabstand.operators.sizing import with_small_tasks
 from cabstand.services import FHV, GREEN, STANDARD_TYPES, TAXIS, YELLOW, Schema, Service
 from cabstand.sources.csv_files import scan_file
 from cabstand.sources.trips import common_trips
@@ -54,6 +55,10 @@ class Dataset:
     def zones(self) -> DataFrame:
         return common_zones(self.table("taxi_zone_lookup"))
 
+    def in_small_tasks(self, services: Sequence[Service] = TAXIS) -> Dataset:
+        """This dataset in a sibling session where more trips of the services make more tasks, not fuller ones."""
+        return replace(self, spark=with_small_tasks(*(self.table(service.table) for service in services)))
+
 
 class CatalogDataset(Dataset):
     """The same tables in the catalog namespace ``root``, where conversions and seeds put them."""

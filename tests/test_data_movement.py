@@ -17,8 +17,8 @@ from cabstand.sinks import incremental
 from cabstand.sinks.compaction import compact, partition_files
 from cabstand.sinks.partitioning import Partitioning, by_pickup_date, by_pickup_month
 from cabstand.sources.archive import restore_parquet_files
-from cabstand.sources.dataset import TABLE_SCHEMAS, Dataset
-from tests.support import assert_rows, planned, table
+from cabstand.sources.dataset import TABLE_SCHEMAS, CatalogDataset, Dataset
+from tests.support import assert_rows, planned, table, write_dataset
 
 JAN, FEB = datetime(2019, 1, 10), datetime(2019, 2, 10)
 TRIPS = "pickup_datetime timestamp_ntz; zone int; fare int"
@@ -168,3 +168,44 @@ def test_the_tasks_of_a_profile_grow_in_number_with_the_input(spark, large_files
     size = sum(sizing.estimated_bytes(large_files.table(service.table)) for service in ALL_SERVICES)
     scans = sorted(stages)[: len(ALL_SERVICES)]
     assert sum(tracker.getStageInfo(stage).numTasks for stage in scans) >= size / sizing.MAX_TASK_BYTES > 6
+
+
+@pytest.fixture
+def many_trips(spark, tmp_path, monkeypatch):
+    """A dataset folder with lookups, and per service one file of 40,000 different trips that every report counts."""
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 64 * 1024)
+    folder = write_dataset(tmp_path)
+    for zone, service in enumerate(ALL_SERVICES, 1):
+        pickup = f"timestampadd(SECOND, int(id), TIMESTAMP_NTZ'2019-02-01 00:00:00') AS {service.pickup}"
+        values = (pickup, "1 AS vendorid", f"{zone} AS pulocationid", "DATE'2019-02-01' AS file_month")
+        trips = conform_schema(spark.range(40_000, numPartitions=1).selectExpr(*values), TABLE_SCHEMAS[service.table])
+        writer = trips.write.option("parquet.block.size", 32 * 1024)
+        writer.parquet(f"{folder}/{service.table}.parquet", mode="overwrite")
+    return folder
+
+
+@pytest.fixture
+def offered(monkeypatch):
+    """The number of rows that each task sent into the shuffle of a partitioned write."""
+    counts, gather = [], Partitioning.gather
+
+    def counted(layout, rows, *args):
+        counts.extend(task_rows(rows))
+        return gather(layout, rows, *args)
+
+    monkeypatch.setattr(Partitioning, "gather", counted)
+    return counts
+
+
+def test_the_fact_is_shuffled_by_tasks_of_bounded_size(spark, many_trips, offered):
+    settings = spark.conf.getAll
+    assert star.trip_fact(spark, many_trips).count() == 80_000
+    assert sum(offered) == 80_000 and max(offered) <= 20_000
+    assert spark.conf.getAll == settings
+
+
+def test_a_table_of_unknown_size_leaves_the_number_of_shuffle_partitions_alone(spark, warehouse):
+    warehouse.trip_table(YELLOW.table).append(table(spark, TRIPS, (JAN, 1, 1), (FEB, 1, 1)))
+    data = CatalogDataset(spark, warehouse.namespace).in_small_tasks([YELLOW])
+    assert data.spark.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert data.table(YELLOW.table).distinct().count() == 2
