@@ -105,8 +105,9 @@ def star(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the declared checks on a stored star schema without rebuilding it, and fail if any does."""
-    schema = StarSchema(_warehouse(spark, args), TimeWindow.parse(args.start, args.end))
-    schema.define_views(_dataset(spark, args))
+    data = _dataset(spark, args).in_small_tasks()
+    schema = StarSchema(_warehouse(data.spark, args), TimeWindow.parse(args.start, args.end))
+    schema.define_views(data)
     report_checks(schema.check_suites(), required=True)
 
 

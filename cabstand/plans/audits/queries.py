@@ -23,7 +23,7 @@ MONITORED_DAYS = TimeWindow.days("2019-01-29", "2020-12-31")
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure count of every check declared for taxi trips. Nothing is rebuilt or written."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).in_small_tasks()
     return checks.run_checks(with_trip_id(stage_taxi_trips(data.trips())), [*fact_checks(data.zones()), *time_checks()])
 
 
@@ -34,12 +34,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that several fact rows hold."""
-    return checks.unique("trip_id").violations(with_trip_id(_reportable(spark, data_dir)))
+    trips = reportable_trips(Dataset(spark, data_dir).in_small_tasks().trips())
+    return checks.unique("trip_id").violations(with_trip_id(trips))
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of times, zones and fare that were delivered more than once, by any service."""
-    return identity.repeated_trips(Dataset(spark, data_dir).trips(ALL_SERVICES))
+    return identity.repeated_trips(Dataset(spark, data_dir).in_small_tasks(ALL_SERVICES).trips(ALL_SERVICES))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema, and return the failure count of every check declared on any of its models."""
-    data, star = _open(spark, data_dir)
+    data, star = _open_sized(spark, data_dir)
     star.build_models(data)
     return run_suites(star.check_suites())
 
@@ -223,6 +223,11 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Dataset, StarSchema]:
     return Dataset(spark, data_dir), StarSchema(Warehouse.scratch(spark, "star"))
 
 
+def _open_sized(spark: SparkSession, data_dir: str) -> tuple[Dataset, StarSchema]:
+    """The same for a job that groups all trip ids, and so needs shuffle partitions in proportion to the trips."""
+    return _open(Dataset(spark, data_dir).in_small_tasks().spark, data_dir)
+
+
 def _load_fact(star: StarSchema, trips: DataFrame, data: Dataset) -> None:
     star.load_fact(trips, data.zones(), data.table("payment_type_lookup"))
 

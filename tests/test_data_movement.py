@@ -8,10 +8,11 @@ from cabstand.operators import merge, sizing
 from cabstand.operators.joins import with_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import Month
-from cabstand.plans.audits.queries import column_profile
+from cabstand.plans.audits.queries import check_unique_trip_id, column_profile, run_checks
 from cabstand.plans.daily import queries as daily
 from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
+from cabstand.quality import checks
 from cabstand.services import ALL_SERVICES, YELLOW
 from cabstand.sinks import incremental
 from cabstand.sinks.compaction import compact, partition_files
@@ -184,6 +185,13 @@ def many_trips(spark, tmp_path, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def two_reducers(unmerged):
+    """A session with far fewer shuffle partitions than ``many_trips`` calls for."""
+    unmerged.conf.set("spark.sql.shuffle.partitions", "2")
+    return unmerged
+
+
 @pytest.fixture
 def offered(monkeypatch):
     """The number of rows that each task sent into the shuffle of a partitioned write."""
@@ -209,3 +217,26 @@ def test_a_table_of_unknown_size_leaves_the_number_of_shuffle_partitions_alone(s
     data = CatalogDataset(spark, warehouse.namespace).in_small_tasks([YELLOW])
     assert data.spark.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     assert data.table(YELLOW.table).distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        star.star_schema_checks,
+        run_checks,
+        check_unique_trip_id,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_trip_ids_are_checked_by_tasks_of_bounded_size(two_reducers, many_trips, monkeypatch, job):
+    held, repeated_keys = [], checks.repeated_keys
+
+    def counted(rows, keys):
+        if "trip_id" in keys:
+            held.extend([task_rows(rows), task_rows(rows.groupBy(*keys).count())])
+        return repeated_keys(rows, keys)
+
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 10_000)
+    monkeypatch.setattr(checks, "repeated_keys", counted)
+    job(two_reducers, many_trips)
+    assert set(map(sum, held)) == {80_000} and max(map(max, held)) <= 20_000
