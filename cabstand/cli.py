@@ -98,8 +98,9 @@ def elt(spark: SparkSession, args: Namespace) -> None:
 
 def star(spark: SparkSession, args: Namespace) -> None:
     """Build or update the star schema, run its checks and show its models."""
-    schema = StarSchema(_warehouse(spark, args), TimeWindow.parse(args.start, args.end))
-    schema.build(_dataset(spark, args), args.full_refresh)
+    data = _dataset(spark, args).in_small_tasks()
+    schema = StarSchema(_warehouse(data.spark, args), TimeWindow.parse(args.start, args.end))
+    schema.build(data, args.full_refresh)
     schema.summary().show(truncate=False)
 
 
