@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.sizing import small_task_session
 from cabstand.periods import TimeWindow
 from cabstand.plans.daily import models
 from cabstand.quality import checks
@@ -84,7 +85,7 @@ class DailyReportJob:
         Missing and unreadable files are logged and skipped; if none is left, the load fails.
         """
         files = find_monthly_files(self.spark, source, services, window.months(), "parquet")
-        batch = models.canonical_trips(read_monthly_trips(self.spark, files))
+        batch = models.canonical_trips(read_monthly_trips(small_task_session(self.spark), files))
         loaded, sizes = Counter(), Counter()
         for service, period, rows in batch.groupBy("taxi_type", self.ingested.partitioning.period()).count().collect():
             loaded[service] += rows
@@ -101,7 +102,7 @@ class DailyReportJob:
 
     def publish(self, payments: DataFrame, window: TimeWindow) -> None:
         """Replace the window's dates in the report from what is ingested, and check them."""
-        staged = self.stage(self.ingested.read_window(window), payments, window)
+        staged = self.stage(self.ingested.read_in_small_tasks(window), payments, window)
         replace_time_interval(self.report, models.daily_payments(staged), "trip_date", window)
         expectations = [checks.non_negative("trip_count"), checks.unique_combination(*models.REPORT_KEY)]
         checks.report_checks({self.report.name: (self.report.read_window(window), expectations)}, required=True)

@@ -27,7 +27,7 @@ def canonical_ingest(spark: SparkSession, data_dir: str, window: TimeWindow = RE
 
 def stage_window(spark: SparkSession, data_dir: str, window: TimeWindow = DEFAULT_WINDOW) -> DataFrame:
     """Store, check and return the window's trips with payment names, one per composite key."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).in_small_tasks(ALL_SERVICES)
     trips = models.with_ingestion_names(data.trips(ALL_SERVICES))
     return DailyReportJob(Warehouse.scratch(spark, "daily")).stage(trips, data.table("payment_lookup"), window)
 
@@ -49,7 +49,7 @@ def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_payment_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The payment types with the most deduplicated trips in 2019 and 2020."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).in_small_tasks(ALL_SERVICES)
     trips = models.with_ingestion_names(data.trips(ALL_SERVICES))
     staged = models.stage_window(trips, data.table("payment_lookup"), REPORTING_YEARS)
     return models.top_payment_types(models.daily_payments(staged), k)

@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.projection import conform_schema
-from cabstand.operators.sizing import fit_one_task, slices_needed
+from cabstand.operators.sizing import fit_one_task, slices_needed, with_small_tasks
 from cabstand.periods import TimeWindow
 from cabstand.scratch import unique_name
 from cabstand.session import for_each
@@ -80,6 +80,10 @@ class Table:
         """The rows whose partitioning time lies in the window, read from the window's partitions."""
         return self._without_period(self.partitioning.restrict(self.scan(), window))
 
+    def read_in_small_tasks(self, window: TimeWindow) -> DataFrame:
+        """The rows of :meth:`read_window` in a sibling session where more of them make more tasks, not fuller ones."""
+        return dataclasses.replace(self, spark=with_small_tasks(self.read_window(window))).read_window(window)
+
     def is_partitioned_on(self, *columns: str) -> bool:
         """Whether one of the columns decides a row's partition."""
         return self.partitioning is not None and self.partitioning.source in columns

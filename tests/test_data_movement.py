@@ -9,6 +9,7 @@ from cabstand.operators.joins import with_keys_of
 from cabstand.operators.projection import conform_schema
 from cabstand.periods import Month
 from cabstand.plans.audits.queries import check_unique_trip_id, column_profile, run_checks
+from cabstand.plans.daily import models as daily_models
 from cabstand.plans.daily import queries as daily
 from cabstand.plans.loading import first_deliveries
 from cabstand.plans.star import queries as star
@@ -241,3 +242,20 @@ def test_trip_ids_are_checked_by_tasks_of_bounded_size(two_reducers, many_trips,
     monkeypatch.setattr(checks, "repeated_keys", counted)
     job(two_reducers, many_trips)
     assert set(map(sum, held)) == {80_000} and max(map(max, held)) <= 20_000
+
+
+@pytest.mark.parametrize(
+    "job", [daily.daily_payment_report, daily.stage_window, daily.top_payment_types], ids=lambda job: job.__name__
+)
+def test_a_window_is_deduplicated_by_tasks_of_bounded_size(two_reducers, many_trips, monkeypatch, job):
+    held, dedupe_by_key = [], daily_models.dedupe_by_key
+
+    def counted(rows, *args):
+        kept = dedupe_by_key(rows, *args)
+        held.extend([task_rows(rows), task_rows(kept)])
+        return kept
+
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 10_000)
+    monkeypatch.setattr(daily_models, "dedupe_by_key", counted)
+    job(two_reducers, many_trips)
+    assert set(map(sum, held)) == {120_000} and max(map(max, held)) <= 20_000
